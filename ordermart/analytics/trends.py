@@ -47,7 +47,7 @@ def _customer_months(orders: DataFrame) -> DataFrame:
     return (
         orders.where("customer_id IS NOT NULL")
         .groupBy("customer_id", month_number("order_date").alias("month"))
-        .agg(F.expr("count(order_id) AS order_count"), money.total("amount").alias("amount"))
+        .agg(F.expr("count(order_id) AS order_count"), money.subtotal("amount").alias("spent"))
     )
 
 
@@ -69,18 +69,22 @@ def customer_spending_trend(
             "customer_id",
             "filled AS month",
             "IF(filled = month, order_count, 0) AS order_count",
-            "IF(filled = month, amount, 0) AS month_amount",
+            "IF(filled = month, spent, NULL) AS spent",
+        )
+        .select(
+            "*",
+            money.added("spent", f"OVER ({by_customer})").alias("so_far"),
+            money.added("spent", f"OVER ({by_customer} ROWS 2 PRECEDING)").alias("lately"),
         )
         .select(
             "customer_id",
             month_number_label("month").alias("order_month"),
             "order_count",
-            "month_amount",
-            money.total("month_amount", f"OVER ({by_customer})").alias("running_amount"),
-            money.total("month_amount", f"OVER ({by_customer} ROWS 2 PRECEDING)").alias(
-                "trailing_amount"
-            ),
+            money.value_of("spent").alias("month_amount"),
+            money.value_of("so_far").alias("running_amount"),
+            money.value_of("lately").alias("trailing_amount"),
         )
+        .fillna(0.0)
     )
 
 
@@ -118,6 +122,7 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
         _customer_months(Mart.at(spark, location)[FCT_ORDERS])
         .withColumn("cohort", F.expr("min(month) OVER (PARTITION BY customer_id)"))
         .where("month IS NOT NULL")
+        .withColumn("amount", money.value_of("spent"))
         .groupBy("cohort", F.expr("month - cohort AS months_since"))
         .agg(
             F.expr("count(*) AS active_customers"),

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUBTOTAL = "struct<ticks: bigint, finer: decimal(38, 18), approximate: double>"
 _DECIMAL = "DECIMAL(37, 18)"
 
 
@@ -33,20 +34,35 @@ def _each(amount: str) -> _Money:
     )
 
 
-def _summed(amount: str, over: str = "") -> _Money:
+def _sums(amount: str) -> tuple[str, str, str]:
     each = _each(amount)
-    ticks = f"try_sum(IF({each.in_ticks}, {each.ticks}, 0)) {over}"
-    finer = f"try_sum(IF({each.in_ticks}, NULL, {each.decimal})) {over}"
-    double = f"sum({amount}) {over}"
+    return (
+        f"try_sum(IF({each.in_ticks}, {each.ticks}, 0))",
+        f"try_sum(IF({each.in_ticks}, NULL, {each.decimal}))",
+        f"sum({amount})",
+    )
+
+
+def _from_sums(ticks: str, finer: str, double: str) -> _Money:
     return _Money(
         in_ticks=f"({finer} IS NULL AND abs({double}) < 9e11)",
         ticks=ticks,
-        decimal=f"(CAST({ticks} * 0.0001 AS {_DECIMAL})"
-        f" + coalesce(try_cast({finer} AS {_DECIMAL}), 0))",
+        decimal=f"(CAST({ticks} * 0.0001 AS {_DECIMAL}) + nvl(try_cast({finer} AS {_DECIMAL}), 0))",
         double=double,
     )
 
 
+def _packed(ticks: str, finer: str, double: str) -> Column:
+    return F.expr(f"CAST(struct({ticks}, {finer}, {double}) AS {SUBTOTAL})")
+
+
+def _unrounded(money: _Money) -> Column:
+    return F.expr(f"""
+        CASE WHEN {money.in_ticks} THEN {money.ticks} / 1e4
+             WHEN abs({money.double}) < 9e14 THEN CAST({money.decimal} AS DOUBLE)
+             ELSE {money.double} END""")
+
+
 def _rounded_quotient(money: _Money, count: str) -> Column:
     # Rounding to cents depends on three decimals only; cutting there leaves the division enough
     # digits never to round twice.
@@ -59,23 +75,19 @@ def _rounded_quotient(money: _Money, count: str) -> Column:
              ELSE round({money.double} / {count}, 2) END""")
 
 
-def total(amount: str, over: str = "") -> Column:
-    """Aggregate: the exact, unrounded sum. `over` may hold an SQL `OVER (...)` clause."""
-    money = _summed(amount, over)
-    return F.expr(f"""
-        CASE WHEN {money.in_ticks} THEN {money.ticks} / 1e4
-             WHEN abs({money.double}) < 9e14 THEN CAST({money.decimal} AS DOUBLE)
-             ELSE {money.double} END""")
+def total(amount: str) -> Column:
+    """Aggregate: the exact, unrounded sum."""
+    return _unrounded(_from_sums(*_sums(amount)))
 
 
 def rounded_total(amount: str) -> Column:
     """Aggregate: the exact sum, rounded half-up to cents."""
-    return _rounded_quotient(_summed(amount), "1L")
+    return _rounded_quotient(_from_sums(*_sums(amount)), "1L")
 
 
 def total_per(amount: str, count: str) -> Column:
     """Aggregate: the exact sum over the aggregate `count`, in cents; null if that is 0."""
-    return _rounded_quotient(_summed(amount), f"({count})")
+    return _rounded_quotient(_from_sums(*_sums(amount)), f"({count})")
 
 
 def rounded_ratio(amount: str, count: str) -> Column:
@@ -87,3 +99,19 @@ def rounded_difference(minuend: str, subtrahend: str) -> Column:
     """One amount less another, rounded half-up to cents."""
     exact = f"{_each(minuend).decimal} - {_each(subtrahend).decimal}"
     return F.expr(f"nvl(double(round({exact}, 2)), {minuend} - {subtrahend})")
+
+
+def subtotal(amount: str) -> Column:
+    """Aggregate: the sum as a `SUBTOTAL`, which can be stored and added to without losing digits."""
+    return _packed(*_sums(amount))
+
+
+def added(subtotals: str, over: str = "") -> Column:
+    """Aggregate: subtotals added up to another. `over` may hold an SQL `OVER (...)` clause."""
+    parts = ("ticks", "finer", "approximate")
+    return _packed(*(f"try_sum({subtotals}.{part}) {over}" for part in parts))
+
+
+def value_of(subtotal: str) -> Column:
+    """A subtotal as the unrounded amount that `total` would have given."""
+    return _unrounded(_from_sums(f"{subtotal}.ticks", f"{subtotal}.finer", f"{subtotal}.approximate"))

@@ -12,8 +12,8 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def sql_literal(value: str) -> str:
-    """`value` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`value` as a Spark SQL string literal, safe from `${variable}` substitution too."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
 def any_of(words: Iterable[str]) -> str:

@@ -80,7 +80,7 @@ def incremental_refresh(
     appended = log.read(FCT_ORDERS_EXTENDED).groupBy("refresh_no").agg(
         F.expr("count(*) AS rows_appended"),
         F.expr("count_if(country IS NULL) AS rows_unmatched"),
-        money.total("amount").alias("amount"),
+        money.subtotal("amount").alias("amount"),
     )
     so_far = "OVER (ORDER BY refresh_no)"
     return (
@@ -88,10 +88,11 @@ def incremental_refresh(
         .selectExpr("int(id) AS refresh_no")
         .join(read, "refresh_no", "left")
         .join(appended, "refresh_no", "left")
-        .fillna(0)
         .withColumn("total_rows", F.expr(f"sum(rows_appended) {so_far}"))
-        .withColumn("total_amount", money.total("amount", so_far))
+        .withColumn("amount", money.added("amount", so_far))
+        .withColumn("total_amount", money.value_of("amount"))
         .drop("amount")
+        .fillna(0)
     )
 
 

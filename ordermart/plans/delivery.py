@@ -1,48 +1,23 @@
 """Carrying a CSV delivery from the landing folders through to the semantic tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans.refresh import refresh
-from ordermart.schemas import RAW_ORDERS, RAW_PROFILES, REGIONAL_AOV
-from ordermart.session import side_by_side
-from ordermart.sources import deliveries
-from ordermart.sources.deliveries import CUSTOMERS, ORDERS, Feed
-from ordermart.sources.inputs import check_input, read_input, stream_input
+from ordermart.plans.refresh import refresh_from
+from ordermart.schemas import REGIONAL_AOV
+from ordermart.sources.deliveries import receive_deliveries
 from ordermart.sources.lakehouse import Lakehouse
 
 
-def refresh_with_deliveries(lake: Lakehouse, data_dir: str) -> None:
-    """Refresh from the working copies of the raw tables.
-
-    A working copy is the original in `data_dir`, which is neither changed nor duplicated, plus
-    the delivered rows that have been appended in the lakehouse.
-    """
-    spark = lake.spark
-    lake.register(CUSTOMERS.table)
-    raw_orders = stream_input(spark, data_dir, RAW_ORDERS).union(lake.read_stream(RAW_ORDERS))
-    raw_profiles = read_input(spark, data_dir, RAW_PROFILES).union(lake.read(RAW_PROFILES))
-    refresh(lake, raw_orders, raw_profiles)
-
-
-def _receive(lake: Lakehouse, data_dir: str, feed: Feed) -> None:
-    folder = deliveries.landing_folder(lake, feed)
-    deliveries.land_files(deliveries.stored_deliveries(lake.spark, data_dir, feed), folder)
-    deliveries.ingest_new_files(lake, feed, str(folder))
-
-
 def delivery_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the six tables, load both delivered feeds and refresh. Returns the regional table.
 
+    The delivery is appended to the working copies of the raw tables, never to those in `data_dir`.
     Only the delivered orders meet the rebuilt dimension; earlier ones keep their attributes.
     """
     lake = lake or Lakehouse.scratch(spark)
-    for table in (RAW_ORDERS, RAW_PROFILES):
-        check_input(spark, data_dir, table)
-    refresh_with_deliveries(lake, data_dir)
-    side_by_side(spark, *(partial(_receive, lake, data_dir, feed) for feed in (CUSTOMERS, ORDERS)))
-    refresh_with_deliveries(lake, data_dir)
+    refresh_from(lake, data_dir)
+    receive_deliveries(lake, data_dir)
+    refresh_from(lake, data_dir)
     return lake.read(REGIONAL_AOV)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
+from ordermart.functions.dates import month_start
 from ordermart.plans import definitions
 from ordermart.schemas import DIM_CUSTOMERS, MONTHLY_STATS, RAW_ORDERS, RAW_PROFILES, Table
 from ordermart.sources.inputs import read_input
@@ -22,7 +23,7 @@ MERGED_CUSTOMERS = Table(
 MERGED_MONTHLY_STATS = Table(
     "golden",
     "agg_customer_monthly_stats_merged",
-    f"{MONTHLY_STATS.ddl}, last_load int",
+    f"{MONTHLY_STATS.ddl}, last_load int, subtotal {money.SUBTOTAL}",
     "Monthly customer totals kept by upserts, with the latest load that changed each row",
     partition_by="order_month",
 )
@@ -64,13 +65,14 @@ def dim_customers_upsert(
 
 def _added_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(arrived)
+        stored.unionByName(arrived, allowMissingColumns=True)
         .groupBy("order_month", *definitions.CUSTOMER_KEYS)
         .agg(
             F.expr("sum(total_order_count) AS total_order_count"),
-            money.total("total_order_amount").alias("total_order_amount"),
+            money.added("subtotal").alias("subtotal"),
             F.expr("max(last_load) AS last_load"),
         )
+        .withColumn("total_order_amount", money.value_of("subtotal"))
     )
 
 
@@ -82,7 +84,12 @@ def merge_order_load(
     A load number that was merged before is skipped.
     """
     extended = definitions.extend_orders(definitions.clean_orders(raw_orders), customers)
-    totals = definitions.monthly_totals(extended).withColumn("last_load", F.lit(load_no))
+    month = month_start("order_date").alias("order_month")
+    totals = extended.groupBy(month, *definitions.CUSTOMER_KEYS).agg(
+        F.expr("count(order_id) AS total_order_count"),
+        money.subtotal("amount").alias("subtotal"),
+        F.lit(load_no).alias("last_load"),
+    )
     lake.merge_batch(MERGED_MONTHLY_STATS, totals, _added_totals, load_no)
 
 

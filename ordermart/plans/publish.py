@@ -16,12 +16,11 @@ from ordermart.schemas import (
     FCT_ORDERS_EXTENDED,
     MONTHLY_STATS,
     RAW_ORDERS,
-    RAW_PROFILES,
     REGIONAL_AOV,
     Table,
 )
 from ordermart.session import side_by_side
-from ordermart.sources.inputs import read_input, stream_input
+from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
 
 ACCEPTED_ORDERS = Table(
@@ -47,7 +46,7 @@ def dim_customers(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
 def fct_orders(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Stream raw orders into the fact table, dropping invalid amounts and reading their dates."""
     lake = lake or Lakehouse.scratch(spark)
-    refresh.append_order_facts(lake, stream_input(spark, data_dir, RAW_ORDERS))
+    refresh.append_order_facts(lake, refresh.working_orders(lake, data_dir))
     return lake.read(FCT_ORDERS)
 
 
@@ -56,8 +55,8 @@ def fct_orders_extended(
 ) -> DataFrame:
     """Stream the order facts into the wide table, with each customer's name, email and country."""
     lake = lake or Lakehouse.scratch(spark)
-    raw_orders = stream_input(spark, data_dir, RAW_ORDERS)
-    refresh.refresh_facts(lake, raw_orders, read_input(spark, data_dir, RAW_PROFILES))
+    raw_orders = refresh.working_orders(lake, data_dir)
+    refresh.refresh_facts(lake, raw_orders, refresh.working_profiles(lake, data_dir))
     return lake.read(FCT_ORDERS_EXTENDED)
 
 

@@ -60,19 +60,35 @@ def refresh(
     publish_aggregates(lake)
 
 
-def refresh_from(lake: Lakehouse, data_dir: str, full: bool = False) -> None:
-    """Check the raw tables in `data_dir` against their declared schemas and refresh from them.
+def refresh_from(lake: Lakehouse, data_dir: str | None, full: bool = False) -> None:
+    """Check the raw tables in `data_dir` against their declared schemas, and refresh.
 
     A `full` refresh begins the fact tables and their progress afresh, and so restates every
-    order under today's profiles.
+    order under today's profiles. Changing `data_dir` calls for one.
     """
-    spark = lake.spark
-    for table in (RAW_ORDERS, RAW_PROFILES):
-        check_input(spark, data_dir, table)
+    if data_dir:
+        checks = (partial(check_input, lake.spark, data_dir, t) for t in (RAW_ORDERS, RAW_PROFILES))
+        side_by_side(lake.spark, *checks)
     if full:
         lake.start_generation()
-    raw_orders = stream_input(spark, data_dir, RAW_ORDERS)
-    refresh(lake, raw_orders, read_input(spark, data_dir, RAW_PROFILES))
+    refresh(lake, working_orders(lake, data_dir), working_profiles(lake, data_dir))
+
+
+def working_orders(lake: Lakehouse, data_dir: str | None) -> DataFrame:
+    """The working copy of the raw orders, as a stream.
+
+    A working copy is the rows appended to the lakehouse's own raw table, plus those of the
+    original in `data_dir`, if any, which is neither changed nor duplicated.
+    """
+    own = lake.read_stream(RAW_ORDERS)
+    return own.union(stream_input(lake.spark, data_dir, RAW_ORDERS)) if data_dir else own
+
+
+def working_profiles(lake: Lakehouse, data_dir: str | None) -> DataFrame:
+    """The working copy of the raw profiles."""
+    lake.folder(RAW_PROFILES).create()
+    own = lake.read(RAW_PROFILES)
+    return own.union(read_input(lake.spark, data_dir, RAW_PROFILES)) if data_dir else own
 
 
 def refresh_facts(

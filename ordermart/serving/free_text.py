@@ -16,7 +16,7 @@ from ordermart.operators.selection import first_n_per_group
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
 from ordermart.schemas import CHAT_MESSAGES, DIM_CUSTOMERS, Table
-from ordermart.serving.adhoc import run_read_only
+from ordermart.serving.adhoc import RefusedStatement, run_read_only
 from ordermart.serving.question_intents import (
     CUSTOMER_TOTALS,
     INTENTS,
@@ -26,7 +26,7 @@ from ordermart.serving.question_intents import (
     understand,
 )
 from ordermart.session import side_by_side
-from ordermart.sources.inputs import read_input
+from ordermart.sources.inputs import local_table, read_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import snapshot
 
@@ -56,6 +56,15 @@ def plan_questions(messages: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def answer_question(spark: SparkSession, mart: Mart, question: str) -> DataFrame:
+    """The answer to a single question, or `RefusedStatement` if no statement can be made of it."""
+    message = local_table(spark, CHAT_MESSAGES.schema, [(0, None, None, question)])
+    planned = plan_questions(message, mart[DIM_CUSTOMERS]).first()
+    if not planned.query_id:
+        raise RefusedStatement(f"Cannot answer: {planned.status.replace('_', ' ')}")
+    return run_read_only(spark, mart, planned.generated_sql)
+
+
 def _facts_sql(intent: Intent) -> str:
     """The intent's source rows, each with the keys under which a question may ask for it."""
     source = intent.source

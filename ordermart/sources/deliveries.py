@@ -48,7 +48,7 @@ class Feed:
 
     @property
     def table(self) -> Table:
-        return replace(self.raw_table, ddl=f"file_id bigint, {self.raw_table.ddl}")
+        return replace(self.raw_table, ddl=f"file_id bigint, {self.raw_table.ddl}, file_name string")
 
     @property
     def quarantine(self) -> Table:
@@ -154,6 +154,16 @@ def ingest_new_files(lake: Lakehouse, feed: Feed, folder: str) -> None:
     lake.register(feed.quarantine)
 
 
+def load_report(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """Per file with any data lines, how many were loaded and how many quarantined."""
+    loaded = lake.read(feed.table).selectExpr("file_id", "file_name", "true AS loaded")
+    return (
+        loaded.union(lake.read(feed.quarantine).selectExpr("file_id", "file_name", "false"))
+        .groupBy(F.lit(feed.name).alias("feed"), "file_id", "file_name")
+        .agg(F.expr("count_if(loaded) AS n_loaded"), F.expr("count_if(NOT loaded) AS n_malformed"))
+    )
+
+
 def land_files(files: DataFrame, folder: Folder) -> None:
     """Have the executors write each stored delivery into the folder as `<file_id>.csv`."""
     # Arrow knows Hadoop's s3a scheme as s3.
@@ -183,6 +193,26 @@ def landing_folder(lake: Lakehouse, feed: Feed) -> Folder:
     return lake.root / "landing" / feed.name
 
 
+def receive_deliveries(lake: Lakehouse, data_dir: str) -> None:
+    """Land the stored deliveries of both feeds, and load those that the lakehouse lacks."""
+
+    def receive(feed: Feed) -> None:
+        folder = landing_folder(lake, feed)
+        land_files(stored_deliveries(lake.spark, data_dir, feed), folder)
+        ingest_new_files(lake, feed, str(folder))
+
+    side_by_side(lake.spark, lambda: receive(CUSTOMERS), lambda: receive(ORDERS))
+
+
+def delivery_load_report(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Load both feeds, and tell per file what got in, so that its sender can fix the rest."""
+    lake = lake or Lakehouse.scratch(spark)
+    receive_deliveries(lake, data_dir)
+    return load_report(lake, CUSTOMERS).union(load_report(lake, ORDERS))
+
+
 def ingest_customer_csv(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -191,7 +221,7 @@ def ingest_customer_csv(
     folder = landing_folder(lake, CUSTOMERS)
     land_files(stored_deliveries(spark, data_dir, CUSTOMERS), folder)
     ingest_folder(lake, CUSTOMERS, str(folder))
-    return lake.read(CUSTOMERS.table).drop("loaded_at")
+    return lake.read(CUSTOMERS.table).drop("loaded_at", "file_name")
 
 
 def ingest_order_csv_stream(
@@ -208,4 +238,4 @@ def ingest_order_csv_stream(
     for wave in ("<=", ">"):
         land_files(files.where(f"unix_seconds(landed_at) {wave} {halfway}"), folder)
         ingest_new_files(lake, ORDERS, str(folder))
-    return lake.read(ORDERS.table).drop("loaded_at")
+    return lake.read(ORDERS.table).drop("loaded_at", "file_name")

@@ -31,7 +31,7 @@ ROLLING_AOV = Table(
     "golden",
     "rolling_regional_aov",
     "country string, window_start date, total_order_count bigint, total_order_amount double, "
-    "aov double, unrounded_amount double",
+    f"aov double, subtotal {money.SUBTOTAL}",
     "Orders, revenue and average order value per country over the week starting on each day",
 )
 ORDER_STATE = Table(
@@ -80,7 +80,7 @@ def update_rolling_aov(lake: Lakehouse, raw_orders: DataFrame, customers: DataFr
             .groupBy("country", "order_date")
             .agg(
                 F.expr("count(order_id) AS total_order_count"),
-                money.total("amount").alias("unrounded_amount"),
+                money.subtotal("amount").alias("subtotal"),
             )
             .withColumn("window_start", F.expr(f"explode({starts})"))
         )
@@ -91,13 +91,14 @@ def update_rolling_aov(lake: Lakehouse, raw_orders: DataFrame, customers: DataFr
             .groupBy("country", "window_start")
             .agg(
                 F.expr("sum(total_order_count) AS total_order_count"),
-                money.total("unrounded_amount").alias("unrounded_amount"),
+                money.added("subtotal").alias("subtotal"),
             )
-            .withColumn("total_order_amount", money.rounded_ratio("unrounded_amount", "1"))
-            .withColumn("aov", money.rounded_ratio("unrounded_amount", "total_order_count"))
+            .withColumn("amount", money.value_of("subtotal"))
+            .withColumn("total_order_amount", money.rounded_ratio("amount", "1"))
+            .withColumn("aov", money.rounded_ratio("amount", "total_order_count"))
         )
 
-    return merge_stream(lake, ROLLING_AOV, raw_orders, window_totals, add).drop("unrounded_amount")
+    return merge_stream(lake, ROLLING_AOV, raw_orders, window_totals, add).drop("subtotal")
 
 
 def update_order_state(lake: Lakehouse, raw_orders: DataFrame) -> DataFrame:
