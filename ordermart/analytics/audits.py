@@ -9,6 +9,7 @@ from ordermart.functions.text import upper_case
 from ordermart.plans.mart import Mart
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_PROFILES
 from ordermart.sources.inputs import read_input
+from ordermart.sources.storage import snapshot
 
 
 def unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,12 @@ def unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr("country AS raw_country"), "customer_id")
         .count()
     )
-    spend = mart[FCT_ORDERS].groupBy("customer_id").agg(money.total("amount").alias("spend"))
+    spend = mart[FCT_ORDERS].groupBy("customer_id").agg(money.subtotal("amount").alias("spend"))
     still_unknown = (
         mart[DIM_CUSTOMERS]
         .where(f"country = '{UNKNOWN}'")
         .join(spend, "customer_id", "left")
-        .selectExpr("customer_id", "nvl(spend, 0) AS spend")
+        .selectExpr("customer_id", "true AS still_unknown", "spend")
     )
     return (
         spellings.join(still_unknown, "customer_id", "left")
@@ -37,9 +38,11 @@ def unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("sum(count) AS n_rows"),
             F.expr("count(customer_id) AS n_customers"),
-            F.expr("count(spend) AS n_still_unknown"),
-            money.rounded_total("nvl(spend, 0)").alias("unknown_amount"),
+            F.expr("count(still_unknown) AS n_still_unknown"),
+            money.added("spend").alias("unknown_amount"),
         )
+        .withColumn("unknown_amount", money.rounded_value_of("unknown_amount"))
+        .fillna(0.0, ["unknown_amount"])
     )
 
 
@@ -71,18 +74,21 @@ def repeated_orders_audit(spark: SparkSession, location: str) -> DataFrame:
 
     `n_variants` is 1 for pure repeats. `excess_amount` is all but the greatest single amount.
     """
+    orders = Mart.at(spark, location)[FCT_ORDERS].where("order_id IS NOT NULL")
+    orders = orders.withColumn("id_hash", F.xxhash64("order_id"))
+    # Few ids repeat. Counting their hashes first spares all other orders the wide aggregation.
+    suspects = snapshot(orders.groupBy("id_hash").count().where("count > 1").select("id_hash"))
     return (
-        Mart.at(spark, location)[FCT_ORDERS]
-        .where("order_id IS NOT NULL")
+        orders.join(suspects, "id_hash", "semi")
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT struct(customer_id, amount, status, order_date)) AS n_variants"),
-            money.total("amount").alias("counted"),
+            money.subtotal("amount").alias("counted"),
             F.expr("max(amount) AS largest"),
         )
         .where("n_rows > 1")
-        .withColumn("counted_amount", money.rounded_ratio("counted", "1"))
-        .withColumn("excess_amount", money.rounded_difference("counted", "largest"))
+        .withColumn("counted_amount", money.rounded_value_of("counted"))
+        .withColumn("excess_amount", money.rounded_excess("counted", "largest"))
         .drop("counted", "largest")
     )

@@ -10,9 +10,11 @@ from ordermart.operators.selection import latest_per_key
 from ordermart.plans.definitions import (
     CUSTOMER_ATTRIBUTES,
     PROFILE_PRECEDENCE,
+    add_subtotals,
     clean_orders,
     clean_profiles,
-    weighted_rollup,
+    order_subtotals,
+    with_rounded_figures,
 )
 from ordermart.schemas import RAW_ORDERS, RAW_PROFILES, Table
 from ordermart.sources.inputs import read_input
@@ -81,21 +83,16 @@ def revenue_by_country_at_order_time(spark: SparkSession, data_dir: str) -> Data
     """
     versions = _dated_versions(read_input(spark, data_dir, RAW_PROFILES))
     by_day = versions.withColumn("day", F.to_date("created_ts"))
-    countries = latest_per_key(by_day, ["customer_id", "day"], PROFILE_PRECEDENCE)
-    daily_orders = (
-        clean_orders(read_input(spark, data_dir, RAW_ORDERS))
-        .groupBy("customer_id", F.expr("order_date AS day"))
-        .agg(
-            F.expr("count(order_id) AS total_order_count"),
-            money.total("amount").alias("total_order_amount"),
-        )
-    )
+    last_of_day = latest_per_key(by_day, ["customer_id", "day"], PROFILE_PRECEDENCE)
+    countries = last_of_day.select("customer_id", "day", "country")
+    orders = clean_orders(read_input(spark, data_dir, RAW_ORDERS))
+    daily_orders = order_subtotals(orders, "customer_id", F.expr("order_date AS day"))
     # The default frame takes in all rows of the same day, that day's version included.
     country_then = "last(country, true) OVER (PARTITION BY customer_id ORDER BY day)"
     placed = (
-        daily_orders.unionByName(countries.select("customer_id", "day", "country"), True)
+        daily_orders.unionByName(countries, allowMissingColumns=True)
         .withColumns({"country": F.expr(country_then), "order_month": F.trunc("day", "MM")})
         .where("total_order_count IS NOT NULL AND day IS NOT NULL")
     )
-    monthly = weighted_rollup(placed, ["country", "order_month"], "aov")
-    return monthly.withColumn("order_month", month_label("order_month"))
+    monthly = with_rounded_figures(add_subtotals(placed.groupBy("country", "order_month")))
+    return monthly.withColumn("order_month", month_label("order_month")).drop("subtotal")

@@ -99,12 +99,12 @@ def predict_repeat_purchases(orders: DataFrame, quarter_start: date) -> DataFram
     if 0 < counts["bought"] < counts["seen"]:
         examples = customers.where("trains").withColumn("features", array_to_vector("earlier_habits"))
         model = LogisticRegression(regParam=0.01).fit(examples)
-        terms = [f"{weight}D * habits[{i}]" for i, weight in enumerate(model.coefficients)]
-        chance = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+        # The weights' last digits depend on the order in which tasks add up, so they are dropped.
+        terms = [f"{weight:.5f}D * habits[{i}]" for i, weight in enumerate(model.coefficients)]
+        chance = f"1 / (1 + exp(-({model.intercept:.5f}D + {' + '.join(terms)})))"
     else:
         chance = f"{(counts['bought'] + 1) / (counts['seen'] + 2)}D"
-    # The last digits depend on the order in which tasks add up, and would vary between runs.
-    probability = f"round({chance}, 6) AS probability"
+    probability = f"{chance} AS probability"
     return customers.selectExpr("customer_id", "prior_rows", probability, "bought_again")
 
 

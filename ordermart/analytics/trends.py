@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.functions.dates import month_label, month_number, month_number_label
 from ordermart.operators.selection import first_n_per_group
+from ordermart.plans.definitions import add_subtotals, order_subtotals, with_rounded_figures
 from ordermart.plans.mart import Mart
 from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS, FCT_ORDERS_EXTENDED, REGIONAL_AOV
 
@@ -28,7 +29,7 @@ def regional_growth(spark: SparkSession, location: str) -> DataFrame:
     return (
         Mart.at(spark, location)[REGIONAL_AOV]
         .withColumn("month", month_number("order_month"))
-        .withColumn("all_regions", money.total("total_order_amount", "OVER (PARTITION BY month)"))
+        .withColumn("all_regions", F.expr("sum(total_order_amount) OVER (PARTITION BY month)"))
         .withColumn("order_month", month_label("order_month"))
         .selectExpr(
             "country",
@@ -44,11 +45,8 @@ def regional_growth(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _customer_months(orders: DataFrame) -> DataFrame:
-    return (
-        orders.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", month_number("order_date").alias("month"))
-        .agg(F.expr("count(order_id) AS order_count"), money.subtotal("amount").alias("spent"))
-    )
+    month = month_number("order_date").alias("month")
+    return order_subtotals(orders.where("customer_id IS NOT NULL"), "customer_id", month)
 
 
 def customer_spending_trend(
@@ -68,8 +66,8 @@ def customer_spending_trend(
         .selectExpr(
             "customer_id",
             "filled AS month",
-            "IF(filled = month, order_count, 0) AS order_count",
-            "IF(filled = month, spent, NULL) AS spent",
+            "IF(filled = month, total_order_count, 0) AS order_count",
+            "IF(filled = month, subtotal, NULL) AS spent",
         )
         .select(
             "*",
@@ -122,13 +120,15 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
         _customer_months(Mart.at(spark, location)[FCT_ORDERS])
         .withColumn("cohort", F.expr("min(month) OVER (PARTITION BY customer_id)"))
         .where("month IS NOT NULL")
-        .withColumn("amount", money.value_of("spent"))
         .groupBy("cohort", F.expr("month - cohort AS months_since"))
-        .agg(
-            F.expr("count(*) AS active_customers"),
-            money.rounded_total("amount").alias("total_amount"),
+        .agg(F.expr("count(*) AS active_customers"), money.added("subtotal").alias("subtotal"))
+        .withColumns(
+            {
+                "cohort_month": month_number_label("cohort"),
+                "cohort_size": F.expr(cohort_size),
+                "total_amount": money.rounded_value_of("subtotal"),
+            }
         )
-        .withColumns({"cohort_size": F.expr(cohort_size), "cohort_month": month_number_label("cohort")})
         .selectExpr(
             "cohort_month",
             "months_since",
@@ -152,21 +152,20 @@ def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     cell = F.expr(f"struct(int(grouping_id()) AS rolled_up, {', '.join(dimensions)}) AS cell")
 
     # Sums roll up from the few finest cells. Only the buyers need one row per customer and cell.
-    sums = (
-        orders.groupBy(*dimensions)
-        .agg(F.expr("count(order_id) AS orders"), money.total("amount").alias("amount"))
-        .cube(*dimensions)
-        .agg(
-            cell,
-            F.expr("sum(orders) AS total_order_count"),
-            money.rounded_total("amount").alias("total_order_amount"),
-            money.total_per("amount", "sum(orders)").alias("aov"),
-        )
-    )
+    finest = order_subtotals(orders, *dimensions)
+    sums = with_rounded_figures(add_subtotals(finest.cube(*dimensions), cell))
+    kept = [f"IF(mask & {4 >> i} = 0, {name}, NULL) AS {name}" for i, name in enumerate(dimensions)]
     buyers = (
-        orders.select(*dimensions, "customer_id")
-        .cube(*dimensions)
-        .agg(cell, F.expr("count(DISTINCT customer_id) AS n_customers"))
+        orders.select("customer_id", *dimensions)
+        .distinct()
+        # With a customer's cells in one task, their eight copies are deduplicated unshuffled.
+        .repartition("customer_id")
+        .withColumn("mask", F.expr("explode(sequence(0, 7))"))
+        .selectExpr("customer_id", "mask AS rolled_up", *kept)
+        .distinct()
+        .groupBy("rolled_up", *dimensions)
+        .agg(F.expr("count(customer_id) AS n_customers"))
+        .select(F.struct("rolled_up", *dimensions).alias("cell"), "n_customers")
     )
     return (
         sums.join(buyers, "cell")

@@ -38,8 +38,9 @@ def _first_present(preferred: Sequence[str], otherwise: str = "NULL") -> Column:
 def line_points(tool_calls: DataFrame) -> DataFrame:
     """For tables with an `order_month`: each record as a point of its series, in month order."""
     month = cells.as_string("record['order_month']")
+    calls = call_block(tool_calls)
     points = (
-        message_tables(tool_calls)
+        message_tables(tool_calls, calls)
         .withColumn("value_name", _first_present(LINE_VALUES, "first_numeric"))
         .withColumn("series_name", _first_present(LINE_SERIES))
         .where(f"{_HAS_MONTHS} AND value_name IS NOT NULL")
@@ -57,7 +58,6 @@ def line_points(tool_calls: DataFrame) -> DataFrame:
         .where("series_name IS NULL OR series IS NOT NULL")
     )
     by_month = "point_month IS NULL, point_month"
-    calls = call_block(tool_calls)
     order, block = f"{by_month}, call_no, place", calls and f"struct({by_month}, {calls})"
     return total_before(points, "earlier", "1", ["message_id", "series"], order, block).selectExpr(
         "message_id",
@@ -72,7 +72,7 @@ def line_points(tool_calls: DataFrame) -> DataFrame:
 def bars(tool_calls: DataFrame, n: int = BARS) -> DataFrame:
     """For tables without an `order_month`: the first `n` records that have a label and a value."""
     complete = (
-        message_tables(tool_calls)
+        message_tables(tool_calls, call_block(tool_calls))
         .where(f"NOT {_HAS_MONTHS}")
         .withColumn("label_name", _first_present(BAR_LABELS, "get(columns, 0)"))
         .withColumn("value_name", _first_present(BAR_VALUES, "first_numeric"))
@@ -88,7 +88,7 @@ def bars(tool_calls: DataFrame, n: int = BARS) -> DataFrame:
 
 def report_cells(tool_calls: DataFrame, n: int = REPORT_ROWS) -> DataFrame:
     """The first `n` rows of each table, cell by cell, with texts cut to the printed width."""
-    records = message_tables(tool_calls).selectExpr(
+    records = message_tables(tool_calls, call_block(tool_calls)).selectExpr(
         "message_id", "call_no", "columns", f"posexplode(slice(records, 1, {n})) AS (place, record)"
     )
     return (

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.strict_json import entry, object_entries
+from ordermart.functions.text import sql_literal
+from ordermart.operators.sizing import fits_broadcast
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
 from ordermart.schemas import CUSTOMER_SUMMARY, TOOL_CALLS
 from ordermart.serving.summaries import CUSTOMER, regional_totals
 from ordermart.sources.inputs import read_input
+from ordermart.sources.storage import snapshot
 
 # The names under which the assistant logs its typed query tools.
 CUSTOMER_TOOL = "get_customer_transaction_summary"
 REGIONAL_TOOL = "get_regional_monthly_aov"
 
+_NULL_OR_STRINGS = r'\A(null|\[("([^"\\]++|\\.)*+",?)*+\])\z'
+
 
 def logged_requests(tool_calls: DataFrame, tool_name: str, lists: Sequence[str]) -> DataFrame:
     """Each call of a tool once, with its list arguments as arrays of distinct values.
@@ -27,24 +32,18 @@ def logged_requests(tool_calls: DataFrame, tool_name: str, lists: Sequence[str])
     `is_valid` says that the arguments are a JSON object in which each of `lists` is missing, null
     or an array of strings. A missing or null list comes out empty.
     """
-
-    def is_list_of_text(name: str) -> str:
-        return f"""({name} IS NULL OR is_variant_null({name})
-                    OR schema_of_variant({name}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')
-                       AND forall(try_cast({name} AS ARRAY<STRING>), v -> v IS NOT NULL))"""
-
-    checks = " AND ".join(["args IS NOT NULL", *map(is_list_of_text, lists)])
+    checks = [f"nvl({name}, 'null') RLIKE {sql_literal(_NULL_OR_STRINGS)}" for name in lists]
     return (
         tool_calls.where(F.col("tool_name") == tool_name)
         .selectExpr("message_id", "call_no", "args_json")
         .distinct()
         .withColumn("args", F.explode(F.array(object_entries("args_json", "variant"))))
-        .withColumns({name: entry("args", name)["value"] for name in lists})
+        .withColumns({name: F.to_json(entry("args", name)["value"]) for name in lists})
         .selectExpr(
             "message_id",
             "call_no",
-            f"{checks} AS is_valid",
-            *(f"array_distinct(nvl(try_cast({n} AS ARRAY<STRING>), array())) AS {n}" for n in lists),
+            f"args IS NOT NULL AND {' AND '.join(checks)} AS is_valid",
+            *(f"array_distinct(nvl(from_json({n}, 'array<string>'), array())) AS {n}" for n in lists),
         )
     )
 
@@ -67,7 +66,7 @@ def answer_regional_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     return answers.selectExpr("message_id", "call_no", *regional.columns)
 
 
-def _answer_parts(mart: Mart) -> DataFrame:
+def _answer_parts(mart: Mart, wanted: DataFrame) -> DataFrame:
     """What the customer query returns for one id, one name or everyone, summed up.
 
     There is a part for each month, and one for all time whose `month` is null. Summing before the
@@ -77,11 +76,12 @@ def _answer_parts(mart: Mart) -> DataFrame:
     rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
     selectors = """stack(3, 'id', customer_id, customer_name, 'name', customer_name, NULL,
                          'everyone', '', NULL) AS (kind, value, also_named)"""
+    rows = weighted_rollup(rows, [*CUSTOMER, "period"], "avg_order_value").selectExpr("*", selectors)
+    asked_for = wanted.selectExpr("wanted_kind AS kind", "wanted_value AS value")
+    if fits_broadcast(asked_for):
+        rows = rows.join(F.broadcast(asked_for), ["kind", "value"], "semi")
     return (
-        weighted_rollup(rows, [*CUSTOMER, "period"], "avg_order_value")
-        .selectExpr("*", selectors)
-        .where("value IS NOT NULL")
-        .groupBy("kind", "value", "also_named", "period")
+        rows.groupBy("kind", "value", "also_named", "period")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(total_order_count) AS orders"),
@@ -104,13 +104,14 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
                          transform(customer_names, v -> named_struct('kind', 'name', 'value', v)))
         END"""
     wanted = requests.selectExpr("*", f"inline_outer({selectors}) AS (wanted_kind, wanted_value)")
+    wanted = snapshot(wanted)
     # A customer listed by both id and name is counted under the name only.
     belongs = F.expr("""
         wanted_kind = kind AND wanted_value = value
         AND IF(size(months) = 0, month IS NULL, array_contains(months, month))
         AND array_contains(customer_names, also_named) IS NOT TRUE""")
     return (
-        wanted.join(_answer_parts(mart), belongs, "left")
+        wanted.join(_answer_parts(mart, wanted), belongs, "left")
         .groupBy("message_id", "call_no", "is_valid")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

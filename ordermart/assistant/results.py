@@ -21,7 +21,7 @@ from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.payloads import decode_result
 from ordermart.sources.storage import snapshot
 
-CALLS_PER_TASK = 4096
+CALLS_PER_TASK = 256
 EMPTY_DOWNLOAD = "no data"
 
 KNOWN_FIELDS = {
@@ -39,7 +39,7 @@ DOWNLOAD_PARTS = Table(
     "assistant",
     "download_parts",
     "message_id bigint, call_no int, n_rows int, n_cols int, content binary",
-    "Each message's CSV download as UTF-8: the header, whose call_no is null, then a part per call",
+    "Each message's CSV download as UTF-8, in one part per call; the first has the header",
 )
 
 
@@ -75,62 +75,77 @@ def flatten(tool_calls: DataFrame) -> DataFrame:
     )
 
 
-def table_columns(calls: DataFrame) -> DataFrame:
-    """Per message, the `columns` of its table, and the first that holds only numbers and nulls."""
+def message_tables(tool_calls: DataFrame, block: str | None) -> DataFrame:
+    """Every decoded call, with what is known of its message's table. `block` is the `call_block`.
+
+    That is its `columns`, the first of them to hold numbers and otherwise only nulls, whether it
+    `has_records`, and the run's `first_call`.
+    """
     names = "array_distinct(flatten(transform(records, r -> map_keys(r))))"
-    # The least of the flags is true only if a number is present and nothing else but nulls.
+    # The least of these flags is true only if there is a number, and nothing else but nulls.
     numeric = f"array_min(transform(records, r -> {cells.is_number('r[name]')}))"
+    fields = f"""transform({names}, (name, place) -> named_struct(
+        'first_seen', shiftleft(bigint(call_no), 32) + place, 'name', name, 'numeric', {numeric}))"""
+    calls = decoded_calls(tool_calls).withColumn("fields", F.expr(fields))
+
+    columns = "array_distinct(sort_array(fields).name)"
+    is_numeric = "array_min(filter(fields, field -> field.name = name).numeric)"
     return (
-        calls.selectExpr("*", f"posexplode({names}) AS (place, name)")
+        (_describe_long_runs if block else _describe_short_runs)(calls)
+        .withColumn("columns", F.expr(columns))
+        .withColumn("first_numeric", F.expr(f"get(filter(columns, name -> {is_numeric}), 0)"))
+        .drop("fields")
+    )
+
+
+def _describe_short_runs(calls: DataFrame) -> DataFrame:
+    run = "OVER (PARTITION BY message_id)"
+    return calls.withColumns(
+        {
+            "fields": F.expr(f"flatten(collect_list(fields) {run})"),
+            "first_call": F.expr(f"min(call_no) {run}"),
+            "has_records": F.expr(f"max(size(records)) {run} > 0"),
+        }
+    )
+
+
+def _describe_long_runs(calls: DataFrame) -> DataFrame:
+    """The same by aggregating and joining back, so that no run has to fit in one task."""
+    calls = snapshot(calls)
+    runs = (
+        calls.selectExpr("message_id", "call_no", "size(records) AS size", "inline_outer(fields)")
         .groupBy("message_id", "name")
         .agg(
-            F.expr("min(shiftleft(bigint(call_no), 32) + place) AS first_seen"),
-            F.expr(f"min({numeric}) AS numeric"),
+            F.expr("struct(min(first_seen) AS first_seen, name, min(numeric) AS numeric) AS field"),
+            F.expr("min(call_no) AS call_no"),
+            F.expr("max(size) AS size"),
         )
         .groupBy("message_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(first_seen, name))).name AS columns"),
-            F.expr("min_by(name, first_seen) FILTER (WHERE numeric) AS first_numeric"),
+            F.expr("collect_list(field) FILTER (WHERE name IS NOT NULL) AS fields"),
+            F.expr("min(call_no) AS first_call"),
+            F.expr("max(size) > 0 AS has_records"),
         )
     )
-
-
-def message_tables(tool_calls: DataFrame) -> DataFrame:
-    """Every decoded call, with the `table_columns` of its message; null if that has no field."""
-    calls = snapshot(decoded_calls(tool_calls))
-    return enrich_left(calls, table_columns(calls), "message_id")
+    return enrich_left(calls.drop("fields"), runs, "message_id")
 
 
 def download_parts(tool_calls: DataFrame) -> DataFrame:
     """Every message's table as CSV, in parts, so that no task has to hold a whole download."""
-    calls = snapshot(decoded_calls(tool_calls))
-    columns = table_columns(calls).drop("first_numeric")
 
     def line(texts: str) -> str:
         return rf"concat_ws(',', transform({texts}, text -> {csv_field('text')})) || '\n'"
 
-    header = f"'{BYTE_ORDER_MARK}' || {line('columns')}"
-    headers = (
-        calls.groupBy("message_id")
-        .agg(F.expr("any(size(records) > 0) AS has_records"))
-        .join(columns, "message_id", "left")
-        .selectExpr(
-            "message_id",
-            "int(NULL) AS call_no",
-            "0 AS n_rows",
-            "greatest(size(columns), 0) AS n_cols",
-            f"binary(IF(has_records, {header}, '{EMPTY_DOWNLOAD}')) AS content",
-        )
-    )
-    record_line = line(f"transform(columns, name -> {cells.as_text('r[name]')})")
-    bodies = enrich_left(calls.where("size(records) > 0"), columns, "message_id").selectExpr(
+    header = f"IF(has_records, '{BYTE_ORDER_MARK}' || {line('columns')}, '{EMPTY_DOWNLOAD}')"
+    record = line(f"transform(columns, name -> {cells.as_text('r[name]')})")
+    body = f"array_join(transform(records, r -> {record}), '')"
+    return message_tables(tool_calls, call_block(tool_calls)).selectExpr(
         "message_id",
         "call_no",
-        "size(records)",
-        "greatest(size(columns), 0)",
-        f"binary(array_join(transform(records, r -> {record_line}), ''))",
+        "size(records) AS n_rows",
+        "size(columns) AS n_cols",
+        f"binary(IF(call_no = first_call, {header}, '') || {body}) AS content",
     )
-    return headers.union(bodies)
 
 
 def fetch_download(lake: Lakehouse, message_id: int) -> Iterator[bytes]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import any_of, lower_case, sql_literal
-from ordermart.operators.decoding import decode_columns, spread
+from ordermart.operators.decoding import decode_columns
+from ordermart.operators.sizing import spread
 from ordermart.schemas import UPLOADED_FILES
 from ordermart.sources.inputs import read_input
 from ordermart.sources.office import body_paragraphs, first_sheet_rows

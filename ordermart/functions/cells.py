@@ -2,8 +2,8 @@
 
 
 def is_number(cell: str) -> str:
-    # Of everything that is not a string, only a number ends in a digit.
-    return f"""(NOT startswith({cell}, '"') AND ascii(right({cell}, 1)) BETWEEN 48 AND 57)"""
+    # Only a number starts with a minus sign or a digit, and these sort from '-' to just below ':'.
+    return f"({cell} >= '-' AND {cell} < ':' AND {cell} != '-Infinity')"
 
 
 def as_text(cell: str) -> str:
@@ -23,5 +23,5 @@ def as_double(cell: str) -> str:
 
 def as_bigint(cell: str) -> str:
     """A whole number, null for any other value."""
-    exact = f"try_cast({cell} AS DECIMAL(38, 18))"
-    return f"IF({is_number(cell)} AND {exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL)"
+    exact = f"try_cast(try_cast({cell} AS DECIMAL(19, 0)) AS BIGINT)"
+    return f"IF({as_double(cell)} % 1 = 0, {exact}, NULL)"

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import sql_literal
+
 # The ways in which source systems write an order's day.
 ORDER_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd")
 
@@ -22,10 +24,12 @@ def parse_date_multi(text: str, formats: Sequence[str] = ORDER_DATE_FORMATS) ->
     attempts = []
     for form in formats:
         shape = re.sub("[yMd]", "[0-9]", re.escape(form).replace("yyyy", "(?!0000)yyyy"))
+        separator = sql_literal(re.sub("[yMd]", "", form)[:1])
+        fits = f"contains({text}, {separator}) AND {text} RLIKE {sql_literal(rf'\A{shape}\z')}"
         parts = (f"substr({text}, {form.index(p) + 1}, {len(p)})" for p in ("yyyy", "MM", "dd"))
-        iso = text if form == "yyyy-MM-dd" else f"concat_ws('-', {', '.join(parts)})"
-        attempts.append(rf"IF({text} RLIKE r'\A{shape}\z', try_cast({iso} AS DATE), NULL)")
-    return F.expr(f"coalesce({', '.join(attempts)})")
+        iso = text if form == "yyyy-MM-dd" else " || '-' || ".join(parts)
+        attempts.append(f"WHEN {fits} THEN {iso}")
+    return F.expr(f"try_cast(CASE {' '.join(attempts)} END AS DATE)")
 
 
 def month_start(day: str) -> Column:

@@ -5,6 +5,8 @@ data is partitioned. Casting every amount to a decimal would more than double th
 aggregation. Amounts of up to four decimals are therefore summed as whole *ticks*, ten-thousandths,
 and only the rare finer ones as decimals. Totals of 9e14 and more, where a double no longer tells
 cents apart, use floating point instead of overflowing.
+
+A sum that will be added to again should be kept as a `subtotal`, not as a double.
 """
 
 from typing import NamedTuple
@@ -56,6 +58,10 @@ def _packed(ticks: str, finer: str, double: str) -> Column:
     return F.expr(f"CAST(struct({ticks}, {finer}, {double}) AS {SUBTOTAL})")
 
 
+def _unpacked(subtotal: str) -> _Money:
+    return _from_sums(f"{subtotal}.ticks", f"{subtotal}.finer", f"{subtotal}.approximate")
+
+
 def _unrounded(money: _Money) -> Column:
     return F.expr(f"""
         CASE WHEN {money.in_ticks} THEN {money.ticks} / 1e4
@@ -95,12 +101,6 @@ def rounded_ratio(amount: str, count: str) -> Column:
     return _rounded_quotient(_each(amount), f"({count})")
 
 
-def rounded_difference(minuend: str, subtrahend: str) -> Column:
-    """One amount less another, rounded half-up to cents."""
-    exact = f"{_each(minuend).decimal} - {_each(subtrahend).decimal}"
-    return F.expr(f"nvl(double(round({exact}, 2)), {minuend} - {subtrahend})")
-
-
 def subtotal(amount: str) -> Column:
     """Aggregate: the sum as a `SUBTOTAL`, which can be stored and added to without losing digits."""
     return _packed(*_sums(amount))
@@ -114,4 +114,16 @@ def added(subtotals: str, over: str = "") -> Column:
 
 def value_of(subtotal: str) -> Column:
     """A subtotal as the unrounded amount that `total` would have given."""
-    return _unrounded(_from_sums(f"{subtotal}.ticks", f"{subtotal}.finer", f"{subtotal}.approximate"))
+    return _unrounded(_unpacked(subtotal))
+
+
+def rounded_value_of(subtotal: str, count: str = "1L") -> Column:
+    """A subtotal, over `count` if given, rounded half-up to cents; null if the count is 0."""
+    return _rounded_quotient(_unpacked(subtotal), f"({count})")
+
+
+def rounded_excess(subtotal: str, amount: str) -> Column:
+    """A subtotal less an amount, rounded half-up to cents."""
+    whole = _unpacked(subtotal)
+    exact = f"double(round({whole.decimal} - {_each(amount).decimal}, 2))"
+    return F.expr(f"IF(abs({whole.double}) < 9e14, {exact}, {whole.double} - {amount})")

@@ -61,8 +61,10 @@ def upper_case(text: str) -> Column:
 
 def _change_case(text: str, builtin: str, letters: str, changed: str) -> Column:
     # The built-ins take seconds to load Unicode's case tables in each JVM; ASCII needs none.
-    is_ascii = f"octet_length({text}) = length({text})"
-    return F.expr(f"IF({is_ascii}, translate({text}, '{letters}', '{changed}'), {builtin}({text}))")
+    return F.expr(f"""
+        CASE WHEN octet_length({text}) > length({text}) THEN {builtin}({text})
+             WHEN {text} RLIKE '[{letters}]' THEN translate({text}, '{letters}', '{changed}')
+             ELSE {text} END""")
 
 
 def csv_field(text: str) -> str:

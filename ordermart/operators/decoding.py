@@ -30,12 +30,3 @@ def decode_columns(
             yield pa.RecordBatch.from_arrays(batch.drop_columns(inputs).columns + columns, names)
 
     return rows.mapInArrow(decode_batches, schema)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Rows straight from a scan, over all cores if the files are too few to occupy them.
-
-    Meant for work that costs far more per byte than reading does. Large inputs are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -4,6 +4,7 @@ Each pass is written to the cluster's shared folder, so a lost executor repeats
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,20 +64,23 @@ def roll_up_trees(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         "node", "parent", "node AS top", "0 AS depth", "false AS detached", *weights
     )
     state, counts = counted_snapshot(start, climbing="parent IS NOT NULL")
-    before = None
+    before, settled = None, []
     # Any path with an end brings some node to its top in each pass; what remains goes in circles.
     while counts["climbing"] not in (0, before):
         before = counts["climbing"]
         doubled = _double_reach(state, weights, few_climb=before <= BROADCAST_ROWS)
         state, counts = counted_snapshot(doubled, climbing="parent IS NOT NULL")
-    return state.where("parent IS NULL").drop("parent")
+        # A node at its top that nothing has reached in this pass takes no part in later ones.
+        settled.append(state.where("parent IS NULL AND NOT reached").drop("reached"))
+        state = state.where("parent IS NOT NULL OR reached").drop("reached")
+    return reduce(DataFrame.union, settled, state.where("parent IS NULL")).drop("parent")
 
 
 def _double_reach(state: DataFrame, weights: Sequence[str], few_climb: bool) -> DataFrame:
     inflow = (
         state.where("parent IS NOT NULL")
         .groupBy(F.expr("parent AS node"))
-        .agg(*(F.expr(f"sum({weight}) AS {weight}_below") for weight in weights))
+        .agg(F.expr("count(*) AS arrivals"), *(F.expr(f"sum({w}) AS {w}_below") for w in weights))
     )
     as_ancestor = ["node AS parent", "struct(state.parent, top, depth, detached) AS above"]
     if few_climb:
@@ -93,4 +97,5 @@ def _double_reach(state: DataFrame, weights: Sequence[str], few_climb: bool) ->
         "depth + nvl(above.depth + 1, 0) AS depth",
         "nvl(above.detached, detached OR parent IS NOT NULL) AS detached",
         *(f"{weight} + nvl({weight}_below, 0) AS {weight}" for weight in weights),
+        "arrivals IS NOT NULL AS reached",
     )

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.sizing import fits_broadcast
+
 HOT_KEYS = 500
 HOT_KEY_SAMPLE = 0.01
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's `autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The at most `HOT_KEYS` non-null keys that repeat most often in a sample of the rows."""
     sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import MONTH_LABEL
 
+# Up to this constant limit, Spark thins out a ranked group before the shuffle by itself.
+BUILT_IN_GROUP_LIMIT = 1000
+
 
 def as_list(values: Sequence | None) -> list:
     """The values of an optional list argument. A bare text is refused, not split into letters."""
@@ -60,17 +63,21 @@ def first_n(rows: DataFrame, order_by: Sequence[Column | str], n: int) -> DataFr
 
 
 def first_n_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, position: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    n: int | str,
+    position: str,
 ) -> DataFrame:
-    """The first `n` rows of each group, numbered from 1 in the column `position`.
+    """The first `n` rows of each group, numbered from 1 in `position`. `n` may name a column.
 
-    Each task passes on only its own first `n` of a group, so a large group is never gathered.
+    Only each task's own first `n` rows of a group meet, so a large group is never gathered.
     """
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Beyond this limit Spark no longer thins groups out before the shuffle by itself.
-        local = Window.partitionBy(*keys, "_task").orderBy(*order_by)
-        rows = rows.withColumn("_task", F.spark_partition_id())
-        rows = rows.withColumn(position, F.row_number().over(local)).where(f"{position} <= {n}")
-    group = Window.partitionBy(*keys).orderBy(*order_by)
-    numbered = rows.drop("_task").withColumn(position, F.row_number().over(group))
-    return numbered.where(f"{position} <= {n}")
+
+    def leading(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        return rows.withColumn(position, place).where(f"{position} <= {n}")
+
+    if isinstance(n, str) or n > BUILT_IN_GROUP_LIMIT:
+        rows = leading(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return leading(rows.drop("_task"), *keys)

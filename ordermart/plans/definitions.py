@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
@@ -64,6 +64,32 @@ def monthly_totals(orders: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS) -> Da
     )
 
 
+def order_subtotals(orders: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per keys, the number of order ids and a `subtotal` of all amounts, for adding up later."""
+    return orders.groupBy(*keys).agg(
+        F.expr("count(order_id) AS total_order_count"), money.subtotal("amount").alias("subtotal")
+    )
+
+
+def add_subtotals(groups: GroupedData, *also: Column) -> DataFrame:
+    """Add up grouped `order_subtotals`, along with any other aggregates."""
+    return groups.agg(
+        F.expr("sum(total_order_count) AS total_order_count"),
+        money.added("subtotal").alias("subtotal"),
+        *also,
+    )
+
+
+def with_rounded_figures(subtotals: DataFrame) -> DataFrame:
+    """Add the rounded `total_order_amount` and `aov` to `order_subtotals`."""
+    return subtotals.withColumns(
+        {
+            "total_order_amount": money.rounded_value_of("subtotal"),
+            "aov": money.rounded_value_of("subtotal", "total_order_count"),
+        }
+    )
+
+
 def weighted_rollup(totals: DataFrame, keys: Sequence[str], average: str) -> DataFrame:
     """Roll totals up to `keys`. The `average` is a ratio of sums, never a mean of averages."""
     return totals.groupBy(*keys).agg(

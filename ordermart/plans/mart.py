@@ -5,6 +5,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.functions.dates import month_start
+from ordermart.operators.sizing import fits_broadcast
 from ordermart.plans import definitions
 from ordermart.schemas import (
     CUSTOMER_SUMMARY,
@@ -54,6 +56,14 @@ class Mart:
             named = totals.join(mart[DIM_CUSTOMERS], "customer_id", "left")
             return named.selectExpr(*MONTHLY_STATS.columns)
 
+        def regional_aov() -> DataFrame:
+            if not fits_broadcast(mart[DIM_CUSTOMERS]):
+                return definitions.regional_months(mart[MONTHLY_STATS])
+            # The join needs no shuffle, so the orders can be summed straight to their country.
+            month = month_start("order_date").alias("order_month")
+            subtotals = definitions.order_subtotals(mart[FCT_ORDERS_EXTENDED], "country", month)
+            return definitions.with_rounded_figures(subtotals).drop("subtotal")
+
         def raw(table: Table) -> DataFrame:
             return read_input(spark, data_dir, table)
 
@@ -65,7 +75,7 @@ class Mart:
             ),
             MONTHLY_STATS: monthly_stats,
             CUSTOMER_SUMMARY: lambda: definitions.customer_months(mart[MONTHLY_STATS]),
-            REGIONAL_AOV: lambda: definitions.regional_months(mart[MONTHLY_STATS]),
+            REGIONAL_AOV: regional_aov,
         }
         mart = cls(cache(lambda table: plans[table]()))
         return mart

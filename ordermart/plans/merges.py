@@ -55,25 +55,22 @@ def upsert_profiles(lake: Lakehouse, raw_profiles: DataFrame, load_no: int) -> N
 def dim_customers_upsert(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_CUTOFF
 ) -> DataFrame:
-    """Store the dimension as of `cutoff`, then merge in the profile versions loaded since."""
+    """Store the dimension as of `cutoff`, then merge in the profile versions loaded since.
+
+    The later load is offered twice and counts once.
+    """
     lake = Lakehouse.scratch(spark)
-    loads = split_loads(read_input(spark, data_dir, RAW_PROFILES), [cutoff])
-    for load_no, load in enumerate(loads, start=1):
+    earlier, later = split_loads(read_input(spark, data_dir, RAW_PROFILES), [cutoff])
+    for load_no, load in ((1, earlier), (2, later), (2, later)):
         upsert_profiles(lake, load, load_no)
     return lake.read(MERGED_CUSTOMERS)
 
 
 def _added_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("order_month", *definitions.CUSTOMER_KEYS)
-        .agg(
-            F.expr("sum(total_order_count) AS total_order_count"),
-            money.added("subtotal").alias("subtotal"),
-            F.expr("max(last_load) AS last_load"),
-        )
-        .withColumn("total_order_amount", money.value_of("subtotal"))
-    )
+    both = stored.unionByName(arrived, allowMissingColumns=True)
+    groups = both.groupBy("order_month", *definitions.CUSTOMER_KEYS)
+    totals = definitions.add_subtotals(groups, F.expr("max(last_load) AS last_load"))
+    return totals.withColumn("total_order_amount", money.value_of("subtotal"))
 
 
 def merge_order_load(
@@ -85,12 +82,9 @@ def merge_order_load(
     """
     extended = definitions.extend_orders(definitions.clean_orders(raw_orders), customers)
     month = month_start("order_date").alias("order_month")
-    totals = extended.groupBy(month, *definitions.CUSTOMER_KEYS).agg(
-        F.expr("count(order_id) AS total_order_count"),
-        money.subtotal("amount").alias("subtotal"),
-        F.lit(load_no).alias("last_load"),
-    )
-    lake.merge_batch(MERGED_MONTHLY_STATS, totals, _added_totals, load_no)
+    subtotals = definitions.order_subtotals(extended, month, *definitions.CUSTOMER_KEYS)
+    arrived = subtotals.withColumn("last_load", F.lit(load_no))
+    lake.merge_batch(MERGED_MONTHLY_STATS, arrived, _added_totals, load_no)
 
 
 def monthly_stats_merge(
@@ -103,4 +97,4 @@ def monthly_stats_merge(
     loads = list(enumerate(split_loads(read_input(spark, data_dir, RAW_ORDERS), cutoffs), start=1))
     for load_no, load in [*loads, loads[-1]]:
         merge_order_load(lake, load, customers, load_no)
-    return lake.read(MERGED_MONTHLY_STATS)
+    return lake.read(MERGED_MONTHLY_STATS).drop("subtotal")

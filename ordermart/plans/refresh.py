@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
+from ordermart.operators.sizing import spread
 from ordermart.plans import definitions
 from ordermart.schemas import (
     CUSTOMER_SUMMARY,
@@ -114,7 +115,7 @@ def append_order_facts(
         # The counts are written last, so a batch that has them is whole.
         if not lake.has_batch(RULE_COUNTS, batch_id):
             counts = Observation()
-            lake.append_batch(FCT_ORDERS, definitions.clean_orders(batch, counts), batch_id)
+            lake.append_batch(FCT_ORDERS, definitions.clean_orders(spread(batch), counts), batch_id)
             record = lake.spark.range(1, numPartitions=1).selectExpr(
                 f"'{definitions.VALID_AMOUNT.name}' AS rule_name",
                 *(f"{count}L AS {name}" for name, count in counts.get.items()),

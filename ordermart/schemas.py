@@ -1,6 +1,7 @@
 """The declared shape of every input table and of the six published tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return self.schema.names
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.functions.sql_screening import refusal_reason
 from ordermart.operators.joins import enrich_left
-from ordermart.operators.selection import first_n_per_group
+from ordermart.operators.selection import BUILT_IN_GROUP_LIMIT, first_n_per_group
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
 from ordermart.schemas import CHAT_MESSAGES, DIM_CUSTOMERS, Table
@@ -126,7 +126,8 @@ def answer_rows(planned: DataFrame, mart: Mart) -> DataFrame:
     if longest_top:
         order = [F.desc("measure"), F.desc("period"), "label"]
         candidates = rows_of([i for i in INTENTS if i.top])
-        leading = first_n_per_group(candidates, ["query_id"], order, longest_top, "place")
+        n = longest_top if longest_top <= BUILT_IN_GROUP_LIMIT else "top"
+        leading = first_n_per_group(candidates, ["query_id"], order, n, "place")
         answers.append(leading.where("place <= top").drop("place"))
     return reduce(DataFrame.union, answers).withColumn("average", money.rounded_ratio("amount", "n"))
 

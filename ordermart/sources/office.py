@@ -21,8 +21,10 @@ def _local_name(qualified: str) -> str:
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
     """The parts that `part` refers to, both by link id and by kind. The package itself is ''."""
     folder, name = posixpath.split(part)
-    links = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    listing, links = posixpath.join(folder, "_rels", f"{name}.rels"), {}
+    if listing not in archive.namelist():
+        return links
+    for link in ElementTree.fromstring(archive.read(listing)):
         target = posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
         links[link.get("Id")] = links[posixpath.basename(link.get("Type"))] = target
     return links
@@ -50,13 +52,13 @@ def _column_index(reference: str) -> int:
 def first_sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
     """The rows of the first tab that have a value, each as stored text by column index from 0."""
     archive = ZipFile(io.BytesIO(content))
-    workbook = _links(archive, "")["officeDocument"]
+    workbook = _links(archive, "").get("officeDocument", "xl/workbook.xml")
     links = _links(archive, workbook)
     first_tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
     link_id = {_local_name(name): value for name, value in first_tab.items()}["id"]
-    shared = []
-    if "sharedStrings" in links:
-        shared = [_rich_text(item) for item in _elements(archive, links["sharedStrings"], "si")]
+    shared, strings = [], links.get("sharedStrings", "xl/sharedStrings.xml")
+    if strings in archive.namelist():
+        shared = [_rich_text(item) for item in _elements(archive, strings, "si")]
 
     for row in _elements(archive, links[link_id], "row"):
         values, column = {}, -1
@@ -85,8 +87,8 @@ def _run_text(run: ElementTree.Element) -> Iterator[str]:
 def body_paragraphs(content: bytes) -> Iterator[str]:
     """The text of each paragraph lying directly in a document's body, link text included."""
     archive = ZipFile(io.BytesIO(content))
-    document = ElementTree.fromstring(archive.read(_links(archive, "")["officeDocument"]))
-    body = document.find("{*}body")
+    document = _links(archive, "").get("officeDocument", "word/document.xml")
+    body = ElementTree.fromstring(archive.read(document)).find("{*}body")
     if body is None:
         raise ValueError("Not a word-processor document")
     for paragraph in body.iterfind("{*}p"):

@@ -4,7 +4,8 @@ Spark's JSON functions cannot do it: they re-format numbers, do not tell 5 from
 are unknown, and do not know the Python escapes of the wrapper that most results are logged in.
 
 A record maps each field to a *cell*: null for JSON null, a double quote followed by the text for a
-string, and any other value just as it is written in the JSON.
+string, and any other value just as it is written in the JSON. That includes the NaN which Python
+tools write for a missing number.
 """
 
 import ast

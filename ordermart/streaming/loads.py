@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.sizing import spread, useful_tasks
 from ordermart.schemas import Table
 from ordermart.sources.inputs import read_input, stream_files, stream_input
 from ordermart.sources.lakehouse import Lakehouse
@@ -27,7 +28,7 @@ def arrivals(lake: Lakehouse, data_dir: str, table: Table, cutoffs: Sequence[dat
     """Append an input table to the lakehouse load by load, yielding each one's number from 1."""
     loads = split_loads(read_input(lake.spark, data_dir, table), cutoffs)
     for load_no, load in enumerate(loads, start=1):
-        lake.append_batch(table, load, load_no)
+        lake.append_batch(table, spread(load), load_no)
         yield load_no
 
 
@@ -40,8 +41,7 @@ def stream_in_batches(spark: SparkSession, data_dir: str, table: Table, batches:
     n_files = len(rows.inputFiles())
     if n_files >= batches:
         return stream_input(spark, data_dir, table, math.ceil(n_files / batches))
-    spread = scratch_folder(spark, table.name)
-    rows_per_file = max(1, math.ceil(rows.count() / batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(spread))
-    n_files = sum(name.endswith(".parquet") for name in spread.names())
-    return stream_files(spark, str(spread), table, math.ceil(n_files / batches))
+    files_per_batch = math.ceil(useful_tasks(rows) / batches)
+    copy = str(scratch_folder(spark, table.name))
+    rows.repartition(batches * files_per_batch).write.parquet(copy)
+    return stream_files(spark, copy, table, files_per_batch)

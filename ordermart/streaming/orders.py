@@ -75,28 +75,14 @@ def update_rolling_aov(lake: Lakehouse, raw_orders: DataFrame, customers: DataFr
     def window_totals(batch: DataFrame) -> DataFrame:
         # Summing by day first copies a few daily totals into seven windows, not every order.
         starts = f"sequence(date_sub(order_date, {WINDOW_DAYS - 1}), order_date)"
-        return (
-            definitions.extend_orders(definitions.clean_orders(batch), customers)
-            .groupBy("country", "order_date")
-            .agg(
-                F.expr("count(order_id) AS total_order_count"),
-                money.subtotal("amount").alias("subtotal"),
-            )
-            .withColumn("window_start", F.expr(f"explode({starts})"))
-        )
+        extended = definitions.extend_orders(definitions.clean_orders(batch), customers)
+        daily = definitions.order_subtotals(extended, "country", "order_date")
+        return daily.withColumn("window_start", F.expr(f"explode({starts})"))
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("country", "window_start")
-            .agg(
-                F.expr("sum(total_order_count) AS total_order_count"),
-                money.added("subtotal").alias("subtotal"),
-            )
-            .withColumn("amount", money.value_of("subtotal"))
-            .withColumn("total_order_amount", money.rounded_ratio("amount", "1"))
-            .withColumn("aov", money.rounded_ratio("amount", "total_order_count"))
-        )
+        both = stored.unionByName(arrived, allowMissingColumns=True)
+        windows = definitions.add_subtotals(both.groupBy("country", "window_start"))
+        return definitions.with_rounded_figures(windows)
 
     return merge_stream(lake, ROLLING_AOV, raw_orders, window_totals, add).drop("subtotal")
 

@@ -77,7 +77,7 @@ ANSWERS = [
 ]
 QUESTIONS = [
     *("One PARAGRAPH", "ＰＤＦ", "匯出圖表", "vısual", "q" * 70, "🌿" * 71, "", None),
-    *("What is the AOV for Taiwan in 2025-01?", "How much did Mi O'Ka / C005 spend?"),
+    *("Taiwan's AOV, 2025-01?", "How much did Mi O'Ka / C005 spend?", "2,500 largest orders"),
 ]
 STATEMENTS = [
     *("\u3000```SQL\nselect * from silver.fct_orders_extended;\n```\xa0", "```", "````", None),

@@ -60,10 +60,10 @@ def test_a_crowded_customer_has_the_same_history(spark, data_dir):
     assert_rows(versions, (row.values() for row in expected))
 
 
-@pytest.mark.parametrize("n", [3, 1500])
-def test_leading_rows_of_each_group(spark, n):
-    rows = spark.range(20_000, numPartitions=4).selectExpr("id % 2 AS key", "id")
-    leading = first_n_per_group(rows, ["key"], [F.desc("id")], n, "place")
+@pytest.mark.parametrize("limit, n", [(3, 3), (1500, 1500), ("wanted", 7)])
+def test_leading_rows_of_each_group(spark, limit, n):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id % 2 AS key", "id", "7 AS wanted")
+    leading = first_n_per_group(rows, ["key"], [F.desc("id")], limit, "place").drop("wanted")
     assert_rows(leading, [(k, 20_000 + k - 2 * p, p) for k in (0, 1) for p in range(1, n + 1)])
 
 

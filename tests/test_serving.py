@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ordermart import cli
 from ordermart.assistant import statements
@@ -22,7 +23,7 @@ from ordermart.schemas import (
     SQL_STATEMENTS,
 )
 from ordermart.serving import free_text, questions, semantic
-from ordermart.serving.adhoc import RefusedStatement, run_read_only
+from ordermart.serving.adhoc import RefusedStatement, confine, run_read_only
 from ordermart.serving.question_intents import INTENTS, understand
 from ordermart.serving.summaries import customer_summary, regional_summary
 from ordermart.sources import exports
@@ -162,12 +163,14 @@ def test_replayed_statements_have_the_columns_that_running_them_gives(spark, dat
     replayed = records(statements.replay_logged_sql(spark, data_dir))
     assert sorted(r["statement_id"] for r in replayed) == sorted(n for n in texts if screen(texts[n])[1])
 
-    for row in {screen(texts[row["statement_id"]])[0]: row for row in replayed}.values():
+    for table in PUBLISHED:
+        mart[table].createOrReplaceTempView(table.name)
+    for sql, row in {screen(texts[row["statement_id"]])[0]: row for row in replayed}.items():
         try:
-            columns = run_read_only(spark, mart, texts[row["statement_id"]]).dtypes
+            columns = spark.sql(confine(spark, sql)[0]).dtypes
         except RefusedStatement as refusal:
             assert (row["outcome"], row["problem"]) == ("refused", str(refusal))
-        except statements.AnalysisException as error:
+        except AnalysisException as error:
             assert row["outcome"] == "broken" and row["problem"].startswith(error.getCondition())
         else:
             assert row["result_columns"] == ", ".join(map(" ".join, columns))
@@ -175,11 +178,11 @@ def test_replayed_statements_have_the_columns_that_running_them_gives(spark, dat
 
 FIRST_QUARTER = ["2025-01", "2025-02", "2025-03"]
 UNDERSTOOD = {
-    "What is the AOV for Taiwan in 2025-01?": ("regional_averages", ["Taiwan"], ["2025-01"]),
-    "Show a chart of regional AOV trends for Q1 2025": ("regional_averages", FIRST_QUARTER),
-    "2025年1月の台湾地区のAOVを教えて": ("regional_averages", ["Taiwan"], ["2025-01"]),
-    "2025 年第一季各地區的平均訂單金額": ("regional_averages", FIRST_QUARTER),
-    "哪個國家的 AOV 最高？": ("market_ranking",),
+    "Taiwan's basket size, 2025-01?": ("regional_averages", ["Taiwan"], ["2025-01"]),
+    "Plot each market's AOV over Q1 2025": ("regional_averages", FIRST_QUARTER),
+    "台湾の客単価、2025年1月分": ("regional_averages", ["Taiwan"], ["2025-01"]),
+    "請看 2025 年第一季的客單價": ("regional_averages", FIRST_QUARTER),
+    "AOV 最高的市場是？": ("market_ranking",),
     "Who spent over $2,000 in Q1 2025?": ("big_spenders", FIRST_QUARTER, 2000),
     "想知道C172162024-07花了多少": ("customer_totals", ["C17216"], ["2024-07"]),
     "COMPARE MI O'KA WITH 硯嵐": ("customer_totals", ["Mi O'Ka", "硯嵐"]),
