@@ -23,7 +23,7 @@ def link_accounts(raw_profiles: DataFrame) -> DataFrame:
         .selectExpr("customer_id", "IF(email RLIKE '(?s).@.', email, NULL) AS email")
         .distinct()
     )
-    # Linking each id to its email's least id, the owner, takes one edge per id instead of all pairs.
+    # Linking each id to its email's least id, the owner, takes one edge per id, not all pairs.
     owners = addresses.groupBy("email").agg(F.expr("min(customer_id) AS owner"))
     links = snapshot(enrich_left(addresses, owners, "email").drop("email"))
     components = connected_components(links.selectExpr("customer_id AS a", "owner AS b"))

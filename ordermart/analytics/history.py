@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import money
 from ordermart.functions.dates import month_label
+from ordermart.operators.joins import enrich_left
 from ordermart.operators.ordered import total_before, value_before
 from ordermart.operators.selection import latest_per_key
 from ordermart.plans.definitions import (
@@ -21,7 +21,7 @@ from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import snapshot
 
-VERSIONS_PER_TASK = 1_000_000
+VERSIONS_PER_TASK = 50_000
 
 PROFILE_HISTORY = Table(
     "silver",
@@ -41,22 +41,32 @@ def profile_versions(
 ) -> DataFrame:
     """One row per change of a customer's cleaned profile, with its period of validity.
 
-    If any customer has more than `versions_per_task` rows, the work is cut into hours.
+    Customers with more than `versions_per_task` rows are worked through hour by hour.
     """
     dated = _dated_versions(raw_profiles)
-    crowded = not dated.groupBy("customer_id").count().where(f"count > {versions_per_task}").isEmpty()
-    settle = snapshot if crowded else lambda rows: rows
+    crowded = dated.groupBy("customer_id").count().where(f"count > {versions_per_task}")
+    if crowded.isEmpty():
+        return _changes(dated, by_hour=False)
+    flagged = enrich_left(dated, snapshot(crowded), "customer_id")
+    ordinary = _changes(flagged.where("count IS NULL"), by_hour=False)
+    return ordinary.union(_changes(flagged.where("count IS NOT NULL"), by_hour=True))
+
+
+def _changes(dated: DataFrame, by_hour: bool) -> DataFrame:
+    def settled(rows: DataFrame) -> DataFrame:
+        # Working in blocks reads its input twice.
+        return snapshot(rows) if by_hour else rows
 
     def along_time(sign: str) -> tuple:
         hour = f"{sign}floor(unix_seconds(created_ts) / 3600)"
-        return ["customer_id"], f"{sign}unix_micros(created_ts)", hour if crowded else None
+        return ["customer_id"], f"{sign}unix_micros(created_ts)", hour if by_hour else None
 
     profile = f"struct({', '.join(CUSTOMER_ATTRIBUTES)})"
     rows = latest_per_key(dated, ["customer_id", "created_ts"], CUSTOMER_ATTRIBUTES)
-    rows = value_before(settle(rows), "previous", profile, *along_time("+"))
+    rows = value_before(settled(rows), "previous", profile, *along_time("+"))
     rows = rows.where(f"previous IS DISTINCT FROM {profile}").drop("previous")
-    rows = total_before(settle(rows), "earlier", "1", *along_time("+"))
-    rows = value_before(settle(rows), "valid_to", "created_ts", *along_time("-"))
+    rows = total_before(settled(rows), "earlier", "1", *along_time("+"))
+    rows = value_before(settled(rows), "valid_to", "created_ts", *along_time("-"))
     return rows.selectExpr(
         "customer_id",
         "int(earlier + 1) AS version_no",

@@ -97,7 +97,8 @@ def predict_repeat_purchases(orders: DataFrame, quarter_start: date) -> DataFram
     customers, counts = counted_snapshot(customers, seen="trains", bought="trains AND label = 1")
 
     if 0 < counts["bought"] < counts["seen"]:
-        examples = customers.where("trains").withColumn("features", array_to_vector("earlier_habits"))
+        features = array_to_vector("earlier_habits")
+        examples = customers.where("trains").withColumn("features", features)
         model = LogisticRegression(regParam=0.01).fit(examples)
         # The weights' last digits depend on the order in which tasks add up, so they are dropped.
         terms = [f"{weight:.5f}D * habits[{i}]" for i, weight in enumerate(model.coefficients)]
@@ -143,7 +144,8 @@ def regional_revenue_forecast(
         .groupBy("country")
         .agg(
             F.expr(f"sum(total_order_amount) {fitted} / {fitted_months} AS mean"),
-            F.expr(f"sum((x - {middle}D) * total_order_amount) {fitted} / {spread}D AS monthly_slope"),
+            F.expr(f"""sum((x - {middle}D) * total_order_amount) {fitted} / {spread}D
+                       AS monthly_slope"""),
             F.expr(f"array({coming}) AS coming"),
         )
         .where("mean IS NOT NULL")

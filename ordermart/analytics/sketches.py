@@ -36,7 +36,7 @@ def sketch_buyers(extended_orders: DataFrame) -> DataFrame:
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per country and month, quarter and year, from the sketches alone."""
+    """Estimated buyers per country and month, quarter and year, from the sketches alone."""
     periods = """stack(3, 'month', date_format(order_month, 'yyyy-MM'),
                        'quarter', date_format(order_month, "yyyy-'Q'Q"),
                        'year', date_format(order_month, 'yyyy')) AS (grain, period)"""

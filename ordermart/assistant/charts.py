@@ -31,7 +31,7 @@ _RECORDS = "posexplode(records) AS (place, record)"
 
 
 def _first_present(preferred: Sequence[str], otherwise: str = "NULL") -> Column:
-    choices = " ".join(f"WHEN array_contains(columns, '{name}') THEN '{name}'" for name in preferred)
+    choices = " ".join(f"WHEN array_contains(columns, '{c}') THEN '{c}'" for c in preferred)
     return F.expr(f"CASE {choices} ELSE {otherwise} END")
 
 
@@ -81,7 +81,8 @@ def bars(tool_calls: DataFrame, n: int = BARS) -> DataFrame:
         .withColumn("bar_value", F.expr(cells.as_double("record[value_name]")))
         .dropna(subset=["bar_label", "bar_value"])
     )
-    return first_n_per_group(complete, ["message_id"], ["call_no", "place"], n, "bar_no").selectExpr(
+    leading = first_n_per_group(complete, ["message_id"], ["call_no", "place"], n, "bar_no")
+    return leading.selectExpr(
         "message_id", "bar_no", "label_name", "bar_label", "value_name", "bar_value"
     )
 

@@ -43,7 +43,8 @@ def prompts(messages: DataFrame, summaries: DataFrame) -> DataFrame:
     attached = summaries.groupBy("message_id").agg(
         F.expr("count(*) AS n_parts"),
         F.expr("count_if(failed) AS n_failed"),
-        F.expr(r"array_join(sort_array(collect_list(struct(pos, summary))).summary, '\n\n') AS files"),
+        F.expr(r"""array_join(sort_array(collect_list(struct(pos, summary))).summary, '\n\n')
+                   AS files"""),
     )
     with_files = f"concat(nvl(question, ''), {sql_literal(FILES_MARKER)}, files)"
     return messages.join(attached, "message_id", "left").selectExpr(
@@ -93,7 +94,8 @@ def replies(
         .agg(F.expr("collect_list(struct(iteration, n)) AS attempts"))
     )
     calls_until_closing = """aggregate(
-        nvl(attempts, array()), 0, (n, attempt) -> n + IF(attempt.iteration <= iteration, attempt.n, 0))"""
+        filter(nvl(attempts, array()), attempt -> attempt.iteration <= iteration),
+        0, (n, attempt) -> n + attempt.n)"""
     footer = f"printf({sql_literal(REPLY_FOOTER)}, iteration, n_tool_calls)"
     return (
         messages.select("message_id")

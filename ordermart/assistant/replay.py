@@ -43,7 +43,10 @@ def logged_requests(tool_calls: DataFrame, tool_name: str, lists: Sequence[str])
             "message_id",
             "call_no",
             f"args IS NOT NULL AND {' AND '.join(checks)} AS is_valid",
-            *(f"array_distinct(nvl(from_json({n}, 'array<string>'), array())) AS {n}" for n in lists),
+            *(
+                f"array_distinct(nvl(from_json({name}, 'array<string>'), array())) AS {name}"
+                for name in lists
+            ),
         )
     )
 
@@ -76,7 +79,8 @@ def _answer_parts(mart: Mart, wanted: DataFrame) -> DataFrame:
     rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
     selectors = """stack(3, 'id', customer_id, customer_name, 'name', customer_name, NULL,
                          'everyone', '', NULL) AS (kind, value, also_named)"""
-    rows = weighted_rollup(rows, [*CUSTOMER, "period"], "avg_order_value").selectExpr("*", selectors)
+    rows = weighted_rollup(rows, [*CUSTOMER, "period"], "avg_order_value")
+    rows = rows.selectExpr("*", selectors)
     asked_for = wanted.selectExpr("wanted_kind AS kind", "wanted_value AS value")
     if fits_broadcast(asked_for):
         rows = rows.join(F.broadcast(asked_for), ["kind", "value"], "semi")
@@ -95,7 +99,8 @@ def _answer_parts(mart: Mart, wanted: DataFrame) -> DataFrame:
 
 def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     """One row per customer request: the size, totals and top customer of its answer."""
-    requests = logged_requests(tool_calls, CUSTOMER_TOOL, ["customer_ids", "customer_names", "months"])
+    lists = ["customer_ids", "customer_names", "months"]
+    requests = logged_requests(tool_calls, CUSTOMER_TOOL, lists)
     selectors = """
         CASE WHEN NOT is_valid THEN NULL
              WHEN size(customer_ids) + size(customer_names) = 0

@@ -51,7 +51,7 @@ def decoded_calls(tool_calls: DataFrame, *keep: str) -> DataFrame:
 
 
 def call_block(tool_calls: DataFrame) -> str | None:
-    """SQL that cuts a run's calls into blocks, or None if the call numbers prove every run short."""
+    """SQL that cuts a run's calls into blocks, or None if call numbers prove every run short."""
     if tool_calls.where(f"call_no < 0 OR call_no >= {CALLS_PER_TASK}").isEmpty():
         return None
     return f"floor(call_no / {CALLS_PER_TASK})"
@@ -85,7 +85,9 @@ def message_tables(tool_calls: DataFrame, block: str | None) -> DataFrame:
     # The least of these flags is true only if there is a number, and nothing else but nulls.
     numeric = f"array_min(transform(records, r -> {cells.is_number('r[name]')}))"
     fields = f"""transform({names}, (name, place) -> named_struct(
-        'first_seen', shiftleft(bigint(call_no), 32) + place, 'name', name, 'numeric', {numeric}))"""
+        'first_seen', shiftleft(bigint(call_no), 32) + place,
+        'name', name,
+        'numeric', {numeric}))"""
     calls = decoded_calls(tool_calls).withColumn("fields", F.expr(fields))
 
     columns = "array_distinct(sort_array(fields).name)"
@@ -179,7 +181,8 @@ def result_downloads(
 
 def tool_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and tool: calls, messages, records, errors, and calls that repeat an earlier one."""
-    calls = decoded_calls(read_input(spark, data_dir, TOOL_CALLS), "tool_name", "args_json", "called_at")
+    logged = read_input(spark, data_dir, TOOL_CALLS)
+    calls = decoded_calls(logged, "tool_name", "args_json", "called_at")
     request = ["message_id", "tool_name", "args_json"]
     is_first_day = f"first_call = min(first_call) OVER (PARTITION BY {', '.join(request)})"
     return (
@@ -196,6 +199,9 @@ def tool_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("sum(n_calls) AS n_calls"),
             F.expr("count(DISTINCT message_id) AS n_messages"),
-            *(F.expr(f"sum({n}) AS {n}") for n in ("n_records", "n_with_rows", "n_errors", "n_repeats")),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("sum(n_with_rows) AS n_with_rows"),
+            F.expr("sum(n_errors) AS n_errors"),
+            F.expr("sum(n_repeats) AS n_repeats"),
         )
     )

@@ -81,7 +81,9 @@ def review_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evidence(reviews: DataFrame, tool_calls: DataFrame, limit: int = EVIDENCE_CHARACTERS) -> DataFrame:
+def evidence(
+    reviews: DataFrame, tool_calls: DataFrame, limit: int = EVIDENCE_CHARACTERS
+) -> DataFrame:
     """For each attempt, the run's tool calls so far as indented JSON, clipped to `limit`.
 
     Every call is measured, but only text that can lie within the limit is gathered.
@@ -92,9 +94,10 @@ def evidence(reviews: DataFrame, tool_calls: DataFrame, limit: int = EVIDENCE_CH
         tool_calls.selectExpr(*_ATTEMPT, "call_no", *logged)
         .distinct()
         .withColumn("text", F.expr(f"printf({template}, {', '.join(map(json_string, logged))})"))
-        .selectExpr(*_ATTEMPT, "call_no", "length(text) + 2L AS size", f"left(text, {limit}) AS text")
+        .withColumns({"size": F.expr("length(text) + 2L"), "text": F.expr(f"left(text, {limit})")})
     )
-    visible = f"IF(start < {limit}, struct(call_no, left(text, int({limit} - start)) AS text), NULL)"
+    visible_text = f"left(text, int({limit} - start)) AS text"
+    visible = f"IF(start < {limit}, struct(call_no, {visible_text}), NULL)"
     per_attempt = (
         total_before(calls, "start", "size", _ATTEMPT, "call_no", call_block(tool_calls))
         .groupBy(*_ATTEMPT)
@@ -139,13 +142,15 @@ def review_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exact_value(number: str) -> list[str]:
     """Two columns that are equal just where numbers are, even beyond a double's precision."""
-    digits = f"trim(BOTH '-0' FROM replace(substring_index(replace({number}, 'E', 'e'), 'e', 1), '.'))"
+    mantissa = f"substring_index(replace({number}, 'E', 'e'), 'e', 1)"
+    digits = f"trim(BOTH '-0' FROM replace({mantissa}, '.'))"
     return [f"double({number}) AS value", f"{digits} AS digits"]
 
 
 def grounding(reviews: DataFrame, tool_calls: DataFrame) -> DataFrame:
     """For each attempt, how many of the decimal figures in its answer its tool results hold."""
-    numbers = f"filter(flatten(transform(records, r -> map_values(r))), c -> {cells.is_number('c')})"
+    values = "flatten(transform(records, record -> map_values(record)))"
+    numbers = f"filter({values}, cell -> {cells.is_number('cell')})"
     supported = (
         decoded_calls(tool_calls, "iteration")
         .selectExpr(*_ATTEMPT, f"explode({numbers}) AS number")

@@ -69,7 +69,8 @@ def route_question_to_tool(
     messages, counts = counted_snapshot(messages, examples=trains)
     later = messages.where("is_later")
     if counts["examples"]:
-        router = train_router(messages.where(trains), folder or str(scratch_folder(spark, "router")))
+        folder = folder or str(scratch_folder(spark, "router"))
+        router = train_router(messages.where(trains), folder)
         routed = route(router, later)
     else:
         routed = later.withColumn("predicted_tool", F.expr("string(NULL)"))

@@ -72,7 +72,8 @@ def with_csv_profile(files: DataFrame) -> DataFrame:
         inside = rf"""replace(regexp_extract(cell, r'\A"((?:[^"]++|"")*+)"'), '""', '"')"""
         unquoted = rf"{inside} || regexp_replace(cell, r'\A{_QUOTED}', '')"
         texts = f"""transform({record}, cell -> IF(startswith(cell, '"'), {unquoted}, cell))"""
-        return f"array_join({texts}, '{separator}') || repeat('{separator}', n_cols - size({record}))"
+        padding = f"repeat('{separator}', n_cols - size({record}))"
+        return f"array_join({texts}, '{separator}') || {padding}"
 
     text = r"regexp_replace(try_validate_utf8(string(file_bytes)), r'\A\x{FEFF}', '')"
     # Matching stops at a quote that never closes, and the records then fall short of the text.
@@ -97,7 +98,7 @@ def with_csv_profile(files: DataFrame) -> DataFrame:
 
 
 def _attempt(read: Callable, *arguments) -> tuple:
-    """What `read` gives and no error, or nothing and the error. Bad bytes fail in any way at all."""
+    """What `read` gives and no error, or nothing and the error. Bad bytes can raise anything."""
     try:
         return read(*arguments), None
     except NotImplementedError:
@@ -189,7 +190,8 @@ def upload_summaries(files: DataFrame) -> DataFrame:
     # The three forms that a summary takes.
     summary = r"""
         CASE WHEN error IS NOT NULL THEN printf('[Could not parse %s: %s]', file_name, error)
-             WHEN kind = 'word' THEN printf('### Uploaded file: %s (Word)\n\n%s', file_name, body_text)
+             WHEN kind = 'word'
+                 THEN printf('### Uploaded file: %s (Word)\n\n%s', file_name, body_text)
              ELSE printf('### Uploaded file: %s\nShape: %d rows × %d columns\nColumns: %s\n\n%s',
                          file_name, sheet.n_rows, sheet.n_cols, sheet.column_names, sheet.preview)
         END"""

@@ -102,7 +102,7 @@ def rounded_ratio(amount: str, count: str) -> Column:
 
 
 def subtotal(amount: str) -> Column:
-    """Aggregate: the sum as a `SUBTOTAL`, which can be stored and added to without losing digits."""
+    """Aggregate: the sum as a `SUBTOTAL`, which can be stored and added to without loss."""
     return _packed(*_sums(amount))
 
 

@@ -20,7 +20,8 @@ def decode_columns(
     """Replace the `inputs` columns by the tuple that `decode` makes of them, in Arrow batches."""
     outputs = StructType.fromDDL(outputs_ddl)
     output_type = to_arrow_type(outputs)
-    schema = StructType([field for field in rows.schema if field.name not in inputs] + outputs.fields)
+    kept = [field for field in rows.schema if field.name not in inputs]
+    schema = StructType(kept + outputs.fields)
     names = schema.names
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

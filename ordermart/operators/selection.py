@@ -42,7 +42,8 @@ def filter_months(
     """
     if not as_list(months):
         return rows
-    starts = [F.lit(f"{m}-01").cast("timestamp") for m in months if re.fullmatch(MONTH_LABEL, m or "")]
+    well_formed = [month for month in months if re.fullmatch(MONTH_LABEL, month or "")]
+    starts = [F.expr(f"TIMESTAMP '{month}-01'") for month in well_formed]
     return rows.where(F.col(column).isin(starts) if starts else F.lit(False))
 
 

@@ -27,4 +27,5 @@ def spread(scan: DataFrame) -> DataFrame:
     large enough to occupy the cluster is never shuffled.
     """
     tasks = useful_tasks(scan)
-    return scan.repartition(tasks) if tasks > 2 and tasks > 2 * scan.rdd.getNumPartitions() else scan
+    mostly_idle = tasks > 2 and tasks > 2 * scan.rdd.getNumPartitions()
+    return scan.repartition(tasks) if mostly_idle else scan

@@ -25,6 +25,6 @@ def stack_results(results: Sequence[DataFrame], number_column: str = "result_no"
 
     numbered = []
     for number, result in enumerate(results, start=1):
-        as_text = {name: result[f"`{name}`"].cast("string") for name in disputed & {*result.columns}}
+        as_text = {c: result[f"`{c}`"].cast("string") for c in result.columns if c in disputed}
         numbered.append(result.withColumns(as_text).select(F.lit(number).alias(number_column), "*"))
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), numbered)

@@ -47,7 +47,10 @@ class RefreshLog:
         self._refresh_of_batch[RULE_COUNTS] = self._refresh_of_batch[FCT_ORDERS]
 
     def recorder(self, refresh_no: int) -> BatchHook:
-        return lambda table, batch_id: self._refresh_of_batch[table].setdefault(batch_id, refresh_no)
+        def record(table: Table, batch_id: int) -> None:
+            self._refresh_of_batch[table].setdefault(batch_id, refresh_no)
+
+        return record
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows with their `refresh_no`."""
@@ -123,7 +126,10 @@ def stream_enrich(
 def restatement(extended_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month, the orders and revenue whose stored country is no longer their customer's."""
     stored = extended_orders.selectExpr(
-        "customer_id", "amount", "trunc(order_date, 'MM') AS order_month", "country AS stored_country"
+        "customer_id",
+        "amount",
+        "trunc(order_date, 'MM') AS order_month",
+        "country AS stored_country",
     )
     current = customers.selectExpr("customer_id", "country AS current_country")
     return (
@@ -148,7 +154,8 @@ def full_refresh_restatement(
     same of a live lakehouse, give its wide table and dimension to `restatement`.
     """
     loads = split_loads(read_input(spark, data_dir, RAW_ORDERS), cutoffs)
-    dimensions = list(map(definitions.latest_profiles, _profiles_known_at(spark, data_dir, cutoffs)))
+    known = _profiles_known_at(spark, data_dir, cutoffs)
+    dimensions = [definitions.latest_profiles(profiles) for profiles in known]
     history = [
         definitions.extend_orders(definitions.clean_orders(load), dimension)
         for load, dimension in zip(loads, dimensions)
@@ -162,7 +169,8 @@ def _beside_regional(regional: DataFrame, other: DataFrame) -> DataFrame:
     """Add `other`'s figures to each regional row; null countries and months match each other."""
     same_group = F.expr("r.country <=> o.country AND r.order_month <=> o.order_month")
     figures = [f"o.{name}" for name in other.columns if name not in ("country", "order_month")]
-    return regional.alias("r").join(other.alias("o"), same_group, "left").selectExpr("r.*", *figures)
+    joined = regional.alias("r").join(other.alias("o"), same_group, "left")
+    return joined.selectExpr("r.*", *figures)
 
 
 def publication_changes(current: DataFrame, previous: DataFrame) -> DataFrame:

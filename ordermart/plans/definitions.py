@@ -102,7 +102,8 @@ def weighted_rollup(totals: DataFrame, keys: Sequence[str], average: str) -> Dat
 def customer_months(monthly_stats: DataFrame) -> DataFrame:
     """The customer semantic table: the monthly totals with their average order value."""
     average = money.rounded_ratio("total_order_amount", "total_order_count")
-    return monthly_stats.withColumn("avg_order_value", average).selectExpr(*CUSTOMER_SUMMARY.columns)
+    summary = monthly_stats.withColumn("avg_order_value", average)
+    return summary.selectExpr(*CUSTOMER_SUMMARY.columns)
 
 
 def regional_months(monthly_stats: DataFrame) -> DataFrame:

@@ -36,7 +36,10 @@ def _winning_profiles(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .union(arrived.selectExpr("customer_id", profile, "false"))
         .groupBy("customer_id")
         # A stored row beats an equal new one, so the winner tells whether anything changed.
-        .agg(F.expr("max(struct(profile, was_stored)) AS winner"), F.expr("any(was_stored) AS known"))
+        .agg(
+            F.expr("max(struct(profile, was_stored)) AS winner"),
+            F.expr("any(was_stored) AS known"),
+        )
         .selectExpr(
             "customer_id",
             "winner.profile.*",

@@ -143,7 +143,8 @@ def append_extended_orders(lake: Lakehouse, on_batch: BatchHook | None = None) -
 
 def publish_aggregates(lake: Lakehouse) -> None:
     """Replace the monthly totals and the two semantic tables from all stored facts."""
-    monthly = lake.replace(MONTHLY_STATS, definitions.monthly_totals(lake.read(FCT_ORDERS_EXTENDED)))
+    facts = lake.read(FCT_ORDERS_EXTENDED)
+    monthly = lake.replace(MONTHLY_STATS, definitions.monthly_totals(facts))
     side_by_side(
         lake.spark,
         lambda: lake.replace(CUSTOMER_SUMMARY, definitions.customer_months(monthly)),

@@ -48,7 +48,8 @@ def plan_questions(messages: DataFrame, customers: DataFrame) -> DataFrame:
                      WHEN reason != '' THEN 'refused' ELSE 'answered' END"""
     return (
         understand(messages, customers)
-        .withColumn("generated_sql", F.when(F.expr("intent IS NOT NULL AND has_subject"), generated_sql()))
+        .withColumn("answerable", F.expr("intent IS NOT NULL AND has_subject"))
+        .withColumn("generated_sql", F.when(F.col("answerable"), generated_sql()))
         .withColumn("reason", refusal_reason("generated_sql"))
         .withColumn("status", F.expr(status))
         .withColumn("query_id", F.expr("IF(status = 'answered', md5(generated_sql), NULL)"))
@@ -129,7 +130,8 @@ def answer_rows(planned: DataFrame, mart: Mart) -> DataFrame:
         n = longest_top if longest_top <= BUILT_IN_GROUP_LIMIT else "top"
         leading = first_n_per_group(candidates, ["query_id"], order, n, "place")
         answers.append(leading.where("place <= top").drop("place"))
-    return reduce(DataFrame.union, answers).withColumn("average", money.rounded_ratio("amount", "n"))
+    average = money.rounded_ratio("amount", "n")
+    return reduce(DataFrame.union, answers).withColumn("average", average)
 
 
 def summarize_answers(planned: DataFrame, answers: DataFrame) -> DataFrame:

@@ -36,4 +36,5 @@ def union_results(spark: SparkSession, location: str) -> DataFrame:
     """
     mart = Mart.at(spark, location)
     regional_query = regional_totals(mart, ["Taiwan", "Japan"], quarter_months(2025, 1))
-    return stack_results([customer_totals(mart), regional_query, mart[REGIONAL_AOV], regional_query])
+    results = [customer_totals(mart), regional_query, mart[REGIONAL_AOV], regional_query]
+    return stack_results(results)

@@ -146,8 +146,9 @@ _CUSTOMER_ID = r"(?<![A-Za-z])C\d{3,}?(?=\d{4}-\d|\D|\z)"
 _YEAR = r"(?<![\d,$])(20\d\d)"
 _MONTH = rf"{_YEAR}\s*[-/年]\s*(1[0-2]|0?[1-9])(?!\d)"
 _QUARTER = r"(?:(?<![A-Za-z])Q|第)([1-4一二三四])(?:季|四半期|(?<=Q.)(?!\d))"
+_CAPITALISED = r"\p{Lu}[\p{IsLatin}'-]*+"
 _NAME_SHAPES = (
-    r"(?<!\p{IsLatin})(?=(\p{Lu}[\p{IsLatin}'-]*+,? (?:\"\p{IsLatin}++\" )?\p{Lu}[\p{IsLatin}'-]*+))",
+    rf'(?<!\p{{IsLatin}})(?=({_CAPITALISED},? (?:"{_CAPITALISED}" )?{_CAPITALISED}))',
     r"(\p{IsKatakana}++ \p{IsKatakana}++)",
     *(rf"(?=(\p{{IsHan}}{{{length}}}))" for length in (2, 3, 4)),
 )
@@ -166,7 +167,8 @@ def per_intent(describe) -> str:
 def _named_customers(messages: DataFrame, customers: DataFrame) -> DataFrame:
     """Per message, the known customer names among the stretches of text that look like names."""
     shapes = ", ".join(f"regexp_extract_all(question, {sql_literal(s)})" for s in _NAME_SHAPES)
-    candidates = messages.selectExpr("message_id", f"explode(array_distinct(concat({shapes}))) AS name")
+    name = f"explode(array_distinct(concat({shapes}))) AS name"
+    candidates = messages.selectExpr("message_id", name)
     known = customers.select("customer_name").distinct()
     return (
         candidates.withColumn("name", fold_ascii("name"))
@@ -179,7 +181,8 @@ def _named_customers(messages: DataFrame, customers: DataFrame) -> DataFrame:
 def _months() -> Column:
     """The months that the text `dated` lists, else those of its quarter, else those of its year."""
     month, year = sql_literal(_MONTH), sql_literal(rf"{_YEAR}(?![\d,]*\d)")
-    listed = f"""zip_with(regexp_extract_all(dated, {month}, 1), regexp_extract_all(dated, {month}, 2),
+    listed = f"""zip_with(regexp_extract_all(dated, {month}, 1),
+                          regexp_extract_all(dated, {month}, 2),
                           (y, m) -> y || '-' || lpad(m, 2, '0'))"""
     quarter = f"regexp_extract(dated, {sql_literal(_QUARTER)})"
     last = f"3 * try_cast(translate(nullif({quarter}, ''), '一二三四', '1234') AS INT)"
@@ -196,7 +199,7 @@ def understand(messages: DataFrame, customers: DataFrame) -> DataFrame:
     These are the lists `ids`, `names`, `countries` and `months`, the first month `since` of an
     open period, and `top` or `above`. `has_subject` is false if the customer meant is not known.
     """
-    countries = ", ".join(f"IF({_says(cue)}, '{name}', NULL)" for name, cue in _COUNTRY_CUES.items())
+    countries = ", ".join(f"IF({_says(cue)}, '{c}', NULL)" for c, cue in _COUNTRY_CUES.items())
     cues = " ".join(f"WHEN {_says(intent.cue)} THEN '{intent.name}'" for intent in INTENTS)
     dates = sql_literal(rf"{_MONTH}(?:[-/]\d\d?)?|{_QUARTER}|{_YEAR}(?![\d,]*\d)")
     number = rf"regexp_substr(regexp_replace(dated, {dates}, ' '), r'\d+(,\d{{3}})*')"
@@ -216,7 +219,9 @@ def understand(messages: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "intent": F.expr(f"CASE WHEN {names_customers} THEN '{CUSTOMER_TOTALS.name}' {cues} END"),
+                "intent": F.expr(
+                    f"CASE WHEN {names_customers} THEN '{CUSTOMER_TOTALS.name}' {cues} END"
+                ),
                 "months": _months(),
                 "number": F.expr(f"try_cast(replace({number}, ',') AS INT)"),
             }
@@ -241,7 +246,8 @@ def generated_sql() -> Column:
     """The statement that answers an understood question."""
 
     def listed(column: str, values: str) -> str:
-        quoted = rf"""transform({values}, v -> "'" || regexp_replace(v, r"['\\]", r'\\$0') || "'")"""
+        escaped = r"""regexp_replace(value, r"['\\]", r'\\$0')"""
+        quoted = f"""transform({values}, value -> "'" || {escaped} || "'")"""
         clause = f"{sql_literal(f'{column} IN (')} || array_join({quoted}, ', ') || ')'"
         return f"IF(size({values}) > 0, {clause}, NULL)"
 
@@ -260,7 +266,8 @@ def generated_sql() -> Column:
 
     month = piece(lambda intent: intent.source.month)
     measure = piece(lambda intent: intent.measure)
-    customers = f"concat_ws(' OR ', {listed('customer_id', 'ids')}, {listed('customer_name', 'names')})"
+    by_id, by_name = listed("customer_id", "ids"), listed("customer_name", "names")
+    customers = f"concat_ws(' OR ', {by_id}, {by_name})"
     conditions = f"""concat_ws(' AND ', '(' || nullif({customers}, '') || ')',
         {listed("country", "countries")}, {month} || {listed("", "months")},
         {month} || " >= '" || since || "'")"""

@@ -116,7 +116,9 @@ def country_quarter_trend(
     return regional_summary(Mart.at(spark, location), [country], quarter_months(year, quarter))
 
 
-def top_spender(spark: SparkSession, location: str, month: str = "2025-01", k: int = 1) -> DataFrame:
+def top_spender(
+    spark: SparkSession, location: str, month: str = "2025-01", k: int = 1
+) -> DataFrame:
     """Which customers spent most in this month?"""
     totals = customer_totals(Mart.at(spark, location), months=[month])
     return by_revenue(totals.where("customer_id IS NOT NULL")).limit(k)

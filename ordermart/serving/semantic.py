@@ -132,7 +132,8 @@ def query_metrics(
             rows = filter_in(rows, **{dimension: values})
         else:
             rows = filter_months(rows, values, dimension)
-    return rows.groupBy(*dimensions).agg(*(_aggregate(table, m, aggregations.get(m)) for m in metrics))
+    aggregates = [_aggregate(table, metric, aggregations.get(metric)) for metric in metrics]
+    return rows.groupBy(*dimensions).agg(*aggregates)
 
 
 def metric_query(spark: SparkSession, location: str) -> DataFrame:

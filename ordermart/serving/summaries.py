@@ -35,7 +35,8 @@ def customer_totals(
             {"order_month": month_label("order_month"), "total_order_amount": rounded}
         )
     all_time = weighted_rollup(rows, CUSTOMER, "avg_order_value")
-    return all_time.withColumn("order_month", F.lit(ALL_MONTHS)).selectExpr(*CUSTOMER_SUMMARY.columns)
+    labelled = all_time.withColumn("order_month", F.lit(ALL_MONTHS))
+    return labelled.selectExpr(*CUSTOMER_SUMMARY.columns)
 
 
 def by_revenue(totals: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ class Feed:
 
     @property
     def table(self) -> Table:
-        return replace(self.raw_table, ddl=f"file_id bigint, {self.raw_table.ddl}, file_name string")
+        """The raw table, with the file that each row came from."""
+        ddl = f"file_id bigint, {self.raw_table.ddl}, file_name string"
+        return replace(self.raw_table, ddl=ddl)
 
     @property
     def quarantine(self) -> Table:

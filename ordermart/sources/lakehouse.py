@@ -109,7 +109,8 @@ class Lakehouse:
         writer = rows.write
         if table.partition_by:
             # Rebalancing gathers each partition's rows but still splits the large ones.
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+            balanced = rows.hint("rebalance", table.partition_by)
+            writer = balanced.write.partitionBy(table.partition_by)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(str(self.folder(table)))
         self.register(table)
@@ -122,7 +123,9 @@ class Lakehouse:
         path = str(self.folder(table) / f"batch_id={batch_id}")
         rows.selectExpr(*table.columns).write.mode("overwrite").parquet(path)
 
-    def merge_batch(self, table: Table, changes: DataFrame, combine: Combine, batch_id: int) -> None:
+    def merge_batch(
+        self, table: Table, changes: DataFrame, combine: Combine, batch_id: int
+    ) -> None:
         """Upsert a numbered batch exactly once: the table becomes `combine(stored, changes)`.
 
         Only the partitions that occur in `changes` are read and rewritten. Their new contents are

@@ -64,7 +64,8 @@ def _with_nested_values_as_written(text: str) -> list[dict]:
         return parse_and_note
 
     decoder = json.JSONDecoder(**_AS_WRITTEN)
-    decoder.parse_array, decoder.parse_object = map(noting, (decoder.parse_array, decoder.parse_object))
+    decoder.parse_array = noting(decoder.parse_array)
+    decoder.parse_object = noting(decoder.parse_object)
     decoder.scan_once = py_make_scanner(decoder)
     return [
         {k: v if type(v) in _FLAT else _utf8(written[id(v)]) for k, v in record.items()}

@@ -39,14 +39,15 @@ _ID_BUCKET = "int(pmod(message_id div 1000000, 256)) AS id_bucket"
 
 
 def update_answer_times(lake: Lakehouse, messages: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Match questions with their first complete answer within the limit, whichever arrives first."""
+    """Match each question with its first timely, complete answer, whichever arrives first."""
     answers = with_verdicts(reviews).where("is_complete")
     events = messages.selectExpr("message_id", "sent_at").unionByName(
         answers.selectExpr("message_id", "array(struct(reviewed_at, iteration)) AS answers"),
         allowMissingColumns=True,
     )
     deadline = f"sent_at + INTERVAL {ANSWER_LIMIT_MINUTES} MINUTES"
-    winner = f"array_min(filter(answers, a -> a.reviewed_at >= sent_at AND a.reviewed_at <= {deadline}))"
+    timely = f"answer.reviewed_at >= sent_at AND answer.reviewed_at <= {deadline}"
+    winner = f"array_min(filter(answers, answer -> {timely}))"
 
     def match(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         # A message keeps one small entry per complete attempt; copies collapse before the shuffle.
@@ -88,7 +89,8 @@ def update_chat_bursts(lake: Lakehouse, messages: DataFrame) -> DataFrame:
 
     def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         in_order = "PARTITION BY session_id ORDER BY started_at, ended_at"
-        last_active = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        last_active = f"max(ended_at) OVER ({in_order} {earlier})"
         after_pause = f"started_at > {last_active} + INTERVAL {IDLE_MINUTES} MINUTES"
         spans = (
             stored.unionByName(arrived)

@@ -24,7 +24,9 @@ def split_loads(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
-def arrivals(lake: Lakehouse, data_dir: str, table: Table, cutoffs: Sequence[date]) -> Iterator[int]:
+def arrivals(
+    lake: Lakehouse, data_dir: str, table: Table, cutoffs: Sequence[date]
+) -> Iterator[int]:
     """Append an input table to the lakehouse load by load, yielding each one's number from 1."""
     loads = split_loads(read_input(lake.spark, data_dir, table), cutoffs)
     for load_no, load in enumerate(loads, start=1):

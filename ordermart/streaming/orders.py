@@ -65,7 +65,11 @@ def update_order_quality(lake: Lakehouse, raw_orders: DataFrame) -> DataFrame:
         )
         .withColumn("drop_rate", F.expr("rows_dropped / rows_read"))
     )
-    catch_up(lake, ORDER_QUALITY, daily, lambda days, _: lake.replace(ORDER_QUALITY, days), "complete")
+
+    def store(all_days: DataFrame, batch_id: int) -> None:
+        lake.replace(ORDER_QUALITY, all_days)
+
+    catch_up(lake, ORDER_QUALITY, daily, store, output_mode="complete")
     return lake.read(ORDER_QUALITY)
 
 
@@ -121,7 +125,8 @@ def stream_rolling_regional_aov(spark: SparkSession, data_dir: str, batches: int
     lake = Lakehouse.scratch(spark)
     profiles = read_input(spark, data_dir, RAW_PROFILES)
     customers = lake.replace(DIM_CUSTOMERS, definitions.latest_profiles(profiles))
-    return update_rolling_aov(lake, stream_in_batches(spark, data_dir, RAW_ORDERS, batches), customers)
+    raw_orders = stream_in_batches(spark, data_dir, RAW_ORDERS, batches)
+    return update_rolling_aov(lake, raw_orders, customers)
 
 
 def stream_latest_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

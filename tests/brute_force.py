@@ -1,4 +1,4 @@
-"""Plain Python readings of the assistant's logs, one message at a time, to compare the jobs with."""
+"""Plain Python readings of the assistant's logs, message by message, to compare the jobs with."""
 
 import ast
 import json
@@ -95,7 +95,8 @@ def attempts(data_dir: str) -> list[dict]:
             return value
         return json.dumps(value, separators=(",", ":"))
 
-    reviews = {(r["message_id"], r["iteration"]): r for r in input_records(data_dir, ANSWER_REVIEWS)}
+    logged = input_records(data_dir, ANSWER_REVIEWS)
+    reviews = {(review["message_id"], review["iteration"]): review for review in logged}
     for review in reviews.values():
         response = review["response"] or ""
         found = strict_json(response[max(response.find("{"), 0) : response.rfind("}") + 1])

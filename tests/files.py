@@ -9,7 +9,10 @@ _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 
 
 def _links(*links: tuple[str, str, str]) -> str:
-    items = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{k}" Target="{t}"/>' for i, k, t in links)
+    items = "".join(
+        f'<Relationship Id="{link_id}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+        for link_id, kind, target in links
+    )
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{items}</Relationships>'
 
 
@@ -28,7 +31,9 @@ def workbook(rows_xml: str, shared_xml: str = "") -> bytes:
     sheet = f"<worksheet {space}><sheetData>{{}}</sheetData></worksheet>"
     tabs = '<sheet name="A" sheetId="2" r:id="b"/><sheet name="B" sheetId="1" r:id="a"/>'
     parts = {
-        "xl/workbook.xml": f'<workbook {space} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {space} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _links(
             ("a", "worksheet", "worksheets/sheet1.xml"),
             ("b", "worksheet", "/xl/worksheets/sheet2.xml"),
@@ -61,6 +66,7 @@ def pdf(*pages: bytes, font: bytes = b"/Subtype /Type1") -> bytes:
     }
     for number, page in zip(numbers, pages):
         objects[number] = b"<< /Type /Page /Contents %d 0 R >>" % (number + 1)
-        objects[number + 1] = b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % zlib.compress(page)
+        packed = zlib.compress(page)
+        objects[number + 1] = b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % packed
     body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in sorted(objects.items()))
     return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"

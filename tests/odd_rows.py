@@ -46,12 +46,14 @@ RECORDS = [
     '[{"country": null, "order_month": "ALL", "aov": null}, {"country": "Japan", "aov": "7"}]',
     '[{"order_month": "2025-01-15 08:00:00", "note": "x", "n": 12345678.90}, {"n": 1e3}]',
     '[{"order_month": "2025-02-30", "n": 1}, {"order_month": 202501, "n": -0.0}]',
-    '[{"customer_id": 5, "customer_name": "O\'K \\"\\u00a0\u3000\U000e0067", "total_order_count": 2.5}]',
+    '[{"customer_id": 5, "customer_name": "O\'K \\"\\u00a0\u3000\U000e0067", '
+    '"total_order_count": 2.5}]',
     '{"data": [{"a,b": "line\\nbreak", "deep": {"k": [1, 2.50]}, "ok": true, "n": 4}], "rows": 1}',
     '[{"a very long column name": "🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿🌿", "n": 1, "n": 2}]',
     '[{"text": "an ordinary field", "total_order_count": 99999999999999999999}]',
     json.dumps([{"customer_name": f"N{i}", "total_order_amount": i + 0.25} for i in range(40)]),
-    *("[]", "[{}]", '[{"a": 1}, 2]', '{"error": "no"}', '{"error": null, "data": []}', '{"data": 1}'),
+    *("[]", "[{}]", '[{"a": 1}, 2]'),
+    *('{"error": "no"}', '{"error": null, "data": []}', '{"data": 1}'),
     *('[{"a": 1}', '[{"a": 1}] tail', "[{'a': 1}]", "None", "503", "", "\x01\x1f\x0b\x7f\t"),
 ]
 ARGUMENTS = [
@@ -61,12 +63,14 @@ ARGUMENTS = [
     json.dumps({"customer_ids": IDS[:-1], "customer_names": NAMES[:-1]}),
     *('{"countries": ["Japan", "japan", "Unknown"]}', '{"countries": [], "months": ["2025-01"]}'),
     *('{"months": "2025-01"}', '{"months": "[]"}', '{"months": [null]}', '{"months": ["a", 1]}'),
-    *('{"months": 1, "months": []}', '{"Months": 1}', "{'months': []}", "{} {}", "[]", "null", None),
+    *('{"months": 1, "months": []}', '{"Months": 1}'),
+    *("{'months': []}", "{} {}", "[]", "null", None),
 ]
 RESPONSES = [
     *('{"verdict": "PASS"}', 'So:\n```json\n{"verdict": "FAIL",\n"feedback": "a {b}"}\n```', "{}"),
     *('{"verdict": "pass"}', '{"verdict": null, "feedback": null}', '{"Verdict": "FAIL"}'),
-    *('{"verdict": "PASS", "verdict": "FAIL"}', '{"verdict": {"z": [1, true], "a": 2}, "feedback": 3}'),
+    '{"verdict": "PASS", "verdict": "FAIL"}',
+    '{"verdict": {"z": [1, true], "a": 2}, "feedback": 3}',
     *("{'verdict': 'FAIL'}", '{"verdict": "FAIL",}', '{"verdict": "FAIL"} {"a": 1}', "} {"),
     *('{"verdict": "FAIL"}, {"seal": ""}] {}', '{"verdict": NaN}', '{"verdict": "a\nb"}', "", None),
 ]
@@ -82,7 +86,8 @@ QUESTIONS = [
 STATEMENTS = [
     *("\u3000```SQL\nselect * from silver.fct_orders_extended;\n```\xa0", "```", "````", None),
     *("SELECT 'drop' FROM fct_orders", "WITH a AS (SELECT 1) merge; delete", "SELECT 1; SELECT 2"),
-    *("SELECT 1;;", "-- note\nSELECT 1", "SELECTED", "SELECT created_ts AS 最後update FROM dim_customers"),
+    *("SELECT 1;;", "-- note\nSELECT 1", "SELECTED"),
+    "SELECT created_ts AS 最後update FROM dim_customers",
     *("select * from `bronze`.`RAW_CUSTOMER_PROFILE`", "SELECT region FROM dim_customers2"),
     *("SELECT amount > 5 FROM fct_orders LIMIT 3", "SELECT amount > 6 FROM fct_orders LIMIT 4"),
 ]
@@ -96,7 +101,8 @@ SHARED_STRINGS = "<si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>reading</t></rPh><
 BODY = (
     '<w:p><w:pPr><w:tabs><w:tab/></w:tabs></w:pPr><w:r><w:t> a &amp; b</w:t><w:tab/></w:r>'
     "<w:hyperlink><w:r><w:t>link</w:t><w:br/></w:r></w:hyperlink></w:p>"
-    f"{files.paragraph('\u3000 ')}<w:tbl><w:tr><w:tc>{files.paragraph('cell')}</w:tc></w:tr></w:tbl>"
+    f"{files.paragraph('\u3000 ')}"
+    f"<w:tbl><w:tr><w:tc>{files.paragraph('cell')}</w:tc></w:tr></w:tbl>"
     f"{files.paragraph('report')}"
 )
 UPLOADS = [
@@ -136,7 +142,7 @@ def _wrapped(random: Random, text: str) -> str | None:
 
 
 def _spans(random: Random) -> list[tuple]:
-    # A deep chain, a bushy tree, a lost parent, a cycle with a tail, and a span that is its own parent.
+    # A deep chain, a bushy tree, a lost parent, a cycle with a tail, and a span under itself.
     parents = {1: None, **{n: n - 1 for n in range(2, 40)}, 100: None, 200: 999, 201: 200}
     parents |= {n: random.randrange(100, n) for n in range(101, 160)}
     parents |= {300: 302, 301: 300, 302: 301, 303: 300, 400: 400}

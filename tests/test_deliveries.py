@@ -82,5 +82,6 @@ def test_the_load_report_accounts_for_every_line(spark, odd_dir):
     expected = []
     for feed in (CUSTOMERS, ORDERS):
         loaded, malformed = (Counter(row[0] for row in rows) for rows in read_feed(odd_dir, feed))
-        expected += [(feed.name, n, f"{n}.csv", loaded[n], malformed[n]) for n in loaded | malformed]
+        for n in loaded | malformed:
+            expected.append((feed.name, n, f"{n}.csv", loaded[n], malformed[n]))
     assert_rows(deliveries.delivery_load_report(spark, odd_dir), expected)

@@ -25,7 +25,7 @@ def half_up(value: Fraction) -> float:
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(amounts, min_size=1, max_size=8), min_size=40, max_size=60))
 def test_money_is_exact_however_rows_are_partitioned(spark, groups):
-    rows = [(key, place % 3, a) for key, group in enumerate(groups) for place, a in enumerate(group)]
+    rows = [(key, i % 3, a) for key, group in enumerate(groups) for i, a in enumerate(group)]
     table = frame(spark, "key int, part int, amount double", rows).repartition(5)
     sums = [sum(Fraction(repr(amount)) for amount in group) for group in groups]
 
@@ -36,8 +36,9 @@ def test_money_is_exact_however_rows_are_partitioned(spark, groups):
     assert_rows(totals, expected)
 
     parts = table.groupBy("key", "part").agg(money.subtotal("amount").alias("s"))
-    merged = parts.groupBy("key").agg(money.added("s").alias("s")).select("key", money.value_of("s"))
-    assert_rows(merged, [row[:2] for row in expected])
+    merged = parts.groupBy("key").agg(money.added("s").alias("s"))
+    figures = merged.select("key", money.value_of("s"), money.rounded_value_of("s"))
+    assert_rows(figures, [row[:3] for row in expected])
 
 
 @pytest.mark.parametrize(
@@ -70,7 +71,8 @@ def test_dates_must_fit_a_format_whole_and_name_a_real_day(spark):
 def test_other_date_formats_and_aliases_can_be_given(spark):
     row = frame(spark, "day string, country string", [("05.01.2025", "CÔTE D'IVOIRE")])
     aliases = {"Côte d'Ivoire": ["côte d'ivoire", "ci"]}
-    cleaned = row.select(parse_date_multi("day", ["dd.MM.yyyy"]), standardize_country("country", aliases))
+    day = parse_date_multi("day", ["dd.MM.yyyy"])
+    cleaned = row.select(day, standardize_country("country", aliases))
     assert rows_of(cleaned) == [(date(2025, 1, 5), "Côte d'Ivoire")]
 
 

@@ -42,7 +42,8 @@ def test_a_large_lookup_needs_no_hot_keys(spark, no_broadcast):
 @pytest.mark.parametrize("block", [None, "place div 7"])
 def test_looking_back_gives_the_same_with_and_without_blocks(spark, block):
     random = Random(1)
-    rows = [(random.choice(["a", "a", "b", None]), p, random.choice([1, 5, None])) for p in range(200)]
+    pick = random.choice
+    rows = [(pick(["a", "a", "b", None]), place, pick([1, 5, None])) for place in range(200)]
     expected, totals, previous = [], Counter(), {}
     for key, place, value in rows:
         expected.append((key, place, value, totals[key], previous.get(key)))
@@ -133,7 +134,8 @@ def expected_trees(data_dir):
         if parent not in path:
             places[span_id] = path[-1], len(path) - 1, parent is not None
             sizes.update(path)
-            tokens.update(dict.fromkeys(path, sum(filter(None, (span["token_usage"] or {}).values()))))
+            own_tokens = sum(filter(None, (span["token_usage"] or {}).values()))
+            tokens.update(dict.fromkeys(path, own_tokens))
     return [(span_id, *place, sizes[span_id], tokens[span_id]) for span_id, place in places.items()]
 
 

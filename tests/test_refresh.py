@@ -77,7 +77,7 @@ def test_history_is_kept_until_a_full_refresh_restates_it(spark, lake):
     assert regions(lake) == REGIONS
     assert rows_of(lake.read(RULE_COUNTS)) == [("valid_amount", 7, 3)]
 
-    moves = [("K1", "Ann", "a@x.test", "TW", LOADED, LOADED), ("K9", "Ed", "", "jp", LOADED, LOADED)]
+    moves = [("K1", "Ann", "", "TW", LOADED, LOADED), ("K9", "Ed", "", "jp", LOADED, LOADED)]
     new_orders = [
         ("o10", "K1", 5.0, "done", "2025-04-01", LOADED),
         ("late", "K4", 20.0, "done", "2025-01-20", LOADED),
@@ -103,7 +103,8 @@ def test_history_is_kept_until_a_full_refresh_restates_it(spark, lake):
 
     refresh_from(lake, None, full=True)
     restated = Mart.at(spark, str(lake.root))
-    assert rows_of(customer_summary(restated, ["K1"])) == [("K1", "Ann", "Taiwan", "ALL", 4, 55.01, 13.75)]
+    moved = customer_summary(restated, ["K1"])
+    assert rows_of(moved) == [("K1", "Ann", "Taiwan", "ALL", 4, 55.01, 13.75)]
     for table in PUBLISHED:
         assert spark.catalog.getTable(lake.name(table)).description == table.comment
         assert spark.table(lake.name(table)).schema == table.schema

@@ -25,7 +25,8 @@ def test_regional_requests(spark, data_dir):
         for key, lists in requests(data_dir, replay.REGIONAL_TOOL, ["countries", "months"])
         if lists
         for row in regional
-        if all(not values or row[c] in values for c, values in zip(["country", "order_month"], lists))
+        if row["country"] in (lists[0] or [row["country"]])
+        and row["order_month"] in (lists[1] or [row["order_month"]])
     ]
     assert_rows(replay.replay_regional_requests(spark, data_dir), expected)
 
@@ -41,7 +42,7 @@ def test_customer_requests(spark, data_dir):
         ids, names, months = lists
         rows = [row for row in monthly if row["order_month"] in months] if months else all_time
         if ids or names:
-            rows = [row for row in rows if row["customer_id"] in ids or row["customer_name"] in names]
+            rows = [r for r in rows if r["customer_id"] in ids or r["customer_name"] in names]
         ranked = [(-row["total_order_amount"], row["customer_id"]) for row in rows]
         _, top = min((pair for pair in ranked if pair[1] is not None), default=(0, None))
         orders = sum(row["total_order_count"] for row in rows)

@@ -29,7 +29,8 @@ def test_flatten_results(spark, data_dir):
     for message_id, calls in brute_force.runs(data_dir).items():
         numbered = enumerate(((c["call_no"], r) for c in calls for r in c["records"]), start=1)
         for row_no, (call_no, record) in numbered:
-            *texts, count, amount, average, aov = (record.get(n, MISSING) for n in results.KNOWN_FIELDS)
+            known = [record.get(name, MISSING) for name in results.KNOWN_FIELDS]
+            *texts, count, amount, average, aov = known
             whole = count.number is not None and count.number % 1 == 0 and count.number < 2**63
             expected.append((
                 message_id, call_no, row_no, ",".join(record),
@@ -41,7 +42,7 @@ def test_flatten_results(spark, data_dir):
 
 def test_result_downloads_are_stored_and_retrievable(spark, data_dir, lake):
     def line(texts):
-        quoted = ('"' + t.replace('"', '""') + '"' if re.search('[,"\r\n]', t) else t for t in texts)
+        quoted = (f'"{t.replace('"', '""')}"' if re.search('[,"\r\n]', t) else t for t in texts)
         return ",".join(quoted) + "\n"
 
     expected = []
@@ -119,7 +120,12 @@ def test_tool_usage_daily(spark, data_dir):
     assert_rows(results.tool_usage_daily(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("text", ["[" * 100_000, "(" * 500, "{[]: 1}", "'\0'", "[{'text': 5}]", "1" * 9999])
+@pytest.mark.parametrize(
+    "text",
+    # Made up to trip a parser.
+    ["[" * 100_000, "(" * 500, "{[]: 1}", "'\0'", "[{'text': 5}]", "1" * 9999],
+    ids=lambda text: text[:13],
+)
 def test_hostile_text_gives_no_records(text):
     assert decode_result(text) == ([], False)
 

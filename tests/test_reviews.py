@@ -22,7 +22,8 @@ def calls_so_far(runs, attempt):
 
 def test_resolve_verdicts(spark, data_dir):
     result = reviews.resolve_verdicts(spark, data_dir)
-    assert_rows(result, ([a[name] for name in result.columns] for a in brute_force.attempts(data_dir)))
+    attempts = brute_force.attempts(data_dir)
+    assert_rows(result, ([attempt[name] for name in result.columns] for attempt in attempts))
 
 
 def test_review_outcomes_daily(spark, data_dir):
@@ -84,7 +85,8 @@ def test_report_text(spark, data_dir):
         title = title and title[:70] + "…" * (len(title) > 70)
         body = closing.get(message["message_id"], {}).get("final_answer")
         body = body and re.sub("[*`]", "", body)
-        expected.append((message["message_id"], title, body and body[:3000], len(body or "") > 3000))
+        cut = len(body or "") > 3000
+        expected.append((message["message_id"], title, body and body[:3000], cut))
     assert_rows(messages.report_text(spark, data_dir), expected)
 
 
@@ -106,7 +108,8 @@ def test_prompts_and_replies(spark, data_dir):
             continue
         attempt = closing[message_id]
         tries, calls = attempt["iteration"], len(calls_so_far(runs, attempt))
-        reply = f"{attempt['final_answer'] or ''}\n\n---\n*{tries} iteration(s) | {calls} tool call(s)*"
+        footer = f"\n\n---\n*{tries} iteration(s) | {calls} tool call(s)*"
+        reply = (attempt["final_answer"] or "") + footer
         chart, report = (
             any(word in (prompt or "").lower() for word in words)
             for words in (messages.CHART_KEYWORDS, messages.REPORT_KEYWORDS)
@@ -123,7 +126,8 @@ def expected_latencies(data_dir):
             answers[attempt["message_id"]].append(attempt)
     for message in input_records(data_dir, CHAT_MESSAGES):
         message_id = message["message_id"]
-        waits = [(a["reviewed_at"] - message["sent_at"], a["iteration"]) for a in answers[message_id]]
+        sent_at = message["sent_at"]
+        waits = [(a["reviewed_at"] - sent_at, a["iteration"]) for a in answers[message_id]]
         if timely := [w for w in waits if timedelta(0) <= w[0] <= timedelta(minutes=10)]:
             yield message_id, True, min(timely)[1], min(timely)[0] // timedelta(milliseconds=1)
         else:

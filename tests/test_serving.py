@@ -100,7 +100,7 @@ def test_data_dictionary(spark, data_dir):
     "sql, reason",
     [
         ("DROP TABLE fct_orders", "must start with"),
-        ("WITH t AS (SELECT 1) INSERT INTO fct_orders SELECT * FROM t", "Forbidden keyword: INSERT"),
+        ("WITH t AS (SELECT 1) INSERT INTO fct_orders TABLE t", "Forbidden keyword: INSERT"),
         ("SELECT 1; SELECT 2", "Multi-statement"),
         ("SELECT * FROM bronze.raw_order_transactions", "Not a published table: bronze"),
         ("SELECT * FROM golden.fct_orders", "Not a published table"),
@@ -128,7 +128,8 @@ def test_refused_statements(spark, sql, reason):
 
 def test_accepted_statements_keep_their_literals_and_bind_values(spark, mart):
     sql = """```sql
-        WITH Picked AS (SELECT country FROM `Diamond` . sem_regional_monthly_aov WHERE country IN (?, ?))
+        WITH Picked AS (
+            SELECT country FROM `Diamond` . sem_regional_monthly_aov WHERE country IN (?, ?))
         SELECT DISTINCT country, 'silver.fct_orders; x' FROM picked -- it's all
         ```"""
     result = run_read_only(spark, mart, sql, ["Japan", "' OR ''='"])
@@ -152,7 +153,8 @@ def test_screening_and_table_usage(spark, data_dir):
 
     usage = []
     for table in (RAW_PROFILES, RAW_ORDERS, *PUBLISHED):
-        uses = [(s["written_at"], valid) for s, _, valid, _, words in log if table.name.upper() in words]
+        name = table.name.upper()
+        uses = [(s["written_at"], valid) for s, _, valid, _, words in log if name in words]
         latest = max((moment for moment, _ in uses), default=None)
         usage.append((table.layer, table.name, len(uses), sum(valid for _, valid in uses), latest))
     assert_rows(statements.sql_table_usage(spark, data_dir), usage)
@@ -161,7 +163,8 @@ def test_screening_and_table_usage(spark, data_dir):
 def test_replayed_statements_have_the_columns_that_running_them_gives(spark, data_dir, mart):
     texts = {s["statement_id"]: s["sql_text"] for s in input_records(data_dir, SQL_STATEMENTS)}
     replayed = records(statements.replay_logged_sql(spark, data_dir))
-    assert sorted(r["statement_id"] for r in replayed) == sorted(n for n in texts if screen(texts[n])[1])
+    accepted = [statement_id for statement_id, text in texts.items() if screen(text)[1]]
+    assert sorted(row["statement_id"] for row in replayed) == sorted(accepted)
 
     for table in PUBLISHED:
         mart[table].createOrReplaceTempView(table.name)
@@ -210,7 +213,8 @@ def test_bulk_answers_equal_running_each_statement(spark, data_dir, lake):
     for query_id, *row in rows_of(lake.read(free_text.ANSWER_ROWS).drop("average", "measure")):
         stored[query_id].append(row)
 
-    answered = sorted((s for s in summaries if s["status"] == "answered"), key=lambda s: s["n_rows"])
+    answered = [summary for summary in summaries if summary["status"] == "answered"]
+    answered.sort(key=lambda summary: summary["n_rows"])
     assert all(summary["n_rows"] == len(stored[summary["query_id"]]) for summary in answered)
     shapes = {re.sub(r"IN \(.*?\)|'[\d-]*'|\d+", "", s["generated_sql"]): s for s in answered}
     for summary in shapes.values():
@@ -248,7 +252,10 @@ def test_the_command_line_carries_a_delivery_through_to_an_answer(spark, tmp_pat
         cli.main(["--lake", str(tmp_path / "lake"), "--prefix", "cli_", *arguments])
         return capsys.readouterr().out.replace(" ", "")
 
-    lines = {"customers": "C001,Ann Lee,,jp,2025/1/2 3:04", "orders": "o1,C001,20.01,,20250105\nbad"}
+    lines = {
+        "customers": "C001,Ann Lee,,jp,2025/1/2 3:04",
+        "orders": "o1,C001,20.01,,20250105\nbad",
+    }
     for feed, text in lines.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "1.csv").write_text(f"header\n{text}\n")
@@ -257,7 +264,8 @@ def test_the_command_line_carries_a_delivery_through_to_an_answer(spark, tmp_pat
     assert "|silver|fct_orders|1|1|20.01|" in run("refresh")
     assert "|C001|AnnLee|Japan|ALL|1|20.01|20.01|" in run("customers", "--name", "Ann Lee")
     assert "|Japan|2025-01|1|20.01|20.01|" in run("regions", "--month", "2025-01")
-    assert "|20.01|" in run("metrics", "sem_regional_monthly_aov", "aov", "--where", "country", "Japan")
+    only_japan = ["--where", "country", "Japan"]
+    assert "|20.01|" in run("metrics", "sem_regional_monthly_aov", "aov", *only_japan)
     assert "|o1|" in run("sql", "SELECT order_id FROM silver.fct_orders WHERE amount > ?", "20")
     assert "|C001|NULL|1|20.01|" in run("ask", "How much did Ann Lee spend?")
     with pytest.raises(SystemExit, match="Not a published table"):

@@ -1,4 +1,4 @@
-"""Reading uploaded files. All file contents here, the damaged ones too, are made up for the tests."""
+"""Reading uploaded files. All contents here, the damaged ones too, are made up for the tests."""
 
 import csv
 import io
@@ -39,7 +39,8 @@ def profile(rows, width):
 def csv_profile(content):
     try:
         # An unclosed quote swallows the line added at the end.
-        *rows, end = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig") + "\nend", "")))
+        text = content.decode("utf-8-sig") + "\nend"
+        *rows, end = filter(None, csv.reader(io.StringIO(text, newline="")))
     except UnicodeDecodeError:
         return UNREADABLE_TABLE
     if not rows or end != ["end"] or max(map(len, rows)) > len(rows[0]):
@@ -92,7 +93,8 @@ def without_tags(xml):
 def test_sample_workbooks_match_a_reading_by_patterns(spark, sample_dir):
     def read(content):
         tab = re.search('r:id="(.*?)"', part(content, "xl/workbook.xml"))[1]
-        sheet = re.search(f'Id="{tab}".*?Target="(.*?)"', part(content, "xl/_rels/workbook.xml.rels"))
+        links = part(content, "xl/_rels/workbook.xml.rels")
+        sheet = re.search(f'Id="{tab}".*?Target="(.*?)"', links)
         shared = re.findall("(?s)<si>.*?</si>", part(content, "xl/sharedStrings.xml"))
         rows = {}
         cell = r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>'
@@ -175,8 +177,10 @@ def test_forms_of_a_summary(spark, odd_dir, name, summary):
 
 
 def test_summaries_agree_with_the_jobs_for_each_kind(spark, data_dir):
-    expected = [(n, f"[Could not parse {name}: unsupported]") for n, name, _ in stored(data_dir, ".pdf")]
-    for job in (uploads.profile_csv_files, uploads.profile_workbooks, uploads.extract_document_text):
+    pdfs = stored(data_dir, ".pdf")
+    expected = [(n, f"[Could not parse {name}: unsupported]") for n, name, _ in pdfs]
+    jobs = uploads.profile_csv_files, uploads.profile_workbooks, uploads.extract_document_text
+    for job in jobs:
         for file in records(job(spark, data_dir)):
             form = "### Uploaded file: {file_name}"
             if file["error"]:
@@ -184,7 +188,8 @@ def test_summaries_agree_with_the_jobs_for_each_kind(spark, data_dir):
             elif "body_text" in file:
                 form += " (Word)\n\n{body_text}"
             else:
-                form += "\nShape: {n_rows} rows × {n_cols} columns\nColumns: {column_names}\n\n{preview}"
+                form += "\nShape: {n_rows} rows × {n_cols} columns"
+                form += "\nColumns: {column_names}\n\n{preview}"
             expected.append((file["upload_id"], form.format(**file)))
     assert_rows(uploads.summarize_uploads(spark, data_dir).select("upload_id", "summary"), expected)
 
