@@ -17,7 +17,7 @@ def link_accounts(raw_profiles: DataFrame) -> DataFrame:
     Emails are compared without case and outer spaces, and need text on both sides of an `@`.
     A group goes by its least id; an id without links is a group alone.
     """
-    addresses = (
+    addresses = snapshot(
         raw_profiles.where("customer_id IS NOT NULL")
         .withColumn("email", lower_case("trim(email)"))
         .selectExpr("customer_id", "IF(email RLIKE '(?s).@.', email, NULL) AS email")
@@ -28,12 +28,11 @@ def link_accounts(raw_profiles: DataFrame) -> DataFrame:
     links = snapshot(enrich_left(addresses, owners, "email").drop("email"))
     components = connected_components(links.selectExpr("customer_id AS a", "owner AS b"))
 
-    accounts = (
+    accounts = snapshot(
         links.groupBy("customer_id")
         .agg(F.expr("count_if(customer_id = owner) AS owned_emails"))
         .join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
     )
-    accounts = snapshot(accounts)
     groups = accounts.groupBy("component").agg(
         F.expr("count(*) AS members"), F.expr("sum(owned_emails) AS emails")
     )

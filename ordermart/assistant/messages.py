@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermart.assistant.reviews import closing_attempts
 from ordermart.assistant.uploads import summarize_uploads
-from ordermart.functions.text import clip_text, contains_any, sql_literal, strip_markup
+from ordermart.functions.text import (
+    clip_text,
+    contains_any,
+    script_language,
+    sql_literal,
+    strip_markup,
+)
 from ordermart.schemas import ANSWER_REVIEWS, CHAT_MESSAGES, TOOL_CALLS
 from ordermart.sources.inputs import read_input
 
@@ -76,6 +82,24 @@ def report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished runs by the language of the question and of the final answer, which should agree.
+
+    Languages are told by script alone, so a Chinese name in an English text counts as Chinese.
+    """
+    questions = read_input(spark, data_dir, CHAT_MESSAGES).select(
+        "message_id", script_language("question").alias("question_language")
+    )
+    reviews = read_input(spark, data_dir, ANSWER_REVIEWS)
+    reviews = reviews.withColumn("answer_language", script_language("answer"))
+    return (
+        questions.join(closing_attempts(reviews, "answer_language"), "message_id")
+        .groupBy("question_language", "answer_language")
+        .agg(F.expr("count(*) AS n_messages"), F.expr("avg(iteration) AS avg_iterations"))
+        .withColumn("agrees", F.expr("question_language = answer_language"))
+    )
+
+
 def replies(
     messages: DataFrame, summaries: DataFrame, tool_calls: DataFrame, reviews: DataFrame
 ) -> DataFrame:

@@ -35,6 +35,14 @@ def contains_any(text: str, keywords: Iterable[str]) -> Column:
     return F.expr(f"coalesce({text} RLIKE {sql_literal(any_of(keywords))}, false)")
 
 
+def script_language(text: str) -> Column:
+    """'ja' for text with any kana, else 'zh' with any Han, else 'en' with any Latin letter."""
+    return F.expr(rf"""
+        CASE WHEN {text} RLIKE r'[\p{{IsHiragana}}\p{{IsKatakana}}]' THEN 'ja'
+             WHEN {text} RLIKE r'\p{{IsHan}}' THEN 'zh'
+             WHEN {text} RLIKE r'\p{{IsLatin}}' THEN 'en' END""")
+
+
 def clip_text(text: str, limit: int, suffix: str = "") -> Column:
     """The text cut to `limit` characters, followed by `suffix` only if something was cut."""
     clipped = f"concat(left({text}, {limit}), {sql_literal(suffix)})"

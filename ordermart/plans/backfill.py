@@ -156,12 +156,11 @@ def full_refresh_restatement(
     loads = split_loads(read_input(spark, data_dir, RAW_ORDERS), cutoffs)
     known = _profiles_known_at(spark, data_dir, cutoffs)
     dimensions = [definitions.latest_profiles(profiles) for profiles in known]
+    # The last load met today's dimension, so none of its orders can move.
     history = [
         definitions.extend_orders(definitions.clean_orders(load), dimension)
-        for load, dimension in zip(loads, dimensions)
+        for load, dimension in zip(loads[:-1], dimensions)
     ]
-    # The last load met today's dimension, so none of its orders can move.
-    history[-1] = history[-1].limit(0)
     return restatement(reduce(DataFrame.union, history), dimensions[-1])
 
 

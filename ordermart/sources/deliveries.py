@@ -138,8 +138,11 @@ def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) ->
         parsed.unpersist()
 
 
-def ingest_folder(lake: Lakehouse, feed: Feed, folder: str, batch_id: int = 0) -> None:
-    """Load all files of a folder as one batch. For a standing folder use `ingest_new_files`."""
+def ingest_folder(lake: Lakehouse, feed: Feed, folder: str, batch_id: int = -1) -> None:
+    """Load all files of a folder as one batch, which a rerun under the same number replaces.
+
+    Numbers from 0 up belong to `ingest_new_files`, the way to load a standing landing folder.
+    """
     load_lines(lake, feed, read_lines(lake.spark, folder), batch_id)
     lake.register(feed.table)
     lake.register(feed.quarantine)

@@ -131,22 +131,25 @@ class Lakehouse:
         Only the partitions that occur in `changes` are read and rewritten. Their new contents are
         staged in full first, so a merge that dies while publishing is finished by the next call.
         """
-        merged = self.progress(table) / "merged"
-        if (merged / batch_id).exists():
-            return
+        merged, staging = self.progress(table) / "merged", self.progress(table) / "staged"
+
+        def publish(rows: DataFrame, overwrite_mode: str, batch: int | str) -> None:
+            self._write(table, rows, overwrite_mode)
+            (merged / batch).create()
+
+        def staged_rows(batch: int | str) -> DataFrame:
+            return self.spark.read.schema(table.ddl).parquet(str(staging / batch))
+
+        for earlier in staging.names():
+            if (staging / earlier).is_complete() and not (merged / earlier).exists():
+                publish(staged_rows(earlier), "dynamic", earlier)
+
         if not merged.exists():
-            self._write(table, combine(local_table(self.spark, table.schema), changes), "static")
-            (merged / batch_id).create()
-            return
-
-        staged = self.progress(table) / "staged" / batch_id
-        staged_earlier = staged.is_complete()
-        if not staged_earlier:
-            self._stage(table, changes, combine, staged)
-        self._write(table, self.spark.read.schema(table.ddl).parquet(str(staged)), "dynamic")
-        (merged / batch_id).create()
-        if not staged_earlier:
-            staged.discard()
+            publish(combine(local_table(self.spark, table.schema), changes), "static", batch_id)
+        elif not (merged / batch_id).exists():
+            self._stage(table, changes, combine, staging / batch_id)
+            publish(staged_rows(batch_id), "dynamic", batch_id)
+            (staging / batch_id).discard()
 
     def _stage(self, table: Table, changes: DataFrame, combine: Combine, staged: Folder) -> None:
         stored = self.read(table)

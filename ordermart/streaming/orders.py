@@ -12,9 +12,9 @@ from ordermart.functions.dates import parse_date_multi
 from ordermart.plans import definitions
 from ordermart.plans.definitions import VALID_AMOUNT
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS, RAW_PROFILES, Table
-from ordermart.sources.inputs import read_input
+from ordermart.sources.inputs import read_input, stream_input
 from ordermart.sources.lakehouse import Lakehouse
-from ordermart.streaming.loads import LAST_CUTOFF, LOAD_CUTOFFS, arrivals, stream_in_batches
+from ordermart.streaming.loads import LOAD_CUTOFFS, arrivals, stream_in_batches
 from ordermart.streaming.runner import catch_up, merge_stream
 
 LATE_AFTER_DAYS = 7
@@ -112,12 +112,12 @@ def update_order_state(lake: Lakehouse, raw_orders: DataFrame) -> DataFrame:
     return merge_stream(lake, ORDER_STATE, raw_orders, records, latest).drop("id_bucket")
 
 
-def stream_order_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily quality figures of all raw orders, with a stop and a resume between two loads."""
-    lake = Lakehouse.scratch(spark)
-    for _ in arrivals(lake, data_dir, RAW_ORDERS, [LAST_CUTOFF]):
-        stored = update_order_quality(lake, lake.read_stream(RAW_ORDERS))
-    return stored
+def stream_order_quality(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """The daily quality figures of all raw orders. Given the same `lake`, a later run resumes."""
+    raw_orders = stream_input(spark, data_dir, RAW_ORDERS)
+    return update_order_quality(lake or Lakehouse.scratch(spark), raw_orders)
 
 
 def stream_rolling_regional_aov(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

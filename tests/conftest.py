@@ -1,4 +1,12 @@
+"""Fixtures, and running independent tests side by side.
+
+One tiny Spark job leaves most cores idle. A test that needs only the session, input tables and a
+lakehouse of its own is therefore started early in a thread, and reports when its turn comes.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +15,54 @@ from ordermart.session import build_session
 from ordermart.sources.lakehouse import Lakehouse
 from tests.odd_rows import write_odd_tables
 
+INDEPENDENT_FIXTURES = {"spark", "sample_dir", "odd_dir", "lake", "tmp_path"}
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, default=5, help="tests to run ahead; 0 runs in turn")
+
+
+def parameters(item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def is_independent(item) -> bool:
+    needs = inspect.signature(item.function).parameters.keys() - parameters(item).keys()
+    return bool(needs) and needs <= INDEPENDENT_FIXTURES
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_independent)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def run_ahead(request, tmp_path_factory):
+    def argument(item, name):
+        if name == "lake":
+            return Lakehouse.scratch(request.getfixturevalue("spark"))
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "data_dir":
+            return request.getfixturevalue(parameters(item)[name])
+        return parameters(item)[name] if name in parameters(item) else request.getfixturevalue(name)
+
+    threads = request.config.getoption("--threads")
+    pool = ThreadPoolExecutor(max(threads, 1))
+    for item in request.session.items:
+        if threads and "run_ahead" in item.fixturenames and is_independent(item):
+            names = inspect.signature(item.function).parameters
+            arguments = {name: argument(item, name) for name in names}
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -26,7 +27,7 @@ from ordermart.serving.summaries import customer_summary, regional_summary
 from ordermart.sources.inputs import SchemaMismatch
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import scratch_folder
-from ordermart.streaming.orders import update_order_state
+from ordermart.streaming.orders import stream_order_quality, update_order_state
 from tests.support import assert_rows, frame, rows_of, write_table
 
 LOADED = datetime(2025, 11, 1)
@@ -193,6 +194,32 @@ def test_a_merge_that_dies_while_publishing_is_finished_once(lake, monkeypatch,
     assert rows_of(state) == [("o1", "K1", 10.0, "done", date(2025, 1, 5), LOADED, 2)]
 
 
+def test_an_unfinished_merge_is_finished_before_the_next_one(spark, lake, monkeypatch):
+    first, second, third = (frame(spark, RAW_PROFILES.ddl, [row]) for row in PROFILES[2:])
+    merges.upsert_profiles(lake, first, 1)
+    monkeypatch.setattr(lake, "_write", Mock(side_effect=Interrupted))
+    with pytest.raises(Interrupted):
+        merges.upsert_profiles(lake, second, 2)
+    merges.upsert_profiles(reopened(lake), third, 3)
+    merges.upsert_profiles(reopened(lake), second, 2)
+    assert_rows(lake.read(merges.MERGED_CUSTOMERS).select("customer_id"), zip(["K2", "K3", "K4"]))
+
+
+def test_order_quality_resumes_without_counting_a_row_twice(spark, lake, tmp_path, monkeypatch):
+    def load(orders):
+        rows = frame(spark, RAW_ORDERS.ddl, orders)
+        rows.write.mode("append").parquet(str(tmp_path / f"{RAW_ORDERS.name}.parquet"))
+
+    load(ORDERS[:5])
+    stream_order_quality(spark, str(tmp_path), lake)
+    load(ORDERS[5:])
+    monkeypatch.setattr(lake, "register", Mock(side_effect=Interrupted))
+    with pytest.raises(Interrupted):
+        stream_order_quality(spark, str(tmp_path), lake)
+    resumed = stream_order_quality(spark, str(tmp_path), reopened(lake))
+    assert rows_of(resumed) == [(LOADED.date(), 10, 3, 0.3, 1, 1, 6)]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert str(scratch_folder(spark, "trial")).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -90,6 +91,24 @@ def test_report_text(spark, data_dir):
     assert_rows(messages.report_text(spark, data_dir), expected)
 
 
+def test_answer_languages(spark, data_dir):
+    def language(text):
+        names = " ".join(unicodedata.name(c) for c in {*(text or "")} if c.isalpha())
+        scripts = {"ANA LETTER": "ja", "CJK": "zh", "LATIN": "en"}
+        return next((code for script, code in scripts.items() if script in names), None)
+
+    closing, runs = brute_force.closing(data_dir), defaultdict(list)
+    for message in input_records(data_dir, CHAT_MESSAGES):
+        if attempt := closing.get(message["message_id"]):
+            pair = language(message["question"]), language(attempt["answer"])
+            runs[pair].append(attempt["iteration"])
+    expected = [
+        (asked, said, len(tries), sum(tries) / len(tries), asked and said and asked == said)
+        for (asked, said), tries in runs.items()
+    ]
+    assert_rows(messages.answer_languages(spark, data_dir), expected)
+
+
 def test_prompts_and_replies(spark, data_dir):
     parts = defaultdict(list)
     for part in sorted(records(uploads.summarize_uploads(spark, data_dir)), key=lambda p: p["pos"]):
