@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows planning severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A refresh generates more classes than the default cache holds, and needs them each batch.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("ordermart").config(map=defaults | (settings or {}))
     if master:

@@ -1,5 +1,7 @@
 """Writing tables as folders of CSV or JSON files for other tools, and reading them back."""
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from ordermart.session import configure
 from ordermart.sources.storage import Folder
 
 BYTE_ORDER_MARK = "\ufeff"
+_MARKER = "_EXPORT"
 _TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 _CSV = {
     "header": True,
@@ -18,20 +21,22 @@ _CSV = {
 }
 
 
-def _writer(rows: DataFrame, folder: str, suffix: str):
-    """A writer that replaces an earlier export, and refuses a folder holding anything else."""
-    for name in Folder(configure(rows.sparkSession), folder).names():
-        exported = name.startswith("part-") and name.endswith(suffix)
-        if not exported and name not in ("_SUCCESS", "_temporary"):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier export")
-    return rows.write.mode("overwrite")
+def _export(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write the rows in place of an earlier export. A folder holding anything else is refused."""
+    folder = Folder(configure(rows.sparkSession), path)
+    names = set(folder.names()) - {"_SUCCESS", "_temporary"}
+    for name in sorted(names - {_MARKER}):
+        if _MARKER not in names or not fnmatch(name, f"part-*.{file_format}"):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier export")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+    (folder / _MARKER).touch()
 
 
 def write_csv(rows: DataFrame, folder: str, bom: bool = True) -> None:
     """Write headed CSV files. The byte-order mark makes spreadsheets read them as UTF-8."""
     if bom:
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    _writer(rows, folder, ".csv").options(emptyValue="", **_CSV).csv(folder)
+    _export(rows, folder, "csv", emptyValue="", **_CSV)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -41,7 +46,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def write_json(rows: DataFrame, folder: str) -> None:
     """Write one JSON object per line, with every key, nulls too, and non-ASCII text as it is."""
-    _writer(rows, folder, ".json").options(ignoreNullFields=False, **_TIME_FORMATS).json(folder)
+    _export(rows, folder, "json", ignoreNullFields=False, **_TIME_FORMATS)
 
 
 def read_json(spark: SparkSession, folder: str, ddl: str) -> DataFrame:

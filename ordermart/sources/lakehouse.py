@@ -67,6 +67,8 @@ class Lakehouse:
         """List the table in the catalog, with its description, or bring its entry up to date."""
         name, location = self.name(table), sql_literal(str(self.folder(table).create()))
         if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} is not a lakehouse table; choose another prefix")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             layout = "OPTIONS (recursiveFileLookup true)"

@@ -19,6 +19,10 @@ _AS_WRITTEN = {"parse_int": str.encode, "parse_float": str.encode, "parse_consta
 _FLAT = {str, bytes, type(None)}
 _MALFORMED = (ValueError, TypeError, SyntaxError, RecursionError, MemoryError)
 _MAYBE_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
+# Most results have just this form, and need not go through Python's slower literal parser.
+_USUAL_WRAPPER = re.compile(
+    r"\[\{'type': 'text', 'text': '((?:[^'\\\r\n]++|\\['\\])*+)', 'id': '[\w-]*'\}\]"
+)
 
 
 def _parse(text: str | None):
@@ -30,6 +34,9 @@ def _parse(text: str | None):
 
 def _unwrap(logged: str | None) -> tuple:
     """The JSON text of a result and its value, out of the first content block if it is wrapped."""
+    if usual := _USUAL_WRAPPER.fullmatch(logged or ""):
+        text = re.sub(r"\\(.)", r"\1", usual[1])
+        return text, _parse(text)
     blocks = value = _parse(logged)
     if value is None and logged:
         try:

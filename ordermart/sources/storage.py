@@ -40,6 +40,10 @@ class Folder:
         self._call("mkdirs")
         return self
 
+    def touch(self) -> None:
+        """Create an empty file at this path, as a marker."""
+        self._call("createNewFile")
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it is missing."""
         if not self.exists():

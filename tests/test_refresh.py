@@ -220,6 +220,14 @@ def test_order_quality_resumes_without_counting_a_row_twice(spark, lake, tmp_pat
     assert rows_of(resumed) == [(LOADED.date(), 10, 3, 0.3, 1, 1, 6)]
 
 
+def test_a_managed_table_of_the_same_name_is_not_taken_over(spark, lake):
+    spark.sql(f"CREATE DATABASE {lake.prefix}{DIM_CUSTOMERS.layer}")
+    spark.range(3).write.saveAsTable(lake.name(DIM_CUSTOMERS))
+    with pytest.raises(FileExistsError):
+        lake.register(DIM_CUSTOMERS)
+    assert spark.table(lake.name(DIM_CUSTOMERS)).count() == 3
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert str(scratch_folder(spark, "trial")).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -240,11 +240,12 @@ def test_exported_files_are_what_other_tools_expect(spark, tmp_path):
     assert "硯" in first and json.loads(second) == {"name": "", "n": None}
 
 
-def test_an_export_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+@pytest.mark.parametrize("name", ["notes.txt", "part-of-another-job.csv"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
     with pytest.raises(FileExistsError):
         exports.write_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_the_command_line_carries_a_delivery_through_to_an_answer(spark, tmp_path, capsys):
