@@ -54,19 +54,16 @@ def logged_requests(tool_calls: DataFrame, tool_name: str, lists: Sequence[str])
 def answer_regional_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     """One row per valid regional request and row of its answer."""
     requests = logged_requests(tool_calls, REGIONAL_TOOL, ["countries", "months"])
-    # A filter is keyed as a list of one value, and its absence as the empty list.
-    keys = "IF(size({0}) = 0, array(array()), transform({0}, value -> array(value)))"
-    wanted = (
-        requests.where("is_valid")
-        .withColumn("country_key", F.expr(f"explode({keys.format('countries')})"))
-        .withColumn("month_key", F.expr(f"explode({keys.format('months')})"))
-    )
+    # A country is keyed as a list of one, and the absence of a country filter as the empty list.
+    keys = "IF(size(countries) = 0, array(array()), transform(countries, name -> array(name)))"
+    wanted = requests.where("is_valid").withColumn("key", F.expr(f"explode({keys})"))
     regional = regional_totals(mart)
-    offered = regional.withColumn(
-        "country_key", F.expr("explode(array(array(), array(country)))")
-    ).withColumn("month_key", F.expr("explode(array(array(), array(order_month)))"))
-    answers = wanted.join(offered, ["country_key", "month_key"])
-    return answers.selectExpr("message_id", "call_no", *regional.columns)
+    offered = regional.withColumn("key", F.expr("explode(array(array(), array(country)))"))
+    return (
+        wanted.join(offered, "key")
+        .where("size(months) = 0 OR array_contains(months, order_month)")
+        .selectExpr("message_id", "call_no", *regional.columns)
+    )
 
 
 def _answer_parts(mart: Mart, wanted: DataFrame) -> DataFrame:

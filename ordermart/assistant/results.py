@@ -40,6 +40,7 @@ DOWNLOAD_PARTS = Table(
     "download_parts",
     "message_id bigint, call_no int, n_rows int, n_cols int, content binary",
     "Each message's CSV download as UTF-8, in one part per call; the first has the header",
+    sort_by=("message_id",),
 )
 
 
@@ -169,7 +170,7 @@ def result_downloads(
     parts = download_parts(read_input(spark, data_dir, TOOL_CALLS))
     in_order = "sort_array(collect_list(struct(call_no, string(content) AS text))).text"
     return (
-        lake.replace(DOWNLOAD_PARTS, parts.sortWithinPartitions("message_id"))
+        lake.replace(DOWNLOAD_PARTS, parts)
         .groupBy("message_id")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

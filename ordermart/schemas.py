@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's place, columns and meaning.
 
-    A `restatable` table is fed by a stream and begins again, empty, at a full refresh.
+    A `restatable` table is fed by a stream and begins again, empty, at a full refresh. Sorting
+    each file by `sort_by` lets filters on those columns skip most of it.
     """
 
     layer: str
@@ -18,6 +19,7 @@ class Table:
     ddl: str
     comment: str
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     restatable: bool = False
 
     @property
@@ -80,6 +82,7 @@ CUSTOMER_SUMMARY = Table(
     "customer_id string, customer_name string, country string, order_month timestamp, "
     f"{_TOTALS}, avg_order_value double",
     "Order count, revenue and average order value per customer and month",
+    sort_by=("order_month", "customer_id"),
 )
 REGIONAL_AOV = Table(
     "diamond",

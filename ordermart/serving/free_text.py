@@ -36,6 +36,7 @@ ANSWER_ROWS = Table(
     "query_id string, label string, period string, n bigint, amount double, average double, "
     "measure double",
     "The whole answer to each distinct free-text question; rows rank by measure",
+    sort_by=("query_id",),
 )
 
 _SCOPE = ["intent", "ids", "names", "countries", "months", "since"]
@@ -112,8 +113,9 @@ def _scope_totals(queries: DataFrame, mart: Mart, intents: list[Intent]) -> Data
 
 def answer_rows(planned: DataFrame, mart: Mart) -> DataFrame:
     """The rows that each distinct planned statement returns, under its `query_id`."""
-    queries = planned.where("query_id IS NOT NULL")
-    numbers = queries.select("query_id", "scope_id", "intent", "top", "above").distinct()
+    asked = planned.select("query_id", "scope_id", "top", "above", *_SCOPE)
+    queries = snapshot(asked.where("query_id IS NOT NULL").distinct())
+    numbers = queries.select("query_id", "scope_id", "intent", "top", "above")
     longest_top = queries.selectExpr("max(top)").first()[0]
 
     def rows_of(intents: list[Intent]) -> DataFrame:

@@ -108,13 +108,13 @@ class Lakehouse:
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         rows = rows.selectExpr(*table.columns)
-        writer = rows.write
         if table.partition_by:
             # Rebalancing gathers each partition's rows but still splits the large ones.
-            balanced = rows.hint("rebalance", table.partition_by)
-            writer = balanced.write.partitionBy(table.partition_by)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(str(self.folder(table)))
+            rows = rows.hint("rebalance", table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(str(self.folder(table)), partitionBy=table.partition_by)
         self.register(table)
 
     def has_batch(self, table: Table, batch_id: int) -> bool:
