@@ -106,7 +106,7 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
                          transform(customer_names, v -> named_struct('kind', 'name', 'value', v)))
         END"""
     wanted = requests.selectExpr("*", f"inline_outer({selectors}) AS (wanted_kind, wanted_value)")
-    wanted = snapshot(wanted)
+    wanted = snapshot(wanted.drop("customer_ids"))
     # A customer listed by both id and name is counted under the name only.
     belongs = F.expr("""
         wanted_kind = kind AND wanted_value = value

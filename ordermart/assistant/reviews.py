@@ -8,6 +8,7 @@ from ordermart.functions import cells
 from ordermart.functions.strict_json import entry, object_entries
 from ordermart.functions.text import json_string, sql_literal
 from ordermart.operators.ordered import total_before
+from ordermart.operators.sizing import spread
 from ordermart.schemas import ANSWER_REVIEWS, CHAT_MESSAGES, TOOL_CALLS
 from ordermart.sources.inputs import read_input
 
@@ -49,7 +50,7 @@ def with_verdicts(reviews: DataFrame) -> DataFrame:
 def closing_attempts(reviews: DataFrame, *columns: str) -> DataFrame:
     """Per message, the `iteration` of its first complete attempt, and these columns of it."""
     return (
-        with_verdicts(reviews)
+        with_verdicts(spread(reviews))
         .where("is_complete")
         .groupBy("message_id")
         .agg(F.expr(f"min(struct({', '.join(['iteration', *columns])})) AS closing"))

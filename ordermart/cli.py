@@ -14,9 +14,16 @@ from ordermart.serving.summaries import customer_summary, regional_summary
 from ordermart.session import build_session
 from ordermart.sources import deliveries, exports
 from ordermart.sources.inputs import SchemaMismatch
-from ordermart.sources.lakehouse import Lakehouse
+from ordermart.sources.lakehouse import Lakehouse, UnfinishedLoad
 
 FEEDS = {feed.name: feed for feed in (deliveries.CUSTOMERS, deliveries.ORDERS)}
+REFUSALS = (
+    FileExistsError,
+    RefusedStatement,
+    SchemaMismatch,
+    UnfinishedLoad,
+    semantic.UndeclaredField,
+)
 
 
 def _ingest(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
@@ -107,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             exports.write_csv(result, args.csv)
         if args.json:
             exports.write_json(result, args.json)
-    except (RefusedStatement, semantic.UndeclaredField, SchemaMismatch, FileExistsError) as problem:
+    except REFUSALS as problem:
         raise SystemExit(f"ordermart: {problem}") from None
     if not (args.csv or args.json):
         result.show(args.show, truncate=False)

@@ -81,6 +81,7 @@ def working_orders(lake: Lakehouse, data_dir: str | None) -> DataFrame:
     A working copy is the rows appended to the lakehouse's own raw table, plus those of the
     original in `data_dir`, if any, which is neither changed nor duplicated.
     """
+    lake.require_finished(RAW_ORDERS)
     own = lake.read_stream(RAW_ORDERS)
     return own.union(stream_input(lake.spark, data_dir, RAW_ORDERS)) if data_dir else own
 

@@ -7,6 +7,7 @@ the number that its name starts with is its `file_id`.
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -125,14 +126,24 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) -> None:
-    """Write each line of a numbered batch to either the raw table or the quarantine."""
+def load_lines(
+    lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int, resume: bool = False
+) -> None:
+    """Write each line of a numbered batch to either the raw table or the quarantine.
+
+    To `resume` is to leave alone what is already written, which a refresh may have read by now.
+    """
     parsed = parse_lines(lines, feed).persist()
+
+    def write(table: Table, condition: str) -> None:
+        if not (resume and lake.has_batch(table, batch_id)):
+            lake.append_batch(table, parsed.where(condition), batch_id)
+
     try:
         side_by_side(
             lake.spark,
-            lambda: lake.append_batch(feed.table, parsed.where("well_formed"), batch_id),
-            lambda: lake.append_batch(feed.quarantine, parsed.where("NOT well_formed"), batch_id),
+            lambda: write(feed.table, "well_formed"),
+            lambda: write(feed.quarantine, "NOT well_formed"),
         )
     finally:
         parsed.unpersist()
@@ -150,11 +161,7 @@ def ingest_folder(lake: Lakehouse, feed: Feed, folder: str, batch_id: int = -1)
 
 def ingest_new_files(lake: Lakehouse, feed: Feed, folder: str) -> None:
     """Load the files that have landed since the last call, each exactly once."""
-
-    def write(lines: DataFrame, batch_id: int) -> None:
-        if not all(lake.has_batch(table, batch_id) for table in (feed.table, feed.quarantine)):
-            load_lines(lake, feed, lines, batch_id)
-
+    write = partial(load_lines, lake, feed, resume=True)
     catch_up(lake, feed.table, read_lines(lake.spark, folder, streaming=True), write)
     lake.register(feed.quarantine)
 

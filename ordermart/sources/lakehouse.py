@@ -18,6 +18,10 @@ from ordermart.sources.storage import Folder, scratch_folder
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class UnfinishedLoad(RuntimeError):
+    """A table's last batch was begun but not committed."""
+
+
 class Lakehouse:
     """The tables under `root`. Their databases are named `<prefix><layer>`."""
 
@@ -120,10 +124,16 @@ class Lakehouse:
     def has_batch(self, table: Table, batch_id: int) -> bool:
         return (self.folder(table) / f"batch_id={batch_id}").is_complete()
 
+    def require_finished(self, table: Table) -> None:
+        """Raise if the table's last batch is uncommitted; a stream would read its retry again."""
+        names = self.folder(table).names()
+        batches = [int(name.split("=")[1]) for name in names if name.startswith("batch_id=")]
+        if batches and not self.has_batch(table, max(batches)):
+            raise UnfinishedLoad(f"The last load into {table.name} did not finish; run it again")
+
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a numbered batch to the table. Writing a number again replaces only that batch."""
-        path = str(self.folder(table) / f"batch_id={batch_id}")
-        rows.selectExpr(*table.columns).write.mode("overwrite").parquet(path)
+        (self.folder(table) / f"batch_id={batch_id}").write(rows.selectExpr(*table.columns))
 
     def merge_batch(
         self, table: Table, changes: DataFrame, combine: Combine, batch_id: int
@@ -162,6 +172,6 @@ class Lakehouse:
                 touched = F.lit([value or "" for (value,) in values])
                 partition = F.expr(f"coalesce(string({table.partition_by}), '')")
                 stored = stored.where(F.array_contains(touched, partition))
-            combine(stored, changes).write.mode("overwrite").parquet(str(staged))
+            staged.write(combine(stored, changes))
         finally:
             changes.unpersist()

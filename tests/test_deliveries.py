@@ -6,10 +6,14 @@ import re
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from ordermart.plans.delivery import delivery_refresh
-from ordermart.schemas import LANDING_FILES, RAW_ORDERS, RAW_PROFILES
+from ordermart.plans.refresh import append_order_facts, working_orders
+from ordermart.schemas import FCT_ORDERS, LANDING_FILES, RAW_ORDERS, RAW_PROFILES
 from ordermart.sources import deliveries
 from ordermart.sources.deliveries import CUSTOMERS, ORDERS
+from ordermart.sources.lakehouse import Lakehouse, UnfinishedLoad
 from tests.support import assert_rows, input_records, sql_result, write_table
 
 
@@ -59,6 +63,28 @@ def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(lake, tmp_path)
     assert_rows(lake.read(ORDERS.table).select("file_id", "order_id"), [(1, "new"), (None, "old")])
 
 
+def test_a_refresh_between_a_failed_load_and_its_retry_doubles_nothing(lake, tmp_path, monkeypatch):
+    def fail_on_the_quarantine(table, rows, batch_id):
+        if table == ORDERS.quarantine:
+            raise OSError("made-up failure")
+        Lakehouse.append_batch(lake, table, rows, batch_id)
+
+    (tmp_path / "1.csv").write_text("header\no1,C001,5,,\nbad\n")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake, "append_batch", fail_on_the_quarantine)
+        deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+    append_order_facts(lake, working_orders(lake, None))
+    deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+    append_order_facts(lake, working_orders(lake, None))
+    assert (lake.read(FCT_ORDERS).count(), lake.read(ORDERS.quarantine).count()) == (1, 1)
+
+
+def test_an_uncommitted_load_is_not_streamed(lake):
+    (lake.folder(RAW_ORDERS) / "batch_id=0").create()
+    with pytest.raises(UnfinishedLoad):
+        working_orders(lake, None)
+
+
 def test_only_delivered_orders_meet_the_delivered_profiles(spark, data_dir, tmp_path):
     # Renaming the customers of the delivery makes a plain batch give the expected history.
     def renamed(row, place):
