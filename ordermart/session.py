@@ -14,6 +14,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partition of a join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python needs many times a batch's size to work on it, and that outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

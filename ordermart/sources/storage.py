@@ -49,6 +49,14 @@ class Folder:
         """Create an empty file at this path, as a marker."""
         self._call("createNewFile")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file at this path, which must not exist yet."""
+        stream = self._call("create", False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it is missing."""
         if not self.exists():
