@@ -3,8 +3,11 @@
 An amount counts as the decimal it prints as, so that no cent depends on row order or on how the
 data is partitioned. Casting every amount to a decimal would more than double the cost of an
 aggregation. Amounts of up to four decimals are therefore summed as whole *ticks*, ten-thousandths,
-and only the rare finer ones as decimals. Totals of 9e14 and more, where a double no longer tells
-cents apart, use floating point instead of overflowing.
+in a high and a low part, and only the rare finer or larger ones as decimals. The parts are combined
+in a wide decimal and become a double once, however large the total.
+
+Floating point is left with what these decimals cannot hold of a single amount: its digits beyond
+the eighteenth decimal place, or all of it from 1e24 on.
 
 A sum that will be added to again should be kept as a `subtotal`, not as a double.
 """
@@ -14,71 +17,92 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUBTOTAL = "struct<ticks: bigint, finer: decimal(38, 18), approximate: double>"
-_DECIMAL = "DECIMAL(37, 18)"
+_PARTS = {
+    "high": "bigint",
+    "low": "bigint",
+    "large": "decimal(38, 4)",
+    "finer": "decimal(38, 18)",
+    "rest": "double",
+}
+SUBTOTAL = f"struct<{', '.join(f'{part}: {kind}' for part, kind in _PARTS.items())}>"
 
 
 class _Money(NamedTuple):
-    """SQL for one value in three forms; `in_ticks` says whether `ticks` holds all of it."""
+    """SQL for one value. It is `ticks` if `in_ticks`, and always the sum of the other three."""
 
     in_ticks: str
     ticks: str
-    decimal: str
-    double: str
+    coarse: str
+    finer: str
+    rest: str
+
+    @property
+    def precise(self) -> str:
+        """All decimal places; null from 1e19 on."""
+        return " + ".join(f"try_cast(nvl({part}, 0) AS DECIMAL(37, 18))" for part in self[2:4])
+
+    @property
+    def wide(self) -> str:
+        """Cut to four decimal places, which is all that cents or a double beyond 1e19 depend on."""
+        return f"(CAST(nvl({self.coarse}, 0) AS DECIMAL(37, 4)) + floor(nvl({self.finer}, 0), 4))"
 
 
 def _each(amount: str) -> _Money:
+    large = f"IF(abs({amount}) < 1e13, NULL, try_cast({amount} AS DECIMAL(28, 4)))"
+    finer = f"try_cast({amount} AS DECIMAL(31, 18))"
     return _Money(
         in_ticks=f"(abs({amount}) < 1e11 AND rint(({amount}) * 1e4) / 1e4 = ({amount}))",
         ticks=f"CAST(rint(({amount}) * 1e4) AS BIGINT)",
-        decimal=f"try_cast({amount} AS {_DECIMAL})",
-        double=f"({amount})",
+        coarse=large,
+        finer=finer,
+        rest=f"(({amount}) - coalesce(double({finer}), double({large}), 0))",
     )
 
 
-def _sums(amount: str) -> tuple[str, str, str]:
+def _sums(amount: str) -> tuple[str, ...]:
     each = _each(amount)
     return (
-        f"try_sum(IF({each.in_ticks}, {each.ticks}, 0))",
-        f"try_sum(IF({each.in_ticks}, NULL, {each.decimal}))",
-        f"sum({amount})",
+        f"sum(shiftright(IF({each.in_ticks}, {each.ticks}, 0), 16))",
+        f"sum(IF({each.in_ticks}, {each.ticks}, 0) & 65535)",
+        f"sum({each.coarse})",
+        f"sum(IF({each.in_ticks}, NULL, {each.finer}))",
+        f"sum(IF({each.in_ticks}, 0, {each.rest}))",
     )
 
 
-def _from_sums(ticks: str, finer: str, double: str) -> _Money:
+def _from_sums(high: str, low: str, large: str, finer: str, rest: str) -> _Money:
+    few_ticks = f"abs({high}) < 1e11 AND {low} < 1e15"
     return _Money(
-        in_ticks=f"({finer} IS NULL AND abs({double}) < 9e11)",
-        ticks=ticks,
-        decimal=f"(CAST({ticks} * 0.0001 AS {_DECIMAL}) + nvl(try_cast({finer} AS {_DECIMAL}), 0))",
-        double=double,
+        in_ticks=f"({large} IS NULL AND {finer} IS NULL AND {rest} = 0 AND {few_ticks})",
+        ticks=f"({high} * 65536 + {low})",
+        coarse=f"({high} * 6.5536 + {low} * 0.0001 + CAST(nvl({large}, 0) AS DECIMAL(37, 4)))",
+        finer=finer,
+        rest=rest,
     )
 
 
-def _packed(ticks: str, finer: str, double: str) -> Column:
-    return F.expr(f"CAST(struct({ticks}, {finer}, {double}) AS {SUBTOTAL})")
+def _packed(*sums: str) -> Column:
+    return F.expr(f"CAST(struct({', '.join(sums)}) AS {SUBTOTAL})")
 
 
 def _unpacked(subtotal: str) -> _Money:
-    return _from_sums(f"{subtotal}.ticks", f"{subtotal}.finer", f"{subtotal}.approximate")
+    return _from_sums(*(f"{subtotal}.{part}" for part in _PARTS))
 
 
 def _unrounded(money: _Money) -> Column:
-    return F.expr(f"""
-        CASE WHEN {money.in_ticks} THEN {money.ticks} / 1e4
-             WHEN abs({money.double}) < 9e14 THEN CAST({money.decimal} AS DOUBLE)
-             ELSE {money.double} END""")
+    return F.expr(f"""IF({money.in_ticks}, {money.ticks} / 1e4,
+        coalesce(double({money.precise}), double({money.wide})) + {money.rest})""")
 
 
 def _rounded_quotient(money: _Money, count: str) -> Column:
-    # Rounding to cents depends on three decimals only; cutting there leaves the division enough
-    # digits never to round twice.
+    # Taking off the remainder first leaves the division nothing to round.
+    raised = f"({money.wide} + 0.005 * {count})"
     return F.expr(f"""
         CASE WHEN {count} = 0 THEN NULL
-             WHEN {money.in_ticks} AND {money.double} >= 0
+             WHEN {money.in_ticks} AND {money.ticks} >= 0
                  THEN (({money.ticks} + 50 * {count}) div (100 * {count})) / 100
-             WHEN {money.double} >= 0 AND {money.double} < 9e14
-                 THEN CAST(round(floor({money.decimal}, 3) / {count}, 2) AS DOUBLE)
-             ELSE round({money.double} / {count}, 2) END""")
+             ELSE double(({raised} - pmod({raised}, 0.01 * {count})) / {count})
+                  + round({money.rest} / {count}, 2) END""")
 
 
 def total(amount: str) -> Column:
@@ -91,6 +115,15 @@ def rounded_total(amount: str) -> Column:
     return _rounded_quotient(_from_sums(*_sums(amount)), "1L")
 
 
+def rounded_total_sql(amount: str) -> str:
+    """A short form of `rounded_total` for statements that people read.
+
+    It is slower, and leaves single amounts to floating point from 1e16 on.
+    """
+    exact = f"double(round(sum(try_cast({amount} AS DECIMAL(34, 18))), 2))"
+    return f"nvl({exact}, 0) + sum(IF(abs({amount}) < 1e16, 0, {amount}))"
+
+
 def total_per(amount: str, count: str) -> Column:
     """Aggregate: the exact sum over the aggregate `count`, in cents; null if that is 0."""
     return _rounded_quotient(_from_sums(*_sums(amount)), f"({count})")
@@ -108,8 +141,7 @@ def subtotal(amount: str) -> Column:
 
 def added(subtotals: str, over: str = "") -> Column:
     """Aggregate: subtotals added up to another. `over` may hold an SQL `OVER (...)` clause."""
-    parts = ("ticks", "finer", "approximate")
-    return _packed(*(f"try_sum({subtotals}.{part}) {over}" for part in parts))
+    return _packed(*(f"sum({subtotals}.{part}) {over}" for part in _PARTS))
 
 
 def value_of(subtotal: str) -> Column:
@@ -124,6 +156,7 @@ def rounded_value_of(subtotal: str, count: str = "1L") -> Column:
 
 def rounded_excess(subtotal: str, amount: str) -> Column:
     """A subtotal less an amount, rounded half-up to cents."""
-    whole = _unpacked(subtotal)
-    exact = f"double(round({whole.decimal} - {_each(amount).decimal}, 2))"
-    return F.expr(f"IF(abs({whole.double}) < 9e14, {exact}, {whole.double} - {amount})")
+    whole, part = _unpacked(subtotal), _each(amount)
+    precise = f"double(round({whole.precise} - ({part.precise}), 2))"
+    wide = f"double(round({whole.wide} - {part.wide}, 2))"
+    return F.expr(f"coalesce({precise}, {wide}) + round({whole.rest} - {part.rest}, 2)")

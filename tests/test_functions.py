@@ -57,6 +57,21 @@ def test_absurd_totals_do_not_overflow(spark, amount, n):
     assert rows_of(totals) == [(amount * n, amount)]
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_a_total_beyond_the_cents_of_a_double_is_still_exact(spark, partitions):
+    rows = spark.range(20_000, numPartitions=partitions).selectExpr("50000000000.01D AS amount")
+    average = money.total_per("amount", "count(*)")
+    totals = rows.agg(money.total("amount"), money.rounded_total("amount"), average)
+    assert rows_of(totals) == [(1000000000000200.0, 1000000000000200.0, 50000000000.01)]
+
+
+@pytest.mark.parametrize("amount", [1e-20, 0.0012345678901234567, None])
+def test_a_single_amount_is_its_own_total(spark, amount):
+    rows = frame(spark, "amount double", [(amount,)])
+    totals = rows.agg(money.total("amount"), money.rounded_total("amount"))
+    assert rows_of(totals) == [(amount, amount and 0.0)]
+
+
 def test_dates_must_fit_a_format_whole_and_name_a_real_day(spark):
     cases = {
         "0001-01-01": date(1, 1, 1),
