@@ -14,7 +14,7 @@ from ordermart.functions.dates import month_label, month_number, month_number_la
 from ordermart.operators.selection import first_n_per_group
 from ordermart.plans.definitions import add_subtotals, order_subtotals, with_rounded_figures
 from ordermart.plans.mart import Mart
-from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS, FCT_ORDERS_EXTENDED, REGIONAL_AOV
+from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS, REGIONAL_AOV
 
 REPORTING_START, REPORTING_END = date(2024, 1, 1), date(2025, 12, 31)
 
@@ -147,28 +147,20 @@ def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     for status are added up.
     """
     dimensions = ["country", "order_month", "status"]
-    orders = Mart.at(spark, location)[FCT_ORDERS_EXTENDED]
-    orders = orders.withColumn("order_month", F.trunc("order_date", "MM"))
-    cell = F.expr(f"struct(int(grouping_id()) AS rolled_up, {', '.join(dimensions)}) AS cell")
-
-    # Sums roll up from the few finest cells. Only the buyers need one row per customer and cell.
-    finest = order_subtotals(orders, *dimensions)
-    sums = with_rounded_figures(add_subtotals(finest.cube(*dimensions), cell))
+    month = F.trunc("order_date", "MM").alias("order_month")
     kept = [f"IF(mask & {4 >> i} = 0, {name}, NULL) AS {name}" for i, name in enumerate(dimensions)]
-    buyers = (
-        orders.select("customer_id", *dimensions)
-        .distinct()
-        # With a customer's cells in one task, their eight copies are deduplicated unshuffled.
+    copies = (
+        Mart.at(spark, location)
+        .customer_subtotals(month, "status")
+        # With a customer's cells in one task, their eight copies are added up unshuffled.
         .repartition("customer_id")
         .withColumn("mask", F.expr("explode(sequence(0, 7))"))
-        .selectExpr("customer_id", "mask AS rolled_up", *kept)
-        .distinct()
-        .groupBy("rolled_up", *dimensions)
-        .agg(F.expr("count(customer_id) AS n_customers"))
-        .select(F.struct("rolled_up", *dimensions).alias("cell"), "n_customers")
+        .selectExpr("customer_id", "mask AS rolled_up", *kept, "total_order_count", "subtotal")
     )
+    cell, buyers = ["rolled_up", *dimensions], F.expr("count(customer_id) AS n_customers")
+    per_customer = add_subtotals(copies.groupBy("customer_id", *cell))
     return (
-        sums.join(buyers, "cell")
-        .selectExpr("cell.*", "total_order_count", "n_customers", "total_order_amount", "aov")
+        with_rounded_figures(add_subtotals(per_customer.groupBy(*cell), buyers))
+        .select(*cell, "total_order_count", "n_customers", "total_order_amount", "aov")
         .withColumn("order_month", month_label("order_month"))
     )

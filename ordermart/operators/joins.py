@@ -1,35 +1,41 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.sizing import fits_broadcast
 
-HOT_KEYS = 500
-HOT_KEY_SAMPLE = 0.01
+# A key is hot if it has this share of the first so many rows.
+HOT_SHARE = 0.002
+GLANCE_ROWS = 50_000
+SALTS = 256
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The at most `HOT_KEYS` non-null keys that repeat most often in a sample of the rows."""
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy(key).count().where("count > 1")
-    return [row[0] for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+    """The non-null keys that are hot at a glance. It reads a file or two, not the table."""
+    keys = rows.select(key).limit(GLANCE_ROWS).toArrow()[0].drop_null().to_pylist()
+    return [value for value, n in Counter(keys).items() if n > max(1, HOT_SHARE * len(keys))]
 
 
-def enrich_left(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def enrich_left(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str = "spark_partition_id()"
+) -> DataFrame:
     """Add the columns of `lookup`, which has one row per key, to every row of `facts`.
 
-    Rows with a null or unknown key stay, with nulls. A small lookup is broadcast whole. Of a large
-    one only the rows of the hot keys are, so the facts of those keys and of the null key never
-    enter the shuffle. Which keys count as hot changes the plan, never the result.
+    Rows with a null or unknown key stay, with nulls. A small lookup is broadcast. Otherwise the
+    facts of the hot keys and of the null key are salted by the SQL expression `spread_by`, and
+    each side is read once. A hot key that the glance misses is left to Spark's splitting of skewed
+    joins. Which keys count as hot changes the plan, never the result.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    if facts.isStreaming:
-        # A stream cannot be sampled. Inside `foreachBatch` it can, and gets the split below.
-        return facts.join(lookup, key, "left")
-
-    listed = F.col(key).isin(hot_keys(facts, key))
-    hot = F.col(key).isNull() | listed
-    unshuffled = facts.where(hot).join(F.broadcast(lookup.where(listed)), key, "left")
-    return facts.where(~hot).join(lookup, key, "left").unionByName(unshuffled)
+
+    # A stream cannot be glanced at, though its batches inside `foreachBatch` can.
+    hot = F.col(key).isin([] if facts.isStreaming else hot_keys(facts, key))
+    salt = F.when(hot | F.col(key).isNull(), F.expr(f"pmod(hash({spread_by}), {SALTS})"))
+    salts = F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0))
+    salted = facts.withColumn("_salt", salt.otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

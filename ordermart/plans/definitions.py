@@ -52,7 +52,7 @@ def clean_orders(
 def extend_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's name, email and country; nulls if there is no profile."""
     attributes = customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES)
-    extended = enrich_left(orders, attributes, "customer_id")
+    extended = enrich_left(orders, attributes, "customer_id", spread_by="amount")
     return extended.selectExpr(*orders.columns, *CUSTOMER_ATTRIBUTES)
 
 

@@ -1,12 +1,11 @@
 """The six published tables as one object that queries read from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ordermart.functions.dates import month_start
-from ordermart.operators.sizing import fits_broadcast
+from ordermart.operators.sizing import spread
 from ordermart.plans import definitions
 from ordermart.schemas import (
     CUSTOMER_SUMMARY,
@@ -21,24 +20,33 @@ from ordermart.schemas import (
 )
 from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
-from ordermart.sources.storage import Folder
+from ordermart.sources.storage import Folder, snapshot
 
 
 class Mart:
     """Gives a published table as `mart[table]`, either stored or derived on the fly."""
 
-    def __init__(self, load: Callable[[Table], DataFrame]):
-        self._load = load
+    def __init__(self, load: Callable[[Table], DataFrame], derived: bool = False):
+        self._load, self._derived = load, derived
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)
 
+    def customer_subtotals(self, *keys: Column | str) -> DataFrame:
+        """The `order_subtotals` of the wide table per customer, country and `keys`."""
+        if not self._derived:
+            orders = self[FCT_ORDERS_EXTENDED]
+            return definitions.order_subtotals(orders, "customer_id", "country", *keys)
+        totals = definitions.order_subtotals(self[FCT_ORDERS], "customer_id", *keys)
+        countries = self[DIM_CUSTOMERS].select("customer_id", "country")
+        return totals.join(countries, "customer_id", "left")
+
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Mart":
+    def at(cls, spark: SparkSession, location: str, shared: Collection[Table] = ()) -> "Mart":
         """The tables of a lakehouse root, or else those derived from a folder of raw tables."""
         if (Folder(spark, location) / REGIONAL_AOV.layer).exists():
             return cls.stored(Lakehouse(spark, location))
-        return cls.from_raw(spark, location)
+        return cls.from_raw(spark, location, shared)
 
     @classmethod
     def stored(cls, lake: Lakehouse) -> "Mart":
@@ -46,8 +54,11 @@ class Mart:
         return cls(lake.read)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str) -> "Mart":
-        """The tables as a full refresh would make them, as lazy plans over the raw tables."""
+    def from_raw(cls, spark: SparkSession, data_dir: str, shared: Collection[Table] = ()) -> "Mart":
+        """The tables as a full refresh would make them, as lazy plans over the raw tables.
+
+        The `shared` ones, which a query needs in several places, are computed once when first used.
+        """
 
         def monthly_stats() -> DataFrame:
             # With one profile per customer, aggregating first gives the same rows as joining
@@ -56,26 +67,26 @@ class Mart:
             named = totals.join(mart[DIM_CUSTOMERS], "customer_id", "left")
             return named.selectExpr(*MONTHLY_STATS.columns)
 
-        def regional_aov() -> DataFrame:
-            if not fits_broadcast(mart[DIM_CUSTOMERS]):
-                return definitions.regional_months(mart[MONTHLY_STATS])
-            # The join needs no shuffle, so the orders can be summed straight to their country.
-            month = month_start("order_date").alias("order_month")
-            subtotals = definitions.order_subtotals(mart[FCT_ORDERS_EXTENDED], "country", month)
-            return definitions.with_rounded_figures(subtotals).drop("subtotal")
-
         def raw(table: Table) -> DataFrame:
             return read_input(spark, data_dir, table)
 
+        def valid_orders() -> DataFrame:
+            orders = raw(RAW_ORDERS)
+            return definitions.clean_orders(spread(orders) if FCT_ORDERS in shared else orders)
+
+        @cache
+        def load(table: Table) -> DataFrame:
+            return snapshot(plans[table]()) if table in shared else plans[table]()
+
         plans = {
             DIM_CUSTOMERS: lambda: definitions.latest_profiles(raw(RAW_PROFILES)),
-            FCT_ORDERS: lambda: definitions.clean_orders(raw(RAW_ORDERS)),
+            FCT_ORDERS: valid_orders,
             FCT_ORDERS_EXTENDED: lambda: definitions.extend_orders(
                 mart[FCT_ORDERS], mart[DIM_CUSTOMERS]
             ),
             MONTHLY_STATS: monthly_stats,
             CUSTOMER_SUMMARY: lambda: definitions.customer_months(mart[MONTHLY_STATS]),
-            REGIONAL_AOV: regional_aov,
+            REGIONAL_AOV: lambda: definitions.regional_months(mart[MONTHLY_STATS]),
         }
-        mart = cls(cache(lambda table: plans[table]()))
+        mart = cls(load, derived=True)
         return mart

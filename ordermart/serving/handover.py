@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.functions.dates import quarter_months
 from ordermart.operators.stacking import stack_results
 from ordermart.plans.mart import Mart
-from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS_EXTENDED, REGIONAL_AOV
+from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS_EXTENDED, MONTHLY_STATS, REGIONAL_AOV
 from ordermart.serving.summaries import customer_totals, regional_totals
 from ordermart.sources import exports
 from ordermart.sources.storage import scratch_folder
@@ -34,7 +34,7 @@ def union_results(spark: SparkSession, location: str) -> DataFrame:
     They are the all-time customer totals, a regional query, the whole regional table and, as
     after a retry, the regional query again. Nothing is deduplicated.
     """
-    mart = Mart.at(spark, location)
+    mart = Mart.at(spark, location, shared=[MONTHLY_STATS, REGIONAL_AOV])
     regional_query = regional_totals(mart, ["Taiwan", "Japan"], quarter_months(2025, 1))
     results = [customer_totals(mart), regional_query, mart[REGIONAL_AOV], regional_query]
     return stack_results(results)

@@ -11,11 +11,11 @@ from pathlib import Path
 
 import pytest
 
-from ordermart.session import build_session
+from ordermart.session import build_session, configure
 from ordermart.sources.lakehouse import Lakehouse
 from tests.odd_rows import write_odd_tables
 
-INDEPENDENT_FIXTURES = {"spark", "sample_dir", "odd_dir", "lake", "tmp_path"}
+INDEPENDENT_FIXTURES = {"spark", "no_broadcast", "sample_dir", "odd_dir", "lake", "tmp_path"}
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -104,9 +104,9 @@ def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def no_broadcast(spark):
-    """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    """A session of its own, in which every table counts as too large to broadcast."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

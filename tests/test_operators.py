@@ -1,5 +1,6 @@
 """The general operators, on rows in which one key holds a third or more."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -21,21 +22,22 @@ from ordermart.sources.inputs import read_input
 from tests.support import assert_rows, frame, input_records, plan_of, sql_result
 
 
-def test_hot_and_null_keys_stay_out_of_the_shuffle(spark, no_broadcast):
+def test_hot_and_null_keys_are_spread_over_tasks(no_broadcast):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
-    facts = spark.range(30_000).selectExpr("id", key)
-    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    facts = no_broadcast.range(30_000).selectExpr("id", key)
+    lookup = no_broadcast.range(20_000).selectExpr("id AS key", "-id AS value")
     assert hot_keys(facts, "key") == [7]
 
-    enriched = enrich_left(facts, lookup, "key")
+    enriched = enrich_left(facts, lookup, "key", spread_by="id")
     assert enriched.count() == 30_000
     assert enriched.where("value IS DISTINCT FROM IF(key < 20000, -key, NULL)").isEmpty()
-    assert "BroadcastHashJoin" in plan_of(enriched) and "hashpartitioning(key" in plan_of(enriched)
+    plan = plan_of(enriched)
+    assert plan.count("Range (") == len(re.findall(r"hashpartitioning\(key#\w+, _salt", plan)) == 2
 
 
-def test_a_large_lookup_needs_no_hot_keys(spark, no_broadcast):
-    facts = frame(spark, "key string", [("a",), ("b",), (None,)])
-    lookup = frame(spark, "key string, value int", [("a", 1), (None, 2)])
+def test_a_large_lookup_needs_no_hot_keys(no_broadcast):
+    facts = frame(no_broadcast, "key string", [("a",), ("b",), (None,)])
+    lookup = frame(no_broadcast, "key string, value int", [("a", 1), (None, 2)])
     assert_rows(enrich_left(facts, lookup, "key"), [("a", 1), ("b", None), (None, None)])
 
 
@@ -143,6 +145,6 @@ def test_trace_tree_rollup(spark, data_dir):
     assert_rows(trace_tree_rollup(spark, data_dir), expected_trees(data_dir))
 
 
-def test_trace_tree_rollup_without_broadcasts(spark, odd_dir, no_broadcast, monkeypatch):
+def test_trace_tree_rollup_without_broadcasts(no_broadcast, odd_dir, monkeypatch):
     monkeypatch.setattr(graphs, "BROADCAST_ROWS", 0)
-    assert_rows(trace_tree_rollup(spark, odd_dir), expected_trees(odd_dir))
+    assert_rows(trace_tree_rollup(no_broadcast, odd_dir), expected_trees(odd_dir))
