@@ -5,7 +5,6 @@ being stopped. Each works in a scratch lakehouse of its own.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import date
 from functools import partial, reduce
 from itertools import chain
@@ -99,7 +98,7 @@ def incremental_refresh(
     )
 
 
-def _profiles_known_at(
+def profiles_known_at(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date]
 ) -> list[DataFrame]:
     """For each refresh, all profile versions that had been loaded by then."""
@@ -117,7 +116,7 @@ def stream_enrich(
     """
     lake = Lakehouse.scratch(spark)
     log = RefreshLog(lake)
-    known = _profiles_known_at(spark, data_dir, cutoffs)
+    known = profiles_known_at(spark, data_dir, cutoffs)
     for refresh_no, profiles in zip(arrivals(lake, data_dir, RAW_ORDERS, cutoffs), known):
         refresh_facts(lake, lake.read_stream(RAW_ORDERS), profiles, log.recorder(refresh_no))
     return log.read(FCT_ORDERS_EXTENDED)
@@ -154,7 +153,7 @@ def full_refresh_restatement(
     same of a live lakehouse, give its wide table and dimension to `restatement`.
     """
     loads = split_loads(read_input(spark, data_dir, RAW_ORDERS), cutoffs)
-    known = _profiles_known_at(spark, data_dir, cutoffs)
+    known = profiles_known_at(spark, data_dir, cutoffs)
     dimensions = [definitions.latest_profiles(profiles) for profiles in known]
     # The last load met today's dimension, so none of its orders can move.
     history = [
@@ -164,7 +163,7 @@ def full_refresh_restatement(
     return restatement(reduce(DataFrame.union, history), dimensions[-1])
 
 
-def _beside_regional(regional: DataFrame, other: DataFrame) -> DataFrame:
+def beside_regional(regional: DataFrame, other: DataFrame) -> DataFrame:
     """Add `other`'s figures to each regional row; null countries and months match each other."""
     same_group = F.expr("r.country <=> o.country AND r.order_month <=> o.order_month")
     figures = [f"o.{name}" for name in other.columns if name not in ("country", "order_month")]
@@ -186,7 +185,7 @@ def publication_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
              WHEN total_order_count != previous_count OR total_order_amount != previous_amount
                  THEN 'restated'
              ELSE 'unchanged' END"""
-    return _beside_regional(current, before).withColumn("change_kind", F.expr(change_kind))
+    return beside_regional(current, before).withColumn("change_kind", F.expr(change_kind))
 
 
 def late_order_refresh(spark: SparkSession, data_dir: str, cutoff: date = LAST_CUTOFF) -> DataFrame:
@@ -222,8 +221,12 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_orders = stream_in_batches(spark, data_dir, RAW_ORDERS, batches=2)
     start = partial(refresh, lake, raw_orders, read_input(spark, data_dir, RAW_PROFILES))
     for table in (FCT_ORDERS, FCT_ORDERS_EXTENDED):
-        with suppress(Interrupted):
+        try:
             start(on_batch=partial(interrupt_at, table))
+        except Interrupted:
+            continue
+        if not lake.read(FCT_ORDERS).isEmpty():
+            raise RuntimeError(f"The drill did not stop at {table.name}, and so proves nothing")
     start()
 
     stored_orders = (
@@ -231,4 +234,4 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country", month_start("order_date").alias("order_month"))
         .agg(F.expr("count(*) AS n_rows"))
     )
-    return _beside_regional(lake.read(REGIONAL_AOV), stored_orders)
+    return beside_regional(lake.read(REGIONAL_AOV), stored_orders)

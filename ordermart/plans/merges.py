@@ -10,15 +10,16 @@ from ordermart.functions import money
 from ordermart.functions.dates import month_start
 from ordermart.plans import definitions
 from ordermart.schemas import DIM_CUSTOMERS, MONTHLY_STATS, RAW_ORDERS, RAW_PROFILES, Table
+from ordermart.sources.change_log import ChangeLog
 from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.streaming.loads import LAST_CUTOFF, LOAD_CUTOFFS, split_loads
 
-MERGED_CUSTOMERS = Table(
+CUSTOMER_CHANGES = Table(
     "silver",
-    "dim_customers_merged",
-    f"{DIM_CUSTOMERS.ddl}, merge_action string",
-    "The customer dimension kept by upserts, with what the latest upsert did to each row",
+    "dim_customer_changes",
+    f"{DIM_CUSTOMERS.ddl}, load_no int, first_load int",
+    "Each load's latest profile of the customers that it holds",
 )
 MERGED_MONTHLY_STATS = Table(
     "golden",
@@ -29,30 +30,31 @@ MERGED_MONTHLY_STATS = Table(
 )
 
 
-def _winning_profiles(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    profile = f"struct({', '.join(definitions.PROFILE_PRECEDENCE)}) AS profile"
+def _winning_profiles(versions: DataFrame) -> DataFrame:
+    # An earlier row beats an equal later one, so the winner's load tells when anything changed.
+    ranked = f"struct({', '.join(definitions.PROFILE_PRECEDENCE)}, -load_no AS earliness, load_no)"
     return (
-        stored.selectExpr("customer_id", profile, "true AS was_stored")
-        .union(arrived.selectExpr("customer_id", profile, "false"))
-        .groupBy("customer_id")
-        # A stored row beats an equal new one, so the winner tells whether anything changed.
-        .agg(
-            F.expr("max(struct(profile, was_stored)) AS winner"),
-            F.expr("any(was_stored) AS known"),
-        )
-        .selectExpr(
-            "customer_id",
-            "winner.profile.*",
-            """CASE WHEN NOT known THEN 'inserted' WHEN winner.was_stored THEN 'unchanged'
-                    ELSE 'updated' END AS merge_action""",
-        )
+        versions.groupBy("customer_id")
+        .agg(F.expr(f"max({ranked}) AS winner"), F.expr("min(first_load) AS first_load"))
+        .selectExpr("customer_id", "winner.*", "first_load")
     )
 
 
 def upsert_profiles(lake: Lakehouse, raw_profiles: DataFrame, load_no: int) -> None:
     """Merge a load of profile versions into the dimension. Outdated versions change nothing."""
-    arrived = definitions.clean_profiles(raw_profiles)
-    lake.merge_batch(MERGED_CUSTOMERS, arrived, _winning_profiles, load_no)
+    loads = dict.fromkeys(["load_no", "first_load"], F.lit(load_no))
+    arrived = definitions.clean_profiles(raw_profiles).withColumns(loads)
+    ChangeLog(lake, CUSTOMER_CHANGES, _winning_profiles).upsert(arrived, load_no)
+    lake.register(CUSTOMER_CHANGES)
+
+
+def merged_customers(lake: Lakehouse) -> DataFrame:
+    """The dimension that `upsert_profiles` keeps, with what the last load did to each row."""
+    last = max(lake.batches(CUSTOMER_CHANGES), default=0)
+    merge_action = f"""CASE {last} WHEN first_load THEN 'inserted' WHEN load_no THEN 'updated'
+                                   ELSE 'unchanged' END AS merge_action"""
+    customers = ChangeLog(lake, CUSTOMER_CHANGES, _winning_profiles).read()
+    return customers.selectExpr(*DIM_CUSTOMERS.columns, merge_action)
 
 
 def dim_customers_upsert(
@@ -66,7 +68,7 @@ def dim_customers_upsert(
     earlier, later = split_loads(read_input(spark, data_dir, RAW_PROFILES), [cutoff])
     for load_no, load in ((1, earlier), (2, later), (2, later)):
         upsert_profiles(lake, load, load_no)
-    return lake.read(MERGED_CUSTOMERS)
+    return merged_customers(lake)
 
 
 def _added_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ RULE_COUNTS = Table(
     "How many raw orders each quality rule kept and dropped, per batch",
     restatable=True,
 )
+REPAIRED_ORDERS = Table(
+    "audit",
+    "repaired_orders",
+    f"{FCT_ORDERS_EXTENDED.ddl}, order_batch bigint",
+    "The stored orders that were given a profile which arrived after them, per repair",
+    restatable=True,
+)
 
 BatchHook = Callable[[Table, int], object]
 
@@ -98,13 +105,14 @@ def refresh_facts(
     raw_orders: DataFrame,
     raw_profiles: DataFrame | None,
     on_batch: BatchHook | None = None,
+    unmatched_apart: bool = False,
 ) -> None:
     """The silver half of `refresh`: the dimension and the two chained fact tables."""
     steps = [partial(append_order_facts, lake, raw_orders, on_batch)]
     if raw_profiles is not None:
         steps.append(lambda: lake.replace(DIM_CUSTOMERS, definitions.latest_profiles(raw_profiles)))
     side_by_side(lake.spark, *steps)
-    append_extended_orders(lake, on_batch)
+    append_extended_orders(lake, on_batch, unmatched_apart)
 
 
 def append_order_facts(
@@ -129,12 +137,21 @@ def append_order_facts(
     lake.register(RULE_COUNTS)
 
 
-def append_extended_orders(lake: Lakehouse, on_batch: BatchHook | None = None) -> None:
-    """Join the new rows of `fct_orders` with the stored dimension into `fct_orders_extended`."""
+def append_extended_orders(
+    lake: Lakehouse, on_batch: BatchHook | None = None, unmatched_apart: bool = False
+) -> None:
+    """Join the new rows of `fct_orders` with the stored dimension into `fct_orders_extended`.
+
+    With `unmatched_apart`, the orders of batch n that have no profile are stored as batch -1 - n.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not lake.has_batch(FCT_ORDERS_EXTENDED, batch_id):
-            extended = definitions.extend_orders(batch, lake.read(DIM_CUSTOMERS))
+            customers, apart = lake.read(DIM_CUSTOMERS), -1 - batch_id
+            extended = definitions.extend_orders(batch, customers)
+            if unmatched_apart or lake.batch_folder(FCT_ORDERS_EXTENDED, apart).exists():
+                lake.append_batch(FCT_ORDERS_EXTENDED, extended.where("country IS NULL"), apart)
+                extended = extended.where("country IS NOT NULL")
             lake.append_batch(FCT_ORDERS_EXTENDED, extended, batch_id)
         if on_batch:
             on_batch(FCT_ORDERS_EXTENDED, batch_id)
@@ -143,7 +160,12 @@ def append_extended_orders(lake: Lakehouse, on_batch: BatchHook | None = None) -
 
 
 def publish_aggregates(lake: Lakehouse) -> None:
-    """Replace the monthly totals and the two semantic tables from all stored facts."""
+    """Replace the monthly totals and the two semantic tables, unless the facts are unchanged."""
+    n_batches = [len(lake.batches(table)) for table in (FCT_ORDERS_EXTENDED, REPAIRED_ORDERS)]
+    version = "_".join(map(str, ["_facts", lake.generation, *n_batches]))
+    marks = [lake.folder(t) / version for t in (MONTHLY_STATS, CUSTOMER_SUMMARY, REGIONAL_AOV)]
+    if all(mark.exists() for mark in marks):
+        return
     facts = lake.read(FCT_ORDERS_EXTENDED)
     monthly = lake.replace(MONTHLY_STATS, definitions.monthly_totals(facts))
     side_by_side(
@@ -151,6 +173,8 @@ def publish_aggregates(lake: Lakehouse) -> None:
         lambda: lake.replace(CUSTOMER_SUMMARY, definitions.customer_months(monthly)),
         lambda: lake.replace(REGIONAL_AOV, definitions.regional_months(monthly)),
     )
+    for mark in marks:
+        mark.touch()
 
 
 def reconcile(lake: Lakehouse) -> DataFrame:

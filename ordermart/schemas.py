@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's place, columns and meaning.
 
-    A `restatable` table is fed by a stream and begins again, empty, at a full refresh. Sorting
-    each file by `sort_by` lets filters on those columns skip most of it.
+    A `restatable` table is fed by a stream and begins again, empty, at a full refresh. Each value
+    of `partition_by` gets a folder, which a filter on it picks out. Sorting each file by `sort_by`
+    lets filters on those columns skip most of it.
     """
 
     layer: str
@@ -82,7 +83,8 @@ CUSTOMER_SUMMARY = Table(
     "customer_id string, customer_name string, country string, order_month timestamp, "
     f"{_TOTALS}, avg_order_value double",
     "Order count, revenue and average order value per customer and month",
-    sort_by=("order_month", "customer_id"),
+    partition_by="order_month",
+    sort_by=("customer_id",),
 )
 REGIONAL_AOV = Table(
     "diamond",
@@ -125,6 +127,12 @@ UPLOADED_FILES = Table(
     "upload_id bigint, message_id bigint, pos int, file_name string, file_bytes binary",
     "Files attached to questions",
 )
+UPLOADED_PDFS = Table(
+    "bronze",
+    "uploaded_pdfs",
+    "upload_id bigint, file_name string, file_bytes binary",
+    "Files handed in as PDFs, attached to no question",
+)
 TOOL_CALLS = Table(
     "bronze",
     "tool_calls",

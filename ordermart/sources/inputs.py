@@ -5,13 +5,14 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ordermart.schemas import Table
 from ordermart.session import configure
 
-# Without this, a stream ignores files that are a week older than the newest one it has seen.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+# A stream takes all that is new in batches of about this size, so a restart redoes one at most.
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.ordermart.maxBytesPerBatch", str(512 << 30)
 
 
 class SchemaMismatch(ValueError):
@@ -35,11 +36,18 @@ def stream_files(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below `path` as a stream with the table's columns."""
-    reader = configure(spark).readStream.schema(table.ddl)
-    reader = reader.options(recursiveFileLookup=True, **KEEP_OLD_FILES)
+    reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    return reader.schema(table.ddl).parquet(path)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches are bounded: by `files_per_batch` if given, else by their bytes."""
+    # By default, a stream ignores files that are a week older than the newest one it has seen.
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def check_input(spark: SparkSession, data_dir: str, table: Table) -> None:

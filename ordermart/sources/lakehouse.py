@@ -4,6 +4,7 @@ Every write can be repeated after a failure without doubling or losing rows. Pla
 transactions, so a table takes one writer at a time and should not be read while it is replaced.
 """
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from ordermart.functions.text import sql_literal
 from ordermart.schemas import Table
 from ordermart.session import configure
 from ordermart.sources.inputs import local_table, stream_files
-from ordermart.sources.storage import Folder, scratch_folder
+from ordermart.sources.storage import Folder, scratch_folder, temporary_snapshot
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Folders are named after a copy of the partition column. The column itself stays in the files, so
+# that the catalog need not move it to the end of the table.
+_FOLDER = "part"
+
 
 class UnfinishedLoad(RuntimeError):
     """A table's last batch was begun but not committed."""
@@ -60,7 +65,11 @@ class Lakehouse:
     def read(self, table: Table, *extra_columns: str) -> DataFrame:
         """The stored rows. Tables written by `append_batch` offer `batch_id` as an extra column."""
         ddl = ", ".join([table.ddl, *(f"{name} bigint" for name in extra_columns)])
+        if table.partition_by:
+            ddl += f", {_FOLDER} {table.schema[table.partition_by].dataType.simpleString()}"
         rows = self.spark.read.schema(ddl).parquet(str(self.folder(table)))
+        if table.partition_by:
+            rows = rows.withColumn(table.partition_by, F.col(_FOLDER))
         return rows.selectExpr(*table.columns, *extra_columns)
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -75,22 +84,17 @@ class Lakehouse:
                 raise FileExistsError(f"{name} is not a lakehouse table; choose another prefix")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            layout = "OPTIONS (recursiveFileLookup true)"
-            if table.partition_by:
-                layout = f"PARTITIONED BY ({table.partition_by})"
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer}"
                 f" LOCATION {sql_literal(str(self.root / table.layer))}"
             )
             self.spark.sql(
-                f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout}"
-                f" LOCATION {location} COMMENT {sql_literal(table.comment)}"
+                f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}"
+                f" OPTIONS (recursiveFileLookup true) COMMENT {sql_literal(table.comment)}"
             )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
 
     def annotate(self, table: Table, notes: Mapping[str, dict]) -> None:
-        """Attach metadata, such as `comment`, to columns of a registered, unpartitioned table."""
+        """Attach metadata, such as `comment`, to columns of a registered table."""
         schema = table.schema
         for field in schema:
             field.metadata = notes.get(field.name, {})
@@ -111,29 +115,58 @@ class Lakehouse:
         return self.read(table)
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.selectExpr(*table.columns)
-        if table.partition_by:
+        rows, folders = rows.selectExpr(*table.columns), [_FOLDER] if table.partition_by else []
+        if folders:
             # Rebalancing gathers each partition's rows but still splits the large ones.
-            rows = rows.hint("rebalance", table.partition_by)
+            rows = rows.withColumn(_FOLDER, F.col(table.partition_by)).hint("rebalance", _FOLDER)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(str(self.folder(table)), partitionBy=table.partition_by)
+        writer.parquet(str(self.folder(table)), partitionBy=folders or None)
         self.register(table)
 
+    def batch_folder(self, table: Table, batch_id: int) -> Folder:
+        return self.folder(table) / f"batch_id={batch_id}"
+
     def has_batch(self, table: Table, batch_id: int) -> bool:
-        return (self.folder(table) / f"batch_id={batch_id}").is_complete()
+        return self.batch_folder(table, batch_id).is_complete()
+
+    def batches(self, table: Table, after: float = -math.inf) -> list[int]:
+        """The numbers of the table's committed batches, in order."""
+        return [n for n in self._begun_batches(table) if n > after and self.has_batch(table, n)]
+
+    def _begun_batches(self, table: Table) -> list[int]:
+        names = self.folder(table).names()
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch_id="))
 
     def require_finished(self, table: Table) -> None:
         """Raise if the table's last batch is uncommitted; a stream would read its retry again."""
-        names = self.folder(table).names()
-        batches = [int(name.split("=")[1]) for name in names if name.startswith("batch_id=")]
-        if batches and not self.has_batch(table, max(batches)):
+        begun = self._begun_batches(table)
+        if begun and not self.has_batch(table, begun[-1]):
             raise UnfinishedLoad(f"The last load into {table.name} did not finish; run it again")
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a numbered batch to the table. Writing a number again replaces only that batch."""
-        (self.folder(table) / f"batch_id={batch_id}").write(rows.selectExpr(*table.columns))
+        self.batch_folder(table, batch_id).write(rows.selectExpr(*table.columns))
+
+    def rewrite_batch(
+        self, table: Table, batch_id: int, change: Callable[[DataFrame], DataFrame], name: str
+    ) -> None:
+        """Apply a named change once to a batch of a table that no stream reads.
+
+        The new rows are staged in full first, so the same call finishes a change that died.
+        """
+        staged = self.progress(table) / name / batch_id
+        batch, reader = self.batch_folder(table, batch_id), self.spark.read.schema(table.ddl)
+        done = self.progress(table) / name / f"done_{batch_id}"
+        if not done.exists():
+            if fresh := not staged.is_complete():
+                staged.write(change(reader.parquet(str(batch))))
+            batch.write(reader.parquet(str(staged)))
+            self.register(table)
+            done.touch()
+            if fresh:
+                staged.discard()
 
     def merge_batch(
         self, table: Table, changes: DataFrame, combine: Combine, batch_id: int
@@ -164,14 +197,10 @@ class Lakehouse:
             (staging / batch_id).discard()
 
     def _stage(self, table: Table, changes: DataFrame, combine: Combine, staged: Folder) -> None:
-        stored = self.read(table)
-        try:
-            if table.partition_by:
-                changes.persist()
-                values = changes.selectExpr(f"string({table.partition_by})").distinct().collect()
-                touched = F.lit([value or "" for (value,) in values])
-                partition = F.expr(f"coalesce(string({table.partition_by}), '')")
-                stored = stored.where(F.array_contains(touched, partition))
-            staged.write(combine(stored, changes))
-        finally:
-            changes.unpersist()
+        if not table.partition_by:
+            staged.write(combine(self.read(table), changes))
+            return
+        with temporary_snapshot(changes) as changes:
+            partition = F.expr(f"coalesce(string({table.partition_by}), '')")
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            staged.write(combine(self.read(table).where(partition.isin(touched)), changes))

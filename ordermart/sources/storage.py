@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,14 @@ class Folder:
         self._call("delete", True)
 
 
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which Python tasks reach a `Folder.uri`."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    # Arrow knows Hadoop's s3a scheme as s3.
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused path in the folder that all executors share: `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -92,6 +103,17 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `snapshot` that is deleted when the `with` block ends."""
+    folder = scratch_folder(rows.sparkSession, "snapshot")
+    try:
+        folder.write(rows)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    finally:
+        folder.discard()
+
+
 def counted_snapshot(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """A `snapshot`, and how many of its rows meet each SQL condition, counted while writing."""
     observation = Observation()

@@ -13,30 +13,26 @@ from ordermart.schemas import ANSWER_REVIEWS, CHAT_MESSAGES, Table
 from ordermart.sources.inputs import stream_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.streaming.loads import stream_in_batches
-from ordermart.streaming.runner import merge_stream
+from ordermart.streaming.runner import upsert_stream
 
 ANSWER_LIMIT_MINUTES = 10
 IDLE_MINUTES = 30
 
-ANSWER_TIMES = Table(
+ANSWER_EVENTS = Table(
     "assistant",
-    "answer_times",
+    "answer_time_changes",
     "message_id bigint, in_time boolean, iteration int, latency_ms bigint, sent_at timestamp, "
-    "answers array<struct<reviewed_at: timestamp, iteration: int>>, id_bucket int",
-    "How soon each message was answered; sent_at is null while only its answers have arrived",
-    partition_by="id_bucket",
+    "answers array<struct<reviewed_at: timestamp, iteration: int>>",
+    "What each batch knows of how soon a message was answered; sent_at may come in another",
 )
-CHAT_BURSTS = Table(
+BURST_CHANGES = Table(
     "assistant",
-    "chat_bursts",
+    "chat_burst_changes",
     "session_id string, started_at timestamp, ended_at timestamp, n_messages bigint, "
     "n_charts bigint, n_reports bigint",
-    "Each session's runs of questions that no long pause interrupts",
+    "Each batch's runs of a session's questions that no long pause interrupts",
 )
 
-# Consecutive message ids share a bucket, so a batch of recent messages rewrites few buckets.
-_ID_BUCKET = "int(pmod(message_id div 1000000, 256)) AS id_bucket"
-
 
 def update_answer_times(lake: Lakehouse, messages: DataFrame, reviews: DataFrame) -> DataFrame:
     """Match each question with its first timely, complete answer, whichever arrives first."""
@@ -49,11 +45,10 @@ def update_answer_times(lake: Lakehouse, messages: DataFrame, reviews: DataFrame
     timely = f"answer.reviewed_at >= sent_at AND answer.reviewed_at <= {deadline}"
     winner = f"array_min(filter(answers, answer -> {timely}))"
 
-    def match(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def match(known: DataFrame) -> DataFrame:
         # A message keeps one small entry per complete attempt; copies collapse before the shuffle.
         return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("message_id", "id_bucket")
+            known.groupBy("message_id")
             .agg(
                 F.expr("max(sent_at) AS sent_at"),
                 F.expr("array_distinct(flatten(collect_set(answers))) AS answers"),
@@ -67,10 +62,8 @@ def update_answer_times(lake: Lakehouse, messages: DataFrame, reviews: DataFrame
             )
         )
 
-    stored = merge_stream(
-        lake, ANSWER_TIMES, events, lambda batch: batch.selectExpr("*", _ID_BUCKET), match
-    )
-    return stored.where("sent_at IS NOT NULL").drop("sent_at", "answers", "id_bucket")
+    stored = upsert_stream(lake, ANSWER_EVENTS, events, match)
+    return stored.where("sent_at IS NOT NULL").drop("sent_at", "answers")
 
 
 def _gather(spans: DataFrame, group: str) -> DataFrame:
@@ -82,21 +75,16 @@ def _gather(spans: DataFrame, group: str) -> DataFrame:
 def update_chat_bursts(lake: Lakehouse, messages: DataFrame) -> DataFrame:
     """Group each session's questions into bursts. A late question can join two stored bursts."""
 
-    def time_slots(batch: DataFrame) -> DataFrame:
-        # Questions in one slot as long as the idle time always share a burst. Gathering them first
-        # bounds the busiest session's rows by the calendar.
-        return _gather(batch, f"floor(unix_seconds(started_at) / {IDLE_MINUTES * 60})")
-
-    def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def join_up(pieces: DataFrame) -> DataFrame:
+        # What starts in one slot as long as the idle time always shares a burst. Gathering that
+        # first bounds the busiest session's rows by the calendar.
+        slots = _gather(pieces, f"floor(unix_seconds(started_at) / {IDLE_MINUTES * 60})")
         in_order = "PARTITION BY session_id ORDER BY started_at, ended_at"
         earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         last_active = f"max(ended_at) OVER ({in_order} {earlier})"
         after_pause = f"started_at > {last_active} + INTERVAL {IDLE_MINUTES} MINUTES"
-        spans = (
-            stored.unionByName(arrived)
-            .withColumn("after_pause", F.expr(after_pause))
-            .withColumn("burst_no", F.expr(f"count_if(after_pause) OVER ({in_order})"))
-        )
+        spans = slots.withColumn("after_pause", F.expr(after_pause))
+        spans = spans.withColumn("burst_no", F.expr(f"count_if(after_pause) OVER ({in_order})"))
         return _gather(spans, "burst_no")
 
     questions = with_intents(messages.where("session_id IS NOT NULL")).selectExpr(
@@ -107,7 +95,7 @@ def update_chat_bursts(lake: Lakehouse, messages: DataFrame) -> DataFrame:
         "int(wants_chart) AS n_charts",
         "int(wants_report) AS n_reports",
     )
-    return merge_stream(lake, CHAT_BURSTS, questions, time_slots, join_up)
+    return upsert_stream(lake, BURST_CHANGES, questions, join_up)
 
 
 def stream_answer_latency(

@@ -15,7 +15,7 @@ from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS, RAW_ORDERS, RAW_PROFILE
 from ordermart.sources.inputs import read_input, stream_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.streaming.loads import LOAD_CUTOFFS, arrivals, stream_in_batches
-from ordermart.streaming.runner import catch_up, merge_stream
+from ordermart.streaming.runner import catch_up, merge_stream, upsert_stream
 
 LATE_AFTER_DAYS = 7
 WINDOW_DAYS = 7
@@ -34,17 +34,13 @@ ROLLING_AOV = Table(
     f"aov double, subtotal {money.SUBTOTAL}",
     "Orders, revenue and average order value per country over the week starting on each day",
 )
-ORDER_STATE = Table(
+ORDER_CHANGES = Table(
     "silver",
-    "latest_order_state",
-    f"{FCT_ORDERS.ddl}, loaded_at timestamp, n_records bigint, id_bucket int",
-    "The current record of every order, with the number of records received for it",
-    partition_by="id_bucket",
+    "order_state_changes",
+    f"{FCT_ORDERS.ddl}, loaded_at timestamp, n_records bigint",
+    "Each batch's latest record of the orders that it holds, with their number of records",
 )
 
-# Ids that differ only in their last five characters share a bucket, so a batch of consecutive
-# ids rewrites few buckets. Any other ids are spread evenly.
-_ID_BUCKET = "pmod(hash(left(order_id, length(order_id) - 5)), 256)"
 _RECORD_PRECEDENCE = ("loaded_at", "amount", "status", "customer_id", "order_date")
 
 
@@ -94,22 +90,18 @@ def update_rolling_aov(lake: Lakehouse, raw_orders: DataFrame, customers: DataFr
 def update_order_state(lake: Lakehouse, raw_orders: DataFrame) -> DataFrame:
     """Keep the latest valid record of each order id, and count the id's valid records."""
 
-    def records(batch: DataFrame) -> DataFrame:
-        valid = definitions.clean_orders(batch, keep=["loaded_at"]).where("order_id IS NOT NULL")
-        return valid.selectExpr("*", "1L AS n_records", f"{_ID_BUCKET} AS id_bucket")
-
-    def latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def latest(records: DataFrame) -> DataFrame:
         return (
-            stored.unionByName(arrived)
-            .groupBy("order_id", "id_bucket")
+            records.groupBy("order_id")
             .agg(
                 F.expr(f"max(struct({', '.join(_RECORD_PRECEDENCE)})) AS record"),
                 F.expr("sum(n_records) AS n_records"),
             )
-            .selectExpr("order_id", "record.*", "n_records", "id_bucket")
+            .selectExpr("order_id", "record.*", "n_records")
         )
 
-    return merge_stream(lake, ORDER_STATE, raw_orders, records, latest).drop("id_bucket")
+    valid = definitions.clean_orders(raw_orders, keep=["loaded_at"]).where("order_id IS NOT NULL")
+    return upsert_stream(lake, ORDER_CHANGES, valid.selectExpr("*", "1L AS n_records"), latest)
 
 
 def stream_order_quality(

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from ordermart.schemas import Table
+from ordermart.sources.change_log import ChangeLog
 from ordermart.sources.lakehouse import Combine, Lakehouse
 
 
@@ -66,3 +67,12 @@ def merge_stream(
 
     catch_up(lake, table, stream, upsert)
     return lake.read(table)
+
+
+def upsert_stream(
+    lake: Lakehouse, table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like `merge_stream`, through a `ChangeLog`, for a table too large to rewrite per batch."""
+    log = ChangeLog(lake, table, resolve)
+    catch_up(lake, table, changes, log.upsert)
+    return log.read()

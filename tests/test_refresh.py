@@ -8,12 +8,13 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordermart.plans import merges, publish
+from ordermart.plans import merges, publish, repair
 from ordermart.plans.backfill import Interrupted, interrupt_at, restatement
 from ordermart.plans.definitions import latest_profiles
 from ordermart.plans.mart import Mart
-from ordermart.plans.refresh import RULE_COUNTS, refresh, refresh_from
+from ordermart.plans.refresh import REPAIRED_ORDERS, RULE_COUNTS, refresh, refresh_from
 from ordermart.schemas import (
     DIM_CUSTOMERS,
     FCT_ORDERS,
@@ -22,12 +23,14 @@ from ordermart.schemas import (
     RAW_ORDERS,
     RAW_PROFILES,
     REGIONAL_AOV,
+    Table,
 )
 from ordermart.serving.summaries import customer_summary, regional_summary
-from ordermart.sources.inputs import SchemaMismatch
+from ordermart.sources.change_log import COMPACT_AFTER_BATCHES, ChangeLog
+from ordermart.sources.inputs import BATCH_BYTES_SETTING, SchemaMismatch
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import scratch_folder
-from ordermart.streaming.orders import stream_order_quality, update_order_state
+from ordermart.streaming.orders import stream_order_quality, update_order_state, update_rolling_aov
 from tests.support import assert_rows, frame, rows_of, write_table
 
 LOADED = datetime(2025, 11, 1)
@@ -174,7 +177,7 @@ def test_merging_the_same_profiles_again_changes_nothing(spark, lake):
     merges.upsert_profiles(lake, profiles, 1)
     merges.upsert_profiles(lake, profiles, 2)
     expected = [(*row, "unchanged") for row in rows_of(latest_profiles(profiles))]
-    assert_rows(lake.read(merges.MERGED_CUSTOMERS), expected)
+    assert_rows(merges.merged_customers(lake), expected)
 
 
 @pytest.mark.parametrize("failing_load", [1, 2])
@@ -184,25 +187,109 @@ def test_a_merge_that_dies_while_publishing_is_finished_once(lake, monkeypatch,
             os.unlink(file.removeprefix("file://"))
         raise Interrupted
 
+    customers = latest_profiles(frame(lake.spark, RAW_PROFILES.ddl, PROFILES))
     for load_no in (1, 2):
         deliver(lake, load_no, ORDERS[:1])
         if load_no == failing_load:
             monkeypatch.setattr(lake, "register", lose_the_files_and_die)
+            with pytest.raises(Interrupted):
+                update_rolling_aov(lake, lake.read_stream(RAW_ORDERS), customers)
+        windows = update_rolling_aov(reopened(lake), lake.read_stream(RAW_ORDERS), customers)
+    assert rows_of(windows.drop("window_start")) == [("Japan", 2, 20.0, 10.0)] * 7
+
+
+@pytest.mark.parametrize("failing_load, committed", [(1, False), (2, False), (2, True)])
+def test_an_upsert_that_dies_is_finished_once(lake, failing_load, committed):
+    def write_and_die(table, rows, batch_id):
+        Lakehouse.append_batch(lake, table, rows, batch_id)
+        if not committed:
+            os.unlink(f"{lake.batch_folder(table, batch_id)}/_SUCCESS".removeprefix("file:"))
+        raise Interrupted
+
+    lake.append_batch = write_and_die
+    for load_no in (1, 2):
+        deliver(reopened(lake), load_no, ORDERS[:1])
+        if load_no == failing_load:
             with pytest.raises(Interrupted):
                 update_order_state(lake, lake.read_stream(RAW_ORDERS))
         state = update_order_state(reopened(lake), lake.read_stream(RAW_ORDERS))
     assert rows_of(state) == [("o1", "K1", 10.0, "done", date(2025, 1, 5), LOADED, 2)]
 
 
-def test_an_unfinished_merge_is_finished_before_the_next_one(spark, lake, monkeypatch):
-    first, second, third = (frame(spark, RAW_PROFILES.ddl, [row]) for row in PROFILES[2:])
-    merges.upsert_profiles(lake, first, 1)
-    monkeypatch.setattr(lake, "_write", Mock(side_effect=Interrupted))
+def test_an_unfinished_merge_is_finished_before_the_next_one(spark, lake):
+    customers = latest_profiles(frame(spark, RAW_PROFILES.ddl, PROFILES))
+    order = frame(spark, RAW_ORDERS.ddl, ORDERS[:1])
+    merges.merge_order_load(lake, order, customers, 1)
+    lake._write = Mock(side_effect=Interrupted)
+    with pytest.raises(Interrupted):
+        merges.merge_order_load(lake, order, customers, 2)
+    merges.merge_order_load(reopened(lake), order, customers, 3)
+    merges.merge_order_load(reopened(lake), order, customers, 2)
+    assert rows_of(lake.read(merges.MERGED_MONTHLY_STATS).select("total_order_amount")) == [(30.0,)]
+
+
+def stored_files(lake) -> set[Path]:
+    return set(Path(str(lake.root).removeprefix("file:")).rglob("*.parquet"))
+
+
+def rows_in(spark, files) -> int:
+    return spark.read.parquet(*map(str, files)).count()
+
+
+def test_an_upsert_writes_its_batch_and_not_its_table(spark, lake):
+    deliver(lake, 1, [(f"o{n}", *ORDERS[0][1:]) for n in range(20_000)])
+    update_order_state(lake, lake.read_stream(RAW_ORDERS))
+    deliver(lake, 2, ORDERS[:4])
+    before = stored_files(lake)
+    state = update_order_state(lake, lake.read_stream(RAW_ORDERS))
+    assert rows_in(spark, stored_files(lake) - before) == 4
+    assert rows_of(state.selectExpr("count(*)", "sum(n_records)")) == [(20_000, 20_004)]
+
+
+def test_a_long_change_log_is_compacted(spark, lake):
+    table = Table("audit", "tallies", "key bigint, n bigint", "")
+    log = ChangeLog(lake, table, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    assert log.read().isEmpty()
+    for batch_id in [*range(1, COMPACT_AFTER_BATCHES + 3), 3]:
+        log.upsert(frame(spark, table.ddl, [(batch_id % 2, 1)]), batch_id)
+    assert_rows(log.read(), [(0, 9), (1, 9)])
+    assert len(log.read().inputFiles()) == 3
+    with pytest.raises(ValueError, match="too late"):
+        log.upsert(log.read(), 0)
+
+
+def test_an_idle_refresh_writes_nothing(lake):
+    deliver(lake, 1, ORDERS, PROFILES)
+    refresh_from(lake, None)
+    before = stored_files(lake)
+    refresh(lake, lake.read_stream(RAW_ORDERS), raw_profiles=None)
+    assert stored_files(lake) == before and regions(lake) == REGIONS
+
+
+def test_bounded_batches_still_take_everything(spark):
+    lake = Lakehouse.scratch(spark.newSession())
+    lake.spark.conf.set(BATCH_BYTES_SETTING, "100")
+    deliver(lake, 1, ORDERS[:4], PROFILES)
+    deliver(lake, 2, ORDERS[4:])
+    refresh_from(lake, None)
+    assert lake.batches(FCT_ORDERS) == [0, 1] and regions(lake) == REGIONS
+
+
+def test_a_repair_that_dies_is_finished_and_leaves_matched_orders_alone(spark, lake):
+    def refresh_and_repair(lake, profiles):
+        known = frame(spark, RAW_PROFILES.ddl, profiles)
+        repair.refresh_and_repair(lake, lake.read_stream(RAW_ORDERS), known)
+
+    deliver(lake, 1, ORDERS)
+    refresh_and_repair(lake, PROFILES)
+    matched = set(lake.batch_folder(FCT_ORDERS_EXTENDED, 0).names())
+    lake.rewrite_batch = Mock(side_effect=Interrupted)
     with pytest.raises(Interrupted):
-        merges.upsert_profiles(lake, second, 2)
-    merges.upsert_profiles(reopened(lake), third, 3)
-    merges.upsert_profiles(reopened(lake), second, 2)
-    assert_rows(lake.read(merges.MERGED_CUSTOMERS).select("customer_id"), zip(["K2", "K3", "K4"]))
+        refresh_and_repair(lake, [("K9", "Ed", "", "tw", LOADED, LOADED)])
+    refresh_and_repair(reopened(lake), [("K9", "Ed", "", "jp", LOADED, LOADED)])
+    assert {*regions(lake)} ^ {*REGIONS} == {REGIONS[0], ("Taiwan", *REGIONS[0][1:])}
+    assert lake.read(REPAIRED_ORDERS).count() == 1
+    assert set(lake.batch_folder(FCT_ORDERS_EXTENDED, 0).names()) == matched
 
 
 def test_order_quality_resumes_without_counting_a_row_twice(spark, lake, tmp_path, monkeypatch):
