@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,9 +24,9 @@ from ordermart.schemas import (
     Table,
 )
 from ordermart.session import side_by_side
-from ordermart.sources.inputs import KEEP_OLD_FILES, read_input
+from ordermart.sources.inputs import file_stream_reader, read_input
 from ordermart.sources.lakehouse import Lakehouse
-from ordermart.sources.storage import Folder
+from ordermart.sources.storage import Folder, arrow_file_system, temporary_snapshot
 from ordermart.streaming.runner import catch_up
 
 # How a delivery writes the time at which a profile was made.
@@ -39,13 +38,17 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^",][^,]*+|)'
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivery. `conversion` is SQL that types one field's text, or gives null."""
+    """A kind of delivery.
+
+    `conversion` is SQL that types one field's text. Where it gives null, the line has the `fault`.
+    """
 
     name: str
     fields: str
     raw_table: Table
     typed_field: str
     conversion: str
+    fault: str
 
     @property
     def table(self) -> Table:
@@ -56,7 +59,7 @@ class Feed:
     @property
     def quarantine(self) -> Table:
         comment = f"Lines of the {self.name} feed that could not be loaded, as they were delivered"
-        ddl = "file_id bigint, file_name string, line string"
+        ddl = "file_id bigint, file_name string, line_no bigint, line string, reason string"
         return Table("audit", f"malformed_{self.name}", ddl, comment)
 
 
@@ -67,33 +70,46 @@ CUSTOMERS = Feed(
     "created_ts",
     rf"""IF(created_ts RLIKE r'\A(?!0000)\d{{4}}/\d\d?/\d\d? \d\d?:\d\d\z',
             try_to_timestamp(created_ts, '{CREATED_TS_FORMAT}'), NULL)""",
+    "bad_time",
 )
 ORDERS = Feed(
     "orders",
     ORDER_FIELDS,
     RAW_ORDERS,
     "amount",
-    f"IF(amount RLIKE {sql_literal(_DECIMAL_NUMBER)}, double(amount), NULL)",
+    f"""IF(amount RLIKE {sql_literal(_DECIMAL_NUMBER)}
+           AND abs(try_cast(amount AS DOUBLE)) < double('Infinity'), double(amount), NULL)""",
+    "bad_amount",
 )
 
 
-def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The data lines of a landing folder, each with its file's name and arrival time.
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a landing folder, with its file's name and arrival time.
 
-    The CSV reader removes byte-order marks, headers and blank lines, but is told not to split
-    fields: a line's original text is still needed if it turns out to be malformed.
+    The CSV reader would not do: it drops lines that look blank, and forgets their original text.
     """
-    reader = spark.readStream.options(**KEEP_OLD_FILES) if streaming else spark.read
-    lines = reader.schema("line string").csv(folder, header=True, sep="\n", lineSep="\n", quote="")
-    return lines.selectExpr(
+    return file_stream_reader(spark).text(folder, lineSep="\n").selectExpr(
         "_metadata.file_name",
         "_metadata.file_modification_time AS loaded_at",
-        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's first, with their `line_no`.
+
+    A large file is read in several splits. `place` must count up by one within each of them.
+    """
+    splits = lines.groupBy("split").agg(F.expr("min(place) AS first"), F.expr("count(*) AS n"))
+    so_far = "sum(n) OVER (PARTITION BY split.file_path ORDER BY split)"
+    shifts = splits.selectExpr("split", f"{so_far} - n - first + 1 AS shift")
+    numbered = lines.join(shifts, "split").withColumn("line_no", F.expr("place + shift"))
+    return numbered.where("line_no > 1 AND line != ''")
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's declared fields and `well_formed` to each line. Empty fields are null."""
+    """Add the feed's fields, null if empty, and the `reason` why a line is malformed, if it is."""
     names = StructType.fromDDL(feed.fields).names
     record = sql_literal(rf"\A{','.join([_FIELD] * len(names))}\z")
     # No line holds a line feed, so one can stand between the fields of a line that matches.
@@ -116,53 +132,45 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumns(
             {
                 feed.typed_field: F.expr("typed"),
-                "well_formed": F.expr(
-                    f"size(fields) <=> {len(names)}"
-                    f" AND ({feed.typed_field} IS NULL OR typed IS NOT NULL)"
-                ),
+                "reason": F.expr(f"""
+                    CASE WHEN size(fields) != {len(names)} THEN 'bad_fields'
+                         WHEN {feed.typed_field} IS NOT NULL AND typed IS NULL THEN '{feed.fault}'
+                    END"""),
             }
         )
         .drop("fields", "typed")
     )
 
 
-def load_lines(
-    lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int, resume: bool = False
-) -> None:
-    """Write each line of a numbered batch to either the raw table or the quarantine.
+def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) -> None:
+    """Write each data line of a numbered batch to either the raw table or the quarantine.
 
-    To `resume` is to leave alone what is already written, which a refresh may have read by now.
+    What is already written stays, as a refresh may have read it by now. Fails unless the two tables
+    then hold as many lines of each file as it has.
     """
-    parsed = parse_lines(lines, feed).persist()
 
-    def write(table: Table, condition: str) -> None:
-        if not (resume and lake.has_batch(table, batch_id)):
-            lake.append_batch(table, parsed.where(condition), batch_id)
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        if not lake.has_batch(table, batch_id):
+            lake.append_batch(table, rows, batch_id)
+        stored = lake.read(table, "batch_id").where(f"batch_id = {batch_id}")
+        return stored.selectExpr("file_name", "-1")
 
-    try:
-        side_by_side(
+    with temporary_snapshot(lines.withColumn("place", F.monotonically_increasing_id())) as placed:
+        delivered = data_lines(placed)
+        parsed = parse_lines(delivered, feed)
+        loaded, quarantined = side_by_side(
             lake.spark,
-            lambda: write(feed.table, "well_formed"),
-            lambda: write(feed.quarantine, "NOT well_formed"),
+            lambda: store(feed.table, parsed.where("reason IS NULL")),
+            lambda: store(feed.quarantine, parsed.where("reason IS NOT NULL")),
         )
-    finally:
-        parsed.unpersist()
-
-
-def ingest_folder(lake: Lakehouse, feed: Feed, folder: str, batch_id: int = -1) -> None:
-    """Load all files of a folder as one batch, which a rerun under the same number replaces.
-
-    Numbers from 0 up belong to `ingest_new_files`, the way to load a standing landing folder.
-    """
-    load_lines(lake, feed, read_lines(lake.spark, folder), batch_id)
-    lake.register(feed.table)
-    lake.register(feed.quarantine)
+        balance = delivered.selectExpr("file_name", "1 AS n").union(loaded).union(quarantined)
+        if uneven := balance.groupBy("file_name").sum("n").where("`sum(n)` != 0").first():
+            raise RuntimeError(f"The stored lines of {uneven.file_name} do not add up")
 
 
-def ingest_new_files(lake: Lakehouse, feed: Feed, folder: str) -> None:
-    """Load the files that have landed since the last call, each exactly once."""
-    write = partial(load_lines, lake, feed, resume=True)
-    catch_up(lake, feed.table, read_lines(lake.spark, folder, streaming=True), write)
+def ingest_folder(lake: Lakehouse, feed: Feed, folder: str) -> None:
+    """Load the files that have landed in the feed's folder since the last call, each once."""
+    catch_up(lake, feed.table, stream_lines(lake.spark, folder), partial(load_lines, lake, feed))
     lake.register(feed.quarantine)
 
 
@@ -178,11 +186,10 @@ def load_report(lake: Lakehouse, feed: Feed) -> DataFrame:
 
 def land_files(files: DataFrame, folder: Folder) -> None:
     """Have the executors write each stored delivery into the folder as `<file_id>.csv`."""
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = folder.create().uri().replace("s3a://", "s3://", 1)
+    uri = folder.create().uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = fs.FileSystem.from_uri(uri.removeprefix("file:"))
+        file_system, path = arrow_file_system(uri)
         for batch in batches:
             for file in batch.to_pylist():
                 # Readers skip names with a leading dot, so they never see half a file.
@@ -211,7 +218,7 @@ def receive_deliveries(lake: Lakehouse, data_dir: str) -> None:
     def receive(feed: Feed) -> None:
         folder = landing_folder(lake, feed)
         land_files(stored_deliveries(lake.spark, data_dir, feed), folder)
-        ingest_new_files(lake, feed, str(folder))
+        ingest_folder(lake, feed, str(folder))
 
     side_by_side(lake.spark, lambda: receive(CUSTOMERS), lambda: receive(ORDERS))
 
@@ -225,6 +232,18 @@ def delivery_load_report(
     return load_report(lake, CUSTOMERS).union(load_report(lake, ORDERS))
 
 
+def delivery_quarantine(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Load both feeds, and list each malformed line under the name that its file was sent with."""
+    lake = lake or Lakehouse.scratch(spark)
+    receive_deliveries(lake, data_dir)
+    lines = lake.read(CUSTOMERS.quarantine).union(lake.read(ORDERS.quarantine)).drop("file_name")
+    return lines.join(read_input(spark, data_dir, LANDING_FILES), "file_id").selectExpr(
+        "file_id", "feed", "file_name", "line_no", "line AS line_text", "reason"
+    )
+
+
 def ingest_customer_csv(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
@@ -249,5 +268,5 @@ def ingest_order_csv_stream(
     halfway = files.selectExpr("bigint(avg(unix_seconds(landed_at)))").first()[0] or 0
     for wave in ("<=", ">"):
         land_files(files.where(f"unix_seconds(landed_at) {wave} {halfway}"), folder)
-        ingest_new_files(lake, ORDERS, str(folder))
+        ingest_folder(lake, ORDERS, str(folder))
     return lake.read(ORDERS.table).drop("loaded_at", "file_name")

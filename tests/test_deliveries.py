@@ -44,22 +44,22 @@ def read_feed(data_dir, feed):
 def test_customer_lines_are_either_loaded_or_quarantined(spark, data_dir, lake):
     loaded, malformed = read_feed(data_dir, CUSTOMERS)
     assert_rows(deliveries.ingest_customer_csv(spark, data_dir, lake), loaded)
-    assert_rows(lake.read(CUSTOMERS.quarantine).drop("file_name"), malformed)
+    assert_rows(lake.read(CUSTOMERS.quarantine).select("file_id", "line"), malformed)
 
 
 def test_order_lines_are_either_loaded_or_quarantined_once(spark, data_dir, lake):
     loaded, malformed = read_feed(data_dir, ORDERS)
     deliveries.ingest_order_csv_stream(spark, data_dir, lake)
     assert_rows(deliveries.ingest_order_csv_stream(spark, data_dir, lake), loaded)
-    assert_rows(lake.read(ORDERS.quarantine).drop("file_name"), malformed)
+    assert_rows(lake.read(ORDERS.quarantine).select("file_id", "line"), malformed)
 
 
 def test_a_file_that_lands_with_an_old_timestamp_is_still_loaded(lake, tmp_path):
     (tmp_path / "1.csv").write_text("header\nnew,,,,\n")
-    deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
     (tmp_path / "archive.csv").write_text("header\nold,,,,\n")
     os.utime(tmp_path / "archive.csv", (1e9, 1e9))
-    deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
     assert_rows(lake.read(ORDERS.table).select("file_id", "order_id"), [(1, "new"), (None, "old")])
 
 
@@ -72,13 +72,49 @@ def test_a_refresh_between_a_failed_load_and_its_retry_doubles_nothing(lake, tmp
     (tmp_path / "1.csv").write_text("header\no1,C001,5,,\nbad\n")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(lake, "append_batch", fail_on_the_quarantine)
-        deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+        deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
     append_order_facts(lake, working_orders(lake, None))
-    deliveries.ingest_new_files(lake, ORDERS, str(tmp_path))
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
     append_order_facts(lake, working_orders(lake, None))
     assert (lake.read(FCT_ORDERS).count(), lake.read(ORDERS.quarantine).count()) == (1, 1)
 
 
+def test_loading_a_folder_again_between_refreshes_doubles_nothing(lake, tmp_path):
+    (tmp_path / "1.csv").write_text("header\no1,C001,5,,\n")
+    for _ in range(2):
+        deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+        append_order_facts(lake, working_orders(lake, None))
+    assert (lake.read(RAW_ORDERS).count(), lake.read(FCT_ORDERS).count()) == (1, 1)
+
+
+def test_the_quarantine_tells_each_line_and_its_reason(spark, lake, tmp_path):
+    files = {
+        "orders": b'\no1,C1,5,,\n  \n\r\n\t\r\no2,C1,1e999,,\n"o3",C1\n',
+        "customers": b"\xef\xbb\xbfheader\r\n\r\nC1,,,,2026/2/30 1:00",
+    }
+    rows = [(n, feed, "a.csv", datetime(2026, 1, 1), files[feed]) for n, feed in enumerate(files)]
+    write_table(tmp_path, LANDING_FILES, rows)
+    expected = [
+        (0, "orders", "a.csv", 3, "  ", "bad_fields"),
+        (0, "orders", "a.csv", 5, "\t", "bad_fields"),
+        (0, "orders", "a.csv", 6, "o2,C1,1e999,,", "bad_amount"),
+        (0, "orders", "a.csv", 7, '"o3",C1', "bad_fields"),
+        (1, "customers", "a.csv", 3, "C1,,,,2026/2/30 1:00", "bad_time"),
+    ]
+    for _ in range(2):
+        assert_rows(deliveries.delivery_quarantine(spark, str(tmp_path), lake), expected)
+    assert_rows(lake.read(ORDERS.table).select("order_id"), [("o1",)])
+
+
+def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
+    lake = Lakehouse.scratch(spark.newSession())
+    lake.spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "1.csv").write_text("\n".join(map(str, range(1, 1000))))
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+    quarantined = lake.read(ORDERS.quarantine).select("line_no", "line")
+    assert_rows(quarantined, [(n, str(n)) for n in range(2, 1000)])
+
+
 def test_an_uncommitted_load_is_not_streamed(lake):
     (lake.folder(RAW_ORDERS) / "batch_id=0").create()
     with pytest.raises(UnfinishedLoad):
