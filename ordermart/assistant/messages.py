@@ -16,8 +16,12 @@ from ordermart.schemas import ANSWER_REVIEWS, CHAT_MESSAGES, TOOL_CALLS
 from ordermart.sources.inputs import read_input
 
 # The English, Chinese and Japanese words that ask for a chart or for a report.
-CHART_KEYWORDS = "chart graph plot visual visualize 趨勢圖 圖表 圖 グラフ 可視化 チャート".split()
-REPORT_KEYWORDS = "report pdf export 報告 匯出 レポート エクスポート".split()
+CHART_KEYWORDS = (
+    *("chart", "graph", "plot", "visual", "visualize"),
+    *("趨勢圖", "圖表", "圖"),
+    *("グラフ", "可視化", "チャート"),
+)
+REPORT_KEYWORDS = ("report", "pdf", "export", "報告", "匯出", "レポート", "エクスポート")
 
 # The fixed texts of a prompt and of a reply.
 FILES_MARKER = "\n\n[Uploaded file content]:\n"

@@ -3,24 +3,30 @@
 Every file is handled on its own, so a bad one gives an error row and never fails the job.
 """
 
+import math
 from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.functions.text import any_of, lower_case, sql_literal
 from ordermart.operators.decoding import decode_columns
 from ordermart.operators.sizing import spread
-from ordermart.schemas import UPLOADED_FILES
-from ordermart.sources.inputs import read_input
+from ordermart.schemas import UPLOADED_FILES, UPLOADED_PDFS
+from ordermart.sources.inputs import local_table, read_input
 from ordermart.sources.office import body_paragraphs, first_sheet_rows
 from ordermart.sources.pdf import page_texts
+from ordermart.sources.storage import Folder, arrow_file_system
 
 # The supported extensions, and how much of a file the assistant is shown.
 KINDS = {"csv": "csv", "xlsx": "workbook", "xls": "workbook", "pdf": "pdf", "docx": "word"}
 PREVIEW_ROWS = 50
 TEXT_CHARACTERS = 3000
 
+FOLDER_BYTES_PER_TASK = 32 << 20
+
 UNREADABLE, UNSUPPORTED = "unreadable", "unsupported"
 
 _PROFILE = "struct<n_rows: bigint, n_cols: int, column_names: string, preview: string>"
@@ -31,20 +37,31 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_END = r"\r?(?:\n|\z)"
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str, prefixed: bool = False) -> DataFrame:
     """The files below a folder, in the shape of the `uploaded_files` table.
 
-    Store an upload as `<message_id>-<pos>-<file name>`; other files belong to no message. The
-    prefix also keeps Spark from skipping names that start with `_` or `.`.
+    If `prefixed`, names of the form `<message_id>-<pos>-<file name>` are taken apart; any other
+    file belongs to no message. Tasks read the files through Arrow, because Spark's own readers skip
+    names that start with `_` or `.`.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    part = r"regexp_extract(path, r'/(?:(\d+)-(\d+)-)?([^/]*)\z', {})"
+    file_system, root = arrow_file_system(Folder(spark, folder).uri())
+    listing = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+    paths = [(entry.path, entry.path) for entry in listing if entry.is_file]
+    tasks = math.ceil(sum(entry.size or 0 for entry in listing) / FOLDER_BYTES_PER_TASK)
+
+    def read(path: str) -> tuple[bytes]:
+        with file_system.open_input_stream(path, compression=None) as file:
+            return (file.read(),)
+
+    files = local_table(spark, StructType.fromDDL("path string, source string"), paths)
+    files = decode_columns(files.repartition(max(tasks, 1)), ["source"], read, "file_bytes binary")
+    name = sql_literal(r"/(?:(\d+)-(\d+)-)?([^/]*)\z" if prefixed else r"/()()([^/]*)\z")
     return files.selectExpr(
         "xxhash64(path) AS upload_id",
-        f"try_cast({part.format(1)} AS BIGINT) AS message_id",
-        f"try_cast({part.format(2)} AS INT) AS pos",
-        f"{part.format(3)} AS file_name",
-        "content AS file_bytes",
+        f"try_cast(regexp_extract(path, {name}, 1) AS BIGINT) AS message_id",
+        f"try_cast(regexp_extract(path, {name}, 2) AS INT) AS pos",
+        f"regexp_extract(path, {name}, 3) AS file_name",
+        "file_bytes",
     )
 
 
@@ -103,6 +120,9 @@ def _attempt(read: Callable, *arguments) -> tuple:
         return read(*arguments), None
     except NotImplementedError:
         return None, UNSUPPORTED
+    except MemoryError:
+        # This says nothing about the file, and a result must not depend on the executor's size.
+        raise
     except Exception:
         return None, UNREADABLE
 
@@ -168,7 +188,10 @@ def pdf_texts(files: DataFrame) -> DataFrame:
     ).selectExpr("upload_id", "file_name", "pdf.*", "error")
 
 
-def _office_contents(ext: str, content: bytes | None) -> tuple:
+def _packed_contents(ext: str, content: bytes | None) -> tuple:
+    if ext == "pdf":
+        pages, error = _attempt(_pdf_text, content)
+        return None, pages and pages[1], error
     if ext == "docx":
         return None, *_attempt(_document_text, content)
     profile, error = _attempt(_workbook_profile, ext, content) if content else (None, None)
@@ -178,25 +201,25 @@ def _office_contents(ext: str, content: bytes | None) -> tuple:
 def upload_summaries(files: DataFrame) -> DataFrame:
     """The text block that stands for each classified file in a prompt, or a note that it failed.
 
-    All kinds are read in one pass. PDFs are noted as unsupported, because `pdf_texts` reads only
-    the simpler ones.
+    All kinds are read in one pass.
     """
     prepared = with_csv_profile(files).withColumn(
-        "file_bytes", F.expr("IF(kind IN ('workbook', 'word'), file_bytes, NULL)")
+        "file_bytes", F.expr("IF(kind = 'csv', NULL, file_bytes)")
     )
     outputs = f"sheet {_PROFILE}, body_text string, error string"
-    error = f"""CASE WHEN kind = 'pdf' THEN '{UNSUPPORTED}'
-                     WHEN kind = 'csv' AND csv_profile IS NULL THEN '{UNREADABLE}' ELSE error END"""
-    # The three forms that a summary takes.
+    error = f"IF(kind = 'csv' AND csv_profile IS NULL, '{UNREADABLE}', error)"
+    # The four forms that a summary takes.
     summary = r"""
         CASE WHEN error IS NOT NULL THEN printf('[Could not parse %s: %s]', file_name, error)
+             WHEN kind = 'pdf'
+                 THEN printf('### Uploaded file: %s (PDF)\n\n%s', file_name, body_text)
              WHEN kind = 'word'
                  THEN printf('### Uploaded file: %s (Word)\n\n%s', file_name, body_text)
              ELSE printf('### Uploaded file: %s\nShape: %d rows × %d columns\nColumns: %s\n\n%s',
                          file_name, sheet.n_rows, sheet.n_cols, sheet.column_names, sheet.preview)
         END"""
     return (
-        decode_columns(prepared, ["ext", "file_bytes"], _office_contents, outputs)
+        decode_columns(prepared, ["ext", "file_bytes"], _packed_contents, outputs)
         .withColumns({"error": F.expr(error), "sheet": F.expr("nvl(csv_profile, sheet)")})
         .selectExpr(
             "upload_id",
@@ -239,6 +262,12 @@ def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_texts(stored_uploads(spark, data_dir))
 
 
+def extract_loose_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`pdf_texts` of the files handed in as PDFs outside any message, whatever their names."""
+    files = spread(read_input(spark, data_dir, UPLOADED_PDFS))
+    return pdf_texts(files.withColumn("kind", F.lit("pdf")))
+
+
 def summarize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """`upload_summaries` of all stored uploads."""
     return upload_summaries(stored_uploads(spark, data_dir))

@@ -56,16 +56,19 @@ def paragraph(text: str) -> str:
     return f"<w:p><w:r><w:t>{text}</w:t></w:r></w:p>"
 
 
-def pdf(*pages: bytes, font: bytes = b"/Subtype /Type1") -> bytes:
+def pdf(*pages: bytes, font: bytes = b"/Subtype /Type1", unicode_map: bytes = b"") -> bytes:
     """A PDF with compressed pages, which are stored in the reverse of their reading order."""
     numbers = [100 - 2 * index for index in range(len(pages))]
     objects = {
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
         2: b"<< /Type /Pages /Kids [%s] >>" % b" ".join(b"%d 0 R" % n for n in numbers),
-        3: b"<< /Type /Font %s >>" % font,
+        3: b"<< /Type /Font %s %s >>" % (font, unicode_map and b"/ToUnicode 4 0 R"),
+        4: b"<< >>\nstream\n%s\nendstream" % unicode_map,
+        5: b"<< /Font << /F1 3 0 R >> >>",
     }
     for number, page in zip(numbers, pages):
-        objects[number] = b"<< /Type /Page /Contents %d 0 R >>" % (number + 1)
+        contents = page and b"/Contents %d 0 R" % (number + 1)
+        objects[number] = b"<< /Type /Page /Resources 5 0 R %s >>" % contents
         packed = zlib.compress(page)
         objects[number + 1] = b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % packed
     body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in sorted(objects.items()))

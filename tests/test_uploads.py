@@ -3,6 +3,8 @@
 import csv
 import io
 import re
+import time
+from contextlib import suppress
 from html import unescape
 from zipfile import BadZipFile, ZipFile
 
@@ -11,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermart.assistant import uploads
-from ordermart.schemas import UPLOADED_FILES
+from ordermart.schemas import UPLOADED_FILES, UPLOADED_PDFS
+from ordermart.sources.pdf import page_texts
 from tests import files
 from tests.support import assert_rows, frame, input_records, plan_of, records
 
@@ -147,12 +150,41 @@ def test_sample_pdfs_give_their_lines(spark, sample_dir):
     assert_rows(result.select("upload_id", "page_text", "error"), expected)
 
 
+def test_loose_pdfs_give_their_pages_unless_they_are_damaged(spark, sample_dir):
+    contents = {f["upload_id"]: f["file_bytes"] for f in input_records(sample_dir, UPLOADED_PDFS)}
+    found = records(uploads.extract_loose_pdf_text(spark, sample_dir))
+    read = [row for row in found if not row["error"]]
+    assert len(found) == len(contents) and len(read) > 0.8 * len(found)
+    for row in read:
+        counts = re.findall(rb"/Count (\d+)", contents[row["upload_id"]])
+        assert row["n_pages"] == max(map(int, counts)) and "\ufffd" not in row["page_text"]
+    assert any(re.search("[ぁ-ん]", row["page_text"]) for row in read)
+
+
+@pytest.mark.parametrize(
+    "damage", [b"1 0 obj stream\nx endstream ", b"1 0 obj ", b"1", b"(\\(", b"/Kids [", b"<0"]
+)
+def test_a_damaged_megabyte_is_done_with_at_once(damage):
+    junk, began = damage * (1_000_000 // len(damage)), time.thread_time()
+    with pytest.raises((ValueError, IndexError)):
+        list(page_texts(b"%PDF-1.4\n" + junk + b"%%EOF"))
+    with suppress(ValueError, IndexError):
+        list(page_texts(files.pdf(junk[:100_000])))
+    assert time.thread_time() - began < 1
+
+
 def test_odd_pdfs(spark):
     first = rb"BT /F1 9 Tf (a \(b\) (c) \351) Tj 0 -9 Td [(W) 80 (o) -300 <7264>] TJ (next) ' ET"
+    shown = b"BT /F1 9 Tf <000100030005> Tj ET"
+    mapped = b"""1 beginbfchar <0001> <65E5> endbfchar
+        2 beginbfrange <0002> <0003> <0061> <0004> <0005> [<0078> <D83CDF3F>] endbfrange"""
     cases = {
         files.pdf(first, b"", b"BT (last) Tj ET"): (3, "a (b) (c) é\nWo rd\nnext\nlast", None),
         files.pdf(b"BT (%s) Tj ET" % (b"x" * 3001)): (1, "x" * 3000, None),
         files.pdf(first, font=b"/Subtype /Type0"): (None, None, "unsupported"),
+        files.pdf(shown, unicode_map=mapped): (1, "\0\1\0\3\0\5", None),
+        files.pdf(shown, font=b"/Subtype /Type0", unicode_map=mapped): (1, "日b🌿", None),
+        files.pdf(first).replace(b"/Root", b"/Encrypt 9 0 R /Root"): (None, None, "unsupported"),
         files.pdf(first)[:-30]: (None, None, "unreadable"),
         files.pdf(first).replace(b"[100 0 R]", b"[2 0 R]"): (None, None, "unreadable"),
         b"a,b\n": (None, None, "unreadable"),
@@ -167,7 +199,7 @@ def test_odd_pdfs(spark):
         (".csv", "### Uploaded file: .csv\nShape: 0 rows × 2 columns\nColumns: only, header\n\n"),
         ("empty.docx", "### Uploaded file: empty.docx (Word)\n\n"),
         ("old.xls", "[Could not parse old.xls: unsupported]"),
-        ("page.pdf", "[Could not parse page.pdf: unsupported]"),
+        ("page.pdf", "### Uploaded file: page.pdf (PDF)\n\nHello"),
     ],
 )
 def test_forms_of_a_summary(spark, odd_dir, name, summary):
@@ -177,14 +209,15 @@ def test_forms_of_a_summary(spark, odd_dir, name, summary):
 
 
 def test_summaries_agree_with_the_jobs_for_each_kind(spark, data_dir):
-    pdfs = stored(data_dir, ".pdf")
-    expected = [(n, f"[Could not parse {name}: unsupported]") for n, name, _ in pdfs]
+    expected = []
     jobs = uploads.profile_csv_files, uploads.profile_workbooks, uploads.extract_document_text
-    for job in jobs:
+    for job in (*jobs, uploads.extract_pdf_text):
         for file in records(job(spark, data_dir)):
             form = "### Uploaded file: {file_name}"
             if file["error"]:
                 form = "[Could not parse {file_name}: {error}]"
+            elif "page_text" in file:
+                form += " (PDF)\n\n{page_text}"
             elif "body_text" in file:
                 form += " (Word)\n\n{body_text}"
             else:
@@ -194,9 +227,12 @@ def test_summaries_agree_with_the_jobs_for_each_kind(spark, data_dir):
     assert_rows(uploads.summarize_uploads(spark, data_dir).select("upload_id", "summary"), expected)
 
 
-def test_uploads_can_come_from_a_folder(spark, tmp_path):
-    for name, content in {"7-2-_a b.CSV": b"a\n1\n", "loose.docx": b"x", "7-3-b.png": b"x"}.items():
-        (tmp_path / name).write_bytes(content)
-    found = uploads.classify_uploads(uploads.read_upload_folder(spark, str(tmp_path)))
-    expected = [(7, 2, "_a b.CSV", "csv", "csv", 4), (None, None, "loose.docx", "docx", "word", 1)]
-    assert_rows(found.drop("upload_id", "file_bytes"), expected)
+@pytest.mark.parametrize("prefixed", [False, True])
+def test_uploads_can_come_from_a_folder(spark, tmp_path, prefixed):
+    (tmp_path / "_inner").mkdir()
+    for name in ("_a.csv", "_inner/.b c.CSV", "2025-01-report.csv", "7-3-b.png"):
+        (tmp_path / name).write_bytes(b"a\n1\n")
+    found = uploads.classify_uploads(uploads.read_upload_folder(spark, str(tmp_path), prefixed))
+    dated = (2025, 1, "report.csv") if prefixed else (None, None, "2025-01-report.csv")
+    names = [(None, None, "_a.csv"), (None, None, ".b c.CSV"), dated]
+    assert_rows(found.drop("upload_id"), [(*own, b"a\n1\n", "csv", "csv", 4) for own in names])
