@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import cells
 from ordermart.functions.text import csv_field
-from ordermart.operators.decoding import decode_columns
+from ordermart.functions.tool_results import RECORDS, is_usual_error, unwrapped, usual_records
+from ordermart.operators.decoding import decoded
 from ordermart.operators.joins import enrich_left
 from ordermart.operators.ordered import total_before
+from ordermart.operators.sizing import spread
 from ordermart.schemas import TOOL_CALLS, Table
 from ordermart.sources.exports import BYTE_ORDER_MARK
 from ordermart.sources.inputs import read_input
@@ -44,11 +46,27 @@ DOWNLOAD_PARTS = Table(
 )
 
 
-def decoded_calls(tool_calls: DataFrame, *keep: str) -> DataFrame:
-    """Each call once, with the columns in `keep`, its `records` and `is_error`."""
-    calls = tool_calls.selectExpr("message_id", "call_no", *keep, "result_text").distinct()
-    outputs = "records array<map<string, string>>, is_error boolean"
-    return decode_columns(calls, ["result_text"], decode_result, outputs)
+def decoded_calls(tool_calls: DataFrame, *keep: str, by_run: bool = False) -> DataFrame:
+    """Each call once, with the columns in `keep`, its `records` and `is_error`.
+
+    Only results of unusual shape are sent to Python. `by_run` gathers each run's calls in one task,
+    which spares short runs a second shuffle.
+    """
+    key = ["message_id", "call_no"]
+    unusual = F.expr("IF(records IS NULL AND NOT is_error, result_text, NULL)")
+    calls = (
+        spread(tool_calls)
+        .withColumn("json", unwrapped("result_text"))
+        .withColumns({"records": usual_records("json"), "is_error": is_usual_error("json")})
+        .withColumn("other", decoded(unusual, decode_result, f"records {RECORDS}, error boolean"))
+        .selectExpr(
+            *key,
+            *keep,
+            "nvl(records, other.records) AS records",
+            "is_error IS TRUE OR other.error AS is_error",
+        )
+    )
+    return (calls.repartition("message_id") if by_run else calls).dropDuplicates(key)
 
 
 def call_block(tool_calls: DataFrame) -> str | None:
@@ -60,8 +78,9 @@ def call_block(tool_calls: DataFrame) -> str | None:
 
 def flatten(tool_calls: DataFrame) -> DataFrame:
     """One row per record, numbered within its message, with the known fields typed."""
-    calls = decoded_calls(tool_calls).where("size(records) > 0")
-    if block := call_block(tool_calls):
+    block = call_block(tool_calls)
+    calls = decoded_calls(tool_calls, by_run=not block).where("size(records) > 0")
+    if block:
         calls = snapshot(calls)
     return (
         total_before(calls, "earlier", "size(records)", ["message_id"], "call_no", block)
@@ -89,7 +108,7 @@ def message_tables(tool_calls: DataFrame, block: str | None) -> DataFrame:
         'first_seen', shiftleft(bigint(call_no), 32) + place,
         'name', name,
         'numeric', {numeric}))"""
-    calls = decoded_calls(tool_calls).withColumn("fields", F.expr(fields))
+    calls = decoded_calls(tool_calls, by_run=not block).withColumn("fields", F.expr(fields))
 
     columns = "array_distinct(sort_array(fields).name)"
     is_numeric = "array_min(filter(fields, field -> field.name = name).numeric)"

@@ -60,8 +60,8 @@ def closing_attempts(reviews: DataFrame, *columns: str) -> DataFrame:
 
 def resolve_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt, whether its answer is final or goes back with feedback."""
-    reviews = read_input(spark, data_dir, ANSWER_REVIEWS).drop("reviewed_at").distinct()
-    return with_verdicts(reviews).drop("answer", "response")
+    reviews = read_input(spark, data_dir, ANSWER_REVIEWS).drop("reviewed_at")
+    return with_verdicts(reviews.dropDuplicates(_ATTEMPT)).drop("answer", "response")
 
 
 def review_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def evidence(
     logged = ["tool_name", "args_json", "result_text"]
     calls = (
         tool_calls.selectExpr(*_ATTEMPT, "call_no", *logged)
-        .distinct()
+        .dropDuplicates(["message_id", "call_no"])
         .withColumn("text", F.expr(f"printf({template}, {', '.join(map(json_string, logged))})"))
         .withColumns({"size": F.expr("length(text) + 2L"), "text": F.expr(f"left(text, {limit})")})
     )

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -31,3 +32,14 @@ def decode_columns(
             yield pa.RecordBatch.from_arrays(batch.drop_columns(inputs).columns + columns, names)
 
     return rows.mapInArrow(decode_batches, schema)
+
+
+def decoded(column: Column, decode: Callable[[object], tuple], outputs_ddl: str) -> Column:
+    """The tuple that `decode` makes of each value, as a struct. No other column leaves the JVM."""
+    outputs = StructType.fromDDL(outputs_ddl)
+    output_type = to_arrow_type(outputs)
+
+    def decode_batch(values: pa.Array) -> pa.Array:
+        return pa.array(map(decode, values.to_pylist()), output_type)
+
+    return F.arrow_udf(decode_batch, outputs).asNondeterministic()(column)

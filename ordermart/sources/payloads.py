@@ -1,50 +1,73 @@
-"""Decoding one logged tool result into records. This helper runs inside tasks.
-
-Spark's JSON functions cannot do it: they re-format numbers, do not tell 5 from "5" when the fields
-are unknown, and do not know the Python escapes of the wrapper that most results are logged in.
+"""Decoding a logged tool result of unusual shape into records. This helper runs inside tasks.
 
 A record maps each field to a *cell*: null for JSON null, a double quote followed by the text for a
-string, and any other value just as it is written in the JSON. That includes the NaN which Python
-tools write for a missing number.
+string, and any other value just as it is written in the JSON. NaN and Infinity are not JSON.
 """
 
 import ast
 import json
 import re
 import warnings
-from json.scanner import py_make_scanner
 
-# Numbers are kept as the bytes they are written in, which also tells them from strings.
-_AS_WRITTEN = {"parse_int": str.encode, "parse_float": str.encode, "parse_constant": str.encode}
-_FLAT = {str, bytes, type(None)}
-_MALFORMED = (ValueError, TypeError, SyntaxError, RecursionError, MemoryError)
-_MAYBE_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
-# Most results have just this form, and need not go through Python's slower literal parser.
-_USUAL_WRAPPER = re.compile(
-    r"\[\{'type': 'text', 'text': '((?:[^'\\\r\n]++|\\['\\])*+)', 'id': '[\w-]*'\}\]"
-)
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
+
+
+class _Array(list):
+    written: slice
+
+
+class _Object(dict):
+    written: slice
+
 
+def _parse(text: str):
+    """The value of a JSON text, or None. Numbers stay the bytes that they are written in.
 
-def _parse(text: str | None):
+    Each array and object is parsed by itself, innermost first, so no nesting is too deep.
+    """
+
+    def parse_level(pieces: list[str], inner: list):
+        def next_inner(_: str):
+            return inner.pop()
+
+        inner.reverse()
+        as_written = {"parse_int": str.encode, "parse_float": str.encode}
+        return json.loads("NaN".join(pieces), parse_constant=next_inner, **as_written)
+
+    levels, place = [(0, [], [])], 0
     try:
-        return json.loads(text, **_AS_WRITTEN)
-    except _MALFORMED:
+        for token in _STRING_OR_BRACKET.finditer(text):
+            if token[0] in "[{":
+                levels[-1][1].append(text[place : token.start()])
+                levels.append((place := token.start(), [], []))
+            elif token[0] in "]}":
+                start, pieces, inner = levels.pop()
+                value = parse_level([*pieces, text[place : token.end()]], inner)
+                levels[-1][2].append(value := (_Array if token[0] == "]" else _Object)(value))
+                value.written = slice(start, place := token.end())
+        ((_, pieces, inner),) = levels
+        return parse_level([*pieces, text[place:]], inner)
+    except (ValueError, IndexError):
         return None
 
 
-def _unwrap(logged: str | None) -> tuple:
+def _python_literal(text: str):
+    try:
+        with warnings.catch_warnings(action="ignore"):
+            return ast.literal_eval(text.strip())
+    except (ValueError, TypeError, SyntaxError, RecursionError):
+        return None
+    except MemoryError as error:
+        # With a message, this is the parser refusing the text, and not a lack of memory.
+        if not error.args:
+            raise
+        return None
+
+
+def _unwrap(logged: str) -> tuple:
     """The JSON text of a result and its value, out of the first content block if it is wrapped."""
-    if usual := _USUAL_WRAPPER.fullmatch(logged or ""):
-        text = re.sub(r"\\(.)", r"\1", usual[1])
-        return text, _parse(text)
-    blocks = value = _parse(logged)
-    if value is None and logged:
-        try:
-            with warnings.catch_warnings(action="ignore"):
-                blocks = ast.literal_eval(logged.strip())
-        except _MALFORMED:
-            return logged, None
-    match blocks:
+    value = _parse(logged)
+    match _python_literal(logged) if value is None else value:
         case [{"text": str(text)} as block, *_]:
             inner = _parse(text)
             # An ordinary record may have a field called text, too.
@@ -53,47 +76,21 @@ def _unwrap(logged: str | None) -> tuple:
     return logged, value
 
 
-def _records(value) -> list[dict]:
-    records = value.get("data") if isinstance(value, dict) else value
-    return records if isinstance(records, list) and all(type(r) is dict for r in records) else []
-
-
-def _with_nested_values_as_written(text: str) -> list[dict]:
-    """The records again, by a slower parse that notes where each array and object stands."""
-    written = {id(True): "true", id(False): "false"}
-
-    def noting(parse):
-        def parse_and_note(position, *options):
-            value, end = parse(position, *options)
-            written[id(value)] = text[position[1] - 1 : end]
-            return value, end
-
-        return parse_and_note
-
-    decoder = json.JSONDecoder(**_AS_WRITTEN)
-    decoder.parse_array = noting(decoder.parse_array)
-    decoder.parse_object = noting(decoder.parse_object)
-    decoder.scan_once = py_make_scanner(decoder)
-    return [
-        {k: v if type(v) in _FLAT else _utf8(written[id(v)]) for k, v in record.items()}
-        for record in _records(decoder.decode(text))
-    ]
-
-
-def _utf8(cell: str | bytes | None) -> bytes | None:
-    return cell.encode(errors="replace") if type(cell) is str else cell
+def _cell(value, text: str) -> bytes | None:
+    if isinstance(value, (list, dict)):
+        return text[value.written].encode(errors="replace")
+    if isinstance(value, bool):
+        return json.dumps(value).encode()
+    return b'"' + value.encode(errors="replace") if isinstance(value, str) else value
 
 
 def decode_result(logged: str | None) -> tuple[list[dict], bool]:
     """The records of a logged result, and whether it reports an error. Junk has neither."""
+    if not logged:
+        return [], False
     text, value = _unwrap(logged)
-    records = _records(value)
-    if not all(_FLAT.issuperset(map(type, record.values())) for record in records):
-        try:
-            records = _with_nested_values_as_written(text)
-        except RecursionError:
-            records = []
-    cells = [{k: '"' + v if type(v) is str else v for k, v in r.items()} for r in records]
-    if cells and _MAYBE_SURROGATE.search(logged):
-        cells = [{_utf8(name): _utf8(cell) for name, cell in record.items()} for record in cells]
+    records = value.get("data") if isinstance(value, dict) else value
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        records = []
+    cells = [{k.encode(errors="replace"): _cell(v, text) for k, v in r.items()} for r in records]
     return cells, isinstance(value, dict) and "error" in value

@@ -1,12 +1,16 @@
 """The plan properties that keep jobs workable on large, skewed tables."""
 
 import re
+import threading
+
+import pytest
 
 from ordermart.analytics import trends
-from ordermart.assistant import charts
+from ordermart.assistant import charts, results
 from ordermart.plans.mart import Mart
-from ordermart.schemas import DIM_CUSTOMERS, MONTHLY_STATS
-from ordermart.serving import questions
+from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, MONTHLY_STATS, RAW_ORDERS
+from ordermart.serving import adhoc, handover, questions
+from ordermart.sources.storage import snapshot
 from tests.support import plan_of
 
 
@@ -14,6 +18,10 @@ def scans(plan: str) -> list[str]:
     return re.findall(r"FileScan parquet .*", plan)
 
 
+def raw_order_scans(result) -> int:
+    return sum(RAW_ORDERS.name in scan for scan in scans(plan_of(result)))
+
+
 def test_a_customer_filter_reaches_both_raw_tables(spark, sample_dir):
     found = scans(plan_of(questions.customer_lifetime(spark, sample_dir)))
     assert ["EqualTo(customer_id,C001)" in scan for scan in found] == [True, True]
@@ -41,6 +49,27 @@ def test_a_global_rank_gathers_only_band_totals(spark, sample_dir):
     assert "HashAggregate(keys=[_block" in gathered
 
 
-def test_short_runs_are_decoded_once_and_regrouped_once(spark, sample_dir):
-    plan = plan_of(charts.trend_series(spark, sample_dir))
-    assert (plan.count("MapInArrow"), plan.count("Exchange")) == (1, 2)
+@pytest.mark.parametrize("job", [charts.trend_series, results.flatten_results])
+def test_short_runs_are_decoded_once_and_shuffled_once(spark, sample_dir, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert [plan.count(step) for step in ("from_json", "EvalPython", "Exchange")] == [1, 1, 1]
+
+
+def test_orders_meet_a_large_dimension_in_one_pass(no_broadcast, sample_dir):
+    wide = Mart.from_raw(no_broadcast, sample_dir)[FCT_ORDERS_EXTENDED]
+    for result in (wide, trends.revenue_cube(no_broadcast, sample_dir)):
+        assert raw_order_scans(result) == 1 and len(scans(plan_of(result))) == 2
+
+
+@pytest.mark.parametrize("job", [adhoc.read_only_sql, handover.union_results])
+def test_a_shared_table_is_computed_once(no_broadcast, sample_dir, monkeypatch, job):
+    stored, this_thread = [], threading.current_thread()
+
+    def noting_snapshot(rows):
+        if threading.current_thread() is this_thread:
+            stored.append(rows)
+        return snapshot(rows)
+
+    monkeypatch.setattr("ordermart.plans.mart.snapshot", noting_snapshot)
+    assert raw_order_scans(job(no_broadcast, sample_dir)) == 0
+    assert sum(map(raw_order_scans, stored)) == 1

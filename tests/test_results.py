@@ -1,12 +1,16 @@
 """Tool results as rows, downloads, charts and statistics, against a brute-force reading."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ordermart.assistant import charts, results
+from ordermart.functions.tool_results import is_usual_error, unwrapped, usual_records
 from ordermart.sources.payloads import decode_result
 from tests import brute_force
 from tests.brute_force import MISSING
@@ -134,3 +138,40 @@ def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     call = (1, 1, r'[{"country": "a\ud800"}]')
     calls = frame(spark, "message_id bigint, call_no int, result_text string", [call])
     assert rows_of(results.flatten(calls).select("country")) == [("a?",)]
+
+
+def test_no_value_is_nested_too_deeply():
+    deep = "[" * 100_000 + "]" * 100_000
+    assert decode_result(f'[{{"a": {deep}}}]') == ([{b"a": deep.encode()}], False)
+
+
+@pytest.mark.parametrize("value", ["NaN", "-Infinity", "[NaN]", '[], "b": NaN', "-[]"])
+def test_what_is_not_json_gives_no_records(value):
+    assert decode_result(f'[{{"a": {value}}}]') == ([], False)
+
+
+def test_usual_results_are_read_without_python(spark, sample_dir):
+    calls = spark.read.parquet(f"{sample_dir}/tool_calls.parquet")
+    calls = calls.withColumn("json", unwrapped("result_text"))
+    usual = calls.where(usual_records("json").isNotNull() | is_usual_error("json"))
+    readable = sum(any(decode_result(text)) for (text,) in rows_of(calls.select("result_text")))
+    assert usual.where("json != '[]'").count() > 0.95 * readable
+
+
+flat_text = st.text("a5:,\"'\\{}[] \n日", max_size=6) | st.sampled_from([": null", '": 5', "text"])
+flat_records = st.lists(
+    st.dictionaries(flat_text, flat_text | st.none() | st.integers() | st.floats(), max_size=3),
+    max_size=2,
+)
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(flat_records, min_size=60, max_size=80))
+def test_spark_and_python_read_a_result_alike(spark, payloads):
+    texts = [json.dumps(form, ensure_ascii=False) for p in payloads for form in (p, {"data": p})]
+    texts += [repr([{"type": "text", "text": text, "id": "b"}]) for text in texts]
+    ddl = "message_id bigint, call_no int, result_text string"
+    calls = frame(spark, ddl, [(n, 1, text) for n, text in enumerate(texts)])
+    for n, _, found, _ in rows_of(results.decoded_calls(calls)):
+        as_bytes = [[(k.encode(), v and v.encode()) for k, v in record] for record in found]
+        assert as_bytes == [list(record.items()) for record in decode_result(texts[n])[0]]
