@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.functions.sql_screening import refusal_reason
 from ordermart.operators.joins import enrich_left
-from ordermart.operators.selection import BUILT_IN_GROUP_LIMIT, first_n_per_group
+from ordermart.operators.selection import first_n_per_group
+from ordermart.operators.sizing import spread
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
 from ordermart.schemas import CHAT_MESSAGES, DIM_CUSTOMERS, Table
 from ordermart.serving.adhoc import RefusedStatement, run_read_only
 from ordermart.serving.question_intents import (
-    CUSTOMER_TOTALS,
+    CUSTOMERS,
     INTENTS,
-    Intent,
+    Source,
     generated_sql,
     per_intent,
     understand,
@@ -39,20 +40,24 @@ ANSWER_ROWS = Table(
     sort_by=("query_id",),
 )
 
-_SCOPE = ["intent", "ids", "names", "countries", "months", "since"]
+_SCOPE = ["intent", "ids", "names", "countries", "excluded", "periods"]
+_IN_SCOPE = """
+    (size(periods) = 0 OR exists(periods, p -> cell.month >= p.first AND cell.month <= p.last))
+    AND (size(countries) = 0 OR array_contains(countries, cell.country))
+    AND array_contains(excluded, cell.country) IS NOT TRUE"""
 
 
 def plan_questions(messages: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each understood message with its screened `generated_sql`, and a `status` for all."""
-    status = """CASE WHEN intent IS NULL THEN 'not_understood'
-                     WHEN NOT has_subject THEN 'unknown_customer'
-                     WHEN reason != '' THEN 'refused' ELSE 'answered' END"""
+    """Each wholly understood message with its screened `generated_sql`, and a `status` for all."""
+    doubt = """CASE WHEN intent IS NULL THEN 'not_understood'
+                    WHEN NOT has_subject THEN 'unknown_customer'
+                    WHEN size(unused) > 0 THEN 'partly_understood' END"""
     return (
         understand(messages, customers)
-        .withColumn("answerable", F.expr("intent IS NOT NULL AND has_subject"))
-        .withColumn("generated_sql", F.when(F.col("answerable"), generated_sql()))
+        .withColumn("status", F.expr(doubt))
+        .withColumn("generated_sql", F.when(F.col("status").isNull(), generated_sql()))
         .withColumn("reason", refusal_reason("generated_sql"))
-        .withColumn("status", F.expr(status))
+        .withColumn("status", F.expr("nvl(status, IF(reason = '', 'answered', 'refused'))"))
         .withColumn("query_id", F.expr("IF(status = 'answered', md5(generated_sql), NULL)"))
         .withColumn("scope_id", F.expr(f"md5(to_json(struct({', '.join(_SCOPE)})))"))
     )
@@ -63,77 +68,89 @@ def answer_question(spark: SparkSession, mart: Mart, question: str) -> DataFrame
     message = local_table(spark, CHAT_MESSAGES.schema, [(0, None, None, question)])
     planned = plan_questions(message, mart[DIM_CUSTOMERS]).first()
     if not planned.query_id:
-        raise RefusedStatement(f"Cannot answer: {planned.status.replace('_', ' ')}")
+        unused = f" ({', '.join(planned.unused)})" if planned.unused else ""
+        raise RefusedStatement(f"Cannot answer: {planned.status.replace('_', ' ')}{unused}")
     return run_read_only(spark, mart, planned.generated_sql)
 
 
-def _facts_sql(intent: Intent) -> str:
-    """The intent's source rows, each with the keys under which a question may ask for it."""
-    source = intent.source
-    subjects = ["'all'", "'country ' || country"]
-    if intent is CUSTOMER_TOTALS:
-        subjects += ["'id ' || customer_id", "'name ' || customer_name"]
-    return f"""
-        SELECT '{intent.name}' AS intent, array({", ".join(subjects)}) AS subjects, country,
-               {"customer_name" if intent is CUSTOMER_TOTALS else "string(NULL)"} AS customer_name,
-               {source.month} AS month, {intent.by_month} AS by_month, {intent.label} AS label,
-               {source.n} AS n, {source.amount} AS amount
-        FROM {source.relation}"""
-
-
-def _scope_totals(queries: DataFrame, mart: Mart, intents: list[Intent]) -> DataFrame:
-    """Totals per label and period. Questions that differ only in their number share a scope."""
-    facts = (
-        run_read_only(queries.sparkSession, mart, " UNION ALL ".join(map(_facts_sql, intents)))
-        .withColumn("subject", F.explode("subjects"))
-        .withColumn("month_key", F.expr("explode(array('all', month))"))
+def _facts(spark: SparkSession, mart: Mart, source: Source, longest_top: int) -> DataFrame:
+    """The source's totals per label and `cell` of one country and month."""
+    cell = f"struct('{source.name}' AS source, country, {source.month} AS month) AS cell"
+    name = "customer_name" if source is CUSTOMERS else "string(NULL) AS customer_name"
+    columns = f"{cell}, {source.label} AS label, {name}, {source.n} AS n, {source.amount} AS amount"
+    rows = run_read_only(spark, mart, f"SELECT {columns} FROM {source.relation}")
+    keys = ["cell", "label", "customer_name"]
+    if source.largest:
+        # What is among the largest of any cells together is among the largest of its own.
+        rows = rows.dropna(subset="label").groupBy(*keys, "n")
+        rows = rows.agg(F.expr("round(max(amount), 2) AS amount"))
+        rows = first_n_per_group(rows, ["cell"], [F.desc("amount"), "label"], longest_top, "place")
+    return rows.groupBy(*keys).agg(
+        F.expr("sum(n) AS n"),
+        money.subtotal("amount").alias("part"),
+        F.expr(f"max(IF({source.largest}, amount, NULL)) AS largest"),
     )
-    subjects = """
-        CASE WHEN size(ids) + size(names) > 0
-                 THEN transform(ids, v -> 'id ' || v) || transform(names, v -> 'name ' || v)
-             WHEN size(countries) > 0 THEN transform(countries, v -> 'country ' || v)
-             ELSE array('all') END"""
-    scopes = (
-        queries.select("scope_id", *_SCOPE)
-        .distinct()
-        .withColumn("subject", F.expr(f"explode({subjects})"))
-        .withColumn("month_key", F.expr("explode(IF(size(months) > 0, months, array('all')))"))
-    )
-    return (
-        facts.join(scopes, ["intent", "subject", "month_key"])
-        .where("since IS NULL OR month >= since")
-        .where("size(countries) = 0 OR array_contains(countries, country)")
+
+
+def _scope_totals(scopes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Totals per label and period. A scope meets the facts of its customers, or else its cells."""
+    scopes = scopes.withColumn("source", F.expr(per_intent(lambda i: f"'{i.source.name}'")))
+    cells = facts.selectExpr("cell", "cell.source").distinct()
+    general = scopes.where("size(ids) + size(names) = 0").join(cells, "source").where(_IN_SCOPE)
+
+    wanted = "transform(ids, v -> 'id ' || v) || transform(names, v -> 'name ' || v)"
+    offered = "array('id ' || label, 'name ' || customer_name)"
+    customers = facts.where(f"cell.source = '{CUSTOMERS.name}'")
+    personal = (
+        scopes.withColumn("subject", F.expr(f"explode({wanted})"))
+        .join(customers.withColumn("subject", F.expr(f"explode({offered})")), "subject")
+        .where(_IN_SCOPE)
         # A customer given by both id and name is counted under the name only.
         .where("(startswith(subject, 'id ') AND array_contains(names, customer_name)) IS NOT TRUE")
-        .groupBy("scope_id", "label", F.expr("IF(by_month, month, NULL) AS period"))
-        .agg(F.expr("sum(n) AS n"), money.rounded_total("amount").alias("amount"))
+    )
+    period = f"IF({per_intent(lambda intent: intent.by_month)}, cell.month, NULL) AS period"
+    return (
+        general.join(facts, "cell")
+        .unionByName(personal.drop("subject"))
+        .groupBy("scope_id", "intent", "longest", "least", "label", F.expr(period))
+        .agg(
+            F.expr("IF(count(largest) = 0, sum(n), 1) AS n"),
+            money.added("part").alias("part"),
+            F.expr("max(largest) AS largest"),
+        )
         .where("nvl(label, period) IS NOT NULL")
+        .withColumn("amount", F.coalesce("largest", money.rounded_value_of("part")))
+        .withColumn("measure", F.expr(per_intent(lambda intent: f"double({intent.measure})")))
     )
 
 
 def answer_rows(planned: DataFrame, mart: Mart) -> DataFrame:
-    """The rows that each distinct planned statement returns, under its `query_id`."""
+    """The rows that each distinct planned statement returns, under its `query_id`.
+
+    Questions that differ only in their number share a scope, which is cut down to what the most
+    demanding of them needs before it meets them.
+    """
+    spark = planned.sparkSession
     asked = planned.select("query_id", "scope_id", "top", "above", *_SCOPE)
     queries = snapshot(asked.where("query_id IS NOT NULL").distinct())
-    numbers = queries.select("query_id", "scope_id", "intent", "top", "above")
-    longest_top = queries.selectExpr("max(top)").first()[0]
-
-    def rows_of(intents: list[Intent]) -> DataFrame:
-        return (
-            _scope_totals(queries, mart, intents)
-            .join(numbers, "scope_id")
-            .withColumn("measure", F.expr(per_intent(lambda intent: f"double({intent.measure})")))
-        )
-
-    answers = [rows_of([i for i in INTENTS if not i.top]).where("above IS NULL OR measure > above")]
-    if longest_top:
-        order = [F.desc("measure"), F.desc("period"), "label"]
-        candidates = rows_of([i for i in INTENTS if i.top])
-        n = longest_top if longest_top <= BUILT_IN_GROUP_LIMIT else "top"
-        leading = first_n_per_group(candidates, ["query_id"], order, n, "place")
-        answers.append(leading.where("place <= top").drop("place"))
-    average = money.rounded_ratio("amount", "n")
-    return reduce(DataFrame.union, answers).withColumn("average", average)
+    longest_top = queries.selectExpr("nvl(max(top), 1)").first()[0]
+    sources = dict.fromkeys(intent.source for intent in INTENTS)
+    facts = [_facts(spark, mart, source, longest_top) for source in sources]
+    facts = snapshot(reduce(DataFrame.union, facts))
+
+    def totals_for(chosen: DataFrame) -> DataFrame:
+        demands = F.expr("max(top) AS longest"), F.expr("min(above) AS least")
+        return _scope_totals(chosen.groupBy("scope_id", *_SCOPE).agg(*demands), facts)
+
+    ranked, unranked = queries.where("top IS NOT NULL"), queries.where("top IS NULL")
+    order = [F.desc("measure"), F.desc("period"), "label"]
+    leading = first_n_per_group(totals_for(ranked), ["scope_id"], order, longest_top, "place")
+    leading = leading.where("place <= longest").join(ranked, "scope_id").where("place <= top")
+    others = totals_for(unranked).where("least IS NULL OR measure > least")
+    others = others.join(unranked, "scope_id").where("above IS NULL OR measure > above")
+    columns = [name for name in ANSWER_ROWS.columns if name != "average"]
+    rows = leading.select(*columns).union(others.select(*columns))
+    return rows.withColumn("average", money.rounded_ratio("amount", "n"))
 
 
 def summarize_answers(planned: DataFrame, answers: DataFrame) -> DataFrame:
@@ -148,6 +165,7 @@ def summarize_answers(planned: DataFrame, answers: DataFrame) -> DataFrame:
         "message_id",
         "status",
         "intent",
+        "nullif(array_join(unused, ' '), '') AS not_understood",
         "generated_sql",
         "query_id",
         "IF(query_id IS NULL, NULL, nvl(n_rows, 0)) AS n_rows",
@@ -166,7 +184,7 @@ def answer_free_text_questions(
     that the returned summary of each message carries.
     """
     lake = lake or Lakehouse.scratch(spark)
-    messages = read_input(spark, data_dir, CHAT_MESSAGES)
+    messages = spread(read_input(spark, data_dir, CHAT_MESSAGES))
     planned, _ = side_by_side(
         spark,
         lambda: snapshot(plan_questions(messages, Mart.from_raw(spark, data_dir)[DIM_CUSTOMERS])),

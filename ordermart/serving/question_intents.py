@@ -1,7 +1,8 @@
 """Understanding free-text business questions in English, Chinese and Japanese, without a model.
 
-Cue phrases choose one of a fixed set of intents. Patterns pick out its customers, countries,
-months and number, and these fill the intent's SQL.
+Cue phrases choose one of a fixed set of intents. Patterns take the customers, countries, periods
+and numbers out of the question, and these fill the intent's SQL. Whatever is then left, filler
+aside, was not understood, and such a question gets no answer rather than that of another.
 """
 
 from dataclasses import dataclass
@@ -9,17 +10,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions import money
 from ordermart.functions.text import fold_ascii, sql_literal
+from ordermart.serving import question_wording as wording
 
 
 @dataclass(frozen=True)
 class Source:
-    """A FROM clause over the published tables, with SQL for a row's time, count and money."""
+    """A FROM clause over the published tables, with SQL for a row's label, time, count and money.
 
+    A label's rows are summed, unless only its `largest` counts.
+    """
+
+    name: str
     relation: str
+    label: str = "string(NULL)"
     moment: str = "order_month"
     n: str = "total_order_count"
     amount: str = "total_order_amount"
+    largest: bool = False
 
     @property
     def month(self) -> str:
@@ -28,134 +37,172 @@ class Source:
 
 @dataclass(frozen=True)
 class Intent:
-    """A kind of question. Its answer sums the source per `label`, and per month if `by_month`.
+    """A kind of question. Its answer has a row per label of the source, and month if `by_month`.
 
-    Rows rank by `measure`, then latest month first. The number in the question replaces a default
-    `top`, the rows to keep, or a default `above`, which the measure must exceed.
+    Rows rank by `measure`, then latest month first. A question may say how many rows it wants if
+    `ranked`, and must say what the measure has to exceed if `above`. The answer also covers the
+    further `words`.
     """
 
     name: str
     cue: str
+    words: str
     source: Source
-    label: str = "string(NULL)"
     by_month: bool = False
     measure: str = "amount"
-    top: int | None = None
-    above: int | None = None
+    ranked: bool = False
+    above: bool = False
 
 
-_CUSTOMERS = Source("diamond.sem_customer_transaction_summary")
-_REGIONS = Source("diamond.sem_regional_monthly_aov")
-_ORDERS = Source("silver.fct_orders_extended", "order_date", "1", "amount")
+CUSTOMERS = Source("customers", "diamond.sem_customer_transaction_summary", "customer_id")
+_REGIONS = Source("regions", "diamond.sem_regional_monthly_aov", "country")
+_EVERYWHERE = Source("everywhere", _REGIONS.relation)
+_STATUSES = Source("statuses", "silver.fct_orders_extended", "status", "order_date", "1", "amount")
+_ORDERS = Source("orders", _STATUSES.relation, "order_id", "order_date", "1", "amount", True)
 _BUYERS = Source(
-    f"(SELECT DISTINCT country, order_month, customer_id FROM {_CUSTOMERS.relation})",
+    "buyers",
+    f"(SELECT DISTINCT country, order_month, customer_id FROM {CUSTOMERS.relation})",
     n="int(customer_id IS NOT NULL)",
     amount="double(NULL)",
 )
 _NON_BUYERS = Source(
+    "non_buyers",
     "silver.dim_customers ANTI JOIN (SELECT DISTINCT customer_id"
     " FROM golden.agg_customer_monthly_stats) USING (customer_id)",
+    "email",
     "created_ts",
     "1",
     "double(NULL)",
 )
 _AVERAGE = "try_divide(amount, n)"
 
+_PEOPLE = "customers?|buyers?|spenders?|accounts|people|哪[位些]|客戶|帳號|顧客|購入者|アカウント|人"
+_MARKETS = "(?:(?:each|every|per) )?(?:markets?|regions?|countr(?:y|ies))|(?:各|全|所有|哪個)?(?:市場|地區)"
+_MONTHLY = "monthly|(?:each|every|per|by) month|trend|develop|moved|每個?月|逐月|變化|趨勢|毎月|月ごと|推移|動"
+_AVERAGES = (
+    "(?:average )?(?:aov|basket size|order value)|average basket"
+    "|客單價|(?:每單)?均價|平均訂單金額|客?単価|平均注文額"
+)
+
 CUSTOMER_TOTALS = Intent(
     "customer_totals",
-    "spen[dt]|buy|bought|purchases|order count|花了多少|幾筆單|消費|交易|購入額|何回注文|利用状況",
-    _CUSTOMERS,
-    "customer_id",
+    r"\b(?:spen[dt]|spending|buy|bought|purchases|order count)\b"
+    "|花了多少|下?了?幾筆單|消費|交易|購入額|何回注文|利用状況",
+    f"orders?|revenue|amounts?|accumulated|{_AVERAGES}|{_PEOPLE}|[總金]+額|錢|累積|訂單數",
+    CUSTOMERS,
 )
 # The first intent whose cue occurs in a question is taken.
 INTENTS = (
-    Intent("never_bought", "never (bought|ordered)|沒買過|未購入", _NON_BUYERS, "email", measure="n"),
+    Intent(
+        "never_bought",
+        "never (?:bought|ordered)|沒買過|未購入",
+        f"addresses|emails?|joined|{_PEOPLE}|註冊|卻|信箱|登録|メール",
+        _NON_BUYERS,
+        measure="n",
+    ),
     Intent(
         "largest_orders",
-        "(largest|biggest)( single)? orders?|金額最大|高額注文",
+        "(?:largest|biggest)(?: single)? orders?|金額最大|高額注文",
+        "top|張|訂?單|件",
         _ORDERS,
-        "order_id",
-        top=10,
+        ranked=True,
     ),
     Intent(
         "big_spenders",
-        "spent (over|more than)|消費超過|以上使った",
-        _CUSTOMERS,
-        "customer_id",
-        above=5000,
+        "spent (?:over|above|more than)|消費超過|(?<=以上|§ )使った",
+        f"dollars|{_PEOPLE}|元",
+        CUSTOMERS,
+        above=True,
     ),
     Intent(
         "frequent_customers",
-        r"more than \d+ (times|orders)|下單超過|回より多く注文",
-        _CUSTOMERS,
-        "customer_id",
+        r"more than +[\d,§]+ +(?:times|orders)|下單超過|回より多く注文",
+        f"ordered|placed|{_PEOPLE}|次",
+        CUSTOMERS,
         measure="n",
-        above=1,
+        above=True,
     ),
     Intent(
         "top_customers",
-        r"(biggest|best|top( \d+)?) (buyer|customer|spender)|spent (the )?most"
-        "|買最多|消費最[多高]|よく買った",
-        _CUSTOMERS,
-        "customer_id",
-        top=1,
+        r"(?:biggest|best|top(?: +[\d,§]+)?) +(?:buyer|customer|spender)s?|spent (?:the )?most"
+        r"|highest spend(?:ing)?|買最多|消費(?:金額)?最[多高]|よく買った",
+        f"top|{_PEOPLE}|上位|前|位|名",
+        CUSTOMERS,
+        ranked=True,
+    ),
+    Intent(
+        "orders_by_status",
+        "by status|依狀態|状態別|ステータス別",
+        "split|count|orders|revenue|訂單|分開算|注文",
+        _STATUSES,
     ),
-    Intent("orders_by_status", "by status|依狀態|状態別|ステータス別", _ORDERS, "status"),
     Intent(
         "monthly_buyers",
-        "(different|distinct|unique) (buyers|customers)|不同買家|購入者数",
+        "(?:different|distinct|unique) (?:buyers|customers)|不同買家|購入者数",
+        _MONTHLY,
         _BUYERS,
         by_month=True,
         measure="n",
     ),
     Intent(
         "market_ranking",
-        r"rank the (markets|countries)|highest aov|客單價怎麼排|aov\s*最高|市場を並べ",
+        rf"rank the (?:markets|countries)|highest (?:{_AVERAGES})|客單價怎麼排|aov\s*最高|市場を並べ",
+        f"{_MARKETS}|{_AVERAGES}",
         _REGIONS,
-        "country",
         measure=_AVERAGE,
     ),
     Intent(
         "recent_revenue",
         "overall revenue|整體營收|全体売上",
-        _REGIONS,
+        f"last +§ +months|{_MONTHLY}|[最直]近 § [個か]月",
+        _EVERYWHERE,
         by_month=True,
         measure="double(NULL)",
-        top=12,
+        ranked=True,
     ),
     Intent(
         "regional_averages",
-        "aov|basket|order value|客單價|均價|平均訂單金額|単価|平均注文額",
+        _AVERAGES,
+        f"{_MONTHLY}|{_MARKETS}",
         _REGIONS,
-        "country",
         by_month=True,
         measure=_AVERAGE,
     ),
     CUSTOMER_TOTALS,
 )
 
+# Without a number, a question about several leaders gets this many.
+DEFAULT_LEADERS = 10
+_SEVERAL = "(?:customer|buyer|spender|order)s|哪些"
 _COUNTRY_CUES = {
     "Japan": "japan|日本(?!語)",
     "Taiwan": "taiwan|[台臺][灣湾]",
-    "United States": "united states|(?<![a-z])usa(?![a-z])|美國|米国|アメリカ",
-    "Unknown": "(?-i:Unknown|UNKNOWN)",
+    "United States": r"united states|\bu\.s\.(?:a\.)?|\b(?:the us|usa)\b|美國|米国|アメリカ",
+    "Unknown": "unknown",
 }
-_EVERYONE = "(every|each|all) (buyer|customer)|每位|所有客戶|すべての|全ての|全(員|顧客|購入者)"
-_FROM_THEN_ON = r"(since|after) \d{4}|from \S+ on|[\d月](起|之?後|以降|から)"
+_COUNTRY = f"(?:{'|'.join(_COUNTRY_CUES.values())})"
+_COUNTRY_LIST = rf"(?:the )??{_COUNTRY}(?:(?:,? (?:and|or) |\s*[,/、和と]\s*)(?:the )??{_COUNTRY})*"
+_EXCLUSION = (
+    rf"(?:(?:excluding|except(?: for)?|other than|outside(?: of)?|without) |除了){_COUNTRY_LIST}"
+    rf"(?:以外)?|{_COUNTRY_LIST}(?:以外|を除)"
+)
+_US_AS_A_COUNTRY = r"(?<![A-Za-z]|SHOW |TELL |GIVE )US(?![A-Za-z])"
+_EVERYONE = (
+    "(?:every|each|all) (?:buyer|customer)s?|(?:每位|所有)(?:客戶|買家)|(?:すべての|全ての|全)(?:員|顧客|購入者)"
+)
 _CUSTOMER_ID = r"(?<![A-Za-z])C\d{3,}?(?=\d{4}-\d|\D|\z)"
-_YEAR = r"(?<![\d,$])(20\d\d)"
-_MONTH = rf"{_YEAR}\s*[-/年]\s*(1[0-2]|0?[1-9])(?!\d)"
-_QUARTER = r"(?:(?<![A-Za-z])Q|第)([1-4一二三四])(?:季|四半期|(?<=Q.)(?!\d))"
-_CAPITALISED = r"\p{Lu}[\p{IsLatin}'-]*+"
+_CAPITALISED = r"\p{Lu}[\p{IsLatin}'-]*?(?=(?:'s)?(?![\p{IsLatin}'-]))"
 _NAME_SHAPES = (
     rf'(?<!\p{{IsLatin}})(?=({_CAPITALISED},? (?:"{_CAPITALISED}" )?{_CAPITALISED}))',
     r"(\p{IsKatakana}++ \p{IsKatakana}++)",
     *(rf"(?=(\p{{IsHan}}{{{length}}}))" for length in (2, 3, 4)),
 )
+# This stands where something has been taken out of a question.
+_TAKEN = " § "
 
 
-def _says(cue: str) -> str:
-    return f"question RLIKE {sql_literal(f'(?i){cue}')}"
+def _says(pattern: str, text: str = "text") -> str:
+    return f"{text} RLIKE {sql_literal(pattern)}"
 
 
 def per_intent(describe) -> str:
@@ -170,109 +217,155 @@ def _named_customers(messages: DataFrame, customers: DataFrame) -> DataFrame:
     name = f"explode(array_distinct(concat({shapes}))) AS name"
     candidates = messages.selectExpr("message_id", name)
     known = customers.select("customer_name").distinct()
+    within_another = "exists(found, b -> b.name != a.name AND contains(b.name, a.name))"
     return (
         candidates.withColumn("name", fold_ascii("name"))
         .join(known.withColumn("name", fold_ascii("customer_name")), "name")
         .groupBy("message_id")
-        .agg(F.expr("sort_array(collect_set(customer_name)) AS names"))
+        .agg(F.expr("sort_array(collect_set(struct(customer_name, name))) AS found"))
+        .withColumn("found", F.expr(f"filter(found, a -> NOT {within_another})"))
     )
 
 
-def _months() -> Column:
-    """The months that the text `dated` lists, else those of its quarter, else those of its year."""
-    month, year = sql_literal(_MONTH), sql_literal(rf"{_YEAR}(?![\d,]*\d)")
-    listed = f"""zip_with(regexp_extract_all(dated, {month}, 1),
-                          regexp_extract_all(dated, {month}, 2),
-                          (y, m) -> y || '-' || lpad(m, 2, '0'))"""
-    quarter = f"regexp_extract(dated, {sql_literal(_QUARTER)})"
-    last = f"3 * try_cast(translate(nullif({quarter}, ''), '一二三四', '1234') AS INT)"
-    spanned = f"""transform(sequence(nvl({last} - 2, 1), nvl({last}, 12)),
-                            m -> printf('%s-%02d', regexp_extract(dated, {year}), m))"""
-    return F.expr(f"""
-        CASE WHEN dated RLIKE {month} THEN sort_array(array_distinct({listed}))
-             WHEN dated RLIKE {year} THEN {spanned} ELSE array() END""")
+def _take(rows: DataFrame, name: str, pattern: str, only_if: str = "true") -> DataFrame:
+    """Move the matches of the pattern out of `text` and into the list `name`."""
+    matches = f"IF({only_if}, regexp_extract_all(text, {sql_literal(pattern)}, 0), array())"
+    rest = f"IF({only_if}, regexp_replace(text, {sql_literal(pattern)}, '{_TAKEN}'), text)"
+    return rows.withColumns({name: F.expr(matches), "text": F.expr(rest)})
+
+
+def _countries(phrases: str) -> str:
+    said = f"array_join({phrases}, ' ')"
+    named = (f"IF({_says(cue, said)}, '{c}', NULL)" for c, cue in _COUNTRY_CUES.items())
+    return f"array_compact(array({', '.join(named)}))"
+
+
+def _unused() -> Column:
+    """What is left of `text` once its intent's words and all filler are gone too."""
+
+    def without_own_words(intent: Intent) -> str:
+        return f"regexp_replace(text, {sql_literal(f'{intent.cue}|{intent.words}')}, '{_TAKEN}')"
+
+    def left_over(sentence: Column, rest: Column) -> Column:
+        content = r"[\p{L}\p{N}&&[^\p{IsHiragana}]]++|ない"
+        asks = sentence.contains(_TAKEN.strip()) | sentence.rlike("|".join(i.cue for i in INTENTS))
+        words = F.regexp_extract_all(F.regexp_replace(rest, wording.FILLER, " "), F.lit(content), 0)
+        qualifiers = F.regexp_extract_all(sentence, F.lit(wording.QUALIFIER), 0)
+        return F.when(asks, words).otherwise(qualifiers)
+
+    texts = "text", F.expr(per_intent(without_own_words))
+    sentences = (F.split(text, r"[?!？！。\n]|\.(?!\d)") for text in texts)
+    return F.flatten(F.zip_with(*sentences, left_over))
 
 
 def understand(messages: DataFrame, customers: DataFrame) -> DataFrame:
     """Each message's `intent`, null if none fits, and what fills it in.
 
-    These are the lists `ids`, `names`, `countries` and `months`, the first month `since` of an
-    open period, and `top` or `above`. `has_subject` is false if the customer meant is not known.
+    These are the lists `ids`, `names`, `countries`, `excluded` countries and `periods`, each from a
+    `first` to a `last` month, and `top` or `above`. `has_subject` is false if the customer meant is
+    not known. `unused` lists what the question says besides.
     """
-    countries = ", ".join(f"IF({_says(cue)}, '{c}', NULL)" for c, cue in _COUNTRY_CUES.items())
+    no_ids = f"regexp_replace(nvl(question, ''), {sql_literal(_CUSTOMER_ID)}, '{_TAKEN}')"
+    no_names = f"reduce(found, text, (rest, own) -> replace(rest, own.name, '{_TAKEN}'))"
     cues = " ".join(f"WHEN {_says(intent.cue)} THEN '{intent.name}'" for intent in INTENTS)
-    dates = sql_literal(rf"{_MONTH}(?:[-/]\d\d?)?|{_QUARTER}|{_YEAR}(?![\d,]*\d)")
-    number = rf"regexp_substr(regexp_replace(dated, {dates}, ' '), r'\d+(,\d{{3}})*')"
-    names_customers = "size(ids) + size(names) > 0"
-    return (
+    about_customers = f"size(ids) + size(found) > 0 THEN '{CUSTOMER_TOTALS.name}'"
+    taken = (
         messages.select("message_id", "question")
         .join(_named_customers(messages, customers), "message_id", "left")
-        .selectExpr(
+        .select(
             "message_id",
-            "question",
-            f"""sort_array(array_distinct(
-                regexp_extract_all(question, {sql_literal(_CUSTOMER_ID)}, 0))) AS ids""",
-            "nvl(names, array()) AS names",
-            f"array_compact(array({countries})) AS countries",
-            f"regexp_replace(question, {sql_literal(_CUSTOMER_ID)}, ' ') AS dated",
-            f"{_says(_FROM_THEN_ON)} AS open_ended",
-        )
-        .withColumns(
-            {
-                "intent": F.expr(
-                    f"CASE WHEN {names_customers} THEN '{CUSTOMER_TOTALS.name}' {cues} END"
-                ),
-                "months": _months(),
-                "number": F.expr(f"try_cast(replace({number}, ',') AS INT)"),
-            }
-        )
-        .selectExpr(
-            "message_id",
-            "intent",
-            "ids",
-            "names",
-            "countries",
-            "IF(open_ended, array(), months) AS months",
-            "IF(open_ended, array_min(months), NULL) AS since",
-            f"{per_intent(lambda i: f'nvl(number, {i.top})' if i.top else 'NULL')} AS top",
-            f"{per_intent(lambda i: f'nvl(number, {i.above})' if i.above else 'NULL')} AS above",
-            f"""intent != '{CUSTOMER_TOTALS.name}' OR {names_customers} OR {_says(_EVERYONE)}
-                AS has_subject""",
+            F.regexp_extract_all("question", F.lit(_CUSTOMER_ID), 0).alias("ids"),
+            F.expr("nvl(found, array()) AS found"),
+            fold_ascii(f"regexp_replace({no_ids}, r'{_US_AS_A_COUNTRY}', 'USA')").alias("text"),
         )
+        .withColumn("text", F.expr(no_names))
+        .withColumn("text", wording.with_digits("text"))
+        .withColumn("intent", F.expr(f"CASE WHEN {about_customers} {cues} END"))
+        .withColumn("several", F.expr(_says(_SEVERAL)))
+        .transform(_take, "everyone", _EVERYONE, "size(ids) + size(found) = 0")
+        .transform(_take, "excluded", _EXCLUSION)
+        .transform(_take, "countries", _COUNTRY)
+        .transform(_take, "above", wording.THRESHOLD, per_intent(lambda intent: intent.above))
+        .transform(_take, "top", wording.HOW_MANY, per_intent(lambda intent: intent.ranked))
+        .withColumn("text", wording.with_plain_dates("text"))
+        .transform(_take, "dates", wording.PERIOD)
+        .withColumn("periods", F.expr(f"transform(dates, date -> {wording.months_of('date')})"))
+    )
+
+    def number(phrases: str, kind: str) -> str:
+        return rf"try_cast(regexp_replace(get({phrases}, 0), r'[^\d.]', '') AS {kind})"
+
+    def default_top(intent: Intent) -> str:
+        about_leaders = intent.ranked and not intent.by_month
+        return f"IF(several, {DEFAULT_LEADERS}, 1)" if about_leaders else "NULL"
+
+    top = number("top", "INT")
+    above = f"{number('above', 'DECIMAL(24, 4)')} - IF(endswith(get(above, 0), '以上'), 0.0001, 0)"
+    is_open = f"p.first = {wording.EARLIEST} OR p.last = {wording.LATEST}"
+    unclear = f"""
+        IF(size(top) > int({top} IS NOT NULL), top, array())
+        || IF({per_intent(lambda intent: intent.above)} AND (size(above) > 1 OR {above} IS NULL),
+              array_append(above, 'threshold'), array())
+        || IF(exists(periods, p -> p.first > p.last OR size(dates) > 1 AND ({is_open})),
+              dates, array())"""
+    return taken.withColumn("unused", F.concat(_unused(), F.expr(unclear))).selectExpr(
+        "message_id",
+        "intent",
+        "sort_array(array_distinct(ids)) AS ids",
+        "found.customer_name AS names",
+        f"{_countries('countries')} AS countries",
+        f"{_countries('excluded')} AS excluded",
+        f"""transform(sort_array(array_distinct(periods)), p -> named_struct(
+            'first', {_label("p.first")}, 'last', {_label("p.last")})) AS periods""",
+        f"nvl({top}, {per_intent(default_top)}) AS top",
+        f"double({above}) AS above",
+        f"""intent != '{CUSTOMER_TOTALS.name}' OR size(ids) + size(found) + size(everyone) > 0
+            AS has_subject""",
+        "unused",
     )
 
 
+def _label(month: str) -> str:
+    return f"printf('%04d-%02d', {month} div 12, {month} % 12 + 1)"
+
+
 def generated_sql() -> Column:
     """The statement that answers an understood question."""
 
-    def listed(column: str, values: str) -> str:
+    def listed(test: str, values: str) -> str:
         escaped = r"""regexp_replace(value, r"['\\]", r'\\$0')"""
         quoted = f"""transform({values}, value -> "'" || {escaped} || "'")"""
-        clause = f"{sql_literal(f'{column} IN (')} || array_join({quoted}, ', ') || ')'"
+        clause = f"{sql_literal(f'{test} (')} || array_join({quoted}, ', ') || ')'"
         return f"IF(size({values}) > 0, {clause}, NULL)"
 
+    def either(*clauses: str) -> str:
+        return f"'(' || nullif(concat_ws(' OR ', {', '.join(clauses)}), '') || ')'"
+
     def piece(describe) -> str:
         return per_intent(lambda intent: sql_literal(describe(intent)))
 
     def selection(intent: Intent) -> str:
         source = intent.source
         period = source.month if intent.by_month else "string(NULL)"
+        n, amount = f"sum({source.n})", money.rounded_total_sql(source.amount)
+        if source.largest:
+            n, amount = "1L", f"round(max({source.amount}), 2)"
         return (
-            f"WITH totals AS (SELECT {intent.label} AS label, {period} AS period,"
-            f" sum({source.n}) AS n,"
-            f" double(round(sum(CAST({source.amount} AS DECIMAL(38, 18))), 2)) AS amount"
-            f" FROM {source.relation}"
+            f"WITH totals AS (SELECT {source.label} AS label, {period} AS period,"
+            f" {n} AS n, {amount} AS amount FROM {source.relation}"
         )
 
     month = piece(lambda intent: intent.source.month)
     measure = piece(lambda intent: intent.measure)
-    by_id, by_name = listed("customer_id", "ids"), listed("customer_name", "names")
-    customers = f"concat_ws(' OR ', {by_id}, {by_name})"
-    conditions = f"""concat_ws(' AND ', '(' || nullif({customers}, '') || ')',
-        {listed("country", "countries")}, {month} || {listed("", "months")},
-        {month} || " >= '" || since || "'")"""
+    between = f"""printf("%s BETWEEN '%s' AND '%s'", {month}, p.first, p.last)"""
+    conditions = [
+        either(listed("customer_id IN", "ids"), listed("customer_name IN", "names")),
+        listed("country IN", "countries"),
+        listed("nvl(country, '') NOT IN", "excluded"),
+        either(f"transform(periods, p -> {between})"),
+    ]
     return F.expr(f"""concat_ws(' ',
-        {piece(selection)}, 'WHERE ' || nullif({conditions}, ''), 'GROUP BY 1, 2)',
-        'SELECT * FROM totals WHERE nvl(label, period) IS NOT NULL',
+        {piece(selection)}, 'WHERE ' || nullif(concat_ws(' AND ', {", ".join(conditions)}), ''),
+        'GROUP BY 1, 2) SELECT * FROM totals WHERE nvl(label, period) IS NOT NULL',
         'AND ' || {measure} || ' > ' || above,
         'ORDER BY', {measure}, 'DESC, period DESC, label', 'LIMIT ' || top)""")
