@@ -11,18 +11,38 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.functions.strict_json import entry, object_entries
 from ordermart.functions.text import sql_literal
-from ordermart.operators.sizing import fits_broadcast
+from ordermart.operators.joins import SALTS, enrich_left
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
-from ordermart.schemas import CUSTOMER_SUMMARY, TOOL_CALLS
-from ordermart.serving.summaries import CUSTOMER, regional_totals
+from ordermart.schemas import CUSTOMER_SUMMARY, REGIONAL_AOV, TOOL_CALLS, Table
+from ordermart.serving.summaries import ALL_MONTHS, CUSTOMER, regional_totals, spend_ranks
 from ordermart.sources.inputs import read_input
-from ordermart.sources.storage import snapshot
+from ordermart.sources.lakehouse import Lakehouse
+from ordermart.sources.storage import snapshot, temporary_snapshot
 
 # The names under which the assistant logs its typed query tools.
 CUSTOMER_TOOL = "get_customer_transaction_summary"
 REGIONAL_TOOL = "get_regional_monthly_aov"
 
+CUSTOMER_CALLS = Table(
+    "assistant",
+    "customer_calls",
+    "message_id bigint, call_no int, request_id string",
+    "The distinct request that each valid call of the customer query makes",
+    sort_by=("message_id",),
+)
+CUSTOMER_ANSWERS = Table(
+    "assistant",
+    "customer_answers",
+    "request_id string, message_id bigint, call_no int, n_requests bigint, "
+    f"{CUSTOMER_SUMMARY.ddl.replace('timestamp', 'string')}, spend_rank bigint",
+    "The rows that answer each distinct customer request, with the first call that made it",
+    sort_by=("request_id",),
+)
+
+_CUSTOMER_LISTS = ("customer_ids", "customer_names", "months")
+_KEY = "to_json(array(subject, month)) AS key"
+_COUNTS_HERE = "array_contains(customer_names, also_named) IS NOT TRUE"
 _NULL_OR_STRINGS = r'\A(null|\[("([^"\\]++|\\.)*+",?)*+\])\z'
 
 
@@ -66,70 +86,122 @@ def answer_regional_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     )
 
 
-def _answer_parts(mart: Mart, wanted: DataFrame) -> DataFrame:
-    """What the customer query returns for one id, one name or everyone, summed up.
+def _customer_calls(tool_calls: DataFrame) -> DataFrame:
+    """Each customer call, with a `request_id` that valid calls share if their lists are alike."""
+    lists = ", ".join(f"sort_array({name})" for name in _CUSTOMER_LISTS)
+    request_id = F.expr(f"IF(is_valid, sha2(to_json(array({lists})), 256), NULL)")
+    calls = logged_requests(tool_calls, CUSTOMER_TOOL, _CUSTOMER_LISTS)
+    return snapshot(calls.withColumn("request_id", request_id))
 
-    There is a part for each month, and one for all time whose `month` is null. Summing before the
-    join keeps a request for everyone, or for a common name, from meeting each of those customers.
+
+def _wanted(calls: DataFrame, shares: int) -> DataFrame:
+    """Each distinct request, once for each `key` of an id, a name or everyone, and a month.
+
+    Everyone is asked for in that many `shares`, so that their rows need not meet in one task.
     """
-    periods = "explode(array_distinct(array(NULL, order_month))) AS period"
-    rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
-    selectors = """stack(3, 'id', customer_id, customer_name, 'name', customer_name, NULL,
-                         'everyone', '', NULL) AS (kind, value, also_named)"""
-    rows = weighted_rollup(rows, [*CUSTOMER, "period"], "avg_order_value")
-    rows = rows.selectExpr("*", selectors)
-    asked_for = wanted.selectExpr("wanted_kind AS kind", "wanted_value AS value")
-    if fits_broadcast(asked_for):
-        rows = rows.join(F.broadcast(asked_for), ["kind", "value"], "semi")
+    subjects = f"""
+        IF(size(customer_ids) + size(customer_names) = 0,
+           transform(sequence(0, {shares - 1}), share -> 'everyone ' || share),
+           transform(customer_ids, v -> 'id ' || v)
+           || transform(customer_names, v -> 'name ' || v))"""
     return (
-        rows.groupBy("kind", "value", "also_named", "period")
+        calls.where("is_valid")
+        .dropDuplicates(["request_id"])
+        .withColumn("subject", F.expr(f"explode({subjects})"))
+        .withColumn("month", F.explode_outer("months"))
+        .selectExpr("request_id", "customer_names", _KEY)
+    )
+
+
+def _offered(mart: Mart, shares: int) -> DataFrame:
+    """The customer query's rows for each month and for all time, under each `key` that finds them.
+
+    A customer listed by both id and name is to be counted under the name, the id's `also_named`.
+    """
+    periods = "explode(array_distinct(array(NULL, date_format(order_month, 'yyyy-MM')))) AS month"
+    rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
+    subjects = f"""stack(3, 'id ' || customer_id, customer_name, 'name ' || customer_name, NULL,
+        'everyone ' || pmod(hash(customer_id), {shares}), NULL) AS (subject, also_named)"""
+    totals = weighted_rollup(rows, [*CUSTOMER, "month"], "avg_order_value")
+    return totals.selectExpr("*", subjects).where("subject IS NOT NULL").selectExpr("*", _KEY)
+
+
+def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
+    """One row per customer request: the size, totals and top customer of its answer.
+
+    Each distinct request is answered once, from sums per key, so a request for everyone, or for a
+    common name, never meets each of those customers.
+    """
+    calls = _customer_calls(tool_calls)
+    leader = "min(IF(customer_id IS NULL, NULL, struct(-total_order_amount, customer_id)))"
+    parts = (
+        _offered(mart, shares=1)
+        .groupBy("key", "also_named")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(total_order_count) AS orders"),
-            money.total("total_order_amount").alias("amount"),
-            F.expr("""min(IF(customer_id IS NULL, NULL, struct(-total_order_amount, customer_id)))
-                      AS leader"""),
+            money.subtotal("total_order_amount").alias("amount"),
+            F.expr(f"{leader} AS leader"),
         )
-        .withColumn("month", F.expr("date_format(period, 'yyyy-MM')"))
+        .groupBy("key")
+        .agg(F.expr("collect_list(struct(also_named, n_rows, orders, amount, leader)) AS parts"))
     )
-
-
-def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
-    """One row per customer request: the size, totals and top customer of its answer."""
-    lists = ["customer_ids", "customer_names", "months"]
-    requests = logged_requests(tool_calls, CUSTOMER_TOOL, lists)
-    selectors = """
-        CASE WHEN NOT is_valid THEN NULL
-             WHEN size(customer_ids) + size(customer_names) = 0
-                 THEN array(struct('everyone' AS kind, '' AS value))
-             ELSE concat(transform(customer_ids, v -> named_struct('kind', 'id', 'value', v)),
-                         transform(customer_names, v -> named_struct('kind', 'name', 'value', v)))
-        END"""
-    wanted = requests.selectExpr("*", f"inline_outer({selectors}) AS (wanted_kind, wanted_value)")
-    wanted = snapshot(wanted.drop("customer_ids"))
-    # A customer listed by both id and name is counted under the name only.
-    belongs = F.expr("""
-        wanted_kind = kind AND wanted_value = value
-        AND IF(size(months) = 0, month IS NULL, array_contains(months, month))
-        AND array_contains(customer_names, also_named) IS NOT TRUE""")
-    return (
-        wanted.join(_answer_parts(mart, wanted), belongs, "left")
-        .groupBy("message_id", "call_no", "is_valid")
+    answers = (
+        enrich_left(_wanted(calls, shares=1), parts, "key", spread_by="request_id")
+        .selectExpr("request_id", "customer_names", "inline(parts)")
+        .where(_COUNTS_HERE)
+        .groupBy("request_id")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(orders) AS total_order_count"),
-            money.total("amount").alias("total_order_amount"),
+            money.added("amount").alias("amount"),
             F.expr("min(leader).customer_id AS top_customer_id"),
         )
-        .withColumns(
-            {
-                figure: F.expr(f"IF(is_valid, nvl({figure}, 0), NULL)")
-                for figure in ("n_rows", "total_order_count", "total_order_amount")
-            }
-        )
+        .withColumn("total_order_amount", money.value_of("amount"))
+    )
+    figures = ("n_rows", "total_order_count", "total_order_amount")
+    return enrich_left(calls, answers, "request_id", spread_by="message_id").selectExpr(
+        "message_id",
+        "call_no",
+        "is_valid",
+        *(f"IF(is_valid, nvl({figure}, 0), NULL) AS {figure}" for figure in figures),
+        "top_customer_id",
     )
 
 
+def store_customer_answers(lake: Lakehouse, tool_calls: DataFrame, mart: Mart) -> DataFrame:
+    """Store the ranked rows of each distinct customer request, under its first call."""
+    calls = _customer_calls(tool_calls)
+    requests = (
+        lake.replace(CUSTOMER_CALLS, calls.where("is_valid"))
+        .groupBy("request_id")
+        .agg(F.expr("min(struct(message_id, call_no)) AS first"), F.expr("count(*) AS n_requests"))
+        .select("request_id", "first.*", "n_requests")
+    )
+    rows = _wanted(calls, SALTS).join(_offered(mart, SALTS), "key").where(_COUNTS_HERE)
+    rows = rows.withColumn("order_month", F.expr(f"nvl(month, '{ALL_MONTHS}')"))
+    with temporary_snapshot(rows.select("request_id", *CUSTOMER_SUMMARY.columns)) as rows:
+        ranks = spend_ranks(rows, "request_id").join(requests, "request_id")
+        ranked = rows.join(ranks, ["request_id", "total_order_amount"])
+        return lake.replace(CUSTOMER_ANSWERS, ranked)
+
+
+def fetch_customer_answer(lake: Lakehouse, message_id: int, call_no: int) -> DataFrame:
+    """The stored answer of any valid call, highest spend first; no rows for any other."""
+    same_call = (F.col("message_id") == message_id) & (F.col("call_no") == call_no)
+    request_ids = [call.request_id for call in lake.read(CUSTOMER_CALLS).where(same_call).take(1)]
+    answer = lake.read(CUSTOMER_ANSWERS).where(F.col("request_id").isin(request_ids))
+    return answer.select(*CUSTOMER_SUMMARY.columns, "spend_rank").orderBy("spend_rank", *CUSTOMER)
+
+
+def replay_customer_answers(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Store the whole answer of every logged customer request, once per distinct request."""
+    lake, calls = lake or Lakehouse.scratch(spark), read_input(spark, data_dir, TOOL_CALLS)
+    return store_customer_answers(lake, calls, Mart.from_raw(spark, data_dir)).drop("request_id")
+
+
 def replay_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged customer request against current data, and summarise each answer."""
     calls = read_input(spark, data_dir, TOOL_CALLS)
@@ -139,4 +211,5 @@ def replay_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_regional_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged regional request against current data."""
     calls = read_input(spark, data_dir, TOOL_CALLS)
-    return answer_regional_requests(calls, Mart.from_raw(spark, data_dir))
+    # With its true size known, the small regional table is broadcast and no request is shuffled.
+    return answer_regional_requests(calls, Mart.from_raw(spark, data_dir, shared=[REGIONAL_AOV]))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import quarter_months, year_months
-from ordermart.operators.ordered import total_before
 from ordermart.operators.selection import filter_months, first_n
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
@@ -20,6 +19,7 @@ from ordermart.serving.summaries import (
     customer_summary,
     customer_totals,
     regional_summary,
+    spend_ranks,
 )
 from ordermart.sources.storage import snapshot
 
@@ -68,16 +68,8 @@ def country_month_aov(
 
 
 def rank_by_spend(totals: DataFrame) -> DataFrame:
-    """Add `spend_rank`, 1 plus the number of rows with a greater amount, and sort by it.
-
-    A global window would pass all rows through one task. Distinct amounts are ranked instead,
-    in bands of 1,000, each of which holds at most 100,000 amounts in cents.
-    """
-    amounts = totals.groupBy("total_order_amount").count()
-    descending = "-total_order_amount"
-    ranked = total_before(amounts, "ahead", "count", [], descending, f"floor({descending} / 1000)")
-    ranks = ranked.selectExpr("total_order_amount", "ahead + 1 AS spend_rank")
-    joined = totals.join(ranks, "total_order_amount")
+    """Add `spend_rank`, and sort by it."""
+    joined = totals.join(spend_ranks(totals), "total_order_amount")
     return joined.selectExpr(*totals.columns, "spend_rank").orderBy("spend_rank", *CUSTOMER)
 
 

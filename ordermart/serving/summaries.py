@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.dates import month_label
+from ordermart.operators.ordered import total_before
 from ordermart.operators.selection import filter_in, filter_months
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
@@ -44,6 +45,18 @@ def by_revenue(totals: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("total_order_amount"), *CUSTOMER, "order_month")
 
 
+def spend_ranks(totals: DataFrame, *keys: str) -> DataFrame:
+    """Per keys and amount, its `spend_rank`: 1 plus the number of rows with a greater amount.
+
+    A plain window would pass a whole group through one task. Distinct amounts are ranked instead,
+    in bands of 1,000, each of which holds at most 100,000 amounts in cents.
+    """
+    amounts = totals.groupBy(*keys, "total_order_amount").count()
+    order, band = "-total_order_amount", "floor(-total_order_amount / 1000)"
+    ranked = total_before(amounts, "ahead", "count", keys, order, band)
+    return ranked.selectExpr(*keys, "total_order_amount", "ahead + 1 AS spend_rank")
+
+
 def customer_summary(
     mart: Mart,
     customer_ids: Sequence[str] | None = None,

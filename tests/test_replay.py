@@ -1,8 +1,11 @@
 """Answering logged requests in bulk must equal answering them one by one."""
 
+from bisect import bisect_left
+from collections import defaultdict
 from decimal import Decimal
 
 from ordermart.assistant import replay
+from ordermart.schemas import CUSTOMER_SUMMARY
 from tests import brute_force
 from tests.support import assert_rows, sql_result
 
@@ -31,21 +34,44 @@ def test_regional_requests(spark, data_dir):
     assert_rows(replay.replay_regional_requests(spark, data_dir), expected)
 
 
-def test_customer_requests(spark, data_dir):
+def customer_answers(data_dir):
+    """Each customer call's key, its lists as sets if they are valid, and its answer's rows."""
     monthly = sql_result(data_dir, "customer_month_totals").to_pylist()
     all_time = sql_result(data_dir, "customer_summary_all_time").to_pylist()
-    keys, expected = ["customer_ids", "customer_names", "months"], []
+    keys = ["customer_ids", "customer_names", "months"]
     for key, lists in requests(data_dir, replay.CUSTOMER_TOOL, keys):
-        if not lists:
-            expected.append((*key, False, None, None, None, None))
-            continue
-        ids, names, months = lists
+        ids, names, months = sets = tuple(map(frozenset, lists or [[], [], []]))
         rows = [row for row in monthly if row["order_month"] in months] if months else all_time
         if ids or names:
             rows = [r for r in rows if r["customer_id"] in ids or r["customer_name"] in names]
+        yield key, lists and sets, rows
+
+
+def test_customer_requests(no_broadcast, data_dir):
+    expected = []
+    for key, lists, rows in customer_answers(data_dir):
+        if not lists:
+            expected.append((*key, False, None, None, None, None))
+            continue
         ranked = [(-row["total_order_amount"], row["customer_id"]) for row in rows]
         _, top = min((pair for pair in ranked if pair[1] is not None), default=(0, None))
         orders = sum(row["total_order_count"] for row in rows)
         revenue = float(sum(Decimal(repr(row["total_order_amount"])) for row in rows))
         expected.append((*key, True, len(rows), orders, revenue, top))
-    assert_rows(replay.replay_customer_requests(spark, data_dir), expected)
+    assert_rows(replay.replay_customer_requests(no_broadcast, data_dir), expected)
+
+
+def test_customer_answers_are_stored_once_and_found_by_any_call(spark, data_dir, lake):
+    calls, answers = defaultdict(list), {}
+    for key, lists, rows in customer_answers(data_dir):
+        if lists:
+            calls[lists].append(key)
+            amounts = sorted(-row["total_order_amount"] for row in rows)
+            ranks = (1 + bisect_left(amounts, -row["total_order_amount"]) for row in rows)
+            cells = (map(row.get, CUSTOMER_SUMMARY.columns) for row in rows)
+            answers[lists] = [(*row, rank) for row, rank in zip(cells, ranks)]
+    expected = [(*min(calls[r]), len(calls[r]), *row) for r in answers for row in answers[r]]
+    assert_rows(replay.replay_customer_answers(spark, data_dir, lake), expected)
+
+    commonest = max(calls, key=lambda lists: len(calls[lists]))
+    assert_rows(replay.fetch_customer_answer(lake, *max(calls[commonest])), answers[commonest])
