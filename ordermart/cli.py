@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import refresh
 from ordermart.plans.mart import Mart
+from ordermart.schemas import PUBLISHED
 from ordermart.serving import semantic
 from ordermart.serving.adhoc import RefusedStatement, run_read_only
 from ordermart.serving.free_text import answer_question
@@ -26,15 +27,21 @@ REFUSALS = (
 )
 
 
+def _model(lake: Lakehouse, args: argparse.Namespace) -> semantic.Model:
+    if not args.model:
+        return semantic.DEFAULT_MODEL
+    return semantic.load_model(semantic.read_model_file(lake.spark, args.model))
+
+
 def _ingest(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     feed = FEEDS[args.feed]
-    deliveries.ingest_new_files(lake, feed, args.folder)
+    deliveries.ingest_folder(lake, feed, args.folder)
     return deliveries.load_report(lake, feed)
 
 
 def _refresh(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     refresh.refresh_from(lake, args.data_dir, full=args.full)
-    semantic.attach_model(lake)
+    semantic.attach_model(lake, _model(lake, args))
     return refresh.reconcile(lake)
 
 
@@ -48,7 +55,19 @@ def _regions(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
 
 def _metrics(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     filters = {dimension: values for dimension, *values in args.where}
-    return semantic.query_metrics(Mart.stored(lake), args.table, args.metrics, args.by, filters)
+    request = args.table, args.metrics, args.by, filters
+    return semantic.query_metrics(Mart.stored(lake), *request, _model(lake, args))
+
+
+def _dictionary(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    for table in PUBLISHED:
+        lake.register(table)
+    semantic.attach_model(lake, _model(lake, args))
+    return semantic.describe_published(lake)
+
+
+def _check_model(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    return semantic.check_model(semantic.read_model_file(lake.spark, args.file), Mart.stored(lake))
 
 
 def _sql(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
@@ -63,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermart", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the stored tables")
     parser.add_argument("--prefix", default="", help="prefix of the catalog's database names")
+    parser.add_argument("--model", metavar="FILE", help="a semantic model of your own")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     parser.add_argument("--csv", metavar="FOLDER", help="export the whole result as CSV instead")
     parser.add_argument("--json", metavar="FOLDER", help="export the whole result as JSON instead")
@@ -97,6 +117,10 @@ def _parser() -> argparse.ArgumentParser:
         "--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE")
     )
 
+    command("dictionary", _dictionary, "every published column with its type and meaning")
+    check = command("check-model", _check_model, "a semantic model against the published tables")
+    check.add_argument("file")
+
     sql = command("sql", _sql, "one read-only statement over the published tables")
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*", help="values for the statement's ? markers")

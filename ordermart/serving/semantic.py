@@ -13,7 +13,14 @@ from ordermart.functions.cleaning import COUNTRY_ALIASES
 from ordermart.operators.selection import as_list, filter_in, filter_months
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
-from ordermart.schemas import CUSTOMER_SUMMARY, PUBLISHED, REGIONAL_AOV, SEMANTIC_FIELDS, Table
+from ordermart.schemas import (
+    CUSTOMER_SUMMARY,
+    MONTHLY_STATS,
+    PUBLISHED,
+    REGIONAL_AOV,
+    SEMANTIC_FIELDS,
+    Table,
+)
 from ordermart.sources.inputs import local_table, read_input
 from ordermart.sources.lakehouse import Lakehouse
 
@@ -25,6 +32,9 @@ _SLICES = (
     "model_table string, dimension_name string, dimension_value string, metric_name string, "
     "aggregation string, metric_value double"
 )
+_COLUMN_FACTS = (
+    "model_table string, field_name string, stored_type string, n_nulls bigint, n_values bigint"
+)
 _DICTIONARY = (
     "layer string, table_name string, column_name string, ordinal int, data_type string, "
     "field_role string, aggregation string, description string"
@@ -74,6 +84,56 @@ def load_model(semantic_fields: DataFrame) -> Model:
     return model
 
 
+def read_model_file(spark: SparkSession, path: str) -> DataFrame:
+    """A model with the columns of `semantic_fields`: headed `.csv`, a `.json` array, or Parquet."""
+    reader = spark.read.schema(SEMANTIC_FIELDS.ddl).options(multiLine=True, mode="FAILFAST")
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, escape='"', enforceSchema=False)
+    return reader.json(path) if path.endswith(".json") else reader.parquet(path)
+
+
+def check_model(semantic_fields: DataFrame, mart: Mart) -> DataFrame:
+    """Each declaration with its column's type, the first `finding` against it, and its counts.
+
+    `n_nulls` counts the column's nulls, and `n_values` a dimension's distinct values.
+    """
+    model = load_model(semantic_fields)
+    columns = [local_table(semantic_fields.sparkSession, StructType.fromDDL(_COLUMN_FACTS))]
+    for table in PUBLISHED:
+        facts = [
+            f"""struct('{table.name}', '{name}', '{table.schema[name].dataType.simpleString()}',
+                count_if({name} IS NULL),
+                {f"count(DISTINCT {name})" if field.role == DIMENSION else "bigint(NULL)"})"""
+            for name, field in model.get(table.name, {}).items()
+        ]
+        if facts:
+            counted = mart[table].selectExpr(f"array({', '.join(facts)}) AS facts")
+            columns.append(counted.selectExpr("inline(facts)"))
+    summable = "stored_type IN ('bigint', 'double') AND aggregation IN ('sum', 'avg')"
+    finding = f"""
+        CASE WHEN (model_table IN {tuple(table.name for table in PUBLISHED)}) IS NOT TRUE
+                 THEN 'unknown_table'
+             WHEN stored_type IS NULL THEN 'unknown_column'
+             WHEN (field_role IN {DIMENSION, METRIC}) IS NOT TRUE THEN 'bad_role'
+             WHEN NOT IF(declared_type = 'integer', 'bigint', declared_type) <=> stored_type
+                 THEN 'type_mismatch'
+             WHEN field_role = '{METRIC}' AND ({summable}) IS NOT TRUE THEN 'bad_metric'
+             ELSE 'ok' END AS finding"""
+    key = ["model_table", "field_name"]
+    declared = semantic_fields.distinct().join(reduce(DataFrame.union, columns), key, "left")
+    return declared.selectExpr(*key, "stored_type", finding, "n_nulls", "n_values")
+
+
+def semantic_model_check(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """`check_model` for the model in `model_file`, or else the one stored in the data folder."""
+    mart = Mart.from_raw(spark, data_dir, shared=[MONTHLY_STATS])
+    if model_file:
+        return check_model(read_model_file(spark, model_file), mart)
+    return check_model(read_input(spark, data_dir, SEMANTIC_FIELDS), mart)
+
+
 def usable_fields(model: Model, table: Table) -> tuple[list[str], dict[str, str]]:
     """The table's dimensions, and its metrics with their aggregation, that fit its columns.
 

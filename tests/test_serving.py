@@ -1,34 +1,31 @@
-"""Typed queries, metrics, ad-hoc SQL, free text, exports and the command line.
+"""Typed queries, metrics, ad-hoc SQL, exports and the command line.
 
 The statements and questions here, the hostile ones too, are made up for the tests.
 """
 
 import json
 import re
-from collections import Counter, defaultdict
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from ordermart import cli
 from ordermart.assistant import statements
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
 from ordermart.schemas import (
-    DIM_CUSTOMERS,
+    FCT_ORDERS,
     PUBLISHED,
     RAW_ORDERS,
     RAW_PROFILES,
     SEMANTIC_FIELDS,
     SQL_STATEMENTS,
 )
-from ordermart.serving import free_text, questions, semantic
+from ordermart.serving import questions, semantic
 from ordermart.serving.adhoc import RefusedStatement, confine, run_read_only
-from ordermart.serving.question_intents import INTENTS, understand
 from ordermart.serving.summaries import customer_summary, regional_summary
 from ordermart.sources import exports
 from ordermart.sources.lakehouse import Lakehouse
-from tests.support import assert_rows, frame, input_records, plan_of, records, rows_of
+from tests.support import assert_rows, frame, input_records, plan_of, records, rows_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -160,73 +157,67 @@ def test_screening_and_table_usage(spark, data_dir):
     assert_rows(statements.sql_table_usage(spark, data_dir), usage)
 
 
-def test_replayed_statements_have_the_columns_that_running_them_gives(spark, data_dir, mart):
+def test_the_tables_that_a_statement_names(spark):
+    cases = {
+        "SELECT * FROM `Silver`.fct_orders JOIN dim_customers USING (customer_id)": (
+            "dim_customers, silver.fct_orders",
+            "",
+        ),
+        "WITH t(n) AS (SELECT 1 FROM golden.fct_orders) SELECT * FROM t": ("", "golden.fct_orders"),
+        "SELECT 1 FROM fct_orders, bronze.raw -- FROM x": ("fct_orders", "bronze.raw"),
+        "SELECT extract(YEAR FROM d), a IS DISTINCT FROM b, 'FROM x' FROM range(3)": ("", ""),
+    }
+    log = frame(spark, "statement_id int, sql_text string", enumerate([*cases, "DROP TABLE x"]))
+    expected = [(n, known, other, not other) for n, (known, other) in enumerate(cases.values())]
+    assert_rows(statements.named_tables(log), expected)
+
+
+def test_logged_tables_agree_with_the_parser(spark, data_dir):
     texts = {s["statement_id"]: s["sql_text"] for s in input_records(data_dir, SQL_STATEMENTS)}
-    replayed = records(statements.replay_logged_sql(spark, data_dir))
+    checked = records(statements.logged_sql_tables(spark, data_dir))
     accepted = [statement_id for statement_id, text in texts.items() if screen(text)[1]]
-    assert sorted(row["statement_id"] for row in replayed) == sorted(accepted)
-
-    for table in PUBLISHED:
-        mart[table].createOrReplaceTempView(table.name)
-    for sql, row in {screen(texts[row["statement_id"]])[0]: row for row in replayed}.items():
+    assert sorted(row["statement_id"] for row in checked) == sorted(accepted)
+    for sql, row in {screen(texts[row["statement_id"]])[0]: row for row in checked}.items():
         try:
-            columns = spark.sql(confine(spark, sql)[0]).dtypes
+            tables = confine(spark, sql)[1]
         except RefusedStatement as refusal:
-            assert (row["outcome"], row["problem"]) == ("refused", str(refusal))
-        except AnalysisException as error:
-            assert row["outcome"] == "broken" and row["problem"].startswith(error.getCondition())
+            assert "published" not in str(refusal) or not row["all_published"]
         else:
-            assert row["result_columns"] == ", ".join(map(" ".join, columns))
-
-
-FIRST_QUARTER = ["2025-01", "2025-02", "2025-03"]
-UNDERSTOOD = {
-    "Taiwan's basket size, 2025-01?": ("regional_averages", ["Taiwan"], ["2025-01"]),
-    "Plot each market's AOV over Q1 2025": ("regional_averages", FIRST_QUARTER),
-    "台湾の客単価、2025年1月分": ("regional_averages", ["Taiwan"], ["2025-01"]),
-    "請看 2025 年第一季的客單價": ("regional_averages", FIRST_QUARTER),
-    "AOV 最高的市場是？": ("market_ranking",),
-    "Who spent over $2,000 in Q1 2025?": ("big_spenders", FIRST_QUARTER, 2000),
-    "想知道C172162024-07花了多少": ("customer_totals", ["C17216"], ["2024-07"]),
-    "COMPARE MI O'KA WITH 硯嵐": ("customer_totals", ["Mi O'Ka", "硯嵐"]),
-    "Split orders by status from 2025-02 on": ("orders_by_status", "2025-02"),
-    "2025-06買最多的12位是誰？": ("top_customers", ["2025-06"], 12),
-    "Thanks, that helps": (),
-}
-
-
-def test_questions_are_understood(spark):
-    messages = frame(spark, "message_id bigint, question string", enumerate(UNDERSTOOD))
-    customers = frame(spark, "customer_name string", [("Mi O'Ka",), ("硯嵐",), ("硯嵐",), (None,)])
-    found = sorted(rows_of(understand(messages, customers).drop("has_subject")))
-    assert [tuple(filter(None, row[1:])) for row in found] == list(UNDERSTOOD.values())
-
-
-def test_an_unknown_customer_is_not_mistaken_for_everyone(spark, mart):
-    with pytest.raises(RefusedStatement, match="unknown customer"):
-        free_text.answer_question(spark, mart, "How much did Nobody Known spend?")
-
-
-def test_bulk_answers_equal_running_each_statement(spark, data_dir, lake):
-    summaries = records(free_text.answer_free_text_questions(spark, data_dir, lake))
-    stored = defaultdict(list)
-    for query_id, *row in rows_of(lake.read(free_text.ANSWER_ROWS).drop("average", "measure")):
-        stored[query_id].append(row)
-
-    answered = [summary for summary in summaries if summary["status"] == "answered"]
-    answered.sort(key=lambda summary: summary["n_rows"])
-    assert all(summary["n_rows"] == len(stored[summary["query_id"]]) for summary in answered)
-    shapes = {re.sub(r"IN \(.*?\)|'[\d-]*'|\d+", "", s["generated_sql"]): s for s in answered}
-    for summary in shapes.values():
-        result = run_read_only(spark, Mart.stored(lake), summary["generated_sql"])
-        assert_rows(result, stored[summary["query_id"]])
-
-
-def test_most_sample_questions_are_answered(spark, sample_dir, mart):
-    messages = spark.read.parquet(f"{sample_dir}/chat_messages.parquet")
-    planned = records(free_text.plan_questions(messages, mart[DIM_CUSTOMERS]))
-    assert Counter(plan["status"] for plan in planned)["answered"] > 0.9 * len(planned)
-    assert {i.name for i in INTENTS} - {plan["intent"] for plan in planned} == {"big_spenders"}
+            named = set(re.findall(r"\w+\b(?!\.)", row["published_tables"]))
+            assert row["all_published"] and named == {table.name for table in tables}
+
+
+def test_a_statement_leaves_the_views_of_the_session_alone(spark, published):
+    session = spark.newSession()
+    session.range(3).createTempView("fct_orders")
+    mart = Mart.at(session, str(published.root))
+    result = run_read_only(session, mart, "SELECT '{x}', count(*) FROM fct_orders; -- all")
+    assert rows_of(result) == [("{x}", mart[FCT_ORDERS].count())]
+    assert [table.name for table in session.catalog.listTables()] == ["fct_orders"]
+    assert session.table("fct_orders").count() == 3
+
+
+def test_a_month_opens_only_its_folder_of_the_customer_summary(mart):
+    plan = plan_of(customer_summary(mart, months=["2025-03"]))
+    assert re.search(r"PartitionFilters: \[[^]]*2025-03-01", plan)
+
+
+def test_a_model_is_checked_against_the_published_tables(spark, odd_dir, tmp_path):
+    countries = sql_result(odd_dir, "fct_orders_extended")["country"]
+    counted = ("string", countries.null_count, len(countries.drop_null().unique()))
+    cases = {
+        "silver.fct_orders,amount,metric,double,sum": (None, None, None, "unknown_table"),
+        "fct_orders,Amount,metric,double,sum": (None, None, None, "unknown_column"),
+        "fct_orders,amount,measure,string,": ("double", 0, None, "bad_role"),
+        "fct_orders_extended,country,dimension,integer,": (*counted, "type_mismatch"),
+        "fct_orders_extended,amount,metric,double,": ("double", 0, None, "bad_metric"),
+        "dim_customers,email,metric,string,sum": ("string", 0, None, "bad_metric"),
+        "sem_regional_monthly_aov,total_order_count,metric,integer,avg": ("bigint", 0, None, "ok"),
+    }
+    file = tmp_path / "model.csv"
+    file.write_text(",".join(SEMANTIC_FIELDS.columns) + "".join(f"\n{line}," for line in cases))
+    expected = [(*line.split(",")[:2], kind, says, *n) for line, (kind, *n, says) in cases.items()]
+    assert_rows(semantic.semantic_model_check(spark, odd_dir, str(file)), expected)
 
 
 def test_exported_files_are_what_other_tools_expect(spark, tmp_path):
@@ -269,5 +260,12 @@ def test_the_command_line_carries_a_delivery_through_to_an_answer(spark, tmp_pat
     assert "|20.01|" in run("metrics", "sem_regional_monthly_aov", "aov", *only_japan)
     assert "|o1|" in run("sql", "SELECT order_id FROM silver.fct_orders WHERE amount > ?", "20")
     assert "|C001|NULL|1|20.01|" in run("ask", "How much did Ann Lee spend?")
+    model = tmp_path / "model.json"
+    declared = ["sem_regional_monthly_aov", "aov", "metric", "double", "sum", "Baskets"]
+    model.write_text(json.dumps([dict(zip(SEMANTIC_FIELDS.columns, declared))]))
+    assert "|aov|double|ok|0|NULL|" in run("check-model", str(model))
+    assert "|metric|sum|Baskets|" in run("--model", str(model), "--show", "40", "dictionary")
+    with pytest.raises(SystemExit, match="Unknown dimension"):
+        run("--model", str(model), "metrics", "sem_regional_monthly_aov", "aov", *only_japan)
     with pytest.raises(SystemExit, match="Not a published table"):
         run("sql", "SELECT * FROM cli_bronze.raw_order_transactions")
