@@ -25,6 +25,9 @@ PUNCTUATION = ".,;:!?。、，；：！？"
 DAMPING = 0.5
 # Where a page marks its main part, the paths outside it count this much.
 OUTSIDE_MAIN = 0.1
+# Likewise where text stands by the page's title. It must score this share of the best path's.
+AWAY_FROM_TITLE = 0.1
+TEXT_BY_TITLE = 0.15
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -58,12 +61,27 @@ def main_text(html: str, threshold: float = 0.4) -> str:
         weight[~in_main] *= OUTSIDE_MAIN
 
     sums = np.column_stack([length, punctuation + 1]) * weight[:, None]
-    ratios = sums / np.maximum(nodes, 1)[:, None]
-    fused = _smoothed(paths, np.hstack([sums, ratios])).prod(axis=1) ** 0.25
+    features = np.hstack([sums, sums / np.maximum(nodes, 1)[:, None]])
+    titles = eligible & [path.tag == "h1" for path in paths]
+    fused = _fused(_smoothed(paths, _around_title(paths, titles, features)))
     chosen = (eligible & (fused >= threshold * fused.max())).tolist()
     return "\n".join(block.text for block in blocks if chosen[block.path])
 
 
+def _fused(features: np.ndarray) -> np.ndarray:
+    return features.prod(axis=1) ** (1 / features.shape[1])
+
+
+def _around_title(paths: list[TagPath], titles: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """If text stands by the title, the title shares its figures and all further off sinks."""
+    scores, nearness = _fused(features), _smoothed(paths, titles[:, None].astype(float))[:, 0]
+    is_text = ~titles & (scores >= TEXT_BY_TITLE * scores.max())
+    if (nearest := nearness[is_text].max(initial=0)) >= DAMPING**2:
+        features[titles] = features[is_text & (nearness == nearest)].max(axis=0)
+        features[nearness < DAMPING * nearest] *= AWAY_FROM_TITLE
+    return features
+
+
 def _is_menu(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
     """Which paths are links that make up most of a list or box, and not of prose."""
     prose = HEADINGS | {"p"}

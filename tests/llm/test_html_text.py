@@ -28,6 +28,10 @@ LAYOUTS = {
     "table": f"<table><tr><td class=a>{MENU}<p>{OTHER}<td class=b>{STORY}<tr><td>{OTHER}</table>",
     "bare body": f"<div>{OTHER}</div>{STORY}{MENU}",
     "longer comments": f"<main><article>{STORY}</article>{LONG_COMMENTS}</main>",
+    "unnamed comments": f"<div><div class=a>{STORY}</div><div class=b><p>{TWO}</div>"
+    f"<div class=c>{f'<div><b>Ann</b><p>{TWO}</div>' * 9}</div></div>",
+    "title apart": f"<div class=a><div class=b>{STORY.replace('</h1>', '</h1></div><div class=c>')}"
+    f"</div></div><div class=d><p>{ONE}</div>",
     "furniture inside": f"<article>{STORY}<div class=ad-slot>{ONE}</div>{MENU}"
     f"<form><p>{TWO}</form><p hidden>x</p><span class=share>Share</span></article>",
     "in a form": f"<form><div class='page-sidebar-wrap'><div class=q>{STORY}</div></div></form>",
