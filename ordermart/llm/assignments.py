@@ -20,6 +20,8 @@ _SENSITIVITY = {word: p for p, words in SENSITIVE_ENDINGS.items() for word in wo
 # Last words that leave the meaning of a name unchanged.
 NEUTRAL_ENDINGS = frozenset("value string str text hex base b prod dev test old new".split())
 SHORTEST_SECRET = 6
+# A name must begin within this many characters before its operator.
+LOOK_BACK = 96
 # So much of a value is enough to tell a secret from a word or a placeholder.
 JUDGED_LENGTH = 256
 
@@ -29,7 +31,7 @@ _TARGET = re.compile(rf"""(?<![\w.-])-*([^\W\d][\w.-]*)(?:["']\]?|{_TYPE})?[ \t]
 _ANNOTATION = re.compile(rf"{_TYPE}[ \t]*=")
 _OPERAND = re.compile(
     r'''[ \t]*(?:\(\s*)?(?:[bfru@]{0,2}(?:"""(.{0,8192}?)"""|"((?:[^"\\\n]|\\.)*+)"|'''
-    r"""'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*)`)|(\$\{[\w.-]+\}|[^\s"'`,;()\[\]{}<>&]++)(?![(\[]))""",
+    r"""'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*)`)|(\$\{[\w.-]+\}|[^\s"'`,;()\[\]{}<>&]++))""",
     re.DOTALL,
 )
 _BARE = 5
@@ -37,6 +39,7 @@ _PLUS = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]+(?=["'])""")
 _TEMPLATE = re.compile(r"\$?\{\{? ?([\w.-]+) ?\}\}?|\$(\w+)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _IDENTIFIER = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*[.!?]*")
+_SETTING = re.compile(r"^[ \t-]*+[\w.-]++: ++\Z", re.MULTILINE)
 _PLACEHOLDER = re.compile(
     r"(.)\1*|[<\[{].*[>\]}]|\$\{.*\}|\$[A-Za-z_]+|%.*[%s]|(?:https?:/|~|\.{1,2})?/[\w./-]+|"
     r"(?:your|example|dummy|placeholder|redacted|change_?me|undefined|required)[a-z_ -]*",
@@ -77,7 +80,7 @@ def read_assignments(text: str) -> Iterator[tuple[str, Value]]:
         start, end = operator.span()
         if start < bare_until or _ANNOTATION.match(text, start):
             continue
-        if target := _TARGET.search(text, max(0, start - 96), start):
+        if target := _TARGET.search(text, max(0, start - LOOK_BACK), start):
             if operator[0] == ">":
                 value = _template(text, end, text.index("<", end), bound)
             else:
@@ -111,8 +114,7 @@ def _expression(text: str, place: int, bound: dict) -> tuple[Value, int]:
             bare_until = end
         if word and (known := bound.get(word) or bound.get(word.rpartition(".")[2])):
             parts.append(known)
-        # An unquoted word is prose or an unknown name, unless it is written as `NAME=word`.
-        elif not word or not _IDENTIFIER.fullmatch(word) or text[start - 1] == "=":
+        elif not word or _is_unquoted_literal(text, start, end):
             parts.append(_template(text, start, end, bound))
         if not (plus := _PLUS.match(text, operand.end())):
             break
@@ -120,6 +122,18 @@ def _expression(text: str, place: int, bound: dict) -> tuple[Value, int]:
     return _joined(parts), bare_until
 
 
+def _is_unquoted_literal(text: str, start: int, end: int) -> bool:
+    """Calls are not. A plain word is prose or an unknown name, unless it stands as in a setting."""
+    following = text[end : end + 1]
+    if following in ("(", "["):
+        return False
+    if not _IDENTIFIER.fullmatch(text, start, end):
+        return True
+    if text[start - 1] == "=":
+        return not following.strip()
+    return following in "\r\n" and bool(_SETTING.search(text, max(0, start - LOOK_BACK), start))
+
+
 def _template(text: str, start: int, end: int, bound: dict) -> Value:
     """A literal, with the values of the known names that it mentions put in."""
     parts = []
