@@ -20,13 +20,12 @@ from ordermart.llm.vectors import (
     SHARD_ROWS,
     as_matrix,
     best_per_query,
-    sample_rows,
     search_tiles,
     size_and_width,
     thin_copies,
     usable_vectors,
 )
-from ordermart.llm.workspace import Workspace
+from ordermart.llm.workspace import Workspace, sample_rows
 from ordermart.sources.storage import snapshot
 
 CELLS = 256

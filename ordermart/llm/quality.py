@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import per_batch, whole_text
-from ordermart.llm.workspace import Workspace
+from ordermart.llm.workspace import Workspace, sample_rows
 
 LEVEL = 5
 DICTIONARY_BYTES = 256 * 1024
@@ -51,18 +51,19 @@ def fit_classifier(
     text = whole_text("text").cast("binary")
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
     described = texts.selectExpr("doc_id", "digest", "length(text) AS size")
-    sample = (
+    labelled = (
         described.join(labels.select("doc_id", "quality").where("quality IN (0, 1)"), "doc_id")
         .where(f"size <= {max_bytes}")
         .groupBy("digest", "size")
         .agg(F.expr("avg(quality) >= 0.5 AS good"), F.expr("min(doc_id) AS doc_id"))
-        .orderBy("digest")
-        .limit(max_examples)
-        .withColumn("total", F.expr("sum(size) OVER (ORDER BY digest)"))
-        .where(f"total <= {max_bytes}")
     )
     with Workspace(docs.sparkSession, "quality") as work:
-        chosen = texts.join(F.broadcast(work.save("sample", sample)), ["doc_id", "digest"])
+        sample = (
+            sample_rows(work.save("labelled", labelled), "digest", max_examples)
+            .withColumn("total", F.expr("sum(size) OVER (ORDER BY digest)"))
+            .where(f"total <= {max_bytes}")
+        )
+        chosen = texts.join(F.broadcast(sample), ["doc_id", "digest"])
         examples = chosen.dropDuplicates(["digest"]).toArrow().sort_by("digest")
     return classifier_from(examples["text"].to_pylist(), examples["good"].to_pylist())
 

@@ -42,11 +42,6 @@ def size_and_width(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first())
 
 
-def sample_rows(rows: DataFrame, id_column: str, limit: int) -> DataFrame:
-    """At most `limit` rows, spread evenly and the same in every run."""
-    return rows.orderBy(F.xxhash64(id_column), id_column).limit(limit)
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of doubles, filled up with zeros to `width`."""
     values, offsets = flat_lists(vectors)

@@ -49,3 +49,12 @@ class Workspace:
 def broadcast_if_few(rows: DataFrame, n_values: int) -> DataFrame:
     """Mark rows that hold `n_values` numbers for broadcast if that is safe. More are shuffled."""
     return F.broadcast(rows) if n_values <= BROADCAST_VALUES else rows
+
+
+def sample_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most `limit` rows of a saved table, spread evenly over its distinct keys.
+
+    They are the same in every run. Thinning first keeps each task from sending `limit` rows.
+    """
+    turn = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(turn < 2 * limit).orderBy(turn, key).limit(limit)
