@@ -41,13 +41,6 @@ RULE_COUNTS = Table(
     "How many raw orders each quality rule kept and dropped, per batch",
     restatable=True,
 )
-REPAIRED_ORDERS = Table(
-    "audit",
-    "repaired_orders",
-    f"{FCT_ORDERS_EXTENDED.ddl}, order_batch bigint",
-    "The stored orders that were given a profile which arrived after them, per repair",
-    restatable=True,
-)
 
 BatchHook = Callable[[Table, int], object]
 
@@ -161,8 +154,7 @@ def append_extended_orders(
 
 def publish_aggregates(lake: Lakehouse) -> None:
     """Replace the monthly totals and the two semantic tables, unless the facts are unchanged."""
-    n_batches = [len(lake.batches(table)) for table in (FCT_ORDERS_EXTENDED, REPAIRED_ORDERS)]
-    version = "_".join(map(str, ["_facts", lake.generation, *n_batches]))
+    version = f"_facts_{lake.version(FCT_ORDERS_EXTENDED)}"
     marks = [lake.folder(t) / version for t in (MONTHLY_STATS, CUSTOMER_SUMMARY, REGIONAL_AOV)]
     if all(mark.exists() for mark in marks):
         return

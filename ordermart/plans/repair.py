@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_start
 from ordermart.plans.backfill import beside_regional, profiles_known_at
 from ordermart.plans.definitions import CUSTOMER_ATTRIBUTES, extend_orders
-from ordermart.plans.refresh import REPAIRED_ORDERS, publish_aggregates, refresh_facts
-from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, RAW_ORDERS, REGIONAL_AOV
+from ordermart.plans.refresh import publish_aggregates, refresh_facts
+from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, RAW_ORDERS, REGIONAL_AOV, Table
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.streaming.loads import LOAD_CUTOFFS, arrivals
 
+REPAIRED_ORDERS = Table(
+    "audit",
+    "repaired_orders",
+    f"{FCT_ORDERS_EXTENDED.ddl}, order_batch bigint",
+    "The stored orders that were given a profile which arrived after them, per repair",
+    restatable=True,
+)
+
 
 def refresh_and_repair(lake: Lakehouse, raw_orders: DataFrame, raw_profiles: DataFrame) -> None:
     """A refresh that also repairs. After a failure at any point, just call it again.

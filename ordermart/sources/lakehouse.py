@@ -158,7 +158,7 @@ class Lakehouse:
         """
         staged = self.progress(table) / name / batch_id
         batch, reader = self.batch_folder(table, batch_id), self.spark.read.schema(table.ddl)
-        done = self.progress(table) / name / f"done_{batch_id}"
+        done = self.progress(table) / "rewritten" / f"{name}_{batch_id}"
         if not done.exists():
             if fresh := not staged.is_complete():
                 staged.write(change(reader.parquet(str(batch))))
@@ -168,6 +168,11 @@ class Lakehouse:
             if fresh:
                 staged.discard()
 
+    def version(self, table: Table) -> str:
+        """A text that changes whenever a batch of the table is added or rewritten."""
+        rewrites = (self.progress(table) / "rewritten").names()
+        return f"{self.generation}_{len(self.batches(table))}_{len(rewrites)}"
+
     def merge_batch(
         self, table: Table, changes: DataFrame, combine: Combine, batch_id: int
     ) -> None:

@@ -14,7 +14,7 @@ from ordermart.plans import merges, publish, repair
 from ordermart.plans.backfill import Interrupted, interrupt_at, restatement
 from ordermart.plans.definitions import latest_profiles
 from ordermart.plans.mart import Mart
-from ordermart.plans.refresh import REPAIRED_ORDERS, RULE_COUNTS, refresh, refresh_from
+from ordermart.plans.refresh import RULE_COUNTS, refresh, refresh_from
 from ordermart.schemas import (
     DIM_CUSTOMERS,
     FCT_ORDERS,
@@ -288,7 +288,7 @@ def test_a_repair_that_dies_is_finished_and_leaves_matched_orders_alone(spark, l
         refresh_and_repair(lake, [("K9", "Ed", "", "tw", LOADED, LOADED)])
     refresh_and_repair(reopened(lake), [("K9", "Ed", "", "jp", LOADED, LOADED)])
     assert {*regions(lake)} ^ {*REGIONS} == {REGIONS[0], ("Taiwan", *REGIONS[0][1:])}
-    assert lake.read(REPAIRED_ORDERS).count() == 1
+    assert lake.read(repair.REPAIRED_ORDERS).count() == 1
     assert set(lake.batch_folder(FCT_ORDERS_EXTENDED, 0).names()) == matched
 
 
