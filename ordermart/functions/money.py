@@ -82,7 +82,7 @@ def _from_sums(high: str, low: str, large: str, finer: str, rest: str) -> _Money
 
 
 def _packed(*sums: str) -> Column:
-    return F.expr(f"CAST(struct({', '.join(sums)}) AS {SUBTOTAL})")
+    return F.expr(f"struct({', '.join(f'{sql} AS {part}' for sql, part in zip(sums, _PARTS))})")
 
 
 def _unpacked(subtotal: str) -> _Money:

@@ -58,10 +58,8 @@ def extend_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def monthly_totals(orders: DataFrame, keys: Sequence[str] = CUSTOMER_KEYS) -> DataFrame:
     """Per month and keys, the number of order ids and the exact sum of all amounts."""
-    return orders.groupBy(month_start("order_date").alias("order_month"), *keys).agg(
-        F.expr("count(order_id) AS total_order_count"),
-        money.total("amount").alias("total_order_amount"),
-    )
+    totals = order_subtotals(orders, month_start("order_date").alias("order_month"), *keys)
+    return totals.withColumn("total_order_amount", money.value_of("subtotal")).drop("subtotal")
 
 
 def order_subtotals(orders: DataFrame, *keys: Column | str) -> DataFrame:
@@ -92,10 +90,14 @@ def with_rounded_figures(subtotals: DataFrame) -> DataFrame:
 
 def weighted_rollup(totals: DataFrame, keys: Sequence[str], average: str) -> DataFrame:
     """Roll totals up to `keys`. The `average` is a ratio of sums, never a mean of averages."""
-    return totals.groupBy(*keys).agg(
-        F.expr("sum(total_order_count) AS total_order_count"),
-        money.rounded_total("total_order_amount").alias("total_order_amount"),
-        money.total_per("total_order_amount", "sum(total_order_count)").alias(average),
+    return (
+        totals.groupBy(*keys)
+        .agg(
+            F.expr("sum(total_order_count) AS total_order_count"),
+            money.subtotal("total_order_amount").alias("subtotal"),
+        )
+        .transform(with_rounded_figures)
+        .selectExpr(*keys, "total_order_count", "total_order_amount", f"aov AS {average}")
     )
 
 
