@@ -34,12 +34,7 @@ class Tokenizer:
 
         A special token that the text spells out gets its own id, and none is added.
         """
-
-        def encode_batch(texts: pa.Array) -> pa.Array:
-            lexicon = Lexicon(SparkFiles.get(self.lexicon_file))
-            return encode_texts(texts, self.pairs, lexicon)
-
-        return per_batch(encode_batch, "array<int>")(whole_text(column))
+        return per_batch(self._encode, "array<int>")(whole_text(column))
 
     def decode(self, column: str) -> Column:
         """The text of the ids, special tokens included; empty for a null or empty list.
@@ -49,9 +44,23 @@ class Tokenizer:
         tokens = self.pairs.tokens
         return per_batch(lambda ids: decode_ids(ids, tokens), "string")(F.col(column))
 
+    def round_trip(self, column: str) -> Column:
+        """The `ids` from `encode` and the `text` from `decode`, made by one Python process."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            decoded = decode_ids(ids, self.pairs.tokens)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        ddl = "struct<ids: array<int>, text: string>"
+        return per_batch(there_and_back, ddl)(whole_text(column))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, self.pairs, Lexicon(SparkFiles.get(self.lexicon_file)))
+
 
 def build_tokenizer(docs: DataFrame, vocabulary_path: str, max_words: int = 200_000) -> Tokenizer:
-    """Count the words of every `text`, and compile the `max_words` most frequent into a lexicon.
+    """Count the words of every `text`, and compile the most frequent, at most `max_words`.
 
     The vocabulary file need only be readable where this is called. The lexicon is written to the
     cluster's shared folder, from which every executor, also a later one, fetches its copy.
@@ -59,20 +68,23 @@ def build_tokenizer(docs: DataFrame, vocabulary_path: str, max_words: int = 200_
     spark = configure(docs.sparkSession)
     pairs = BytePairs.from_file(vocabulary_path)
     words = _frequent_words(docs, pairs, max_words)
+    entries = dict(zip(words.to_pylist(), pairs.merge_all(words).to_pylist()))
     file = scratch_folder(spark, "lexicon")
-    file.write_bytes(compile_lexicon({word: pairs.merge(word) for word in words}))
+    file.write_bytes(compile_lexicon(entries))
     spark.sparkContext.addFile(file.uri())
     return Tokenizer(pairs, file.path.rpartition("/")[2])
 
 
 def with_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `token_ids` of each `text` and their number, `n_tokens`.
+    """Add the `token_ids` of each `text`, their number, `n_tokens`, and their `decoded_text`.
 
     Every row is encoded whole and by itself, so repeated rows stay repeated and an empty table
     stays empty. Input columns named like the added ones are replaced.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    ids, text = F.col("token_ids.ids"), F.col("token_ids.text")
+    return docs.withColumn("token_ids", tokenizer.round_trip("text")).withColumns(
+        {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded_text": text}
+    )
 
 
 def encode_texts(texts: pa.Array, pairs: BytePairs, lexicon: Lexicon) -> pa.Array:

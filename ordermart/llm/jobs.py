@@ -50,12 +50,12 @@ def corpus_tokenizer(docs: DataFrame, tokenizer_dir: str | None = None) -> Token
     return build_tokenizer(docs, os.path.join(folder, VOCABULARY_FILE))
 
 
-def token_checksums(tokenizer: Tokenizer) -> dict[str, Column]:
-    """Checksums of `token_ids` and of the text that they decode to."""
-    return {
-        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-        "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256),
-    }
+def token_checksums() -> list[Column]:
+    """Checksums of `token_ids`, as decimals joined by commas, and of `decoded_text`."""
+    return [
+        F.expr("sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256"),
+        F.expr("sha2(decoded_text, 256) AS decoded_sha256"),
+    ]
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +99,8 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoding."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    tokenizer = corpus_tokenizer(docs, tokenizer_dir)
-    checksums = token_checksums(tokenizer)
-    encoded = with_tokens(docs, tokenizer).withColumns(checksums)
-    return encoded.select("doc_id", "n_tokens", *checksums)
+    encoded = with_tokens(docs, corpus_tokenizer(docs, tokenizer_dir))
+    return encoded.select("doc_id", "n_tokens", *token_checksums())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

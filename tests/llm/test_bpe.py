@@ -111,4 +111,5 @@ def test_odd_rows_and_an_empty_table(spark, filled):
     tokenizer = jobs.corpus_tokenizer(docs)
     found = with_tokens(docs, tokenizer).withColumn("text", tokenizer.decode("token_ids"))
     expected = [(text or "", ids, len(ids)) for text, ids in zip(texts, library_ids(texts))]
-    assert_rows(found, expected)
+    assert_rows(found, [(*row, row[0]) for row in expected])
+    assert_rows(docs.select(tokenizer.encode("text")), zip(library_ids(texts)))
