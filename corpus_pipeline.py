@@ -61,10 +61,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with checksums of them and of their decoding. A null text has none."""
     docs = _documents(spark, docs)
-    tokenizer = corpus_tokenizer(docs)
-    checksums = token_checksums(tokenizer)
-    encoded = with_tokens(docs, tokenizer).withColumns(checksums)
-    return encoded.select("doc_id", "n_tokens", *checksums, "lang", "source", "token_ids")
+    encoded = with_tokens(docs, corpus_tokenizer(docs))
+    return encoded.select("doc_id", "n_tokens", *token_checksums(), "lang", "source", "token_ids")
 
 
 STAGES = [
