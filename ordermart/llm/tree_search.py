@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from ordermart.llm.batches import flat_lists, per_batch
 from ordermart.llm.kmeans_tree import KMeansTree, fit_tree, rescaled, unit_rows
@@ -145,24 +146,28 @@ def _calibrate(layout: _Layout, probes: pa.Table, truth: pa.Table, recall: float
 def _search(
     index: DataFrame, layout: _Layout, queries: DataFrame, n_queries: int, visits: int, k: int
 ) -> DataFrame:
-    route_type = pa.list_(pa.struct({"shard": pa.int32(), "leaves": pa.list_(pa.int32())}))
+    route_ddl = "array<struct<first: int, last: int, leaves: array<int>>>"
+    route_type = to_arrow_type(DataType.fromDDL(route_ddl))
 
     def route(vector: pa.Array) -> list[tuple]:
-        by_shard, seen = defaultdict(list), 0
+        """The leaves to visit, under the range of shards that each lies in."""
+        by_shards, seen = defaultdict(list), 0
         for visit, leaf in enumerate(layout.filled_bins(vector)):
             if visit >= visits and seen > k:
                 break
             seen += layout.sizes[leaf]
-            for shard in layout.shards[leaf]:
-                by_shard[shard].append(leaf)
-        return list(by_shard.items())
+            by_shards[layout.shards[leaf]].append(leaf)
+        return [(shards[0], shards[-1], leaves) for shards, leaves in by_shards.items()]
 
     routes = per_batch(
         lambda batch: pa.array((route(batch.slice(i, 1)) for i in range(len(batch))), route_type),
-        "array<struct<shard: int, leaves: array<int>>>",
+        route_ddl,
+    )
+    routed = (
+        queries.withColumn("routes", routes("vector"))
+        .selectExpr("query_id", "vector", "inline(routes)")
+        .selectExpr("query_id", "vector", "leaves", "explode(sequence(first, last)) AS shard")
     )
-    routed = queries.withColumn("routes", routes("vector"))
-    routed = routed.select("query_id", "vector", F.inline("routes"))
     scan = partial(_scan_leaves, width=layout.tree.centres.shape[1], k=k)
     ddl = "query_id long, vec_id long, leaf int, score double"
     return best_per_query(search_tiles(index, routed, n_queries, scan, ddl), k)
