@@ -25,9 +25,9 @@ PUNCTUATION = ".,;:!?。、，；：！？"
 DAMPING = 0.5
 # Where a page marks its main part, the paths outside it count this much.
 OUTSIDE_MAIN = 0.1
-# Likewise where text stands by the page's title. It must score this share of the best path's.
-AWAY_FROM_TITLE = 0.1
+# A path by the title is its text from this share of the best score on. Far paths then count less.
 TEXT_BY_TITLE = 0.15
+AWAY_FROM_TITLE = 0.1
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:

@@ -130,7 +130,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 1, 2, 3, 1, and so on."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(spread(docs), cycling_weights(docs), max_epochs=3).usage()
+    return mix_sources(docs, cycling_weights(docs), max_epochs=3).usage()
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
