@@ -54,7 +54,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document comes up to three times, and is cut where the mix takes only some of its blocks. A
     null source comes last, repeated rows each count, and rows without words are never taken.
     """
-    docs = _documents(spark, docs)
+    docs = docs.select(*DOCUMENT_COLUMNS)
     return _recounted(mix_sources(docs, cycling_weights(docs), max_epochs=3).taken_documents(docs))
 
 
