@@ -67,8 +67,11 @@ def remove_repeats(
         copies = work.save("copies", _later_copies(texts, work))
         originals = texts.join(broadcast_if_few(copies, 6 * copies.count()), "key", "anti")
         blocks = work.save("blocks", _lay_out(originals, min_bytes, block_bytes))
-        ranks = _rank_suffixes(_possible_repeats(blocks, min_bytes, work), min_bytes, work)
-        removals = snapshot(_per_document(_spans(blocks, ranks, min_bytes).unionByName(copies)))
+        strips = work.save("strips", blocks.select("block", "strips"))
+        stretches = _possible_repeats(blocks, min_bytes, work)
+        work.release("blocks", "anchors")
+        ranks = _rank_suffixes(stretches, min_bytes, work)
+        removals = snapshot(_per_document(_spans(strips, ranks, min_bytes).unionByName(copies)))
 
     n_values = removals.selectExpr("nvl(sum(5 + 2 * size(spans)), 0)").first()[0]
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
