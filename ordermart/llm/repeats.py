@@ -32,6 +32,7 @@ from ordermart.llm.rank_exchange import (
     send_pairs,
 )
 from ordermart.llm.workspace import Workspace, broadcast_if_few
+from ordermart.operators.joins import enrich_left
 from ordermart.sources.storage import snapshot
 
 # A block's number is its task's number followed by this many bits.
@@ -86,7 +87,8 @@ def _later_copies(texts: DataFrame, work: Workspace) -> DataFrame:
     """A span over the whole of each text that an earlier document has too."""
     sizes = work.save("sizes", texts.selectExpr("key.*", "bigint(length(data)) AS end"))
     copied = sizes.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    later = sizes.join(copied.where("n > 1"), "digest").where("doc_id > first")
+    copied = work.save("copied", copied.where("n > 1"))
+    later = enrich_left(sizes, copied, "digest", spread_by="doc_id").where("doc_id > first")
     return later.selectExpr("struct(doc_id, digest) AS key", "0L AS start", "end").distinct()
 
 
