@@ -6,10 +6,15 @@ shuffled in packets of compressed differences, at a fraction of the size of one
 
 Each block first settles its own equal pairs and sends only one of them. However often a passage
 repeats, a bucket therefore gets it at most once per block.
+
+With very many buckets, a packet from every block to every bucket would hold next to nothing. Pairs
+then travel in several hops, each of which settles some leading digits of their address.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,63 +24,78 @@ from pyspark.sql import DataFrame
 from ordermart.llm.batches import mix
 
 BLOCK_BITS = 22
-PAIRS_PER_BUCKET = 1_500_000
 # A `local` packet links positions to the first equal one of their own block.
-PACKETS_DDL = "bucket long, block long, local boolean, size long, packet binary"
+PACKETS_DDL = "address long, block long, local boolean, size long, packet binary"
 _PACKETS = pa.schema(
-    {"bucket": "int64", "block": "int64", "local": "bool", "size": "int64", "packet": "binary"}
+    {"address": "int64", "block": "int64", "local": "bool", "size": "int64", "packet": "binary"}
 )
 # Pairs that differ only in these low bits share a bucket, which keeps runs of them together.
 _RUN_BITS = 8
 
 
-def buckets_for(n_pairs: int) -> int:
-    return max(1, math.ceil(n_pairs / PAIRS_PER_BUCKET))
-
-
-def send_pairs(
-    positions: np.ndarray, left: np.ndarray, right: np.ndarray, buckets: int, ranked: bool
-) -> pa.Table:
-    """Packets for the ascending positions of one block. `ranked` pairs hold positions, not text."""
-    if not len(positions):
-        return _PACKETS.empty_table()
-    block = int(positions[0] >> BLOCK_BITS)
-    first = first_equal(left, right)
-    leads = first == np.arange(len(first))
-    later, own_first = positions[~leads], positions[first[~leads]]
-    rows = [(block % buckets, block, True, len(later), _pack(later, later - own_first))]
-
-    sent = np.flatnonzero(leads)
-    spread = _hash(left[sent] >> _RUN_BITS, right[sent] >> _RUN_BITS) >> np.uint64(24)
-    routed = np.sort((spread.view(np.int64) % buckets) << BLOCK_BITS | sent)
-    sent = routed & ((1 << BLOCK_BITS) - 1)
-    positions, origin = positions[sent], positions[sent] * ranked
-    left, right = left[sent] - origin, right[sent] - origin
-    for bucket, part in _runs(routed >> BLOCK_BITS):
-        packet = _pack(positions[part], left[part], right[part])
-        rows.append((bucket, block, False, part.stop - part.start, packet))
-    return _as_table(rows)
-
-
-def rerank(packets: DataFrame, ranked: bool) -> DataFrame:
-    """Sort each bucket's pairs, and answer the blocks. A pair that is unique gets no answer."""
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        local = bucket["local"].to_numpy()
-        asked = bucket.filter(~local).sort_by("block")["packet"].to_pylist()
-        positions, left, right = _unpack(asked, 3)
-        first = first_equal(left + positions * ranked, right + positions * ranked)
+@dataclass(frozen=True)
+class Exchange:
+    """How one step's pairs travel. `ranked` pairs hold positions; the others hold text.
+
+    Each hop settles an address down to a multiple of its stride.
+    """
+
+    buckets: int
+    strides: tuple[int, ...]
+    ranked: bool
+
+    @classmethod
+    def sized_for(cls, n_pairs: int, block_bytes: int, ranked: bool) -> "Exchange":
+        """Buckets that take about as much memory as blocks, and packets of some hundred pairs."""
+        buckets, fan_out = max(1, 3 * n_pairs // block_bytes), 2 * math.isqrt(block_bytes)
+        strides = [1]
+        while strides[0] * fan_out < buckets:
+            strides.insert(0, strides[0] * fan_out)
+        return cls(math.ceil(buckets / strides[0]) * strides[0], tuple(strides), ranked)
+
+    def send(self, positions: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        """The packets for the ascending positions of one block and their pairs."""
+        if not len(positions):
+            return _PACKETS.empty_table()
+        first, here = first_equal(left, right), self._home(positions[:1])[0]
+        leads = first == np.arange(len(first))
+        later, own_first = positions[~leads], positions[first[~leads]]
+        kept = _dispatch([later, later - own_first], np.full(len(later), here), local=True)
+        origin = positions[leads] * self.ranked
+        columns = [positions[leads], left[leads] - origin, right[leads] - origin]
+        return pa.concat_tables([kept, self._outward(columns, here, self.strides[0])])
+
+    def rerank(self, packets: DataFrame) -> DataFrame:
+        """Sort each bucket's pairs, and answer the blocks. A pair that is unique gets no answer."""
+        for stride in self.strides[1:]:
+            packets = _hop(packets, 3, partial(self._outward, stride=stride))
+        packets = _hop(packets, 3, self._answer)
+        for stride in self.strides[1:]:
+            packets = _hop(packets, 2, partial(self._homeward, stride=stride))
+        return packets
+
+    def _outward(self, columns: list[np.ndarray], here: int, stride: int) -> pa.Table:
+        runs = ((half + columns[0] * self.ranked) >> _RUN_BITS for half in columns[1:])
+        return _dispatch(columns, self._bucket(*runs) // stride * stride + here % stride)
+
+    def _answer(self, columns: np.ndarray, here: int) -> pa.Table:
+        positions, left, right = columns[:, np.argsort(columns[0], kind="stable")]
+        first = first_equal(left + positions * self.ranked, right + positions * self.ranked)
         shared = first != np.arange(len(first))
         shared[first[shared]] = True
         positions, ranks = positions[shared], positions[first[shared]]
-        behind = positions - ranks
-        rows = [
-            (0, block, False, part.stop - part.start, _pack(positions[part], behind[part]))
-            for block, part in _runs(positions >> BLOCK_BITS)
-        ]
-        return pa.concat_tables([_as_table(rows), bucket.filter(local).cast(_PACKETS)])
+        return self._homeward([positions, positions - ranks], here, self.strides[0])
 
-    return packets.groupBy("bucket").applyInArrow(answer, PACKETS_DDL)
+    def _homeward(self, columns: list[np.ndarray], here: int, stride: int) -> pa.Table:
+        if stride == 1:
+            return _dispatch(columns, columns[0] >> BLOCK_BITS)
+        return _dispatch(columns, self._home(columns[0]) // stride * stride + here % stride)
+
+    def _home(self, positions: np.ndarray) -> np.ndarray:
+        return self._bucket(positions >> BLOCK_BITS, 0 * positions)
+
+    def _bucket(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (_hash(left, right) >> np.uint64(24)).view(np.int64) % self.buckets
 
 
 def read_ranks(block: int, answers: pa.Table) -> np.ndarray:
@@ -114,13 +134,29 @@ def _hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(mix(np.uint64(1), left.view(np.uint64)), right.view(np.uint64))
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    starts = np.flatnonzero(np.diff(values, prepend=-1)).tolist()
-    return ((int(values[a]), slice(a, b)) for a, b in zip(starts, [*starts[1:], len(values)]))
+def _hop(packets: DataFrame, n_columns: int, handle: Callable[..., pa.Table]) -> DataFrame:
+    """Shuffle the packets to their address, and `handle` the rows of all but local ones."""
+
+    def receive(arrived: pa.Table) -> pa.Table:
+        local = arrived["local"].to_numpy()
+        columns = _unpack(arrived.filter(~local).sort_by("block")["packet"].to_pylist(), n_columns)
+        onward = handle(columns, arrived["address"][0].as_py())
+        return pa.concat_tables([onward, arrived.filter(local).cast(_PACKETS)])
+
+    return packets.groupBy("address").applyInArrow(receive, PACKETS_DDL)
 
 
-def _as_table(rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_PACKETS.names, row)) for row in rows], _PACKETS)
+def _dispatch(columns: list[np.ndarray], addresses: np.ndarray, local: bool = False) -> pa.Table:
+    """A packet for each address, with the rows that go there. The first column is the position."""
+    index_bits = len(addresses).bit_length()
+    keys = np.sort(addresses << index_bits | np.arange(len(addresses)))
+    addresses, order = keys >> index_bits, keys & ((1 << index_bits) - 1)
+    positions, *others = (column[order] for column in columns)
+    bounds = np.flatnonzero(np.diff(addresses, prepend=-1, append=-1))
+    starts, ends = bounds[:-1], bounds[1:]
+    packets = [_pack(positions[a:b], *(own[a:b] for own in others)) for a, b in zip(starts, ends)]
+    facts = addresses[starts], positions[starts] >> BLOCK_BITS, [local] * len(starts), ends - starts
+    return pa.table([*facts, packets], schema=_PACKETS)
 
 
 def _pack(positions: np.ndarray, *columns: np.ndarray) -> bytes:

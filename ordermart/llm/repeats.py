@@ -23,14 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import GOLDEN, mix, offsets_of, ranges
-from ordermart.llm.rank_exchange import (
-    BLOCK_BITS,
-    PACKETS_DDL,
-    buckets_for,
-    read_ranks,
-    rerank,
-    send_pairs,
-)
+from ordermart.llm.rank_exchange import BLOCK_BITS, PACKETS_DDL, Exchange, read_ranks
 from ordermart.llm.workspace import Workspace, broadcast_if_few
 from ordermart.operators.joins import enrich_left
 from ordermart.sources.storage import snapshot
@@ -69,9 +62,9 @@ def remove_repeats(
         originals = texts.join(broadcast_if_few(copies, 6 * copies.count()), "key", "anti")
         blocks = work.save("blocks", _lay_out(originals, min_bytes, block_bytes))
         strips = work.save("strips", blocks.select("block", "strips"))
-        stretches = _possible_repeats(blocks, min_bytes, work)
+        stretches = _possible_repeats(blocks, min_bytes, block_bytes, work)
         work.release("blocks", "anchors")
-        ranks = _rank_suffixes(stretches, min_bytes, work)
+        ranks = _rank_suffixes(stretches, min_bytes, block_bytes, work)
         removals = snapshot(_per_document(_spans(strips, ranks, min_bytes).unionByName(copies)))
 
     n_values = removals.selectExpr("nvl(sum(5 + 2 * size(spans)), 0)").first()[0]
@@ -127,10 +120,13 @@ def _lay_out(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     return in_order.mapInArrow(number_blocks, ddl)
 
 
-def _possible_repeats(blocks: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
+def _possible_repeats(
+    blocks: DataFrame, min_bytes: int, block_bytes: int, work: Workspace
+) -> DataFrame:
     """Each block, reduced to the stretches (`starts`, `sizes`) in which a repeat could lie."""
     anchor_bytes = (min_bytes + 8) // 2
-    buckets = buckets_for(_total_size(blocks) * 2 // (anchor_bytes - 7))
+    n_anchors = _total_size(blocks) * 2 // (anchor_bytes - 7)
+    exchange = Exchange.sized_for(n_anchors, block_bytes, ranked=False)
 
     def send_anchors(row: dict) -> pa.Table:
         words = _words(zstandard.decompress(row["data"]))
@@ -139,7 +135,7 @@ def _possible_repeats(blocks: DataFrame, min_bytes: int, work: Workspace) -> Dat
         for offset in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
             digest = mix(digest, words[anchors + offset])
         positions = anchors + (row["block"] << BLOCK_BITS)
-        return send_pairs(positions, digest.view(np.int64), 0 * anchors, buckets, ranked=False)
+        return exchange.send(positions, digest.view(np.int64), 0 * anchors)
 
     def cut_down(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         data = zstandard.decompress(block["data"][0].as_py())
@@ -157,50 +153,54 @@ def _possible_repeats(blocks: DataFrame, min_bytes: int, work: Workspace) -> Dat
         return pa.table([block["block"], *columns], ["block", "starts", "sizes", "size", "data"])
 
     sent = _each_row(blocks.select("block", "data"), send_anchors)
-    answers = work.save("anchors", rerank(sent, ranked=False))
+    answers = work.save("anchors", exchange.rerank(sent))
     by_block = blocks.selectExpr("block", "strips.size AS sizes", "data").groupBy("block")
     ddl = "block long, starts array<long>, sizes array<long>, size long, data binary"
     answered = by_block.cogroup(answers.groupBy("block"))
     return work.save("stretches", answered.applyInArrow(cut_down, ddl))
 
 
-def _rank_suffixes(stretches: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
+def _rank_suffixes(
+    stretches: DataFrame, min_bytes: int, block_bytes: int, work: Workspace
+) -> DataFrame:
     """Packets of the suffixes that share their first `min_bytes` with another, and their ranks."""
     length = math.ceil(min_bytes / 2 ** math.ceil(math.log2(min_bytes / 8)))
-    pair_bytes = partial(_pair_bytes, width=length, buckets=buckets_for(_total_size(stretches)))
+    exchange = Exchange.sized_for(_total_size(stretches), block_bytes, ranked=False)
+    pairs = _each_row(stretches, partial(_pair_bytes, width=length, exchange=exchange))
     length *= 2
-    ranks = work.save(f"ranks_{length}", rerank(_each_row(stretches, pair_bytes), ranked=False))
+    ranks = work.save(f"ranks_{length}", exchange.rerank(pairs))
     while length < min_bytes and (n_left := _total_size(ranks)):
         offset = min(length, min_bytes - length)
-        pairs = _pair_ranks(ranks, offset, buckets_for(n_left))
-        ranks = work.save(f"ranks_{length + offset}", rerank(pairs, ranked=True))
+        exchange = Exchange.sized_for(n_left, block_bytes, ranked=True)
+        pairs = _pair_ranks(ranks, offset, exchange)
+        ranks = work.save(f"ranks_{length + offset}", exchange.rerank(pairs))
         work.release(f"ranks_{length}")
         length += offset
     return ranks
 
 
-def _pair_bytes(row: dict, width: int, buckets: int) -> pa.Table:
+def _pair_bytes(row: dict, width: int, exchange: Exchange) -> pa.Table:
     """Pair the `width` bytes at each place of a block's stretches with the `width` after them."""
     starts, sizes = np.array(row["starts"], np.int64), np.array(row["sizes"], np.int64)
     ranks = (_words(zstandard.decompress(row["data"])) << np.uint64(64 - 8 * width)).view(np.int64)
     places = ranges(offsets_of(sizes)[:-1], sizes - 2 * width + 1)
     positions = ranges(starts + (row["block"] << BLOCK_BITS), sizes - 2 * width + 1)
-    return send_pairs(positions, ranks[places], ranks[places + width], buckets, ranked=False)
+    return exchange.send(positions, ranks[places], ranks[places + width])
 
 
-def _pair_ranks(ranks: DataFrame, offset: int, buckets: int) -> DataFrame:
+def _pair_ranks(ranks: DataFrame, offset: int, exchange: Exchange) -> DataFrame:
     def pair(answers: pa.Table) -> pa.Table:
         block = answers["block"][0].as_py()
         rank = read_ranks(block, answers)
         shared = rank >= 0
         places = np.flatnonzero(shared[:-offset] & shared[offset:])
         positions = places + (block << BLOCK_BITS)
-        return send_pairs(positions, rank[places], rank[places + offset], buckets, ranked=True)
+        return exchange.send(positions, rank[places], rank[places + offset])
 
     return ranks.groupBy("block").applyInArrow(pair, PACKETS_DDL)
 
 
-def _spans(blocks: DataFrame, ranks: DataFrame, min_bytes: int) -> DataFrame:
+def _spans(strips: DataFrame, ranks: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of bytes covered by the suffixes that are not the first of their rank."""
 
     def locate(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -215,7 +215,7 @@ def _spans(blocks: DataFrame, ranks: DataFrame, min_bytes: int) -> DataFrame:
         keys = keys.take(strip).cast(_KEY_TYPE)
         return pa.table({"key": keys, "start": starts + shift, "end": ends + shift})
 
-    by_block = blocks.select("block", "strips").groupBy("block").cogroup(ranks.groupBy("block"))
+    by_block = strips.groupBy("block").cogroup(ranks.groupBy("block"))
     return by_block.applyInArrow(locate, f"key {_KEY}, start long, end long")
 
 
