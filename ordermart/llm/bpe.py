@@ -13,14 +13,13 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import as_lists, flat_bytes, offsets_of, per_batch, whole_text
-from ordermart.llm.byte_pairs import BytePairs
+from ordermart.llm.batches import as_lists, flat_bytes, offsets_of, per_batch, per_value, whole_text
+from ordermart.llm.byte_pairs import SHORT_WORD, BytePairs
 from ordermart.llm.lexicon import Lexicon, compile_lexicon
+from ordermart.llm.workspace import Workspace
 from ordermart.session import configure
 from ordermart.sources.storage import scratch_folder
 
-LONGEST_LEXICON_WORD = 48
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -67,10 +66,16 @@ def build_tokenizer(docs: DataFrame, vocabulary_path: str, max_words: int = 200_
     """
     spark = configure(docs.sparkSession)
     pairs = BytePairs.from_file(vocabulary_path)
-    words = _frequent_words(docs, pairs, max_words)
-    entries = dict(zip(words.to_pylist(), pairs.merge_all(words).to_pylist()))
     file = scratch_folder(spark, "lexicon")
-    file.write_bytes(compile_lexicon(entries))
+
+    def compile_words(words: list[bytes]) -> bytes:
+        ids = pairs.merge_all(pa.array(words, pa.binary()))
+        return compile_lexicon(dict(zip(words, ids.to_pylist())))
+
+    with Workspace(spark, "word_counts") as work:
+        words = _frequent_words(docs, pairs, max_words, work)
+        listed = words.agg(F.expr("collect_list(word) AS words"))
+        file.write_bytes(listed.select(per_value(compile_words, "binary")("words")).first()[0])
     spark.sparkContext.addFile(file.uri())
     return Tokenizer(pairs, file.path.rpartition("/")[2])
 
@@ -91,8 +96,7 @@ def encode_texts(texts: pa.Array, pairs: BytePairs, lexicon: Lexicon) -> pa.Arra
     words, text_offsets = pairs.split(texts)
     words = words.dictionary_encode()
     known, looked_up = lexicon.look_up(words.dictionary)
-    unseen = words.dictionary.filter(~known).to_pylist()
-    merged = pa.array(map(pairs.merge, unseen), looked_up.type)
+    merged = pairs.merge_all(words.dictionary.filter(~known))
     entry = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
     per_word = pa.concat_arrays([looked_up, merged]).take(entry).take(words.indices)
     return as_lists(per_word.values, per_word.offsets.to_numpy()[text_offsets])
@@ -107,7 +111,7 @@ def decode_ids(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _frequent_words(docs: DataFrame, pairs: BytePairs, limit: int) -> list[bytes]:
+def _frequent_words(docs: DataFrame, pairs: BytePairs, limit: int, work: Workspace) -> DataFrame:
     def count_per_batch(batches):
         for batch in batches:
             words, uses = pc.value_counts(pairs.split(batch["text"])[0]).flatten()
@@ -116,9 +120,13 @@ def _frequent_words(docs: DataFrame, pairs: BytePairs, limit: int) -> list[bytes
     texts = docs.select(whole_text("text").alias("text"))
     counts = (
         texts.mapInArrow(count_per_batch, "word binary, uses long")
-        .where(f"length(word) <= {LONGEST_LEXICON_WORD}")
+        .where(f"length(word) <= {SHORT_WORD}")
         .groupBy("word")
         .agg(F.expr("sum(uses) AS uses"))
     )
-    frequent = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(limit)
-    return frequent.toArrow()["word"].to_pylist()
+    counts = work.save("counts", counts.where("uses > 1"))
+    # There are far fewer distinct counts than words, so only those are put in order.
+    so_far = F.expr("sum(count) OVER (ORDER BY uses DESC)")
+    tally = counts.groupBy("uses").count().withColumn("so_far", so_far)
+    too_rare = tally.selectExpr(f"nvl(max(IF(so_far > {limit}, uses, 0)), 0)").first()[0]
+    return counts.where(f"uses > {too_rare}")

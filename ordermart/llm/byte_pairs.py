@@ -4,19 +4,25 @@ import heapq
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ordermart.llm.batches import flat_bytes
+from ordermart.llm.batches import as_lists, flat_bytes, offsets_of
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # After an apostrophe, these endings are words of their own.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # A vocabulary file writes these bytes as themselves, and the others as U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Merging one pair per step takes quadratic time, so longer words go through a queue instead.
+SHORT_WORD = 48
+_NO_RULE = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -84,6 +90,47 @@ class BytePairs:
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
         return words, np.searchsorted(starts, offsets)
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What `merge` gives for each word. The short ones take their steps together."""
+        words = words.cast(pa.large_binary())
+        special = pc.is_in(words, pa.array(self.specials, words.type))
+        alone = np.asarray(pc.or_(pc.greater(pc.binary_length(words), SHORT_WORD), special))
+        data, offsets = flat_bytes(words.filter(~alone))
+        ids = np.array(self.byte_ids)[data]
+        owners = np.repeat(np.flatnonzero(~alone), np.diff(offsets))
+        singly = pa.array(map(self.merge, words.filter(alone).to_pylist()), pa.list_(pa.int32()))
+        done = [(np.flatnonzero(alone)[singly.value_parent_indices()], singly.values)]
+
+        rules = self._rules_at(ids, owners, np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            best = np.minimum.reduceat(rules >> 32 << 32 | np.arange(len(ids)), starts)
+            going_on = best < _NO_RULE
+            stays = np.repeat(going_on, np.diff(starts, append=len(ids)))
+            done.append((owners[~stays], ids[~stays]))
+            left = best[going_on] & 0xFFFFFFFF
+            ids[left], rules[left], stays[left + 1] = rules[left] & 0xFFFFFFFF, -1, False
+            ids, owners, rules = ids[stays], owners[stays], rules[stays]
+            left = np.flatnonzero(rules < 0)
+            changed = np.concatenate([np.maximum(left - 1, 0), left])
+            rules[changed] = self._rules_at(ids, owners, changed)
+
+        owners, ids = map(np.concatenate, zip(*done))
+        in_order = ids[np.argsort(owners, kind="stable")].astype(np.int32)
+        return as_lists(in_order, offsets_of(np.bincount(owners, minlength=len(words))))
+
+    @cached_property
+    def _merge_table(self) -> tuple[pd.Index, np.ndarray]:
+        pairs, rules = np.array([*self.merges.items()], np.int64).reshape(-1, 2, 2).swapaxes(0, 1)
+        return pd.Index(pairs @ [1 << 32, 1]), np.append(rules @ [1 << 32, 1], _NO_RULE)
+
+    def _rules_at(self, ids: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rank and result, as one number, of merging each place with the next of its word."""
+        pairs, rules = self._merge_table
+        after = np.minimum(places + 1, len(ids) - 1)
+        found = rules[pairs.get_indexer(ids[places] << 32 | ids[after])]
+        return np.where((after > places) & (owners[after] == owners[places]), found, _NO_RULE)
+
     def merge(self, word: bytes) -> list[int]:
         """The word's ids: its bytes, merged pair by pair, lowest rank and then leftmost first."""
         if word in self.specials:
