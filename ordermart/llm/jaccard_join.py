@@ -22,6 +22,7 @@ from ordermart.llm.shingles import distinct_sets, first_regions, linkable_sets,
 from ordermart.llm.voronoi import PIVOTS, LinkRule, Sets, join_region, link_table, split
 from ordermart.llm.workspace import Workspace, broadcast_if_few
 from ordermart.operators.graphs import connected_components
+from ordermart.operators.joins import enrich_left
 from ordermart.operators.selection import first_n_per_group
 from ordermart.sources.storage import snapshot
 
@@ -35,8 +36,8 @@ class SimilarDocuments:
     """The result of a join.
 
     `documents` has a row for each input row: `doc_id`, `n_shingles`, `representative_id`, the
-    smallest id with the same set, and `component_id`, the smallest id that links lead to.
-    `links` has rows `doc_id`, `other_id` and `similarity` between representatives.
+    smallest id with the same set, `component_id`, the smallest id that links lead to, and the
+    `row_key`. `links` has rows `doc_id`, `other_id` and `similarity` between representatives.
     """
 
     documents: DataFrame
@@ -58,8 +59,9 @@ def jaccard_join(
     not its square, and `links` only connects it. A task holds about twice `task_shingles`.
 
     A null or blank text has no shingles and links with nothing. A similarity equal to the threshold
-    links. Each repeated row gets its result. Rows without an id take no part and get no result.
-    Other columns are ignored, and an empty table gives no rows.
+    links. Each repeated row gets its result, and links are between ids, so an id with several
+    texts has the links of all that it represents. Rows without an id take no part and get no
+    result. Other columns are ignored, and an empty table gives no rows.
     """
     rule = LinkRule(Fraction(similarity).limit_denominator(10_000), all_links)
     if not 0 < rule.similarity <= 1 or shingle_words < 1:
@@ -67,15 +69,13 @@ def jaccard_join(
     docs = docs.where("doc_id IS NOT NULL")
     with Workspace(docs.sparkSession, "jaccard_join") as work:
         profiles = work.save("profiles", profile(docs, shingle_words, rule.similarity))
-        rows = work.save("rows", distinct_sets(profiles))
+        rows = work.save("rows", distinct_sets(profiles, work))
         sets = linkable_sets(docs, profiles, rows, shingle_words, rule.similarity, work)
         work.release("profiles")
-        members = work.save("regions", first_regions(sets, rule.similarity))
-        links = work.save("links", _join_regions(members, sets, rule, task_shingles, work))
-        ids = rows.where("row_no = set_no").selectExpr("set_no", "row_key.doc_id")
-        return SimilarDocuments(
-            snapshot(_with_components(rows, ids, links)), snapshot(_between_documents(links, ids))
-        )
+        members = work.save("regions", first_regions(sets, rule.similarity, work))
+        found = _join_regions(members, sets, rule, task_shingles, work)
+        links = snapshot(_between_documents(found, rows))
+        return SimilarDocuments(snapshot(_with_components(rows, links, work)), links)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -116,8 +116,7 @@ def _join_regions(
         rows = work.save(f"cells_{level}", _split(placed.where("splits"), sets, rule, capacity))
         links.append(rows.where("region IS NULL").select("a", "b", "similarity"))
         members = rows.where("region IS NOT NULL").drop("a", "b", "similarity")
-    found = reduce(DataFrame.union, links)
-    return found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
+    return reduce(DataFrame.union, links)
 
 
 def _loads(members: DataFrame, capacity: int) -> DataFrame:
@@ -201,20 +200,20 @@ def _finish(members: DataFrame, sets: DataFrame, rule: LinkRule, capacity: int)
     return tiled.applyInArrow(join_tile, _LINKS_DDL)
 
 
-def _with_components(rows: DataFrame, ids: DataFrame, links: DataFrame) -> DataFrame:
-    linked = connected_components(links).withColumnRenamed("node", "set_no")
-    least = linked.join(ids, "set_no").groupBy("component").agg(F.expr("min(doc_id) AS least"))
-    return rows.join(linked.join(least, "component"), "set_no", "left").selectExpr(
+def _between_documents(links: DataFrame, rows: DataFrame) -> DataFrame:
+    ids = rows.where("row_no = set_no").select("set_no", "representative_id")
+    named = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "two"), "b")
+    ends = "least(one, two) AS doc_id", "greatest(one, two) AS other_id"
+    return named.selectExpr(*ends, "similarity").distinct()
+
+
+def _with_components(rows: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    linked = connected_components(links.selectExpr("doc_id AS a", "other_id AS b"))
+    linked = work.save("components", linked.withColumnRenamed("node", "representative_id"))
+    return enrich_left(rows, linked, "representative_id", spread_by="row_no").selectExpr(
         "row_key.doc_id",
         "size AS n_shingles",
-        "nvl(least, representative_id) AS component_id",
+        "nvl(component, representative_id) AS component_id",
         "representative_id",
         "row_key",
     )
-
-
-def _between_documents(links: DataFrame, ids: DataFrame) -> DataFrame:
-    named = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "two"), "b")
-    return named.selectExpr(
-        "least(one, two) AS doc_id", "greatest(one, two) AS other_id", "similarity"
-    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.batches import mix, per_value
 from ordermart.llm.workspace import Workspace, broadcast_if_few
+from ordermart.operators.joins import enrich_left
 
 # The first look at a set covers the share that it may keep to itself, and this much more.
 LOOK_BEYOND = 0.1
@@ -50,12 +51,13 @@ def profile(docs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     )
 
 
-def distinct_sets(profiles: DataFrame) -> DataFrame:
+def distinct_sets(profiles: DataFrame, work: Workspace) -> DataFrame:
     """Each row with the `set_no` and `representative_id` of the first row that has its set."""
     rows = profiles.drop("lowest")
     groups = rows.where("size > 0").groupBy("digest")
     copied = groups.agg(F.expr("min(struct(row_key, row_no)) AS first"), F.expr("count(*) AS n"))
-    return rows.join(copied.where("n > 1"), "digest", "left").selectExpr(
+    copied = work.save("copied", copied.where("n > 1"))
+    return enrich_left(rows, copied, "digest", spread_by="row_no").selectExpr(
         "row_no",
         "row_key",
         "size",
@@ -94,7 +96,7 @@ def linkable_sets(
     return work.save("sets", sets.select("set_no", "size", "shingles"))
 
 
-def first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def first_regions(sets: DataFrame, similarity: Fraction, work: Workspace) -> DataFrame:
     """Rows `region`, `set_no` and `size`, such that any two linked sets share a region.
 
     With all shingles ordered by rarity, linked sets share one of their first few. Each set enters
@@ -104,10 +106,12 @@ def first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
     shared = held.groupBy("shingle").agg(
         F.expr("count(*) AS holders"), F.expr("min(set_no) AS region")
     )
+    # Once saved, this side is shuffled anew, which lets Spark split the join's common shingles.
+    shared = work.save("shared", shared.where("holders > 1"))
     # Shingles with one holder are the rarest, so it is enough to count the rest from the far end.
     from_here_on = "sum(count) OVER (PARTITION BY set_no ORDER BY holders DESC, region DESC)"
     return (
-        held.join(shared.where("holders > 1"), "shingle")
+        held.join(shared, "shingle")
         .groupBy("set_no", "holders", "region")
         .count()
         .join(sets.select("set_no", "size"), "set_no")

@@ -99,8 +99,9 @@ def odd_documents(spark):
     return table.selectExpr("*", "1 AS row_key", "2 AS size")
 
 
-def test_odd_rows(spark):
-    found = jaccard_join(odd_documents(spark)).documents
+def test_odd_rows_without_any_broadcast(no_broadcast, monkeypatch):
+    monkeypatch.setattr("ordermart.llm.workspace.BROADCAST_VALUES", -1)
+    found = jaccard_join(odd_documents(no_broadcast)).documents
     expected = {i: i for i in range(1, 14)} | {5: 4, 9: 8, 12: 11}
     assert_rows(found.select("doc_id", "component_id"), [*expected.items(), (4, 4), (5, 4)])
     sizes = dict(rows_of(found.select("doc_id", "n_shingles")))
