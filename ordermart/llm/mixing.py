@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A running total over a source is split into parts of at most about this many documents.
 DOCUMENTS_PER_PART = 1_000_000
 LEAST_PARTS = 256
+DRAWS_PER_TASK = 500_000
 SHUFFLE_STEPS = 48
 # Draws find their source through this many equal ranges of lottery tickets.
 TICKET_RANGES = 4096
@@ -118,7 +119,9 @@ def mix_sources(
         documents = snapshot(_lay_out(sized, sources, n_documents, seed))
 
     counts = _draw_counts(sources, n_draws, shard_blocks, seed)
-    drawn = _draw_blocks(counts, block_words, seed)
+    # The counts are few rows that stand for much work, so Spark must not size these tasks itself.
+    tasks = max(n_draws // DRAWS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    drawn = _draw_blocks(counts.repartition(tasks, "shard"), block_words, seed)
     return Mix(documents, _join_blocks(documents, drawn, block_words))
 
 
