@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class Exchange:
     @classmethod
     def sized_for(cls, n_pairs: int, block_bytes: int, ranked: bool) -> "Exchange":
         """Buckets that take about as much memory as blocks, and packets of some hundred pairs."""
-        buckets, fan_out = max(1, 3 * n_pairs // block_bytes), 2 * math.isqrt(block_bytes)
+        buckets, fan_out = 3 * n_pairs // block_bytes + 1, 2 * math.isqrt(block_bytes)
         strides = [1]
         while strides[0] * fan_out < buckets:
             strides.insert(0, strides[0] * fan_out)
@@ -57,12 +58,10 @@ class Exchange:
         """The packets for the ascending positions of one block and their pairs."""
         if not len(positions):
             return _PACKETS.empty_table()
-        first, here = first_equal(left, right), self._home(positions[:1])[0]
-        leads = first == np.arange(len(first))
-        later, own_first = positions[~leads], positions[first[~leads]]
-        kept = _dispatch([later, later - own_first], np.full(len(later), here), local=True)
-        origin = positions[leads] * self.ranked
-        columns = [positions[leads], left[leads] - origin, right[leads] - origin]
+        here = self._home(positions[:1])[0]
+        leads, kept = _settle_within_block(positions, first_equal(left, right), here)
+        columns = [positions[leads]]
+        columns += [half[leads] - columns[0] * self.ranked for half in (left, right)]
         return pa.concat_tables([kept, self._outward(columns, here, self.strides[0])])
 
     def rerank(self, packets: DataFrame) -> DataFrame:
@@ -79,8 +78,11 @@ class Exchange:
         return _dispatch(columns, self._bucket(*runs) // stride * stride + here % stride)
 
     def _answer(self, columns: np.ndarray, here: int) -> pa.Table:
-        positions, left, right = columns[:, np.argsort(columns[0], kind="stable")]
-        first = first_equal(left + positions * self.ranked, right + positions * self.ranked)
+        if len(self.strides) > 1:
+            columns[:] = columns[:, np.argsort(columns[0], kind="stable")]
+        positions = columns[0]
+        columns[1:] += positions * self.ranked
+        first = first_equal(*columns[1:])
         shared = first != np.arange(len(first))
         shared[first[shared]] = True
         positions, ranks = positions[shared], positions[first[shared]]
@@ -134,6 +136,13 @@ def _hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(mix(np.uint64(1), left.view(np.uint64)), right.view(np.uint64))
 
 
+def _settle_within_block(positions: np.ndarray, first: np.ndarray, home: int) -> tuple:
+    """Which positions are the first with their pair, and a local packet that links the others."""
+    leads = first == np.arange(len(first))
+    later, own_first = positions[~leads], positions[first[~leads]]
+    return leads, _dispatch([later, later - own_first], np.full(len(later), home), local=True)
+
+
 def _hop(packets: DataFrame, n_columns: int, handle: Callable[..., pa.Table]) -> DataFrame:
     """Shuffle the packets to their address, and `handle` the rows of all but local ones."""
 
@@ -149,14 +158,13 @@ def _hop(packets: DataFrame, n_columns: int, handle: Callable[..., pa.Table]) ->
 def _dispatch(columns: list[np.ndarray], addresses: np.ndarray, local: bool = False) -> pa.Table:
     """A packet for each address, with the rows that go there. The first column is the position."""
     index_bits = len(addresses).bit_length()
-    keys = np.sort(addresses << index_bits | np.arange(len(addresses)))
-    addresses, order = keys >> index_bits, keys & ((1 << index_bits) - 1)
-    positions, *others = (column[order] for column in columns)
-    bounds = np.flatnonzero(np.diff(addresses, prepend=-1, append=-1))
-    starts, ends = bounds[:-1], bounds[1:]
-    packets = [_pack(positions[a:b], *(own[a:b] for own in others)) for a, b in zip(starts, ends)]
-    facts = addresses[starts], positions[starts] >> BLOCK_BITS, [local] * len(starts), ends - starts
-    return pa.table([*facts, packets], schema=_PACKETS)
+    order = np.sort(addresses << index_bits | np.arange(len(addresses)))
+    order &= (1 << index_bits) - 1
+    bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=-1))
+    packets = [_pack(*(own[order[a:b]] for own in columns)) for a, b in pairwise(bounds)]
+    heads = order[bounds[:-1]]
+    facts = addresses[heads], columns[0][heads] >> BLOCK_BITS, [local] * len(heads)
+    return pa.table([*facts, np.diff(bounds), packets], schema=_PACKETS)
 
 
 def _pack(positions: np.ndarray, *columns: np.ndarray) -> bytes:
