@@ -172,7 +172,7 @@ def _rank_suffixes(
     while length < min_bytes and (n_left := _total_size(ranks)):
         offset = min(length, min_bytes - length)
         exchange = Exchange.sized_for(n_left, block_bytes, ranked=True)
-        pairs = _pair_ranks(ranks, offset, exchange)
+        pairs = _pair_ranks(ranks, offset, min_bytes - length + 1, exchange)
         ranks = work.save(f"ranks_{length + offset}", exchange.rerank(pairs))
         work.release(f"ranks_{length}")
         length += offset
@@ -188,12 +188,15 @@ def _pair_bytes(row: dict, width: int, exchange: Exchange) -> pa.Table:
     return exchange.send(positions, ranks[places], ranks[places + width])
 
 
-def _pair_ranks(ranks: DataFrame, offset: int, exchange: Exchange) -> DataFrame:
+def _pair_ranks(ranks: DataFrame, offset: int, least_run: int, exchange: Exchange) -> DataFrame:
+    """Pair each rank with the one `offset` on. A repeat needs `least_run` shared ranks in a row."""
+
     def pair(answers: pa.Table) -> pa.Table:
         block = answers["block"][0].as_py()
         rank = read_ranks(block, answers)
-        shared = rank >= 0
-        places = np.flatnonzero(shared[:-offset] & shared[offset:])
+        edges = np.flatnonzero(np.diff(rank >= 0, prepend=False, append=False))
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        places = ranges(starts[sizes >= least_run], sizes[sizes >= least_run] - offset)
         positions = places + (block << BLOCK_BITS)
         return exchange.send(positions, rank[places], rank[places + offset])
 
