@@ -2,7 +2,7 @@
 
 A small lexer reads the assignments that most languages and formats share. Names are bound to their
 values in reading order, so a literal is also found when it reaches a sensitive name through other
-names, a concatenation or a `${...}` template.
+names, a concatenation or a `${...}` template. Names and literals may be of any length.
 """
 
 import re
@@ -20,26 +20,33 @@ _SENSITIVITY = {word: p for p, words in SENSITIVE_ENDINGS.items() for word in wo
 # Last words that leave the meaning of a name unchanged.
 NEUTRAL_ENDINGS = frozenset("value string str text hex base b prod dev test old new".split())
 SHORTEST_SECRET = 6
-# A name must begin within this many characters before its operator.
-LOOK_BACK = 96
 # So much of a value is enough to tell a secret from a word or a placeholder.
 JUDGED_LENGTH = 256
 
-_OPERATOR = re.compile(r"(?<![=!<>:])(?::=|=>|=(?!=)|:(?![:/]))|(?<=\w)>(?=[^<>\n]{1,512}</)")
+_OPERATOR = re.compile(r"(?<![=!<>:])(?::=|=>|=(?!=)|:(?![:/]))|(?<=\w)>(?=[^<>\n]++</)")
 _TYPE = r"(?:[ \t]*:[ \t]*&?(?:str|[Ss]tring|bytes|Final|Optional)[\w\[\]]*|[ \t]+string|\[\d*\])"
-_TARGET = re.compile(rf"""(?<![\w.-])-*([^\W\d][\w.-]*)(?:["']\]?|{_TYPE})?[ \t]*\Z""")
+_TARGET = re.compile(rf"""(?<![\w.-])-*+([^\W\d][\w.-]*+)(?:["']\]?|{_TYPE})?[ \t]*+\Z""")
 _ANNOTATION = re.compile(rf"{_TYPE}[ \t]*=")
+# The ways to write an operand, each with its contents as one group. The unquoted one comes last.
+_OPERAND_FORMS = (
+    r'"""(.*?)"""',
+    r"'''(.*?)'''",
+    r'"((?:[^"\\\n]|\\.)*+)"',
+    r"'((?:[^'\\\n]|\\.)*+)'",
+    r"`([^`\n]*)`",
+    r"""(\$\{[\w.-]+\}|[^\s"'`,;()\[\]{}<>&]++)""",
+)
+_BARE = len(_OPERAND_FORMS)
 _OPERAND = re.compile(
-    r'''[ \t]*(?:\(\s*)?(?:[bfru@]{0,2}(?:"""(.{0,8192}?)"""|"((?:[^"\\\n]|\\.)*+)"|'''
-    r"""'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*)`)|(\$\{[\w.-]+\}|[^\s"'`,;()\[\]{}<>&]++))""",
-    re.DOTALL,
+    rf"""[ \t]*+(?:\(\s*+)?(?:[bfru@]{{1,2}}(?=["'`]))?(?:{"|".join(_OPERAND_FORMS)})""", re.DOTALL
 )
-_BARE = 5
+# A YAML value on the indented lines below its name, as private keys are usually written.
+_BLOCK_SCALAR = re.compile(r": ++[|>][-+]? *+\r?\n( ++)(\S[^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
 _PLUS = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]+(?=["'])""")
 _TEMPLATE = re.compile(r"\$?\{\{? ?([\w.-]+) ?\}\}?|\$(\w+)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _IDENTIFIER = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*[.!?]*")
-_SETTING = re.compile(r"^[ \t-]*+[\w.-]++: ++\Z", re.MULTILINE)
+_SETTING = re.compile(r"[ \t-]*+[\w.-]++: ++")
 _PLACEHOLDER = re.compile(
     r"(.)\1*|[<\[{].*[>\]}]|\$\{.*\}|\$[A-Za-z_]+|%.*[%s]|(?:https?:/|~|\.{1,2})?/[\w./-]+|"
     r"(?:your|example|dummy|placeholder|redacted|change_?me|undefined|required)[a-z_ -]*",
@@ -75,14 +82,18 @@ def sensitive_literals(text: str, threshold: float) -> set[tuple[int, int]]:
 def read_assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each assigned name with its value, in which earlier names stand for what they held then."""
     bound: dict[str, Value] = {}
-    bare_until = 0
+    read_until = bare_until = block_until = 0
     for operator in _OPERATOR.finditer(text) if any(sign in text for sign in "=:>") else ():
         start, end = operator.span()
         if start < bare_until or _ANNOTATION.match(text, start):
             continue
-        if target := _TARGET.search(text, max(0, start - LOOK_BACK), start):
+        # A name lies after the previous operator and on its own line, so no text is read twice.
+        earliest, read_until = max(read_until, text.rfind("\n", read_until, start)), end
+        if target := _TARGET.search(text, earliest, start):
             if operator[0] == ">":
                 value = _template(text, end, text.index("<", end), bound)
+            elif start >= block_until and (block := _BLOCK_SCALAR.match(text, start)):
+                value, block_until = _literal(text, *block.span(2)), block.end()
             else:
                 value, bare_until = _expression(text, end, bound)
             bound[target[1]] = bound[target[1].rpartition(".")[2]] = value
@@ -131,7 +142,8 @@ def _is_unquoted_literal(text: str, start: int, end: int) -> bool:
         return True
     if text[start - 1] == "=":
         return not following.strip()
-    return following in "\r\n" and bool(_SETTING.search(text, max(0, start - LOOK_BACK), start))
+    ends_line = following in "\r\n"
+    return ends_line and bool(_SETTING.fullmatch(text, text.rfind("\n", 0, start) + 1, start))
 
 
 def _template(text: str, start: int, end: int, bound: dict) -> Value:
