@@ -50,6 +50,8 @@ DESCRIBING_WORDS = _names("has with no tag category")
 # The path of a block ends in `a` if more than this share of its text lies in links.
 LINK_SHARE = 0.6
 _WORD = re.compile(r"(?<![0-9a-z])[a-z]+(?![0-9]*[a-z])|[A-Z][a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,7 +81,7 @@ class _Open(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """The page's tag paths, parents first, and its visible blocks of text in page order."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     # A tag or comment that the end of the page cuts off is not text.
     if not re.match(r"<[A-Za-z/!?]", reader.rawdata):
         reader.close()

@@ -62,6 +62,11 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+def test_character_references_of_any_length_are_decoded():
+    page = f"<p title='&#{'7' * 5000};'>a&#{'0' * 5000}233; b&#{'9' * 5000}; c&#{'0' * 5000};"
+    assert main_text(page) == "aé b\ufffd c\ufffd"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
