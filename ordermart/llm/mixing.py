@@ -105,9 +105,9 @@ def mix_sources(
     gives its target to the nearest word: its last block is short, and its last draw is cut. The
     same rows and seed always give the same mix.
 
-    A null source is a source like any other, and one without a positive weight gives nothing. A
-    null or blank text has size 0 and is never taken. Repeated rows and rows without an id each
-    count as a document. Other columns are ignored, and an empty table gives an empty mix.
+    A null source is a source like any other, and one without a positive, finite weight gives
+    nothing. A null or blank text has size 0 and is never taken. Repeated rows and rows without an
+    id each count as a document. Other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     with Workspace(docs.sparkSession, "mixing") as work:
@@ -154,8 +154,10 @@ def _source_targets(
 ) -> DataFrame:
     """One row per source, with its `target` in words and the `n_draws` of blocks that fill it."""
     sizes = sized.selectExpr("source", "size", "double(0) AS weight")
+    # Spark sorts NaN above infinity, so the bound rules out both.
+    weights = weights.select("source", "weight").where("weight < double('Infinity')")
     sources = (
-        sizes.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
+        sizes.unionByName(weights, allowMissingColumns=True)
         .groupBy("source")
         .agg(
             F.expr("count(size) AS n_documents"),

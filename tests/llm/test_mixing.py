@@ -1,5 +1,6 @@
 """Source mixing against targets worked out step by step, and its blocks against their texts."""
 
+import math
 import re
 from collections import Counter
 
@@ -85,7 +86,7 @@ def test_blocks_and_documents_hold_the_words_that_were_taken(spark):
 
 def test_a_source_without_weight_gives_nothing(spark):
     table = frame(spark, DDL, odd_documents())
-    listed = [("é", 0.3), (None, 0.1), ("Tiny", -1.0)]
+    listed = [("é", 0.3), (None, 0.1), ("Tiny", -1.0), ("hot", math.nan), ("😀", math.inf)]
     weights = frame(spark, "source string, weight double", listed)
     usage = mix_sources(table, weights, max_epochs=1.5).usage()
     taken = dict(rows_of(usage.groupBy("source").sum("taken")))
