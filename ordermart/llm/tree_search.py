@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, StructType
 from ordermart.llm.batches import flat_lists, per_batch
 from ordermart.llm.kmeans_tree import KMeansTree, fit_tree, rescaled, unit_rows
 from ordermart.llm.vectors import (
+    BLOCK_QUERIES,
     SHARD_ROWS,
     as_matrix,
     best_per_query,
@@ -163,8 +164,11 @@ def _search(
         lambda batch: pa.array((route(batch.slice(i, 1)) for i in range(len(batch))), route_type),
         route_ddl,
     )
+    # A query is few bytes but a long walk, so Spark must not size these tasks itself.
+    tasks = max(n_queries // BLOCK_QUERIES, queries.sparkSession.sparkContext.defaultParallelism)
     routed = (
-        queries.withColumn("routes", routes("vector"))
+        queries.repartition(tasks, "query_id")
+        .withColumn("routes", routes("vector"))
         .selectExpr("query_id", "vector", "inline(routes)")
         .selectExpr("query_id", "vector", "leaves", "explode(sequence(first, last)) AS shard")
     )
