@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections import Counter
 
@@ -39,3 +39,12 @@ def enrich_left(
     salted = facts.withColumn("_salt", salt.otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(salts))
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_in_place(placed: DataFrame, visitors: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Join on `task` and `key`, with `placed` dealt by `repartitionById(tasks, "task")`.
+
+    The result may be far larger than both sides. It stays where it is made, and can be grouped or
+    ranked by `task` and further columns without a shuffle.
+    """
+    return placed.join(visitors.repartitionById(tasks, "task").hint("merge"), ["task", key])

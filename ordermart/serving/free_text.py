@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.sql_screening import refusal_reason
-from ordermart.operators.joins import enrich_left
+from ordermart.operators.joins import enrich_left, join_in_place
 from ordermart.operators.selection import first_n_per_group
-from ordermart.operators.sizing import spread
+from ordermart.operators.sizing import spread, tasks_for_rows, tasks_for_scan
 from ordermart.plans.mart import Mart
 from ordermart.plans.refresh import refresh_from
-from ordermart.schemas import CHAT_MESSAGES, DIM_CUSTOMERS, Table
+from ordermart.schemas import CHAT_MESSAGES, DIM_CUSTOMERS, FCT_ORDERS, Table
 from ordermart.serving.adhoc import RefusedStatement, run_read_only
 from ordermart.serving.question_intents import (
     CUSTOMERS,
@@ -80,6 +80,9 @@ def _facts(spark: SparkSession, mart: Mart, source: Source, longest_top: int) ->
     columns = f"{cell}, {source.label} AS label, {name}, {source.n} AS n, {source.amount} AS amount"
     rows = run_read_only(spark, mart, f"SELECT {columns} FROM {source.relation}")
     keys = ["cell", "label", "customer_name"]
+    if source.largest or source is CUSTOMERS:
+        # Nearly every row is a group of its own, so summing before the shuffle only fills memory.
+        rows = rows.repartition(tasks_for_scan(mart[FCT_ORDERS]), "cell", "label")
     if source.largest:
         # What is among the largest of any cells together is among the largest of its own.
         rows = rows.dropna(subset="label").groupBy(*keys, "n")
@@ -92,27 +95,43 @@ def _facts(spark: SparkSession, mart: Mart, source: Source, longest_top: int) ->
     )
 
 
-def _scope_totals(scopes: DataFrame, facts: DataFrame) -> DataFrame:
-    """Totals per label and period. A scope meets the facts of its customers, or else its cells."""
+def _by_subject(facts: DataFrame) -> DataFrame:
+    """Each fact under every `subject` that finds it: its cell, and a customer's id and name."""
+    personal = "array('id ' || label, 'name ' || customer_name)"
+    subjects = f"array(to_json(cell)) || IF(cell.source = '{CUSTOMERS.name}', {personal}, array())"
+    return facts.withColumn("subject", F.expr(f"explode({subjects})"))
+
+
+def _wanted_subjects(queries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each scope once for every `subject` that it covers: its customers, or else its cells."""
+    scopes = queries.groupBy("scope_id", F.expr("top IS NULL AS unranked"), *_SCOPE).agg(
+        F.expr("max(top) AS longest"),
+        F.expr("min(above) AS least"),
+        F.expr("greatest(count_if(top IS NULL), 1) AS copies"),
+    )
     scopes = scopes.withColumn("source", F.expr(per_intent(lambda i: f"'{i.source.name}'")))
     cells = facts.selectExpr("cell", "cell.source").distinct()
     general = scopes.where("size(ids) + size(names) = 0").join(cells, "source").where(_IN_SCOPE)
+    general = general.withColumn("subject", F.to_json("cell")).drop("cell")
+    named = "transform(ids, v -> 'id ' || v) || transform(names, v -> 'name ' || v)"
+    return general.unionByName(scopes.withColumn("subject", F.expr(f"explode({named})")))
 
-    wanted = "transform(ids, v -> 'id ' || v) || transform(names, v -> 'name ' || v)"
-    offered = "array('id ' || label, 'name ' || customer_name)"
-    customers = facts.where(f"cell.source = '{CUSTOMERS.name}'")
-    personal = (
-        scopes.withColumn("subject", F.expr(f"explode({wanted})"))
-        .join(customers.withColumn("subject", F.expr(f"explode({offered})")), "subject")
-        .where(_IN_SCOPE)
-        # A customer given by both id and name is counted under the name only.
-        .where("(startswith(subject, 'id ') AND array_contains(names, customer_name)) IS NOT TRUE")
-    )
+
+def _rows_to_hold(wanted: DataFrame, facts: DataFrame) -> int:
+    """The number of facts by subject, plus the most totals and answer rows that they can give."""
+    copies = wanted.groupBy("subject").agg(F.expr("sum(copies) AS copies"))
+    sizes = _by_subject(facts).groupBy("subject").count().join(copies, "subject", "left")
+    return sizes.selectExpr("nvl(sum(count * (1 + nvl(copies, 0))), 0)").first()[0]
+
+
+def _scope_totals(pairs: DataFrame) -> DataFrame:
+    """Totals per scope, label and period, from the pairs of a scope and a fact of its subjects."""
     period = f"IF({per_intent(lambda intent: intent.by_month)}, cell.month, NULL) AS period"
     return (
-        general.join(facts, "cell")
-        .unionByName(personal.drop("subject"))
-        .groupBy("scope_id", "intent", "longest", "least", "label", F.expr(period))
+        pairs.where(_IN_SCOPE)
+        # A customer given by both id and name is counted under the name only.
+        .where("(startswith(subject, 'id ') AND array_contains(names, customer_name)) IS NOT TRUE")
+        .groupBy("task", "scope_id", "intent", "longest", "least", "label", F.expr(period))
         .agg(
             F.expr("IF(count(largest) = 0, sum(n), 1) AS n"),
             money.added("part").alias("part"),
@@ -137,17 +156,26 @@ def answer_rows(planned: DataFrame, mart: Mart) -> DataFrame:
     sources = dict.fromkeys(intent.source for intent in INTENTS)
     facts = [_facts(spark, mart, source, longest_top) for source in sources]
     facts = snapshot(reduce(DataFrame.union, facts))
+    wanted = snapshot(_wanted_subjects(queries, facts))
+
+    # All facts of a label lie in one task, which the scopes that want any of them come to.
+    tasks = tasks_for_rows(spark, _rows_to_hold(wanted, facts))
+    facts = facts.withColumn("task", F.expr(f"pmod(hash(label), {tasks})"))
+    visits = wanted.join(_by_subject(facts).select("subject", "task").distinct(), "subject")
+    placed = _by_subject(facts.repartitionById(tasks, "task"))
 
-    def totals_for(chosen: DataFrame) -> DataFrame:
-        demands = F.expr("max(top) AS longest"), F.expr("min(above) AS least")
-        return _scope_totals(chosen.groupBy("scope_id", *_SCOPE).agg(*demands), facts)
+    def totals_for(condition: str) -> DataFrame:
+        return _scope_totals(join_in_place(placed, visits.where(condition), "subject", tasks))
 
     ranked, unranked = queries.where("top IS NOT NULL"), queries.where("top IS NULL")
     order = [F.desc("measure"), F.desc("period"), "label"]
-    leading = first_n_per_group(totals_for(ranked), ["scope_id"], order, longest_top, "place")
+    leading = totals_for("longest IS NOT NULL")
+    leading = first_n_per_group(leading, ["scope_id"], order, longest_top, "place")
     leading = leading.where("place <= longest").join(ranked, "scope_id").where("place <= top")
-    others = totals_for(unranked).where("least IS NULL OR measure > least")
-    others = others.join(unranked, "scope_id").where("above IS NULL OR measure > above")
+    askers = unranked.join(visits.select("scope_id", "task").distinct(), "scope_id")
+    others = totals_for("longest IS NULL").where("least IS NULL OR measure > least")
+    others = join_in_place(others, askers, "scope_id", tasks)
+    others = others.where("above IS NULL OR measure > above")
     columns = [name for name in ANSWER_ROWS.columns if name != "average"]
     rows = leading.select(*columns).union(others.select(*columns))
     return rows.withColumn("average", money.rounded_ratio("amount", "n"))

@@ -9,9 +9,9 @@ from ordermart.analytics import trends
 from ordermart.assistant import charts, results
 from ordermart.plans.mart import Mart
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, MONTHLY_STATS, RAW_ORDERS
-from ordermart.serving import adhoc, handover, questions
+from ordermart.serving import adhoc, free_text, handover, questions
 from ordermart.sources.storage import snapshot
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 
 def scans(plan: str) -> list[str]:
@@ -73,3 +73,11 @@ def test_a_shared_table_is_computed_once(no_broadcast, sample_dir, monkeypatch,
     monkeypatch.setattr("ordermart.plans.mart.snapshot", noting_snapshot)
     assert raw_order_scans(job(no_broadcast, sample_dir)) == 0
     assert sum(map(raw_order_scans, stored)) == 1
+
+
+def test_the_totals_of_a_question_are_summed_where_its_facts_lie(no_broadcast, odd_dir):
+    mart = Mart.from_raw(no_broadcast, odd_dir)
+    messages = frame(no_broadcast, "message_id bigint, question string", [(1, "Top 3 customers")])
+    planned = free_text.plan_questions(messages, mart[DIM_CUSTOMERS])
+    shuffles = re.findall(r"Exchange .*", plan_of(free_text.answer_rows(planned, mart)))
+    assert shuffles and not any("label" in shuffle for shuffle in shuffles)
