@@ -140,6 +140,22 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _with_first_visits(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add `first_<rolled_up>`, true on one of a customer's cells in each group of that subset.
+
+    Every subset of three dimensions leads one of their rotations, so three sorts serve all eight.
+    """
+    firsts = {}
+    for start in range(3):
+        order = dimensions[start:] + dimensions[:start]
+        over = f"OVER (PARTITION BY customer_id ORDER BY {', '.join(order)})"
+        for kept in (order[:length] for length in range(4)):
+            mask = sum(4 >> i for i, name in enumerate(dimensions) if name not in kept)
+            same = " AND ".join(f"{name} <=> lag({name}) {over}" for name in ["customer_id", *kept])
+            firsts.setdefault(f"first_{mask}", F.expr(f"customer_id IS NOT NULL AND NOT ({same})"))
+    return cells.withColumns(firsts)
+
+
 def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     """Orders, buyers, revenue and average for every subset of country, month and status.
 
@@ -149,18 +165,16 @@ def revenue_cube(spark: SparkSession, location: str) -> DataFrame:
     dimensions = ["country", "order_month", "status"]
     month = F.trunc("order_date", "MM").alias("order_month")
     kept = [f"IF(mask & {4 >> i} = 0, {name}, NULL) AS {name}" for i, name in enumerate(dimensions)]
+    per_customer = Mart.at(spark, location).customer_subtotals(month, "status")
+    counts = F.array(*(F.count_if(f"first_{mask}") for mask in range(8))).alias("buyers")
     copies = (
-        Mart.at(spark, location)
-        .customer_subtotals(month, "status")
-        # With a customer's cells in one task, their eight copies are added up unshuffled.
-        .repartition("customer_id")
-        .withColumn("mask", F.expr("explode(sequence(0, 7))"))
-        .selectExpr("customer_id", "mask AS rolled_up", *kept, "total_order_count", "subtotal")
+        add_subtotals(_with_first_visits(per_customer, dimensions).groupBy(*dimensions), counts)
+        .selectExpr("*", "posexplode(buyers) AS (mask, n_customers)")
+        .selectExpr("mask AS rolled_up", *kept, "total_order_count", "subtotal", "n_customers")
     )
-    cell, buyers = ["rolled_up", *dimensions], F.expr("count(customer_id) AS n_customers")
-    per_customer = add_subtotals(copies.groupBy("customer_id", *cell))
+    cell, buyers = ["rolled_up", *dimensions], F.expr("sum(n_customers) AS n_customers")
     return (
-        with_rounded_figures(add_subtotals(per_customer.groupBy(*cell), buyers))
+        with_rounded_figures(add_subtotals(copies.groupBy(*cell), buyers))
         .select(*cell, "total_order_count", "n_customers", "total_order_amount", "aov")
         .withColumn("order_month", month_label("order_month"))
     )

@@ -5,7 +5,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ordermart.operators.sizing import spread
+from ordermart.operators.sizing import spread, tasks_for_scan
 from ordermart.plans import definitions
 from ordermart.schemas import (
     CUSTOMER_SUMMARY,
@@ -33,13 +33,18 @@ class Mart:
         return self._load(table)
 
     def customer_subtotals(self, *keys: Column | str) -> DataFrame:
-        """The `order_subtotals` of the wide table per customer, country and `keys`."""
+        """The `order_subtotals` of the wide table per customer, country and `keys`.
+
+        A customer's rows lie in one task, and the number of tasks grows with the orders.
+        """
+        tasks = tasks_for_scan(self[FCT_ORDERS])
         if not self._derived:
             orders = self[FCT_ORDERS_EXTENDED]
-            return definitions.order_subtotals(orders, "customer_id", "country", *keys)
+            totals = definitions.order_subtotals(orders, "customer_id", "country", *keys)
+            return totals.repartition(tasks, "customer_id")
         totals = definitions.order_subtotals(self[FCT_ORDERS], "customer_id", *keys)
         countries = self[DIM_CUSTOMERS].select("customer_id", "country")
-        return totals.join(countries, "customer_id", "left")
+        return totals.repartition(tasks, "customer_id").join(countries, "customer_id", "left")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, shared: Collection[Table] = ()) -> "Mart":

@@ -81,3 +81,8 @@ def test_the_totals_of_a_question_are_summed_where_its_facts_lie(no_broadcast, o
     planned = free_text.plan_questions(messages, mart[DIM_CUSTOMERS])
     shuffles = re.findall(r"Exchange .*", plan_of(free_text.answer_rows(planned, mart)))
     assert shuffles and not any("label" in shuffle for shuffle in shuffles)
+
+
+def test_the_cube_copies_its_cells_and_not_its_customers(spark, sample_dir):
+    plan = plan_of(trends.revenue_cube(spark, sample_dir))
+    assert "customer_id" not in plan[: plan.index("Generate")]
