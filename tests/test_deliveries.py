@@ -147,3 +147,21 @@ def test_the_load_report_accounts_for_every_line(spark, odd_dir):
         for n in loaded | malformed:
             expected.append((feed.name, n, f"{n}.csv", loaded[n], malformed[n]))
     assert_rows(deliveries.delivery_load_report(spark, odd_dir), expected)
+
+
+def small_files(folder, count) -> list[str]:
+    for n in range(count):
+        (folder / f"{n}.csv").write_text(f"header\no{n},C001,5,,\nbad\n")
+    return [str(path) for path in folder.iterdir()]
+
+
+def test_landed_files_are_not_looked_up_in_a_task_each(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    paths = small_files(tmp_path, 40 * context.defaultParallelism)
+    deliveries.stream_lines(session, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    session.read.text(paths)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks <= len(paths) / 10
