@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.functions.strict_json import entry, object_entries
 from ordermart.functions.text import sql_literal
-from ordermart.operators.joins import SALTS, enrich_left
+from ordermart.operators.joins import enrich_left
+from ordermart.operators.shared_ranks import ranked_selections
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
 from ordermart.schemas import CUSTOMER_SUMMARY, REGIONAL_AOV, TOOL_CALLS, Table
-from ordermart.serving.summaries import ALL_MONTHS, CUSTOMER, regional_totals, spend_ranks
+from ordermart.serving.summaries import ALL_MONTHS, CUSTOMER, regional_totals
 from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import snapshot, temporary_snapshot
@@ -38,6 +39,12 @@ CUSTOMER_ANSWERS = Table(
     f"{CUSTOMER_SUMMARY.ddl.replace('timestamp', 'string')}, spend_rank bigint",
     "The rows that answer each distinct customer request, with the first call that made it",
     sort_by=("request_id",),
+    # Answers repeat long runs of the same customers, and ranks rise in small steps.
+    write_options=(
+        ("compression", "zstd"),
+        ("parquet.writer.version", "v2"),
+        ("parquet.page.row.count.limit", "200000"),
+    ),
 )
 
 _CUSTOMER_LISTS = ("customer_ids", "customer_names", "months")
@@ -94,14 +101,11 @@ def _customer_calls(tool_calls: DataFrame) -> DataFrame:
     return snapshot(calls.withColumn("request_id", request_id))
 
 
-def _wanted(calls: DataFrame, shares: int) -> DataFrame:
-    """Each distinct request, once for each `key` of an id, a name or everyone, and a month.
-
-    Everyone is asked for in that many `shares`, so that their rows need not meet in one task.
-    """
-    subjects = f"""
+def _wanted(calls: DataFrame) -> DataFrame:
+    """Each distinct request, once for each `key` of an id, a name or everyone, and a month."""
+    subjects = """
         IF(size(customer_ids) + size(customer_names) = 0,
-           transform(sequence(0, {shares - 1}), share -> 'everyone ' || share),
+           array('everyone'),
            transform(customer_ids, v -> 'id ' || v)
            || transform(customer_names, v -> 'name ' || v))"""
     return (
@@ -113,15 +117,15 @@ def _wanted(calls: DataFrame, shares: int) -> DataFrame:
     )
 
 
-def _offered(mart: Mart, shares: int) -> DataFrame:
+def _offered(mart: Mart) -> DataFrame:
     """The customer query's rows for each month and for all time, under each `key` that finds them.
 
     A customer listed by both id and name is to be counted under the name, the id's `also_named`.
     """
     periods = "explode(array_distinct(array(NULL, date_format(order_month, 'yyyy-MM')))) AS month"
     rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
-    subjects = f"""stack(3, 'id ' || customer_id, customer_name, 'name ' || customer_name, NULL,
-        'everyone ' || pmod(hash(customer_id), {shares}), NULL) AS (subject, also_named)"""
+    subjects = """stack(3, 'id ' || customer_id, customer_name, 'name ' || customer_name, NULL,
+        'everyone', NULL) AS (subject, also_named)"""
     totals = weighted_rollup(rows, [*CUSTOMER, "month"], "avg_order_value")
     return totals.selectExpr("*", subjects).where("subject IS NOT NULL").selectExpr("*", _KEY)
 
@@ -135,7 +139,7 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     calls = _customer_calls(tool_calls)
     leader = "min(IF(customer_id IS NULL, NULL, struct(-total_order_amount, customer_id)))"
     parts = (
-        _offered(mart, shares=1)
+        _offered(mart)
         .groupBy("key", "also_named")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -147,7 +151,7 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
         .agg(F.expr("collect_list(struct(also_named, n_rows, orders, amount, leader)) AS parts"))
     )
     answers = (
-        enrich_left(_wanted(calls, shares=1), parts, "key", spread_by="request_id")
+        enrich_left(_wanted(calls), parts, "key", spread_by="request_id")
         .selectExpr("request_id", "customer_names", "inline(parts)")
         .where(_COUNTS_HERE)
         .groupBy("request_id")
@@ -178,12 +182,13 @@ def store_customer_answers(lake: Lakehouse, tool_calls: DataFrame, mart: Mart) -
         .agg(F.expr("min(struct(message_id, call_no)) AS first"), F.expr("count(*) AS n_requests"))
         .select("request_id", "first.*", "n_requests")
     )
-    rows = _wanted(calls, SALTS).join(_offered(mart, SALTS), "key").where(_COUNTS_HERE)
-    rows = rows.withColumn("order_month", F.expr(f"nvl(month, '{ALL_MONTHS}')"))
-    with temporary_snapshot(rows.select("request_id", *CUSTOMER_SUMMARY.columns)) as rows:
-        ranks = spend_ranks(rows, "request_id").join(requests, "request_id")
-        ranked = rows.join(ranks, ["request_id", "total_order_amount"])
-        return lake.replace(CUSTOMER_ANSWERS, ranked)
+    wanted = _wanted(calls).join(requests, "request_id")
+    offered = _offered(mart).withColumn("order_month", F.expr(f"nvl(month, '{ALL_MONTHS}')"))
+    offered = offered.select("key", "also_named", *CUSTOMER_SUMMARY.columns)
+    with ranked_selections(
+        wanted, offered, "request_id", "total_order_amount", "also_named", _COUNTS_HERE
+    ) as ranked:
+        return lake.replace(CUSTOMER_ANSWERS, ranked.withColumnRenamed("rank", "spend_rank"))
 
 
 def fetch_customer_answer(lake: Lakehouse, message_id: int, call_no: int) -> DataFrame:

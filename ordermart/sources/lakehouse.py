@@ -122,6 +122,7 @@ class Lakehouse:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = writer.options(**dict(table.write_options))
         writer.parquet(str(self.folder(table)), partitionBy=folders or None)
         self.register(table)
 
