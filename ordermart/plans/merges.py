@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import money
 from ordermart.functions.dates import month_start
+from ordermart.operators.sizing import estimated_bytes
 from ordermart.plans import definitions
 from ordermart.schemas import DIM_CUSTOMERS, MONTHLY_STATS, RAW_ORDERS, RAW_PROFILES, Table
 from ordermart.sources.change_log import ChangeLog
@@ -15,6 +17,10 @@ from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.streaming.loads import LAST_CUTOFF, LOAD_CUTOFFS, split_loads
 
+# A month is merged in one share of its customers for so many bytes of totals and orders.
+BYTES_PER_SHARE = 64 << 20
+MOST_SHARES = 4096
+
 CUSTOMER_CHANGES = Table(
     "silver",
     "dim_customer_changes",
@@ -71,9 +77,12 @@ def dim_customers_upsert(
     return merged_customers(lake)
 
 
-def _added_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _added_totals(stored: DataFrame, arrived: DataFrame, shares: int) -> DataFrame:
     both = stored.unionByName(arrived, allowMissingColumns=True)
-    groups = both.groupBy("order_month", *definitions.CUSTOMER_KEYS)
+    # The one shuffle serves both the sums and the monthly folders.
+    both = both.withColumn("share", F.expr(f"pmod(hash(customer_id), {shares})"))
+    cell = "order_month", "share"
+    groups = both.repartition(*cell).groupBy(*cell, *definitions.CUSTOMER_KEYS)
     totals = definitions.add_subtotals(groups, F.expr("max(last_load) AS last_load"))
     return totals.withColumn("total_order_amount", money.value_of("subtotal"))
 
@@ -85,11 +94,15 @@ def merge_order_load(
 
     A load number that was merged before is skipped.
     """
-    extended = definitions.extend_orders(definitions.clean_orders(raw_orders), customers)
+    # With one profile per customer, summing first gives the same rows and leaves fewer to join.
     month = month_start("order_date").alias("order_month")
-    subtotals = definitions.order_subtotals(extended, month, *definitions.CUSTOMER_KEYS)
-    arrived = subtotals.withColumn("last_load", F.lit(load_no))
-    lake.merge_batch(MERGED_MONTHLY_STATS, arrived, _added_totals, load_no)
+    totals = definitions.order_subtotals(definitions.clean_orders(raw_orders), month, "customer_id")
+    named = totals.join(customers.select(*definitions.CUSTOMER_KEYS), "customer_id", "left")
+    arrived = named.withColumn("last_load", F.lit(load_no))
+    lake.folder(MERGED_MONTHLY_STATS).create()
+    size = estimated_bytes(raw_orders) + estimated_bytes(lake.read(MERGED_MONTHLY_STATS))
+    add = partial(_added_totals, shares=min(size // BYTES_PER_SHARE + 1, MOST_SHARES))
+    lake.merge_batch(MERGED_MONTHLY_STATS, arrived, add, load_no)
 
 
 def monthly_stats_merge(

@@ -111,14 +111,16 @@ class Lakehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole contents, and return the stored table."""
+        if table.partition_by:
+            # Rebalancing gathers each partition's rows but still splits the large ones.
+            rows = rows.selectExpr(*table.columns).hint("rebalance", table.partition_by)
         self._write(table, rows, "static")
         return self.read(table)
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         rows, folders = rows.selectExpr(*table.columns), [_FOLDER] if table.partition_by else []
         if folders:
-            # Rebalancing gathers each partition's rows but still splits the large ones.
-            rows = rows.withColumn(_FOLDER, F.col(table.partition_by)).hint("rebalance", _FOLDER)
+            rows = rows.withColumn(_FOLDER, F.col(table.partition_by))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
@@ -181,6 +183,7 @@ class Lakehouse:
 
         Only the partitions that occur in `changes` are read and rewritten. Their new contents are
         staged in full first, so a merge that dies while publishing is finished by the next call.
+        They are not shuffled again, so `combine` should leave each partition's rows in few tasks.
         """
         merged, staging = self.progress(table) / "merged", self.progress(table) / "staged"
 

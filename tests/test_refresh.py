@@ -31,7 +31,7 @@ from ordermart.sources.inputs import BATCH_BYTES_SETTING, SchemaMismatch
 from ordermart.sources.lakehouse import Lakehouse
 from ordermart.sources.storage import scratch_folder
 from ordermart.streaming.orders import stream_order_quality, update_order_state, update_rolling_aov
-from tests.support import assert_rows, frame, rows_of, write_table
+from tests.support import assert_rows, frame, plan_of, rows_of, write_table
 
 LOADED = datetime(2025, 11, 1)
 PROFILES = [
@@ -323,3 +323,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+
+
+def test_a_load_is_summed_before_it_meets_its_customers(spark, lake):
+    lake.merge_batch = Mock()
+    customers = latest_profiles(frame(spark, RAW_PROFILES.ddl, PROFILES))
+    merges.merge_order_load(lake, frame(spark, RAW_ORDERS.ddl, ORDERS), customers, 1)
+    plan = plan_of(lake.merge_batch.call_args.args[1])
+    assert plan.index("Join") < plan.index("partial_count")
