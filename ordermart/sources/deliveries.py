@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.functions.text import sql_literal
+from ordermart.operators.sizing import tasks_for_scan
 from ordermart.schemas import (
     LANDING_FILES,
     ORDER_FIELDS,
@@ -155,6 +156,8 @@ def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) ->
         stored = lake.read(table, "batch_id").where(f"batch_id = {batch_id}")
         return stored.selectExpr("file_name", "-1")
 
+    # Spark gives a task few files however small they are, and each task would write one more.
+    lines = lines.coalesce(tasks_for_scan(lines))
     with temporary_snapshot(lines.withColumn("place", F.monotonically_increasing_id())) as placed:
         delivered = data_lines(placed)
         parsed = parse_lines(delivered, feed)

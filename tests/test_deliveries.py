@@ -165,3 +165,11 @@ def test_landed_files_are_not_looked_up_in_a_task_each(spark, tmp_path):
     tracker = context.statusTracker()
     (job,) = tracker.getJobIdsForGroup("listing")
     assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks <= len(paths) / 10
+
+
+def test_many_small_deliveries_are_stored_as_one_file(lake, tmp_path):
+    small_files(tmp_path, 100)
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+    loaded = lake.read(ORDERS.table)
+    assert (loaded.count(), len(loaded.inputFiles())) == (100, 1)
+    assert_rows(lake.read(ORDERS.quarantine).select("line_no"), [(3,)] * 100)
