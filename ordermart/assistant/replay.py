@@ -13,9 +13,10 @@ from ordermart.functions.strict_json import entry, object_entries
 from ordermart.functions.text import sql_literal
 from ordermart.operators.joins import enrich_left
 from ordermart.operators.shared_ranks import ranked_selections
+from ordermart.operators.sizing import tasks_for_scan
 from ordermart.plans.definitions import weighted_rollup
 from ordermart.plans.mart import Mart
-from ordermart.schemas import CUSTOMER_SUMMARY, REGIONAL_AOV, TOOL_CALLS, Table
+from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS, REGIONAL_AOV, TOOL_CALLS, Table
 from ordermart.serving.summaries import ALL_MONTHS, CUSTOMER, regional_totals
 from ordermart.sources.inputs import read_input
 from ordermart.sources.lakehouse import Lakehouse
@@ -123,7 +124,9 @@ def _offered(mart: Mart) -> DataFrame:
     A customer listed by both id and name is to be counted under the name, the id's `also_named`.
     """
     periods = "explode(array_distinct(array(NULL, date_format(order_month, 'yyyy-MM')))) AS month"
-    rows = mart[CUSTOMER_SUMMARY].selectExpr("*", periods)
+    # Each row becomes up to six, which Spark cannot know when it sizes tasks by shuffled bytes.
+    rows = mart[CUSTOMER_SUMMARY].repartition(tasks_for_scan(mart[FCT_ORDERS]), "customer_id")
+    rows = rows.selectExpr("*", periods)
     subjects = """stack(3, 'id ' || customer_id, customer_name, 'name ' || customer_name, NULL,
         'everyone', NULL) AS (subject, also_named)"""
     totals = weighted_rollup(rows, [*CUSTOMER, "month"], "avg_order_value")

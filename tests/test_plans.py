@@ -6,7 +6,7 @@ import threading
 import pytest
 
 from ordermart.analytics import trends
-from ordermart.assistant import charts, results
+from ordermart.assistant import charts, replay, results
 from ordermart.plans.mart import Mart
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, MONTHLY_STATS, RAW_ORDERS
 from ordermart.serving import adhoc, free_text, handover, questions
@@ -86,3 +86,8 @@ def test_the_totals_of_a_question_are_summed_where_its_facts_lie(no_broadcast, o
 def test_the_cube_copies_its_cells_and_not_its_customers(spark, sample_dir):
     plan = plan_of(trends.revenue_cube(spark, sample_dir))
     assert "customer_id" not in plan[: plan.index("Generate")]
+
+
+def test_customers_are_offered_to_requests_in_tasks_sized_by_the_orders(spark, sample_dir):
+    plan = plan_of(replay.replay_customer_requests(spark, sample_dir))
+    assert plan.index("Generate stack") < plan.index("REPARTITION_BY_NUM")
