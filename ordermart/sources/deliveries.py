@@ -160,12 +160,12 @@ def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) ->
     lines = lines.coalesce(tasks_for_scan(lines))
     with temporary_snapshot(lines.withColumn("place", F.monotonically_increasing_id())) as placed:
         delivered = data_lines(placed)
-        parsed = parse_lines(delivered, feed)
-        loaded, quarantined = side_by_side(
-            lake.spark,
-            lambda: store(feed.table, parsed.where("reason IS NULL")),
-            lambda: store(feed.quarantine, parsed.where("reason IS NOT NULL")),
-        )
+        with temporary_snapshot(parse_lines(delivered.drop("split"), feed)) as parsed:
+            loaded, quarantined = side_by_side(
+                lake.spark,
+                lambda: store(feed.table, parsed.where("reason IS NULL")),
+                lambda: store(feed.quarantine, parsed.where("reason IS NOT NULL")),
+            )
         balance = delivered.selectExpr("file_name", "1 AS n").union(loaded).union(quarantined)
         if uneven := balance.groupBy("file_name").sum("n").where("`sum(n)` != 0").first():
             raise RuntimeError(f"The stored lines of {uneven.file_name} do not add up")

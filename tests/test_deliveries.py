@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from ordermart.schemas import FCT_ORDERS, LANDING_FILES, RAW_ORDERS, RAW_PROFILE
 from ordermart.sources import deliveries
 from ordermart.sources.deliveries import CUSTOMERS, ORDERS
 from ordermart.sources.lakehouse import Lakehouse, UnfinishedLoad
-from tests.support import assert_rows, input_records, sql_result, write_table
+from tests.support import assert_rows, input_records, plan_of, sql_result, write_table
 
 
 def parse(feed, line):
@@ -173,3 +174,11 @@ def test_many_small_deliveries_are_stored_as_one_file(lake, tmp_path):
     loaded = lake.read(ORDERS.table)
     assert (loaded.count(), len(loaded.inputFiles())) == (100, 1)
     assert_rows(lake.read(ORDERS.quarantine).select("line_no"), [(3,)] * 100)
+
+
+def test_lines_are_not_parsed_again_for_each_table(lake, tmp_path):
+    small_files(tmp_path, 1)
+    lake.append_batch = Mock(wraps=lake.append_batch)
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+    plans = [plan_of(call.args[1]) for call in lake.append_batch.call_args_list]
+    assert ["regexp_replace" in plan for plan in plans] == [False, False]
