@@ -150,7 +150,8 @@ class Lakehouse:
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a numbered batch to the table. Writing a number again replaces only that batch."""
-        self.batch_folder(table, batch_id).write(rows.selectExpr(*table.columns))
+        rows = rows.selectExpr(*table.columns)
+        self.batch_folder(table, batch_id).write(rows, **dict(table.write_options))
 
     def rewrite_batch(
         self, table: Table, batch_id: int, change: Callable[[DataFrame], DataFrame], name: str

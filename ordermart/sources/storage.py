@@ -39,10 +39,10 @@ class Folder:
         """Whether a Spark write into this folder has committed."""
         return (self / "_SUCCESS").exists()
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, **options: str) -> None:
         """Make the rows the folder's contents, so that it `is_complete` on any cluster."""
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        rows.write.mode("overwrite").option(marker, True).parquet(self.path)
+        rows.write.mode("overwrite").option(marker, True).options(**options).parquet(self.path)
 
     def create(self) -> "Folder":
         self._call("mkdirs")

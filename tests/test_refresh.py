@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -331,3 +332,11 @@ def test_a_load_is_summed_before_it_meets_its_customers(spark, lake):
     merges.merge_order_load(lake, frame(spark, RAW_ORDERS.ddl, ORDERS), customers, 1)
     plan = plan_of(lake.merge_batch.call_args.args[1])
     assert plan.index("Join") < plan.index("partial_count")
+
+
+def test_only_the_repetitive_columns_of_orders_get_a_dictionary(lake):
+    deliver(lake, 1, ORDERS * 20)
+    (file,) = lake.read(RAW_ORDERS).inputFiles()
+    group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
+    coded = [any("DICTIONARY" in name for name in group.column(i).encodings) for i in range(5)]
+    assert coded == [False, False, False, True, True]
