@@ -1,6 +1,6 @@
 """Upserts that cost their batch and not their table: append the changes, resolve them on read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +16,18 @@ class ChangeLog:
 
     It must not matter to `resolve` whether some of the rows were resolved before. Once the batches
     since the last compacted copy are many and together larger than it, a new copy is written. A
-    row is therefore rewritten a bounded number of times on average.
+    row is therefore rewritten a bounded number of times on average. Naming `keys` saves a sort on
+    every read.
     """
 
-    def __init__(self, lake: Lakehouse, table: Table, resolve: Callable[[DataFrame], DataFrame]):
-        self.lake, self.table, self._resolve = lake, table, resolve
+    def __init__(
+        self,
+        lake: Lakehouse,
+        table: Table,
+        resolve: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
+    ):
+        self.lake, self.table, self._resolve, self._keys = lake, table, resolve, keys
         self._copies = lake.progress(table) / "compacted"
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -37,7 +44,11 @@ class ChangeLog:
     def read(self) -> DataFrame:
         """The current row of every key."""
         copy, batches = self._parts()
-        return self._resolve(self._rows(copy + batches)).select(*self.table.columns)
+        rows = self._rows(copy + batches)
+        if self._keys:
+            # A batch holds a key once, so there is nothing to reduce before the shuffle.
+            rows = rows.repartition(*self._keys)
+        return self._resolve(rows).select(*self.table.columns)
 
     def _compacted_through(self) -> int:
         names = self._copies.names()

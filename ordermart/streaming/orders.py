@@ -101,7 +101,8 @@ def update_order_state(lake: Lakehouse, raw_orders: DataFrame) -> DataFrame:
         )
 
     valid = definitions.clean_orders(raw_orders, keep=["loaded_at"]).where("order_id IS NOT NULL")
-    return upsert_stream(lake, ORDER_CHANGES, valid.selectExpr("*", "1L AS n_records"), latest)
+    records = valid.selectExpr("*", "1L AS n_records")
+    return upsert_stream(lake, ORDER_CHANGES, records, latest, keys=["order_id"])
 
 
 def stream_order_quality(

@@ -1,6 +1,6 @@
 """Running a stream until it has caught up with its input."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -70,9 +70,13 @@ def merge_stream(
 
 
 def upsert_stream(
-    lake: Lakehouse, table: Table, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    lake: Lakehouse,
+    table: Table,
+    changes: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Like `merge_stream`, through a `ChangeLog`, for a table too large to rewrite per batch."""
-    log = ChangeLog(lake, table, resolve)
+    log = ChangeLog(lake, table, resolve, keys)
     catch_up(lake, table, changes, log.upsert)
     return log.read()

@@ -340,3 +340,8 @@ def test_only_the_repetitive_columns_of_orders_get_a_dictionary(lake):
     group = pq.read_metadata(file.removeprefix("file://")).row_group(0)
     coded = [any("DICTIONARY" in name for name in group.column(i).encodings) for i in range(5)]
     assert coded == [False, False, False, True, True]
+
+
+def test_reading_the_order_state_sorts_once(lake):
+    deliver(lake, 1, ORDERS)
+    assert plan_of(update_order_state(lake, lake.read_stream(RAW_ORDERS))).count("Sort [") == 1
