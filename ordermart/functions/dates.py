@@ -1,6 +1,5 @@
 """Reading days from text, and calendar months."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,12 +22,17 @@ def parse_date_multi(text: str, formats: Sequence[str] = ORDER_DATE_FORMATS) ->
     """
     attempts = []
     for form in formats:
-        shape = re.sub("[yMd]", "[0-9]", re.escape(form).replace("yyyy", "(?!0000)yyyy"))
-        separator = sql_literal(re.sub("[yMd]", "", form)[:1])
-        fits = f"contains({text}, {separator}) AND {text} RLIKE {sql_literal(rf'\A{shape}\z')}"
-        parts = (f"substr({text}, {form.index(p) + 1}, {len(p)})" for p in ("yyyy", "MM", "dd"))
+        parts = [f"substr({text}, {form.index(p) + 1}, {len(p)})" for p in ("yyyy", "MM", "dd")]
+        separators = [(place, sign) for place, sign in enumerate(form, 1) if sign not in "yMd"]
+        # The cast checks the digits, but would accept year 0 and a one-digit day with a suffix.
+        fits = [
+            f"length({text}) = {len(form)}",
+            *(f"substr({text}, {place}, 1) = {sql_literal(sign)}" for place, sign in separators),
+            f"contains('0123456789', substr({text}, {form.index('dd') + 2}, 1))",
+            f"{parts[0]} != '0000'",
+        ]
         iso = text if form == "yyyy-MM-dd" else " || '-' || ".join(parts)
-        attempts.append(f"WHEN {fits} THEN {iso}")
+        attempts.append(f"WHEN {' AND '.join(fits)} THEN {iso}")
     return F.expr(f"try_cast(CASE {' '.join(attempts)} END AS DATE)")
 
 

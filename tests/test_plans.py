@@ -2,16 +2,18 @@
 
 import re
 import threading
+from datetime import date
 
 import pytest
 
 from ordermart.analytics import trends
 from ordermart.assistant import charts, replay, results
+from ordermart.functions.dates import parse_date_multi
 from ordermart.plans.mart import Mart
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, MONTHLY_STATS, RAW_ORDERS
 from ordermart.serving import adhoc, free_text, handover, questions
 from ordermart.sources.storage import snapshot
-from tests.support import frame, plan_of
+from tests.support import assert_rows, frame, plan_of
 
 
 def scans(plan: str) -> list[str]:
@@ -91,3 +93,16 @@ def test_the_cube_copies_its_cells_and_not_its_customers(spark, sample_dir):
 def test_customers_are_offered_to_requests_in_tasks_sized_by_the_orders(spark, sample_dir):
     plan = plan_of(replay.replay_customer_requests(spark, sample_dir))
     assert plan.index("Generate stack") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_days_are_read_strictly_without_regular_expressions(spark):
+    whole = ["2024-11-12", "2024/11/12", "20241112"]
+    # The corrupted days are made up for the test.
+    signs = " \t\n\0T+-/.x１"
+    once = {t[:i] + sign + t[i + 1 :] for t in whole for i in range(len(t) + 1) for sign in signs}
+    twice = {t[:i] + sign + t[i + 1 :] for t in once for i in range(len(t)) for sign in signs}
+    texts = {*whole, *twice, "0000-11-12", "00001112"}
+    rows = snapshot(frame(spark, "text string", [(text,) for text in texts]))
+    days = rows.select("text", parse_date_multi("text"))
+    assert "RLIKE" not in plan_of(days)
+    assert_rows(days, [(text, date(2024, 11, 12) if text in whole else None) for text in texts])
