@@ -80,7 +80,7 @@ def test_a_shared_table_is_computed_once(no_broadcast, sample_dir, monkeypatch,
 def test_the_totals_of_a_question_are_summed_where_its_facts_lie(no_broadcast, odd_dir):
     mart = Mart.from_raw(no_broadcast, odd_dir)
     messages = frame(no_broadcast, "message_id bigint, question string", [(1, "Top 3 customers")])
-    planned = free_text.plan_questions(messages, mart[DIM_CUSTOMERS])
+    planned = snapshot(free_text.plan_questions(messages, mart[DIM_CUSTOMERS]))
     shuffles = re.findall(r"Exchange .*", plan_of(free_text.answer_rows(planned, mart)))
     assert shuffles and not any("label" in shuffle for shuffle in shuffles)
 
