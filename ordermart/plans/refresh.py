@@ -143,9 +143,13 @@ def append_extended_orders(
             customers, apart = lake.read(DIM_CUSTOMERS), -1 - batch_id
             extended = definitions.extend_orders(batch, customers)
             if unmatched_apart or lake.batch_folder(FCT_ORDERS_EXTENDED, apart).exists():
-                lake.append_batch(FCT_ORDERS_EXTENDED, extended.where("country IS NULL"), apart)
-                extended = extended.where("country IS NOT NULL")
-            lake.append_batch(FCT_ORDERS_EXTENDED, extended, batch_id)
+                # In the stream's own session: with both files open, a task need not sort its rows.
+                batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
+                lake.append_split_batch(
+                    FCT_ORDERS_EXTENDED, extended, batch_id, "country IS NULL", apart
+                )
+            else:
+                lake.append_batch(FCT_ORDERS_EXTENDED, extended, batch_id)
         if on_batch:
             on_batch(FCT_ORDERS_EXTENDED, batch_id)
 

@@ -16,6 +16,7 @@ from ordermart.plans.definitions import CUSTOMER_ATTRIBUTES, extend_orders
 from ordermart.plans.refresh import publish_aggregates, refresh_facts
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, RAW_ORDERS, REGIONAL_AOV, Table
 from ordermart.sources.lakehouse import Lakehouse
+from ordermart.sources.storage import temporary_snapshot
 from ordermart.streaming.loads import LOAD_CUTOFFS, arrivals
 
 REPAIRED_ORDERS = Table(
@@ -47,10 +48,11 @@ def repair_orders(lake: Lakehouse) -> None:
     if repairs:
         _carry_out(lake, repairs[-1])
     stored = lake.read(FCT_ORDERS_EXTENDED, "batch_id").withColumnRenamed("batch_id", "order_batch")
-    found = _matched_again(stored, lake.read(DIM_CUSTOMERS)).where("country IS NOT NULL")
-    if not found.isEmpty():
-        lake.append_batch(REPAIRED_ORDERS, found, len(repairs))
-        _carry_out(lake, len(repairs))
+    matched = _matched_again(stored, lake.read(DIM_CUSTOMERS)).where("country IS NOT NULL")
+    with temporary_snapshot(matched) as found:
+        if not found.isEmpty():
+            lake.append_batch(REPAIRED_ORDERS, found, len(repairs))
+            _carry_out(lake, len(repairs))
     lake.register(REPAIRED_ORDERS)
 
 

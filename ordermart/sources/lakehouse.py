@@ -153,6 +153,27 @@ class Lakehouse:
         rows = rows.selectExpr(*table.columns)
         self.batch_folder(table, batch_id).write(rows, **dict(table.write_options))
 
+    def append_split_batch(
+        self, table: Table, rows: DataFrame, batch_id: int, condition: str, apart: int
+    ) -> None:
+        """Like `append_batch`, but the rows that meet the SQL `condition` become batch `apart`.
+
+        The rows are computed once. `batch_id` is committed last, so with it both are whole.
+        """
+        folders = [self.batch_folder(table, number) for number in (apart, batch_id)]
+        earlier = [set(folder.names()) for folder in folders]
+        options = dict(table.write_options)
+        number = f"IF({condition}, {apart}, {batch_id}) AS batch_id"
+        writer = rows.selectExpr(*table.columns, number).write.mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="dynamic", **options)
+        writer.parquet(str(self.folder(table)), partitionBy="batch_id")
+        for folder, names in zip(folders, earlier):
+            if set(folder.names()) - names:
+                folder.mark_complete()
+            else:
+                # Spark passes over a folder that gets no rows, and what a failed try left in it.
+                folder.write(local_table(self.spark, table.schema), **options)
+
     def rewrite_batch(
         self, table: Table, batch_id: int, change: Callable[[DataFrame], DataFrame], name: str
     ) -> None:
@@ -164,9 +185,10 @@ class Lakehouse:
         batch, reader = self.batch_folder(table, batch_id), self.spark.read.schema(table.ddl)
         done = self.progress(table) / "rewritten" / f"{name}_{batch_id}"
         if not done.exists():
+            options = dict(table.write_options)
             if fresh := not staged.is_complete():
-                staged.write(change(reader.parquet(str(batch))))
-            batch.write(reader.parquet(str(staged)))
+                staged.write(change(reader.parquet(str(batch))), **options)
+            batch.write(reader.parquet(str(staged)), **options)
             self.register(table)
             done.touch()
             if fresh:

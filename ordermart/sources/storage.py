@@ -39,6 +39,10 @@ class Folder:
         """Whether a Spark write into this folder has committed."""
         return (self / "_SUCCESS").exists()
 
+    def mark_complete(self) -> None:
+        """Record that a committed Spark write into the parent folder has filled this one."""
+        (self / "_SUCCESS").touch()
+
     def write(self, rows: DataFrame, **options: str) -> None:
         """Make the rows the folder's contents, so that it `is_complete` on any cluster."""
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

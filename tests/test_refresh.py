@@ -15,7 +15,7 @@ from ordermart.plans import merges, publish, repair
 from ordermart.plans.backfill import Interrupted, interrupt_at, restatement
 from ordermart.plans.definitions import latest_profiles
 from ordermart.plans.mart import Mart
-from ordermart.plans.refresh import RULE_COUNTS, refresh, refresh_from
+from ordermart.plans.refresh import RULE_COUNTS, refresh, refresh_facts, refresh_from
 from ordermart.schemas import (
     DIM_CUSTOMERS,
     FCT_ORDERS,
@@ -345,3 +345,59 @@ def test_only_the_repetitive_columns_of_orders_get_a_dictionary(lake):
 def test_reading_the_order_state_sorts_once(lake):
     deliver(lake, 1, ORDERS)
     assert plan_of(update_order_state(lake, lake.read_stream(RAW_ORDERS))).count("Sort [") == 1
+
+
+def dimension_rows_read(lake):
+    """An accumulator of the rows that jobs take from the lake's dimension from now on."""
+    n_rows = lake.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: n_rows.add(1) or True, "boolean").asNondeterministic()
+
+    def read(table, *extra_columns):
+        rows = Lakehouse.read(lake, table, *extra_columns)
+        return rows.where(counted()) if table == DIM_CUSTOMERS else rows
+
+    lake.read = read
+    return n_rows
+
+
+def test_one_join_stores_both_matched_and_unmatched_orders(lake):
+    deliver(lake, 1, ORDERS, PROFILES)
+    n_rows = dimension_rows_read(lake)
+    refresh_facts(lake, lake.read_stream(RAW_ORDERS), lake.read(RAW_PROFILES), unmatched_apart=True)
+    assert n_rows.value == 4
+    assert lake.batches(FCT_ORDERS_EXTENDED) == [-1, 0]
+    stored = lake.read(FCT_ORDERS_EXTENDED, "batch_id").select("order_id", "batch_id")
+    assert_rows(stored, [("o9", -1), *((o, 0) for o in ("o1", "o2", "o3", "o4", "o8", None))])
+    assert lake.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_repair_reads_the_dimension_once(spark, lake):
+    deliver(lake, 1, ORDERS, PROFILES[:2])
+    refresh_facts(lake, lake.read_stream(RAW_ORDERS), lake.read(RAW_PROFILES), unmatched_apart=True)
+    lake.replace(DIM_CUSTOMERS, latest_profiles(frame(spark, RAW_PROFILES.ddl, PROFILES)))
+    n_rows = dimension_rows_read(lake)
+    repair.repair_orders(lake)
+    assert n_rows.value == 4
+    assert_rows(lake.read(repair.REPAIRED_ORDERS).select("order_id"), [("o3",), ("o8",), (None,)])
+
+
+@pytest.mark.parametrize("again", [[], [(3, 0)], [(-3, -1)], [(3, 0), (-3, -1), (None, 0)]])
+def test_a_split_batch_written_again_keeps_nothing_of_its_first_try(spark, lake, again):
+    table = Table("audit", "numbers", "n bigint", "")
+    lake.append_batch(table, frame(spark, table.ddl, [(7,)]), 1)
+    for rows in ([(2,), (-2,)], [(n,) for n, _ in again]):
+        lake.append_split_batch(table, frame(spark, table.ddl, rows), 0, "n < 0", -1)
+    assert lake.batches(table) == [-1, 0, 1]
+    assert_rows(lake.read(table, "batch_id"), [(7, 1), *again])
+
+
+def test_one_file_of_orders_can_be_read_by_several_tasks(spark, lake):
+    numbers = spark.range(300_000, numPartitions=1)
+    orders = numbers.crossJoin(frame(spark, RAW_ORDERS.ddl, ORDERS[:1]))
+    orders = orders.withColumn("customer_id", F.expr("'K' || nullif(id, 5)"))
+    lake.append_batch(RAW_ORDERS, orders, 1)
+    stored = lake.read(RAW_ORDERS)
+    (file,) = stored.inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).num_row_groups == 3
+    filters = ("customer_id = 'K200000'", "customer_id IS NULL", "customer_id IS NOT NULL")
+    assert [stored.where(condition).count() for condition in filters] == [1, 1, 299_999]
