Key only the listed customers in replay_customer_requests

Symptom: replay_customer_requests shuffled 604 MB for 0.06 GB of input (4 million orders).
Evidence: Every customer's totals were keyed by id and by name, asked for or not, and those 2.8 million rows went through three shuffles (139, 163 and 177 MB) to meet 97,000 wanted keys.
Fix: Flag the listed customers where their totals already lie and key only those; the others count only towards "everyone". The sums per key meet the requests directly instead of being gathered into lists first. No broadcast is forced, and Spark can split the join of a very common name. replay_customer_answers shares the flags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 558 s, shuffle 6.24 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 337 -> 302 MB; at 6 GB of input CPU 3732 -> 2096 s, shuffle 35.80 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 554 -> 667 MB; with hot keys, at 1 GB of input CPU 926 -> 562 s, shuffle 5.80 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 337 -> 268 MB.

@@ -118,18 +118,41 @@ def _wanted(calls: DataFrame) -> DataFrame:
     )
 
 
-def _offered(mart: Mart) -> DataFrame:
+def _listed_customers(calls: DataFrame, mart: Mart) -> DataFrame:
+    """Each customer that a request lists, with whether any does so `by_id`, and any `by_name`."""
+    # If the names were made distinct by themselves, Spark could not split a common one's join.
+    listed = (
+        calls.where("is_valid")
+        .selectExpr("stack(2, true, customer_ids, false, customer_names) AS (is_id, texts)")
+        .selectExpr("explode(texts) AS text", "is_id")
+        .distinct()
+    )
+    ids = listed.where("is_id").withColumnRenamed("text", "customer_id")
+    names = listed.where("NOT is_id").withColumnRenamed("text", "customer_name")
+    named = mart.customer_names().join(names, "customer_name", "semi")
+    return (
+        ids.union(named.selectExpr("customer_id", "false"))
+        .groupBy("customer_id")
+        .agg(F.expr("any(is_id) AS by_id"), F.expr("any(NOT is_id) AS by_name"))
+    )
+
+
+def _offered(calls: DataFrame, mart: Mart) -> DataFrame:
     """The customer query's rows for each month and for all time, under each `key` that finds them.
 
-    A customer listed by both id and name is to be counted under the name, the id's `also_named`.
+    A customer whom no call lists is offered only as one of everyone. A customer listed by both id
+    and name is to be counted under the name, the id's `also_named`.
     """
     periods = "explode(array_distinct(array(NULL, date_format(order_month, 'yyyy-MM')))) AS month"
+    rows = mart[CUSTOMER_SUMMARY].join(_listed_customers(calls, mart), "customer_id", "left")
     # Each row becomes up to six, which Spark cannot know when it sizes tasks by shuffled bytes.
-    rows = mart[CUSTOMER_SUMMARY].repartition(tasks_for_scan(mart[FCT_ORDERS]), "customer_id")
+    rows = rows.repartition(tasks_for_scan(mart[FCT_ORDERS]), "customer_id")
     rows = rows.selectExpr("*", periods)
-    subjects = """stack(3, 'id ' || customer_id, customer_name, 'name ' || customer_name, NULL,
+    subjects = """stack(3,
+        IF(by_id, 'id ' || customer_id, NULL), customer_name,
+        IF(by_name, 'name ' || customer_name, NULL), NULL,
         'everyone', NULL) AS (subject, also_named)"""
-    totals = weighted_rollup(rows, [*CUSTOMER, "month"], "avg_order_value")
+    totals = weighted_rollup(rows, [*CUSTOMER, "by_id", "by_name", "month"], "avg_order_value")
     return totals.selectExpr("*", subjects).where("subject IS NOT NULL").selectExpr("*", _KEY)
 
 
@@ -142,7 +165,7 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
     calls = _customer_calls(tool_calls)
     leader = "min(IF(customer_id IS NULL, NULL, struct(-total_order_amount, customer_id)))"
     parts = (
-        _offered(mart)
+        _offered(calls, mart)
         .groupBy("key", "also_named")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -150,13 +173,10 @@ def answer_customer_requests(tool_calls: DataFrame, mart: Mart) -> DataFrame:
             money.subtotal("total_order_amount").alias("amount"),
             F.expr(f"{leader} AS leader"),
         )
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(also_named, n_rows, orders, amount, leader)) AS parts"))
     )
     answers = (
         enrich_left(_wanted(calls), parts, "key", spread_by="request_id")
-        .selectExpr("request_id", "customer_names", "inline(parts)")
-        .where(_COUNTS_HERE)
+        .where(f"n_rows IS NOT NULL AND {_COUNTS_HERE}")
         .groupBy("request_id")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
@@ -186,7 +206,7 @@ def store_customer_answers(lake: Lakehouse, tool_calls: DataFrame, mart: Mart) -
         .select("request_id", "first.*", "n_requests")
     )
     wanted = _wanted(calls).join(requests, "request_id")
-    offered = _offered(mart).withColumn("order_month", F.expr(f"nvl(month, '{ALL_MONTHS}')"))
+    offered = _offered(calls, mart).withColumn("order_month", F.expr(f"nvl(month, '{ALL_MONTHS}')"))
     offered = offered.select("key", "also_named", *CUSTOMER_SUMMARY.columns)
     with ranked_selections(
         wanted, offered, "request_id", "total_order_amount", "also_named", _COUNTS_HERE

@@ -22,7 +22,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def enrich_left(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str = "spark_partition_id()"
 ) -> DataFrame:
-    """Add the columns of `lookup`, which has one row per key, to every row of `facts`.
+    """Join every row of `facts` with its key's row of `lookup`, or with each if there are a few.
 
     Rows with a null or unknown key stay, with nulls. A small lookup is broadcast. Otherwise the
     facts of the hot keys and of the null key are salted by the SQL expression `spread_by`, and

@@ -46,6 +46,15 @@ class Mart:
         countries = self[DIM_CUSTOMERS].select("customer_id", "country")
         return totals.repartition(tasks, "customer_id").join(countries, "customer_id", "left")
 
+    def customer_names(self) -> DataFrame:
+        """Pairs of id and name, among them all that the customer summary has a name for.
+
+        Stored orders keep the name that they were processed with, which the dimension may lack.
+        """
+        if not self._derived:
+            return self[CUSTOMER_SUMMARY].select("customer_id", "customer_name").distinct()
+        return self[DIM_CUSTOMERS].select("customer_id", "customer_name")
+
     @classmethod
     def at(cls, spark: SparkSession, location: str, shared: Collection[Table] = ()) -> "Mart":
         """The tables of a lakehouse root, or else those derived from a folder of raw tables."""

@@ -69,3 +69,17 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], inexact: Iterable[
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled_by(result: DataFrame, column: str) -> int:
+    """Compute the result, and count the rows of the shuffles whose first key is the column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        counts = node.simpleString(9).startswith(f"Exchange hashpartitioning({column}#")
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

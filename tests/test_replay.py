@@ -1,13 +1,19 @@
 """Answering logged requests in bulk must equal answering them one by one."""
 
+import json
+import re
 from bisect import bisect_left
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 from ordermart.assistant import replay
-from ordermart.schemas import CUSTOMER_SUMMARY
+from ordermart.plans.mart import Mart
+from ordermart.schemas import CUSTOMER_SUMMARY, FCT_ORDERS, RAW_ORDERS, RAW_PROFILES
 from tests import brute_force
-from tests.support import assert_rows, sql_result
+from tests.support import assert_rows, frame, plan_of, rows_shuffled_by, sql_result, write_table
+
+JANUARY, FEBRUARY = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
 
 def requests(data_dir, tool_name, keys):
@@ -75,3 +81,70 @@ def test_customer_answers_are_stored_once_and_found_by_any_call(spark, data_dir,
 
     commonest = max(calls, key=lambda lists: len(calls[lists]))
     assert_rows(replay.fetch_customer_answer(lake, *max(calls[commonest])), answers[commonest])
+
+
+# The customers and calls below are made up for the tests.
+def mart_of(spark, folder, names, buyers):
+    """A profile for each pair of id and name, and an order of 10.0 in January for each buyer."""
+    write_table(folder, RAW_PROFILES, [(*pair, "", "jp", JANUARY, JANUARY) for pair in names])
+    write_table(folder, RAW_ORDERS, [("o", key, 10.0, "", "20250105", JANUARY) for key in buyers])
+    return Mart.from_raw(spark, str(folder))
+
+
+def answers_to(spark, mart, *arguments):
+    """The answers to calls with these arguments, each of which is logged twice."""
+    calls = [(n, 1, replay.CUSTOMER_TOOL, json.dumps(args)) for n, args in enumerate(arguments)]
+    ddl = "message_id bigint, call_no int, tool_name string, args_json string"
+    return replay.answer_customer_requests(frame(spark, ddl, calls * 2), mart).drop("call_no")
+
+
+def test_customers_that_no_request_lists_are_not_shuffled_by_key(no_broadcast, tmp_path):
+    names = {f"K{n}": f"Name {n}" for n in range(1000)}
+    mart = mart_of(no_broadcast, tmp_path, names.items(), names)
+    asked = {}, {"customer_ids": ["K7"]}, {"customer_names": ["Name 8"]}
+    found = answers_to(no_broadcast, mart, *asked)
+    assert 0 < rows_shuffled_by(found, "key") < 50
+    assert_rows(found.select("n_rows", "top_customer_id"), [(1000, "K0"), (1, "K7"), (1, "K8")])
+
+
+def test_requests_over_null_empty_and_repeated_customers(no_broadcast, tmp_path):
+    names = [("A", "Ann"), ("A", "Ann"), ("B", "Ann"), ("C", None), ("", ""), (None, "Nobody")]
+    mart = mart_of(no_broadcast, tmp_path, names, ["A", "B", "B", "C", "", None, "no profile"])
+    cases = [
+        ({}, True, 6, 7, 70.0, "B"),
+        ({"customer_ids": ["A", "A"], "customer_names": ["Ann"]}, True, 2, 3, 30.0, "B"),
+        ({"customer_ids": ["C", "no profile"], "months": ["2025-01", ""]}, True, 2, 2, 20.0, "C"),
+        ({"customer_names": [""]}, True, 1, 1, 10.0, ""),
+        ({"customer_ids": ["Ann"], "customer_names": ["Nobody", "A"]}, True, 0, 0, 0.0, None),
+        ({"customer_ids": ["B", None]}, False, None, None, None, None),
+    ]
+    found = answers_to(no_broadcast, mart, *(case[0] for case in cases))
+    assert_rows(found, [(n, *case[1:]) for n, case in enumerate(cases)])
+    assert_rows(answers_to(no_broadcast, mart), [])
+
+
+def test_a_stored_customer_is_found_under_a_former_name(spark, lake):
+    history = [
+        ("A", "Ann", "Japan", JANUARY, 1, 10.0, 10.0),
+        ("A", "Anna", "Japan", FEBRUARY, 2, 5.0, 2.5),
+    ]
+    lake.register(FCT_ORDERS)
+    lake.replace(CUSTOMER_SUMMARY, frame(spark, CUSTOMER_SUMMARY.ddl, history))
+    by_id, by_name = {"customer_ids": ["A"]}, {"customer_names": ["Ann"]}
+    found = answers_to(spark, Mart.stored(lake), by_name, by_id, by_id | by_name)
+    both_names = (True, 2, 3, 15.0, "A")
+    assert_rows(found, [(0, True, 1, 1, 10.0, "A"), (1, *both_names), (2, *both_names)])
+
+
+def test_the_customers_of_a_common_name_are_looked_up_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    row = frame(session, CUSTOMER_SUMMARY.ddl, [("", "Guest", "Japan", JANUARY, 1, 1.0, 1.0)])
+    rows = session.range(20_000).selectExpr("string(id) AS customer_id")
+    rows = rows.crossJoin(row.drop("customer_id"))
+    found = answers_to(session, Mart(lambda table: rows), {"customer_names": ["Guest"]})
+    assert found.collect() == [(0, True, 20_000, 20_000, 20_000.0, "0")]
+    assert re.search(r"Join\(skew=true\) \[customer_name", plan_of(found))
