@@ -3,11 +3,11 @@
 Only orders without any profile are touched, and each only once, so no other history is restated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_start
@@ -16,7 +16,7 @@ from ordermart.plans.definitions import CUSTOMER_ATTRIBUTES, extend_orders
 from ordermart.plans.refresh import publish_aggregates, refresh_facts
 from ordermart.schemas import DIM_CUSTOMERS, FCT_ORDERS_EXTENDED, RAW_ORDERS, REGIONAL_AOV, Table
 from ordermart.sources.lakehouse import Lakehouse
-from ordermart.sources.storage import temporary_snapshot
+from ordermart.sources.storage import Folder, temporary_snapshot
 from ordermart.streaming.loads import LOAD_CUTOFFS, arrivals
 
 REPAIRED_ORDERS = Table(
@@ -27,35 +27,46 @@ REPAIRED_ORDERS = Table(
     restatable=True,
 )
 
+_ORDER_BATCHES = "sort_array(collect_set(order_batch)) AS order_batches"
+
 
 def refresh_and_repair(lake: Lakehouse, raw_orders: DataFrame, raw_profiles: DataFrame) -> None:
     """A refresh that also repairs. After a failure at any point, just call it again.
 
     It stores unmatched orders in batches of their own, so that a repair rewrites little else.
     """
+    earlier = set(lake.batches(FCT_ORDERS_EXTENDED))
     refresh_facts(lake, raw_orders, raw_profiles, unmatched_apart=True)
-    repair_orders(lake)
+    repair_orders(lake, up_to_date=set(lake.batches(FCT_ORDERS_EXTENDED)) - earlier)
     publish_aggregates(lake)
 
 
-def repair_orders(lake: Lakehouse) -> None:
+def repair_orders(lake: Lakehouse, up_to_date: Collection[int] = ()) -> None:
     """Give each unmatched stored order its customer's row of the dimension, if there is one now.
 
     A repair is first recorded in `REPAIRED_ORDERS` and then carried out from that record, so one
-    that was interrupted is finished by the next.
+    that was interrupted is finished by the next. The batches that are `up_to_date` have been joined
+    with this very dimension, and are not read.
     """
     repairs = lake.batches(REPAIRED_ORDERS)
-    if repairs:
-        _carry_out(lake, repairs[-1])
-    stored = lake.read(FCT_ORDERS_EXTENDED, "batch_id").withColumnRenamed("batch_id", "order_batch")
-    matched = _matched_again(stored, lake.read(DIM_CUSTOMERS)).where("country IS NOT NULL")
-    with temporary_snapshot(matched) as found:
-        if not found.isEmpty():
-            lake.append_batch(REPAIRED_ORDERS, found, len(repairs))
-            _carry_out(lake, len(repairs))
+    if repairs and not _finished(lake, repairs[-1]).exists():
+        (order_batches,) = _record(lake, repairs[-1]).selectExpr(_ORDER_BATCHES).first()
+        _carry_out(lake, repairs[-1], order_batches)
+    if set(lake.batches(FCT_ORDERS_EXTENDED)).difference(up_to_date):
+        stored = lake.read(FCT_ORDERS_EXTENDED, "batch_id")
+        _repair(lake, len(repairs), stored.where(~F.col("batch_id").isin(list(up_to_date))))
     lake.register(REPAIRED_ORDERS)
 
 
+def _repair(lake: Lakehouse, repair_no: int, stored: DataFrame) -> None:
+    orders, seen = stored.withColumnRenamed("batch_id", "order_batch"), Observation()
+    matched = _matched_again(orders, lake.read(DIM_CUSTOMERS)).where("country IS NOT NULL")
+    with temporary_snapshot(matched.observe(seen, F.expr(_ORDER_BATCHES))) as found:
+        if order_batches := seen.get["order_batches"]:
+            lake.append_batch(REPAIRED_ORDERS, found, repair_no)
+            _carry_out(lake, repair_no, order_batches)
+
+
 def _matched_again(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return extend_orders(orders.where("country IS NULL").drop(*CUSTOMER_ATTRIBUTES), customers)
 
@@ -64,11 +75,20 @@ def _filled(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.where("country IS NOT NULL").unionByName(_matched_again(orders, customers))
 
 
-def _carry_out(lake: Lakehouse, repair_no: int) -> None:
-    record = lake.read(REPAIRED_ORDERS, "batch_id").where(f"batch_id = {repair_no}")
+def _record(lake: Lakehouse, repair_no: int) -> DataFrame:
+    return lake.read(REPAIRED_ORDERS, "batch_id").where(f"batch_id = {repair_no}")
+
+
+def _finished(lake: Lakehouse, repair_no: int) -> Folder:
+    return lake.progress(REPAIRED_ORDERS) / "finished" / repair_no
+
+
+def _carry_out(lake: Lakehouse, repair_no: int, order_batches: Sequence[int]) -> None:
+    record = _record(lake, repair_no)
     fill = partial(_filled, customers=record.select("customer_id", *CUSTOMER_ATTRIBUTES).distinct())
-    for (batch_id,) in record.select("order_batch").distinct().collect():
+    for batch_id in order_batches:
         lake.rewrite_batch(FCT_ORDERS_EXTENDED, batch_id, fill, f"repair_{repair_no}")
+    _finished(lake, repair_no).touch()
 
 
 def late_profile_repair(

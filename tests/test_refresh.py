@@ -381,6 +381,43 @@ def test_a_repair_reads_the_dimension_once(spark, lake):
     assert_rows(lake.read(repair.REPAIRED_ORDERS).select("order_id"), [("o3",), ("o8",), (None,)])
 
 
+def load_and_repair(lake, load_no, orders=(), profiles=()):
+    deliver(lake, load_no, orders, profiles)
+    repair.refresh_and_repair(lake, lake.read_stream(RAW_ORDERS), lake.read(RAW_PROFILES))
+
+
+def test_new_orders_do_not_meet_the_same_dimension_again_in_the_repair(lake):
+    n_rows = dimension_rows_read(lake)
+    load_and_repair(lake, 1, ORDERS, PROFILES)
+    assert n_rows.value == 4
+    assert regions(lake) == REGIONS and lake.read(repair.REPAIRED_ORDERS).isEmpty()
+
+
+def test_the_record_of_a_finished_repair_is_not_read_again(lake):
+    load_and_repair(lake, 1, ORDERS, PROFILES[:2])
+    load_and_repair(lake, 2, profiles=PROFILES[2:])
+    before, lake.read = stored_files(lake), Mock(wraps=lake.read)
+    repair.repair_orders(lake)
+    read = [call.args[0] for call in lake.read.call_args_list]
+    assert read == [FCT_ORDERS_EXTENDED, DIM_CUSTOMERS]
+    assert stored_files(lake) == before and regions(lake) == REGIONS
+
+
+def test_a_repair_keeps_null_empty_and_repeated_ids(no_broadcast):
+    def orders(*ids):
+        return [(*pair, 1.0, None, None, LOADED) for pair in ids]
+
+    lake = Lakehouse.scratch(no_broadcast)
+    deliver(lake, 1, orders(("o1", "K1"), ("o1", "K1"), ("o2", None)))
+    refresh_from(lake, None)
+    load_and_repair(lake, 2, orders((None, "K1"), ("o3", "")))
+    profiles = [(key, None, None, None, None, LOADED) for key in ("K1", "K1", "", None)]
+    load_and_repair(lake, 3, orders(("o4", "K1"), ("o5", "K2")), profiles)
+    repaired = lake.read(repair.REPAIRED_ORDERS).select("order_id", "order_batch")
+    assert_rows(repaired, [("o1", 0), ("o1", 0), (None, -2), ("o3", -2)])
+    assert regions(lake) == [(None, None, 2, 2.0, 1.0), ("Unknown", None, 4, 5.0, 1.25)]
+
+
 @pytest.mark.parametrize("again", [[], [(3, 0)], [(-3, -1)], [(3, 0), (-3, -1), (None, 0)]])
 def test_a_split_batch_written_again_keeps_nothing_of_its_first_try(spark, lake, again):
     table = Table("audit", "numbers", "n bigint", "")
