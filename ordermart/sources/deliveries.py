@@ -97,14 +97,26 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines after each file's first, with their `line_no`.
+def count_splits(lines: DataFrame) -> DataFrame:
+    """Per split, the `shift` from a line's `place` to its number in the file, and `n_data_lines`.
 
     A large file is read in several splits. `place` must count up by one within each of them.
     """
-    splits = lines.groupBy("split").agg(F.expr("min(place) AS first"), F.expr("count(*) AS n"))
+    splits = lines.groupBy("split", "file_name").agg(
+        F.expr("min(place) AS first"),
+        F.expr("count(*) AS n"),
+        F.expr("min(IF(line != '', place, NULL)) AS first_filled"),
+        F.expr("count_if(line != '') AS n_filled"),
+    )
     so_far = "sum(n) OVER (PARTITION BY split.file_path ORDER BY split)"
-    shifts = splits.selectExpr("split", f"{so_far} - n - first + 1 AS shift")
+    n_data_lines = "n_filled - IF(first_filled + shift = 1, 1, 0) AS n_data_lines"
+    shifted = splits.withColumn("shift", F.expr(f"{so_far} - n - first + 1"))
+    return shifted.selectExpr("split", "file_name", "shift", n_data_lines)
+
+
+def data_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's first, with their `line_no` by `count_splits`."""
+    shifts = splits.select("split", "shift")
     numbered = lines.join(shifts, "split").withColumn("line_no", F.expr("place + shift"))
     return numbered.where("line_no > 1 AND line != ''")
 
@@ -158,15 +170,19 @@ def load_lines(lake: Lakehouse, feed: Feed, lines: DataFrame, batch_id: int) ->
 
     # Spark gives a task few files however small they are, and each task would write one more.
     lines = lines.coalesce(tasks_for_scan(lines))
-    with temporary_snapshot(lines.withColumn("place", F.monotonically_increasing_id())) as placed:
-        delivered = data_lines(placed)
-        with temporary_snapshot(parse_lines(delivered.drop("split"), feed)) as parsed:
-            loaded, quarantined = side_by_side(
-                lake.spark,
-                lambda: store(feed.table, parsed.where("reason IS NULL")),
-                lambda: store(feed.quarantine, parsed.where("reason IS NOT NULL")),
-            )
-        balance = delivered.selectExpr("file_name", "1 AS n").union(loaded).union(quarantined)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    with (
+        temporary_snapshot(parse_lines(placed, feed)) as parsed,
+        temporary_snapshot(count_splits(parsed)) as splits,
+    ):
+        delivered = data_lines(parsed, splits)
+        loaded, quarantined = side_by_side(
+            lake.spark,
+            lambda: store(feed.table, delivered.where("reason IS NULL")),
+            lambda: store(feed.quarantine, delivered.where("reason IS NOT NULL")),
+        )
+        expected = splits.selectExpr("file_name", "n_data_lines AS n")
+        balance = expected.union(loaded).union(quarantined)
         if uneven := balance.groupBy("file_name").sum("n").where("`sum(n)` != 0").first():
             raise RuntimeError(f"The stored lines of {uneven.file_name} do not add up")
 

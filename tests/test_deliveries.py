@@ -4,6 +4,7 @@ import csv
 import os
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -15,6 +16,7 @@ from ordermart.schemas import FCT_ORDERS, LANDING_FILES, RAW_ORDERS, RAW_PROFILE
 from ordermart.sources import deliveries
 from ordermart.sources.deliveries import CUSTOMERS, ORDERS
 from ordermart.sources.lakehouse import Lakehouse, UnfinishedLoad
+from ordermart.sources.storage import temporary_snapshot
 from tests.support import assert_rows, input_records, plan_of, sql_result, write_table
 
 
@@ -182,3 +184,40 @@ def test_lines_are_not_parsed_again_for_each_table(lake, tmp_path):
     deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
     plans = [plan_of(call.args[1]) for call in lake.append_batch.call_args_list]
     assert ["regexp_replace" in plan for plan in plans] == [False, False]
+
+
+def test_a_delivery_is_copied_once_on_its_way_to_the_tables(lake, tmp_path, monkeypatch):
+    n_rows, file_name = [], f"{lake.prefix}.csv"
+
+    @contextmanager
+    def counting_snapshot(rows):
+        with temporary_snapshot(rows) as copy:
+            n_rows.append(copy.where(copy.file_name == file_name).count())
+            yield copy
+
+    monkeypatch.setattr(deliveries, "temporary_snapshot", counting_snapshot)
+    (tmp_path / file_name).write_text("header\n" + "o1,C001,5,,\n" * 99)
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+    assert [n for n in n_rows if n] == [100, 1]
+    assert lake.read(ORDERS.table).count() == 99
+
+
+def test_only_the_first_line_is_a_header_whatever_it_holds(no_broadcast, tmp_path):
+    lake = Lakehouse.scratch(no_broadcast)
+    files = ["h,C1,5,,\n,,,,\n,,,,", "\nh,C1,5,,\n\nbad", "h,C1,5,,", "\n\r\n", "bad\nbad\n", ""]
+    for n, text in enumerate(files):
+        (tmp_path / f"{n}.csv").write_text(text)
+    deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
+    loaded = lake.read(ORDERS.table).select("file_id", "order_id")
+    assert_rows(loaded, [(0, None), (0, None), (1, "h")])
+    assert_rows(lake.read(ORDERS.quarantine).select("file_id", "line_no"), [(1, 4), (4, 2)])
+
+
+def test_a_load_fails_if_a_line_is_in_neither_table(lake, tmp_path):
+    def lose_a_row(table, rows, batch_id):
+        Lakehouse.append_batch(lake, table, rows.limit(1), batch_id)
+
+    (tmp_path / "1.csv").write_text("header\no1,C001,5,,\no2,C001,5,,\nbad\n")
+    lake.append_batch = lose_a_row
+    with pytest.raises(RuntimeError, match="1.csv do not add up"):
+        deliveries.ingest_folder(lake, ORDERS, str(tmp_path))
