@@ -14,13 +14,17 @@ SALTS = 256
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null keys that are hot at a glance. It reads a file or two, not the table."""
+    """The non-null keys that are hot at a glance. It reads the start of each partition."""
     keys = rows.select(key).limit(GLANCE_ROWS).toArrow()[0].drop_null().to_pylist()
     return [value for value, n in Counter(keys).items() if n > max(1, HOT_SHARE * len(keys))]
 
 
 def enrich_left(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str = "spark_partition_id()"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str = "spark_partition_id()",
+    plain_scan: bool = False,
 ) -> DataFrame:
     """Join every row of `facts` with its key's row of `lookup`, or with each if there are a few.
 
@@ -28,12 +32,16 @@ def enrich_left(
     facts of the hot keys and of the null key are salted by the SQL expression `spread_by`, and
     each side is read once. A hot key that the glance misses is left to Spark's splitting of skewed
     joins. Which keys count as hot changes the plan, never the result.
+
+    If the facts are a `plain_scan`, with no filter, one task soon has enough rows for the glance,
+    and the other partitions are not opened for it.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
 
+    glanced = facts.coalesce(1) if plain_scan else facts
     # A stream cannot be glanced at, though its batches inside `foreachBatch` can.
-    hot = F.col(key).isin([] if facts.isStreaming else hot_keys(facts, key))
+    hot = F.col(key).isin([] if facts.isStreaming else hot_keys(glanced, key))
     salt = F.when(hot | F.col(key).isNull(), F.expr(f"pmod(hash({spread_by}), {SALTS})"))
     salts = F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0))
     salted = facts.withColumn("_salt", salt.otherwise(0))

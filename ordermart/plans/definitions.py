@@ -49,10 +49,12 @@ def clean_orders(
     )
 
 
-def extend_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def extend_orders(orders: DataFrame, customers: DataFrame, plain_scan: bool = False) -> DataFrame:
     """Each order with its customer's name, email and country; nulls if there is no profile."""
     attributes = customers.selectExpr("customer_id", *CUSTOMER_ATTRIBUTES)
-    extended = enrich_left(orders, attributes, "customer_id", spread_by="amount")
+    extended = enrich_left(
+        orders, attributes, "customer_id", spread_by="amount", plain_scan=plain_scan
+    )
     return extended.selectExpr(*orders.columns, *CUSTOMER_ATTRIBUTES)
 
 

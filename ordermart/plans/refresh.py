@@ -141,7 +141,7 @@ def append_extended_orders(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not lake.has_batch(FCT_ORDERS_EXTENDED, batch_id):
             customers, apart = lake.read(DIM_CUSTOMERS), -1 - batch_id
-            extended = definitions.extend_orders(batch, customers)
+            extended = definitions.extend_orders(batch, customers, plain_scan=True)
             if unmatched_apart or lake.batch_folder(FCT_ORDERS_EXTENDED, apart).exists():
                 # In the stream's own session: with both files open, a task need not sort its rows.
                 batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)

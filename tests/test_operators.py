@@ -13,7 +13,7 @@ from ordermart.analytics.history import profile_versions
 from ordermart.assistant.traces import trace_tree_rollup
 from ordermart.operators import graphs
 from ordermart.operators.expectations import Expectation, expect_or_drop
-from ordermart.operators.joins import enrich_left, hot_keys
+from ordermart.operators.joins import GLANCE_ROWS, enrich_left, hot_keys
 from ordermart.operators.ordered import total_before, value_before
 from ordermart.operators.selection import first_n_per_group
 from ordermart.operators.stacking import stack_results
@@ -35,6 +35,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(no_broadcast):
     assert plan.count("Range (") == len(re.findall(r"hashpartitioning\(key#\w+, _salt", plan)) == 2
 
 
+def test_the_glance_at_a_plain_scan_leaves_later_partitions_unread(no_broadcast):
+    key = f"IF(id < {4 * GLANCE_ROWS}, 7L, raise_error('read too far')) AS key"
+    facts = no_broadcast.range(16 * GLANCE_ROWS, numPartitions=4).selectExpr(key)
+    lookup = no_broadcast.range(10).selectExpr("id AS key", "-id AS value")
+    plan = plan_of(enrich_left(facts, lookup, "key", plain_scan=True))
+    assert re.search(r"key#\w+ = 7", plan) and "Coalesce" not in plan
+
+
 def test_a_large_lookup_needs_no_hot_keys(no_broadcast):
     facts = frame(no_broadcast, "key string", [("a",), ("b",), (None,)])
     lookup = frame(no_broadcast, "key string, value int", [("a", 1), (None, 2)])

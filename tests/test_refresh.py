@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators import joins
 from ordermart.plans import merges, publish, repair
 from ordermart.plans.backfill import Interrupted, interrupt_at, restatement
 from ordermart.plans.definitions import latest_profiles
@@ -371,6 +372,24 @@ def test_one_join_stores_both_matched_and_unmatched_orders(lake):
     assert lake.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_refresh_looks_for_hot_customers_in_one_task(no_broadcast, monkeypatch):
+    lake, hot_keys, glances = Lakehouse.scratch(no_broadcast), joins.hot_keys, {}
+
+    def noting_hot_keys(rows, key):
+        found = hot_keys(rows, key)
+        glances.update(dict.fromkeys(found, rows))
+        return found
+
+    monkeypatch.setattr(joins, "hot_keys", noting_hot_keys)
+    buyers = ["busy", "busy", "K1", None]
+    for load_no in (1, 2, 3):
+        deliver(lake, load_no, [("o", buyer, *ORDERS[0][2:]) for buyer in buyers], PROFILES)
+    refresh_facts(lake, lake.read_stream(RAW_ORDERS), lake.read(RAW_PROFILES))
+    stored = lake.read(FCT_ORDERS_EXTENDED).select("customer_id", "country")
+    assert_rows(stored, [*zip(buyers, [None, None, "Japan", None])] * 3)
+    assert glances["busy"].rdd.getNumPartitions() == 1
+
+
 def test_a_repair_reads_the_dimension_once(spark, lake):
     deliver(lake, 1, ORDERS, PROFILES[:2])
     refresh_facts(lake, lake.read_stream(RAW_ORDERS), lake.read(RAW_PROFILES), unmatched_apart=True)
